@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,6 +22,11 @@ def kickoff_time(text: Column) -> Column:
     return F.regexp_extract(text, _ISO_DATE_TIME, 1).try_cast("timestamp_ntz")
 
 
+def utc_now() -> datetime:
+    """The current time in UTC without a zone, as load times are stored."""
+    return datetime.now(timezone.utc).replace(tzinfo=None)
+
+
 def wall_clock(moment: date | datetime) -> Column:
     """A literal time without a zone. `F.lit` would read it in the machine's zone."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")

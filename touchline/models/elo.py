@@ -21,8 +21,9 @@ _RATINGS = Table("elo_ratings", {"team": "string", "matches": "bigint", "rating"
 def elo_ratings(contests: DataFrame) -> DataFrame:
     """Each team's rating after the last week, Monday to Sunday, and its number of matches.
 
-    Weeks follow each other, but all matches of a week are rated at once. They are saved by
-    week, so each step reads only its own, and the ratings stay a table throughout.
+    A team moves by the mean amount by which its results of a week beat their expectation. So
+    weeks follow each other, but all matches of a week are rated at once. They are saved by
+    week, each step reads only its own, and the ratings stay a table throughout.
     """
     day = F.col("match_date").cast("date")
     week = F.unix_date(day) - F.weekday(day)
@@ -32,27 +33,18 @@ def elo_ratings(contests: DataFrame) -> DataFrame:
     meetings = materialize(meetings.hint("rebalance", "week"), "week")
     weeks = meetings.agg(F.sort_array(F.collect_set("week"))).first()[0]
 
+    home, away = (F.coalesce(side, F.lit(START_RATING)) for side in ("home", "away"))
+    expectation = 1 / (1 + F.pow(10.0, (away - home - HOME_EDGE) / RATING_SCALE))
+    surprise = F.col("home_score") - F.col("played") * expectation
+    sides = F.stack(F.lit(2), "home_team", surprise, "away_team", -surprise)
+    move = F.coalesce(WEEKLY_STEP * F.sum("surprise") / F.sum("played"), F.lit(0.0))
+    matches = F.sum(F.coalesce("matches", "played")).alias("matches")
+    rating = (F.coalesce(F.max("rating"), F.lit(START_RATING)) + move).alias("rating")
+
     ratings = _RATINGS.empty(contests.sparkSession)
     for monday in weeks:
-        ratings = materialize(_after_week(ratings, meetings.where(F.col("week") == monday)))
+        this_week = meetings.where(F.col("week") == monday)
+        rated = join_sides(this_week, ratings, {"home": "rating"}, {"away": "rating"})
+        surprises = rated.select("played", sides.alias("team", "surprise"))
+        ratings = materialize(stack([ratings, surprises]).groupBy("team").agg(matches, rating))
     return ratings
-
-
-def _after_week(ratings: DataFrame, meetings: DataFrame) -> DataFrame:
-    """Move each team by the mean amount by which its results beat their expectation."""
-    rated = join_sides(meetings, ratings, {"home": "rating"}, {"away": "rating"})
-    rated = rated.fillna(START_RATING, ["home", "away"])
-    odds_against = F.pow(10.0, (F.col("away") - F.col("home") - HOME_EDGE) / RATING_SCALE)
-    surprise = F.col("home_score") - F.col("played") / (1 + odds_against)
-    sides = F.stack(F.lit(2), "home_team", surprise, "away_team", -surprise)
-    move = WEEKLY_STEP * F.sum("surprise") / F.sum("played")
-    return (
-        stack([ratings, rated.select("played", sides.alias("team", "surprise"))])
-        .groupBy("team")
-        .agg(
-            F.sum(F.coalesce("matches", "played")).alias("matches"),
-            (
-                F.coalesce(F.max("rating"), F.lit(START_RATING)) + F.coalesce(move, F.lit(0.0))
-            ).alias("rating"),
-        )
-    )

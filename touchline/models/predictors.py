@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.execution import materialize
-from touchline.functions.football import AWAY_WIN, DRAW_POINTS, HOME_WIN, RESULTS, WIN_POINTS
+from touchline.functions.football import DRAW_POINTS, HOME_WIN, RESULTS, WIN_POINTS
 from touchline.functions.numbers import percent_text
 from touchline.models import profiles
 from touchline.models.formula import LIVE, PROBABILITIES, RATED, Formula
@@ -141,14 +141,15 @@ def project_season(matches: DataFrame) -> DataFrame:
 def report_fields() -> list[Column]:
     """The columns of a readable report, from a published prediction."""
     home, away, outcome = F.col("home_team"), F.col("away_team"), F.col("outcome")
-    winner = F.when(outcome == HOME_WIN, home).when(outcome == AWAY_WIN, away)
+    home_wins = outcome == HOME_WIN
     shares = {"confidence": "confidence", "home": "p_home", "draw": "p_draw", "away": "p_away"}
+    xg_home, xg_away = (F.col(goals).cast("string") for goals in ("xg_home", "xg_away"))
     return [
         F.concat(home, F.lit(" vs "), away).alias("matchup"),
-        F.initcap(F.translate(outcome, "_", " ")).alias("outcome"),
-        F.concat(winner, F.lit(" wins")).alias("headline"),
+        F.when(home_wins, "Home Win").otherwise("Away Win").alias("outcome"),
+        F.concat(F.when(home_wins, home).otherwise(away), F.lit(" wins")).alias("headline"),
         *(percent_text(F.col(share)).alias(f"{name}_pct") for name, share in shares.items()),
-        F.format_string("%s %.1f — %.1f %s", home, "xg_home", "xg_away", away).alias("goals_line"),
+        F.concat_ws(" ", home, xg_home, F.lit("—"), xg_away, away).alias("goals_line"),
     ]
 
 

@@ -1,12 +1,14 @@
 """Bradley-Terry strengths, which allow for the strength of each team's opponents.
 
-All teams are solved together, on the logarithm of the strength, by Newman's fixed-point
-iteration (2023) with Anderson acceleration (1965). One pass is two lookups and one
-aggregation; the strengths stay a table, and only a few sums per pass leave the cluster.
+All teams are solved together, on the `level` or logarithm of the strength, by Newman's
+fixed-point iteration (2023) with Anderson acceleration (1965). One pass is two lookups and one
+aggregation; the levels stay a table, and only a few sums per pass leave the cluster.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 from touchline.execution import materialize
 from touchline.functions.football import by_result
 from touchline.operators.keyed import join_sides
+from touchline.operators.results import team_results
 
 # Every team also draws this often with an opponent of strength 1, which makes the solution unique.
 PRIOR_DRAWS = 4
@@ -27,97 +30,104 @@ def team_strengths(contests: DataFrame, tolerance: float = TOLERANCE) -> DataFra
     """Each team's matches, its wins plus half its draws, and its strength.
 
     Scaling all strengths alike changes only the prior's part of each equation. So once every
-    equation is met to within `tolerance` times the prior's slope, every strength is provably
-    within that fraction of the exact solution. Fails rather than return less.
+    equation is met to within `tolerance` times the prior's slope, every strength is within
+    about that fraction of the exact solution. Fails rather than return anything less exact.
     """
+    score = F.count_if(F.col("gf") > F.col("ga")) + F.count_if(F.col("gf") == F.col("ga")) / 2
+    # The passes join and group by number, which is much cheaper than by name.
+    teams = materialize(
+        team_results(contests)
+        .groupBy("team")
+        .agg(F.count("*").alias("matches"), score.alias("score"))
+        .withColumn("number", F.monotonically_increasing_id())
+    )
+    if teams.isEmpty():
+        return teams.drop("number").withColumn("strength", F.lit(1.0))
+
     meetings = materialize(
-        contests.groupBy("home_team", "away_team").agg(
+        join_sides(contests, teams, {"home": "number"}, {"away": "number"})
+        .groupBy(F.col("home").alias("home_team"), F.col("away").alias("away_team"))
+        .agg(
             F.sum(by_result(1.0, 0.5, 0.0)).alias("home_score"),
             F.sum(by_result(0.0, 0.5, 1.0)).alias("away_score"),
         )
     )
-    sides = F.stack(F.lit(2), "home_team", "home_score", "away_team", "away_score")
-    played = (F.col("home_score") + F.col("away_score")).cast("bigint")
-    teams = materialize(
-        meetings.select(played.alias("played"), sides.alias("team", "score"))
-        .groupBy("team")
-        .agg(F.sum("played").alias("matches"), F.sum("score").alias("score"))
-    ).withColumn("level", F.lit(0.0))
-    if not teams.isEmpty():
-        teams = _solve(meetings, teams, tolerance)
-    return teams.select("team", "matches", "score", F.exp("level").alias("strength"))
+    levels = _solve(meetings, teams.select(F.col("number").alias("team")), tolerance)
+    strengths = levels.select(F.col("team").alias("number"), F.exp("level").alias("strength"))
+    return teams.join(strengths, "number").drop("number")
 
 
 def _solve(meetings: DataFrame, teams: DataFrame, tolerance: float) -> DataFrame:
     """Each team keeps its latest `steps`, and the `targets` they led to, newest first."""
-    nothing = F.array().cast("array<double>")
-    trial = teams.withColumns({"steps": nothing, "targets": nothing})
+    evaluate = _evaluator(meetings)
+    zeros = F.array_repeat(F.lit(0.0), _MEMORY)
+    mixture = sum(F.get("targets", age) * F.get("weights", age) for age in range(_MEMORY))
+
+    trial = teams.withColumns({"level": F.lit(0.0), "steps": zeros, "targets": zeros})
     accepted, accepted_loss, products = trial, np.inf, np.empty((0, 0))
     for _ in range(MAX_PASSES):
-        remembered = min(len(products) + 1, _MEMORY)
-        evaluated, seen = _evaluate(meetings, trial, remembered)
+        evaluated, seen = evaluate(trial)
         if seen["error"] <= tolerance:
             return evaluated
         if not seen["loss"] <= accepted_loss * (1 + 1e-10):
-            # The extrapolation overshot. Half a plain step always converges; start anew from it.
-            trial = accepted.withColumn("level", F.col("level") + F.col("steps")[0] / 2)
+            # The mixture overshot. Half a plain step always converges, so start anew from that.
+            trial = accepted.withColumn("level", F.col("level") + F.get("steps", 0) / 2)
             accepted_loss, products = np.inf, products[:1, :1]
             continue
         accepted, accepted_loss = evaluated, seen["loss"]
-        products = np.pad(products[: remembered - 1, : remembered - 1], (1, 0))
-        products[0, :] = products[:, 0] = [seen[f"product_{age}"] for age in range(remembered)]
-        parts = F.zip_with("targets", F.lit(_mixing_weights(products)), lambda a, b: a * b)
-        trial = accepted.withColumn("level", F.aggregate(parts, F.lit(0.0), lambda a, b: a + b))
+        products = np.pad(products, (1, 0))[:_MEMORY, :_MEMORY]
+        products[0, :] = products[:, 0] = [seen[f"product_{age}"] for age in range(len(products))]
+        weighted = accepted.withColumn("weights", F.lit(_mixing_weights(products)))
+        trial = weighted.withColumn("level", mixture).drop("weights")
     raise RuntimeError(f"The strengths did not settle in {MAX_PASSES} passes.")
 
 
-def _evaluate(meetings: DataFrame, teams: DataFrame, remembered: int) -> tuple[DataFrame, dict]:
-    """Save each team's next plain step, and measure the loss, error and products of steps."""
-    lead = F.col("home") - F.col("away")
-    home_wins, away_wins = _chance(lead), _chance(-lead)
+def _evaluator(meetings: DataFrame) -> Callable[[DataFrame], tuple[DataFrame, dict[str, float]]]:
+    """One pass: save each team's next plain step, and measure error, loss and step products."""
+    lead, level = F.col("home") - F.col("away"), F.col("level")
     home_score, away_score = F.col("home_score"), F.col("away_score")
     # A win pulls a team up, and its opponent down, by how unlikely it was.
-    home_pull, away_pull = home_score * away_wins, away_score * home_wins
+    per_meeting = {
+        "home_pull": home_score * _chance(-lead),
+        "away_pull": away_score * _chance(lead),
+        "loss": (home_score * _surprisal(lead) + away_score * _surprisal(-lead)) / 2,
+    }
     sides = F.stack(
-        F.lit(2),
-        *("home_team", home_pull, away_pull, home_score * _surprisal(lead)),
-        *("away_team", away_pull, home_pull, away_score * _surprisal(-lead)),
-    )
-    pulls = (
-        join_sides(meetings, teams, {"home": "level"}, {"away": "level"})
-        .select(sides.alias("team", "up", "down", "loss"))
-        .groupBy("team")
-        .agg(*(F.sum(total).alias(total) for total in ("up", "down", "loss")))
-    )
+        F.lit(2), *("home_team", "home_pull", "away_pull"), *("away_team", "away_pull", "home_pull")
+    ).alias("team", "up", "down")
+    totals = [F.sum(total).alias(total) for total in ("up", "down", "loss")]
 
-    level, prior_wins = F.col("level"), PRIOR_DRAWS / 2
+    prior_wins = PRIOR_DRAWS / 2
     up = F.col("up") + prior_wins * _chance(-level)
     down = F.col("down") + prior_wins * _chance(level)
     step = F.log(up / down)
-    stepped = teams.join(pulls, "team").withColumns(
-        {
-            "steps": F.slice(F.array_prepend("steps", step), 1, remembered),
-            "targets": F.slice(F.array_prepend("targets", level + step), 1, remembered),
-            "error": F.abs(up - down) / (PRIOR_DRAWS * _chance(level) * _chance(-level)),
-            "loss": F.col("loss") + prior_wins * (_surprisal(level) + _surprisal(-level)),
-        }
-    )
-    seen = Observation()
-    products = (
+    per_team = {
+        "steps": F.slice(F.array_prepend("steps", step), 1, _MEMORY),
+        "targets": F.slice(F.array_prepend("targets", level + step), 1, _MEMORY),
+        "error": F.abs(up - down) / (PRIOR_DRAWS * _chance(level) * _chance(-level)),
+        "loss": F.col("loss") + prior_wins * (_surprisal(level) + _surprisal(-level)),
+    }
+    measures = [F.max("error").alias("error"), F.sum("loss").alias("loss")]
+    measures += [
         F.sum(F.get("steps", 0) * F.get("steps", age)).alias(f"product_{age}")
-        for age in range(remembered)
-    )
-    measured = stepped.observe(
-        seen, F.max("error").alias("error"), F.sum("loss").alias("loss"), *products
-    )
-    return materialize(measured.select(teams.columns)), seen.get
+        for age in range(_MEMORY)
+    ]
+
+    def evaluate(teams: DataFrame) -> tuple[DataFrame, dict[str, float]]:
+        scored = join_sides(meetings, teams, {"home": "level"}, {"away": "level"})
+        pulls = scored.withColumns(per_meeting).select(sides, "loss").groupBy("team").agg(*totals)
+        seen = Observation()
+        stepped = teams.join(pulls, "team").withColumns(per_team).observe(seen, *measures)
+        return materialize(stepped.select(teams.columns)), seen.get
+
+    return evaluate
 
 
 def _mixing_weights(products: np.ndarray) -> list[float]:
     """The weights, summing to 1, under which the remembered steps cancel best."""
     ridge = np.diag(products.diagonal() * 1e-10 + np.finfo(float).tiny)
     weights = np.linalg.solve(products + ridge, np.ones(len(products)))
-    return (weights / weights.sum()).tolist()
+    return np.pad(weights / weights.sum(), (0, _MEMORY - len(weights))).tolist()
 
 
 def _chance(lead: Column) -> Column:

@@ -35,11 +35,12 @@ def style_clusters(clean: DataFrame, styles: int = STYLES, seed: int = 0) -> Dat
         .where(F.col("fewest") >= MIN_PLAYED)
         .drop("fewest")
     )
-    count = teams.count()
-    if count == 0:
+    point = F.array(*means)
+    count, points_differ = teams.agg(F.count("*"), F.min(point) != F.max(point)).first()
+    if not points_differ:
         return teams.withColumn("cluster", F.lit(0))
 
-    features = array_to_vector(F.array(*means))
+    features = array_to_vector(point)
     # The starting centres depend on the order of the rows, so that is fixed by the data alone.
     partitions = max(_MIN_PARTITIONS, math.ceil(count / _TEAMS_PER_PARTITION))
     ordered = teams.repartition(partitions, "team").sortWithinPartitions("team")

@@ -2,29 +2,38 @@
 
 from __future__ import annotations
 
-from itertools import count
+from collections.abc import Iterator
+from itertools import count, islice
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.execution import materialize
 from touchline.operators.keyed import join_sides
 
+# Bounds the memory of a task, which links this many Arrow batches at a time.
+BATCHES_AT_ONCE = 100
+
+_ENDS = ("home_team", "away_team")
+
 
 def linked_groups(matches: DataFrame) -> DataFrame:
     """Each team with the smallest name and the size of its connected component.
 
-    The graph is contracted step by step: every node joins the neighbour with the lowest hash,
-    itself included (Boegeholz et al., 2020). Each step removes a fixed share of the nodes on
-    average, so even a long chain takes only logarithmically many steps, on ever smaller tables.
+    The graph is contracted step by step. Every node draws a lot and joins its *hub*: the node
+    with the lowest lot that it reaches within any one task's share of the links. That is at
+    least the best of its neighbours, so each step removes a fixed share of the nodes on average
+    (Boegeholz et al., 2020), and even a long chain takes few steps, on ever smaller tables.
     """
-    links = materialize(_distinct_links(matches, "home_team", "away_team"))
-    steps = []
+    links, steps = matches.select(*_ENDS), []
     for seed in count():
         steps.append(materialize(_choose_hubs(links, seed)))
-        merged = join_sides(links, steps[-1], {"one": "hub"}, {"other": "hub"})
-        between_hubs = merged.where(F.col("one") != F.col("other"))
-        links = materialize(_distinct_links(between_hubs, "one", "other"))
+        hubs = join_sides(links, steps[-1], {"one": "hub"}, {"other": "hub"})
+        apart = hubs.where(F.col("one") != F.col("other"))
+        remaining = apart.select(F.least("one", "other"), F.greatest("one", "other")).distinct()
+        links = materialize(remaining.toDF(*_ENDS))
         if links.isEmpty():
             break
 
@@ -40,13 +49,31 @@ def linked_groups(matches: DataFrame) -> DataFrame:
     return members.join(materialize(groups), "root").drop("root")
 
 
-def _distinct_links(rows: DataFrame, one: str, other: str) -> DataFrame:
-    ends = F.least(one, other).alias("home_team"), F.greatest(one, other).alias("away_team")
-    return rows.select(*ends).distinct()
+def _choose_hubs(links: DataFrame, seed: int) -> DataFrame:
+    # Nested functions are shipped by value, so executors need not have this package.
+    def lowest_linked(ends: np.ndarray, nodes: int) -> np.ndarray:
+        lowest = np.arange(nodes)
+        while ((roots := lowest[ends])[0] != roots[1]).any():
+            np.minimum.at(lowest, roots.max(axis=0), roots.min(axis=0))
+            while ((further := lowest[lowest]) != lowest).any():
+                lowest = further
+        return lowest
 
+    def offer_hubs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while share := list(islice(batches, BATCHES_AT_ONCE)):
+            names = pa.concat_arrays([batch[side] for side in (0, 1) for batch in share])
+            lots = np.concatenate([batch[side] for side in (2, 3) for batch in share])
+            nodes = names.dictionary_encode()
+            ends, node_lots = nodes.indices.to_numpy(), np.empty(len(nodes.dictionary), np.int64)
+            node_lots[ends] = lots
+            by_lot = node_lots.argsort()
+            hubs = by_lot[lowest_linked(by_lot.argsort()[ends].reshape(2, -1), len(by_lot))]
+            offers = [nodes.dictionary.take(by_lot), nodes.dictionary.take(hubs), node_lots[hubs]]
+            yield pa.record_batch(offers, names=["team", "hub", "lot"])
 
-def _choose_hubs(links: DataFrame, seed: int) -> DataFrame:
-    ends = ("home_team", "away_team")
-    lots = (F.struct(F.xxhash64(e, F.lit(seed)).alias("lot"), F.col(e).alias("hub")) for e in ends)
-    offers = links.select(F.least(*lots).alias("offer"), F.explode(F.array(*ends)).alias("team"))
-    return offers.groupBy("team").agg(F.min("offer")["hub"].alias("hub"))
+    return (
+        links.withColumns({f"{end}_lot": F.xxhash64(end, F.lit(seed)) for end in _ENDS})
+        .mapInArrow(offer_hubs, "team string, hub string, lot bigint")
+        .groupBy("team")
+        .agg(F.min_by("hub", "lot").alias("hub"))
+    )

@@ -112,6 +112,8 @@ def popular_matchups(requests: DataFrame, share: float = POPULAR_SHARE) -> DataF
         .withColumn("merger", F.spark_partition_id().bitwiseAND(_SKETCH_MERGERS - 1))
         .groupBy("merger")
         .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+        # Merging no sketches fails, and a constant key makes no group out of no rows.
+        .groupBy(F.lit("all"))
         .agg(leaders.alias("leaders"), F.sum("rows").alias("total"))
         .select(F.inline("leaders").alias("matchup", "requests"), "total")
     )

@@ -22,12 +22,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-MIN_BLOCK_ROWS = 1_000
+MIN_BLOCK_ROWS = 250
 # Bounds the sample, the list of cuts and the broadcast table of carried values.
-MAX_BLOCKS = 8_192
+MAX_BLOCKS = 32_768
 
-_BLOCKS_PER_PARTITION = 4
-_SAMPLES_PER_BLOCK = 16
+# Blocks are hashed to partitions, which evens out only if each partition gets many.
+_BLOCKS_PER_PARTITION = 16
+_WHOLE_UP_TO_BLOCKS = 4
+_SAMPLES_PER_BLOCK = 8
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 Order = Sequence[Column | str]
@@ -93,8 +95,8 @@ def with_previous(
 def _in_blocks(rows: DataFrame, by: Sequence[str], order: Order) -> tuple[DataFrame, bool]:
     """Add `_key` and `_block`, and say whether any group was cut.
 
-    `_block` is 0 in a whole group. In a cut group it is positive and rises with the order, and
-    the rows that equal a cut have an odd block to themselves.
+    `_block` is 0 in a whole group. In a cut group, marked `_in_cut_group`, it rises with the
+    order, and the rows that equal a cut have an odd block to themselves.
     """
     fields = [F.col(part) if isinstance(part, str) else part for part in order]
     keyed = rows.withColumn(
@@ -121,8 +123,9 @@ def _in_blocks(rows: DataFrame, by: Sequence[str], order: Order) -> tuple[DataFr
         return passed * 2 + F.when(F.get(cut_keys, passed - 1) == key, 1).otherwise(2)
 
     block = F.aggregate(strides, F.lit(0), binary_search_step, block_after)
-    in_cut_group = key["group"].isin(sorted({cut["group"] for cut in cuts}))
-    return keyed.withColumn("_block", F.when(in_cut_group, block).otherwise(0)), True
+    groups = ", ".join(sorted({f"{cut['group']}L" for cut in cuts}))
+    marked = keyed.withColumn("_in_cut_group", F.expr(f"_key.group IN ({groups})"))
+    return marked.withColumn("_block", F.when(F.col("_in_cut_group"), block).otherwise(0)), True
 
 
 def _find_cuts(keys: DataFrame) -> list[dict]:
@@ -130,13 +133,14 @@ def _find_cuts(keys: DataFrame) -> list[dict]:
     partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     total = keys.count()
     block_rows = max(MIN_BLOCK_ROWS, total / min(partitions * _BLOCKS_PER_PARTITION, MAX_BLOCKS))
-    if total <= block_rows:
+    if total <= block_rows * _WHOLE_UP_TO_BLOCKS:
         return []
     step = min(_SAMPLES_PER_BLOCK, int(block_rows))
     in_order = F.to_json(F.sort_array(F.collect_list("_key")), _EXACT_TIMES)
     sample = json.loads(keys.sample(step / block_rows, seed=0).agg(in_order).first()[0])
     groups = (list(members) for _, members in groupby(sample, itemgetter("group")))
-    return [cut for members in groups for cut in members[step::step]]
+    large = (members for members in groups if len(members) > step * _WHOLE_UP_TO_BLOCKS)
+    return [cut for members in large for cut in members[step::step]]
 
 
 def _on_cut() -> Column:
@@ -160,7 +164,7 @@ def _carry_in(
     # Structs compare equal on null fields, so a null key finds its group in the join.
     group = F.struct("_key.group", *by)
     carried = (
-        blocked.where(F.col("_block") > 0)
+        blocked.where("_in_cut_group")
         .groupBy(group.alias("_group"), "_block")
         .agg(*(summary.alias(name) for name, summary in summaries.items()))
         .withColumns({name: combine(name).over(earlier) for name in summaries})

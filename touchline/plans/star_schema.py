@@ -148,8 +148,3 @@ def warehouse_summary(
     warehouse = warehouse_with(spark, data_dir, warehouse_dir, *tables.STAGING)
     build_star(warehouse, warehouse.read(tables.RAW_MATCHES))
     return summarize(warehouse)
-
-
-def warehouse_status(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    """Count the seven tables of a warehouse as they are, changing nothing."""
-    return summarize(Warehouse.at(spark, warehouse_dir))

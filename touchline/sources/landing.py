@@ -36,10 +36,11 @@ def current_snapshots(landing: Warehouse) -> DataFrame:
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per loose snapshot file. Stray files are never opened."""
     scan = spark.read.format("binaryFile").options(**_LISTING).load(folder)
-    files = _with_uri(scan)
-    # Spark lists files of no bytes but does not scan them, and they must be reported as well.
-    blank = _listed_uris(scan).join(files.select("uri"), "uri", "left_anti")
-    return _describe(stack([files, blank]))
+    # Spark lists files of no bytes but does not scan them, so the listing is merged in to have
+    # them reported. That shuffle also gathers the many small files into well-sized partitions.
+    found = stack([_with_uri(scan), _listed_uris(scan)])
+    found = found.withColumn("uri", F.replace("uri", F.lit(":///"), F.lit(":/")))
+    return _describe(last_per_key(found, ["uri"], ["modificationTime"]))
 
 
 def stream_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:

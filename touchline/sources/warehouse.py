@@ -60,24 +60,24 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def exists(self, table: Table) -> bool:
-        return bool(self._current(table))
+        return bool(self._current(table.name))
 
     def finished(self, table: Table) -> bool:
         """Whether this named run has already written `table`."""
-        return self._own_write(self._writes(table)) is not None
+        return self._own_write(self._writes(table.name)) is not None
 
     def read(self, table: Table) -> DataFrame:
         """The rows stored now; later writes do not show. A missing table has no rows."""
-        return self._scan(table, self._current(table)).select(*table.columns)
+        return self._scan(table, self._current(table.name)).select(*table.columns)
 
     def written(self, table: Table) -> DataFrame:
         """The rows that this named run wrote to `table`; none if it has not finished it."""
-        path = self._own_write(self._writes(table))
+        path = self._own_write(self._writes(table.name))
         return self._scan(table, [path] if path else []).select(*table.columns)
 
     def read_with_write(self, table: Table) -> DataFrame:
         """Like `read`, with a column `write` that sorts in the order of writing."""
-        return self._scan(table, self._current(table)).select(*table.columns, "write")
+        return self._scan(table, self._current(table.name)).select(*table.columns, "write")
 
     def create(self, table: Table, rows: DataFrame | None = None) -> None:
         """Start `table`, empty or from `rows`, unless it exists."""
@@ -92,17 +92,24 @@ class Warehouse:
         """Make `rows` the whole table and return them as stored."""
         return self._write(table, rows, "full")
 
-    def compact(self, table: Table) -> DataFrame:
-        """Rewrite a table of many small appends as one write of well-sized files."""
-        return self.for_run(None).replace(table, self.read(table).hint("rebalance"))
-
-    def superseded(self, table: Table) -> list[str]:
-        """The folders that no new reader uses. Removing them is left to their owner."""
-        current = set(self._current(table))
-        return [write.path for write in self._writes(table) if write.path not in current]
+    def compact(self, table: Table, min_writes: int) -> None:
+        """Rewrite a table of `min_writes` or more as one write, sorted by its first column."""
+        if len(self._current(table.name)) >= min_writes:
+            key = table.columns[0]
+            rows = self.read(table).repartitionByRange(key).sortWithinPartitions(key)
+            self.for_run(None).replace(table, rows)
+
+    def superseded(self) -> list[str]:
+        """The replaced and unfinished writes of all tables. Removing them is left to the owner."""
+        paths = []
+        for name in Folder(self.spark, self.root).names():
+            if all(map(_WRITE_NAME.fullmatch, Folder(self.spark, self.path(name)).names())):
+                current = self._current(name)
+                paths += [write.path for write in self._writes(name) if write.path not in current]
+        return paths
 
     def _write(self, table: Table, rows: DataFrame, kind: str) -> DataFrame:
-        writes = self._writes(table)
+        writes = self._writes(table.name)
         path = self._own_write(writes)
         if path is None:
             number = max((write.number for write in writes), default=0) + 1
@@ -125,20 +132,20 @@ class Warehouse:
         own = (w.path for w in writes if w.complete and self.run_id and w.run_id == self.run_id)
         return next(own, None)
 
-    def _current(self, table: Table) -> list[str]:
-        complete = [write for write in self._writes(table) if write.complete]
+    def _current(self, name: str) -> list[str]:
+        complete = [write for write in self._writes(name) if write.complete]
         start = max((write.number for write in complete if write.kind == "full"), default=0)
         return [write.path for write in complete if write.number >= start]
 
-    def _writes(self, table: Table) -> list[_Write]:
-        path = self.path(table.name)
+    def _writes(self, name: str) -> list[_Write]:
+        path = self.path(name)
         folder = Folder(self.spark, path)
         writes = []
-        for name in folder.names():
+        for entry in folder.names():
             # Taking foreign files for a missing table would load every row a second time.
-            if not (parts := _WRITE_NAME.fullmatch(name)):
-                raise ValueError(f"{path} is not a warehouse table: it holds {name!r}")
+            if not (parts := _WRITE_NAME.fullmatch(entry)):
+                raise ValueError(f"{path} is not a warehouse table: it holds {entry!r}")
             number, kind, run_id = parts.groups()
-            complete = folder.has(f"{name}/_SUCCESS")
-            writes.append(_Write(f"{path}/{name}", int(number), kind, run_id, complete))
+            complete = folder.has(f"{entry}/_SUCCESS")
+            writes.append(_Write(f"{path}/{entry}", int(number), kind, run_id, complete))
         return writes

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.execution import materialize
 from touchline.functions.json_values import MAX_NAME_LENGTH
+from touchline.functions.times import utc_now
 from touchline.jobs import staging
 from touchline.jobs.star import extend_star
 from touchline.operators import archives, feeds, merges, quality, star
@@ -22,8 +21,7 @@ def fold_files(warehouse: Warehouse, files: DataFrame) -> None:
 
     The first batch into a warehouse without facts also takes in the matches staged before.
     """
-    now = datetime.now(timezone.utc).replace(tzinfo=None)
-    staging.load_snapshots(warehouse, feeds.open_files(files), now, staging.BY_ARRIVAL)
+    staging.load_snapshots(warehouse, feeds.open_files(files), utc_now(), staging.BY_ARRIVAL)
     read = warehouse.written if warehouse.exists(FACT_MATCHES) else warehouse.read
     extend_star(warehouse, quality.clean(read(RAW_MATCHES)))
 
