@@ -47,7 +47,7 @@ def warehouse(spark, tmp_path) -> Warehouse:
 def tiny_blocks(monkeypatch):
     """Cut groups of a few rows into blocks, as happens to very large groups."""
     monkeypatch.setattr(ordered, "MIN_BLOCK_ROWS", 3)
-    monkeypatch.setattr(ordered, "_WHOLE_UP_TO_BLOCKS", 1)
+    monkeypatch.setattr(ordered, "WHOLE_UP_TO_BLOCKS", 1)
 
 
 @pytest.fixture

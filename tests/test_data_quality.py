@@ -71,7 +71,8 @@ def test_name_variants_equal_a_plain_loop(spark, data_root):
     uses = Counter(name for (name,) in names.fetchall() if name is not None)
     forms = defaultdict(list)
     for name in sorted(uses, key=lambda name: (-uses[name], name)):
-        letters = (c for c in unicodedata.normalize("NFKD", name) if unicodedata.category(c) != "Mn")
+        decomposed = unicodedata.normalize("NFKD", name)
+        letters = (char for char in decomposed if unicodedata.category(char) != "Mn")
         forms[tuple("".join(letters).casefold().split())].append(name)
     split = [spellings for spellings in forms.values() if len(spellings) > 1]
     expected = sorted((name, group[0], uses[name], len(group)) for group in split for name in group)

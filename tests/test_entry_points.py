@@ -8,8 +8,8 @@ from tests.support import rows_of
 from touchline import cli, tables
 
 
-def needs_only_data(job) -> bool:
-    parameters = inspect.signature(job).parameters.values()
+def needs_only_data(name: str) -> bool:
+    parameters = inspect.signature(cli.entry_points()[name]).parameters.values()
     return [p.name for p in parameters if p.default is p.empty] == ["spark", "data_dir"]
 
 
@@ -21,7 +21,7 @@ def no_rows(spark, tmp_path_factory) -> DataFolder:
     return data
 
 
-@pytest.mark.parametrize("name", [n for n, job in cli.entry_points().items() if needs_only_data(job)])
+@pytest.mark.parametrize("name", list(filter(needs_only_data, cli.entry_points())))
 def test_empty_tables_are_no_error(spark, no_rows, name):
     always = {"warehouse_summary": 1, "warehouse_refresh": 1, "tune_predictor_weights": 27}
     assert len(cli.entry_points()[name](spark, no_rows).collect()) == always.get(name, 0)

@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import call, day, fixture_json
+from tests.builders import DataFolder, call, day, fixture_json
 from tests.support import rows_of
 from touchline import tables
 from touchline.operators import responses
@@ -75,9 +75,9 @@ def test_too_many_stand_ins_are_refused(spark, data, monkeypatch):
 
 
 def test_a_rerun_replaces_only_the_snapshots_it_produces(spark, data, tmp_path, landing_dir):
-    data.add(tables.API_RESPONSES, [call(8, "fixtures", 1, [1]), call(9, "fixtures", 1, [2], league=2)])
+    data.add(tables.API_RESPONSES, [call(7 + n, "fixtures", 1, [n], league=n) for n in (1, 2)])
     ingestion.extract_snapshots(spark, data, landing_dir)
-    rerun = type(data)(tmp_path / "rerun")
+    rerun = DataFolder(tmp_path / "rerun")
     rerun.add(tables.API_RESPONSES, [call(3, "fixtures", 1, [3], hour=1)])
     ingestion.extract_snapshots(spark, rerun, landing_dir)
 
@@ -118,8 +118,8 @@ def test_loose_files_are_archived_in_load_order(spark, warehouse, landing_dir, t
 
 
 def test_outages_end_at_the_next_delivery(spark, data, tiny_blocks):
-    pattern = "x..xxx.xx"
-    calls = [call(i, "fixtures", i + 1, [1] if mark == "." else []) for i, mark in enumerate(pattern)]
+    answers = [[], [1], [1], [], [], [], [1], [], []]
+    calls = [call(n, "fixtures", n + 1, records) for n, records in enumerate(answers)]
     data.add(tables.API_RESPONSES, [*calls, call(99, "standings", 5, [1])])
 
     def at(number: int) -> datetime:

@@ -29,7 +29,8 @@ def scalars(value, path="$"):
 def test_the_census_equals_a_recursive_walk(spark, data, data_root):
     sample = query_duckdb("FROM snapshot_files", data_root / "sf0.001").fetchall()
     # Odd and broken bodies, made up for the test.
-    odd = [[{"a.b": 1, "a": {"b": 2.5, "": [[True, "1", {}], []]}}, None], "[1] x", '{"a":1}', "[NaN]"]
+    nested = [{"a.b": 1, "a": {"b": 2.5, "": [[True, "1", {}], []]}}, None]
+    odd = [nested, "[1] x", '{"a":1}', "[NaN]"]
     files = sample + [landed_file(-n, "fixtures", 1, body) for n, body in enumerate(odd, 1)]
     data.add(tables.SNAPSHOT_FILES, files)
 
@@ -51,7 +52,8 @@ def test_the_census_equals_a_recursive_walk(spark, data, data_root):
 
 def test_freshness_counts_a_repeated_record_once(spark, data):
     on_time, late = datetime(2025, 3, 1, 23, 59), datetime(2025, 3, 9)
-    rows = [(1, 1, day(1), on_time), (2, 1, day(5), late), (3, 1, day(6), late), (4, 2, day(9), late)]
+    rows = [(1, 1, day(1), on_time), (2, 1, day(5), late), (3, 1, day(6), late)]
+    rows.append((4, 2, day(9), late))
     for table, content in zip(ARCHIVES, (rows * 2, rows[:1], [])):
         data.add(table, content)
     assert rows_of(feed_health.feed_freshness(spark, data)) == [

@@ -114,7 +114,10 @@ def test_json_array_takes_only_whole_valid_arrays(spark, check):
     json_values.allow_repeated_members(spark)
     # The broken documents are made up for the test.
     broken = ["", "[1,", "[1] and more", "[1],[2]", "[1]]", "[{'a':1}]", "[NaN]", "{}", '"[1]"']
-    valid = {' [null, "4", {"a": null}]\n': '[null,"4",{"a":null}]', '[{"a":1,"a":2}]': '[{"a":2}]'}
+    valid = {
+        ' [null, "4", {"a": null}]\n': '[null,"4",{"a":null}]',
+        '[{"a":1,"a":2}]': '[{"a":2}]',
+    }
     cases = {**valid, "[]": "[]", None: None, **dict.fromkeys(broken)}
     check(lambda text: F.to_json(json_values.json_array(text)), "string", cases)
 
@@ -133,7 +136,8 @@ def test_json_names_are_strings_counted_in_characters(check):
 
 def test_file_names(check):
     strays = ["Fixtures_1.json", "fixtures_1.json.tmp", "lineups_1.json", "fixtures.json"]
-    check(file_names.feed_of, "string", {"standings_a_b.json": "standings", **dict.fromkeys(strays)})
+    feeds = {"standings_a_b.json": "standings", **dict.fromkeys(strays)}
+    check(file_names.feed_of, "string", feeds)
     undated = ["fixtures_2025-02-30.json", "fixtures_2025-3-1.json", "fixtures_2025-03-01_b.json"]
     dates = {"fixtures_2025-03-01.json": date(2025, 3, 1), **dict.fromkeys(undated)}
     check(file_names.snapshot_date_of, "string", dates)

@@ -35,7 +35,8 @@ def two_teams(data):
     data.add(tables.RAW_MATCHES, [match(n, "Alder", "Birch", 2, 1) for n in range(5)])
     ratings = [("Alder", 2.0, 9.0, 0.6, 0.9, 4), ("Birch", 9.0, 1.5, 0.9, 0.4, 5)]
     data.add(tables.TEAM_RATINGS, ratings)
-    pairs = [("Alder", "Birch"), ("Alder", None), ("Alder", "Alder"), ("x", "x"), ("Alder", "birch")]
+    pairs = [("Alder", "Birch"), ("Alder", None), ("Alder", "Alder")]
+    pairs += [("Oak", "Oak"), ("Alder", "birch")]
     data.add(tables.MATCHUPS, [(n, ASKED, *pair) for n, pair in enumerate(pairs, 1)] * 2)
     return data
 
@@ -78,7 +79,8 @@ def test_the_predictors_check_requests_in_different_orders(spark, two_teams, war
     for column, job, table in jobs:
         assert rows_of(job(spark, two_teams, warehouse.root), "request_id") == [(1,)]
         refused = warehouse.read(table).where("outcome IS NULL")
-        assert rows_of(refused, "request_id", "verdict") == [(v[0], v[column]) for v in verdicts[1:]]
+        reasons = [(row[0], row[column]) for row in verdicts[1:]]
+        assert rows_of(refused, "request_id", "verdict") == reasons
 
 
 def test_report_and_document_forms(spark, two_teams, warehouse):

@@ -43,7 +43,8 @@ def test_one_official_row_replaces_a_whole_computed_table(spark, data):
 def test_reports_can_ignore_leagues(spark):
     rows = [match(1, "A", "B", 1, 0, days=1), match(2, "B", "A", 5, 0, days=2, league=2)]
     matches = frame(spark, tables.RAW_MATCHES, rows)
-    listed = frame(spark, tables.RAW_TOPSCORERS, [scorer(2, 1, 5), scorer(1, 1, 5), scorer(1, 2, 4)])
+    players = [scorer(2, 1, 5), scorer(1, 1, 5), scorer(1, 2, 4)]
+    listed = frame(spark, tables.RAW_TOPSCORERS, players)
     assert rows_of(standings.computed_table(matches, by=()), "pos", "team") == [(1, "B"), (2, "A")]
     assert rows_of(summaries.recent_matches(matches, 1, by=()), "match_id") == [(2,)]
     assert rows_of(scorers.top_scorers(listed, 2, by=()), "pos", "league_id") == [(1, 1), (2, 2)]
@@ -65,7 +66,8 @@ def test_shares_are_null_without_a_divisor(spark, data):
 def test_idle_teams_stay_in_month_end_tables_and_idle_months_are_left_out(spark, data):
     data.add(tables.RAW_MATCHES, [match(1, "A", "B", 1, 0), match(2, "B", "C", 3, 0, days=70)])
     september, november = date(2024, 9, 1), date(2024, 11, 1)
-    assert rows_of(reports.month_end_tables(spark, data), "month_start", "pos", "team", "played") == [
+    month_ends = reports.month_end_tables(spark, data)
+    assert rows_of(month_ends, "month_start", "pos", "team", "played") == [
         (september, 1, "A", 1),
         (september, 2, "B", 1),
         (november, 1, "B", 2),

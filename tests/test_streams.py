@@ -49,11 +49,11 @@ def test_batches_and_a_stop_do_not_change_the_result(
     spark, data_root, data, warehouse, fail_writing, name
 ):
     drill, job = DRILLS[name], getattr(streams, name)
-    given = {t.name: pq.read_table(data_root / "sf0.001" / f"{t.name}.parquet") for t in INPUT_TABLES}
-    rows = given.pop(drill.source.name)
+    sample = data_root / "sf0.001"
     for table in INPUT_TABLES:
-        if table.name in given:
-            data.add(table, given[table.name])
+        if table is not drill.source:
+            data.add(table, pq.read_table(sample / f"{table.name}.parquet"))
+    rows = pq.read_table(sample / f"{drill.source.name}.parquet")
     if drill.in_arrival_order:
         rows = rows.sort_by([("landed_at", "ascending"), (rows.column_names[0], "ascending")])
     else:

@@ -65,8 +65,8 @@ def test_ranks_come_from_strictly_before_the_match_day(spark, data):
             table_snapshot(2, 5, {"Alder": None, "Birch": 3}),
         ],
     )
-    kickoffs = {n: f"{day(n)}T23:30:00-06:00" for n in (1, 5, 6)}
-    data.add(tables.FIXTURE_FEED, [archived_fixture(n, n, 9, kickoff=k) for n, k in kickoffs.items()])
+    played = [archived_fixture(n, n, 9, kickoff=f"{day(n)}T23:30:00-06:00") for n in (1, 5, 6)]
+    data.add(tables.FIXTURE_FEED, played)
     assert rows_of(timelines.rank_at_kickoff(spark, data)) == [
         (1, 1, day(1), None, None, None),
         (5, 1, day(5), 2, 1, True),
@@ -75,7 +75,8 @@ def test_ranks_come_from_strictly_before_the_match_day(spark, data):
 
 
 def test_gains_may_be_negative_and_a_null_count_is_zero(spark, data):
-    rows = [listing(9, 1, "A", None), listing(2, 3, "A", 9), listing(3, 3, "A", 4), listing(4, 8, "A", 3)]
+    rows = [listing(9, 1, "A", None), listing(2, 3, "A", 9)]
+    rows += [listing(3, 3, "A", 4), listing(4, 8, "A", 3)]
     data.add(tables.SCORER_FEED, [*rows, (5, 1, day(9), LANDED, 7, "Ash", [None])])
     progress = timelines.scorer_progress(spark, data)
     assert rows_of(progress, "snapshot_date", "previous_date", "goals_gained") == [

@@ -25,6 +25,11 @@ def match_result() -> Column:
     return by_result(*RESULTS)
 
 
+def home_score() -> Column:
+    """The home side's result as ratings count it: 1 for a win, 0.5 for a draw, 0 for a loss."""
+    return by_result(1.0, 0.5, 0.0)
+
+
 def result_letter(points: Column) -> Column:
     """'W', 'D' or 'L' for the points that one side took."""
     return F.when(points == WIN_POINTS, "W").when(points == DRAW_POINTS, "D").otherwise("L")

@@ -49,12 +49,13 @@ def json_text(value: Column) -> Column:
 
 def as_id(value: Column) -> Column:
     """A 64-bit integer, quoted or not; null for anything else."""
-    return _digits(value).try_cast("bigint")
+    # Cast directly, 1.5 and true would both become 1.
+    return value.try_cast("string").try_cast("bigint")
 
 
 def as_number(value: Column) -> Column:
     """A 32-bit integer, quoted or not; null for anything else."""
-    return _digits(value).try_cast("int")
+    return value.try_cast("string").try_cast("int")
 
 
 def as_name(value: Column) -> Column:
@@ -67,8 +68,3 @@ def as_name(value: Column) -> Column:
 def as_time(value: Column) -> Column:
     """The wall-clock time of an ISO 8601 date-time; null for anything else."""
     return kickoff_time(value.try_cast("string"))
-
-
-def _digits(value: Column) -> Column:
-    text = value.try_cast("string")
-    return F.when(text.rlike(r"\A[+-]?\d+\z"), text)

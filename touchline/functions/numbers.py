@@ -8,18 +8,10 @@ from pyspark.sql import functions as F
 _VELTKAMP_SPLITTER = 2.0**27 + 1
 
 
-def quotient(dividend: Column, divisor: Column | int) -> Column:
-    """Integer division towards zero, with no detour through doubles."""
-    return F.call_function("div", dividend, F.lit(divisor))
-
-
 def rounded_ratio(total: Column, count: Column, places: int) -> Column:
-    """The exact ratio of two integers, halves rounded away from zero; null if `count` is 0."""
-    scale = 10**places
-    size, count = F.abs(total.cast("bigint")), F.when(count != 0, count.cast("bigint"))
-    fraction = quotient(size % count * (2 * scale) + count, count * 2)
-    units = quotient(size, count) * scale + fraction
-    return F.when(total < 0, -units).otherwise(units) / float(scale)
+    """The ratio of two integers, exact halves rounded away from zero; null if `count` is 0."""
+    ratio = F.try_divide(total.cast("decimal(19,0)"), count.cast("decimal(18,0)"))
+    return F.round(ratio, places).cast("double")
 
 
 def round_float(value: Column, places: int) -> Column:
@@ -40,7 +32,7 @@ def round_float(value: Column, places: int) -> Column:
 
 def default_if_zero(value: Column, default: float) -> Column:
     """`default` in place of both null and zero."""
-    return F.when(value != 0, value).otherwise(default)
+    return F.coalesce(F.nullif(value, F.lit(0)), F.lit(default))
 
 
 def clamp(value: Column, low: float, high: float) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from touchline.execution import concurrently, materialize
 from touchline.functions.times import wall_clock
-from touchline.operators import archives, feeds, merges
+from touchline.operators import archives, feeds, merges, quality
 from touchline.operators.feeds import Feed
 from touchline.operators.keyed import stack, unseen, within_key_range
 from touchline.sources.warehouse import Warehouse
@@ -40,11 +40,13 @@ def load_snapshots(
     loaded_at: datetime,
     order: Sequence[str] = BY_NAME,
     only: Sequence[Feed] = feeds.FEEDS,
+    scored_only: bool = False,
 ) -> DataFrame:
     """Merge snapshots into staging, quarantine what is unusable and return the log per file.
 
     Each file is parsed once, and a bad record costs only itself. Unseen matches are added,
     standings are overwritten, and scorers take new counts. Loading again changes no value.
+    A match keeps its first record for good; `scored_only` makes it wait for one with a score.
     """
     spark = warehouse.spark
     if warehouse.finished(LOAD_LOG) and warehouse.finished(REJECTED_RECORDS):
@@ -58,6 +60,8 @@ def load_snapshots(
                 "fetched_at": wall_clock(loaded_at),
             }
         )
+        if scored_only and feed is feeds.FIXTURES:
+            records = records.where(quality.has_score())
         written = _MERGES[feed](warehouse, records)
         per_file = written.groupBy("source.file_name", "source.file_id").agg(
             F.count("*").alias("written")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.execution import materialize
-from touchline.functions.football import by_result
+from touchline.functions.football import home_score
 from touchline.operators.keyed import join_sides, stack
 from touchline.tables import Table
 
@@ -26,25 +26,23 @@ def elo_ratings(contests: DataFrame) -> DataFrame:
     week, each step reads only its own, and the ratings stay a table throughout.
     """
     day = F.col("match_date").cast("date")
-    week = F.unix_date(day) - F.weekday(day)
-    meetings = contests.groupBy(week.alias("week"), "home_team", "away_team").agg(
-        F.count("*").alias("played"), F.sum(by_result(1.0, 0.5, 0.0)).alias("home_score")
-    )
+    week = (F.unix_date(day) - F.weekday(day)).alias("week")
+    meetings = contests.select(week, "home_team", "away_team", home_score().alias("home_score"))
     meetings = materialize(meetings.hint("rebalance", "week"), "week")
     weeks = meetings.agg(F.sort_array(F.collect_set("week"))).first()[0]
 
     home, away = (F.coalesce(side, F.lit(START_RATING)) for side in ("home", "away"))
     expectation = 1 / (1 + F.pow(10.0, (away - home - HOME_EDGE) / RATING_SCALE))
-    surprise = F.col("home_score") - F.col("played") * expectation
+    surprise = F.col("home_score") - expectation
     sides = F.stack(F.lit(2), "home_team", surprise, "away_team", -surprise)
-    move = F.coalesce(WEEKLY_STEP * F.sum("surprise") / F.sum("played"), F.lit(0.0))
-    matches = F.sum(F.coalesce("matches", "played")).alias("matches")
+    move = F.coalesce(WEEKLY_STEP * F.avg("surprise"), F.lit(0.0))
+    matches = F.sum(F.coalesce("matches", F.lit(1))).alias("matches")
     rating = (F.coalesce(F.max("rating"), F.lit(START_RATING)) + move).alias("rating")
 
     ratings = _RATINGS.empty(contests.sparkSession)
     for monday in weeks:
         this_week = meetings.where(F.col("week") == monday)
         rated = join_sides(this_week, ratings, {"home": "rating"}, {"away": "rating"})
-        surprises = rated.select("played", sides.alias("team", "surprise"))
+        surprises = rated.select(sides.alias("team", "surprise"))
         ratings = materialize(stack([ratings, surprises]).groupBy("team").agg(matches, rating))
     return ratings

@@ -18,7 +18,7 @@ from touchline.models.formula import LIVE, PROBABILITIES
 from touchline.models.predictors import REFUSED, Predictor
 from touchline.operators.keyed import stack
 
-# By default, models learn from the matches before this day and are judged on the rest.
+# By default, models learn from the matches before this day and are scored on the rest.
 HOLDOUT_START = date(2025, 1, 15)
 WEIGHT_GRID = {
     "win_weight": (0.35, 0.55, 0.75),
@@ -32,7 +32,7 @@ _EDGE_TOLERANCE = 1e-6
 
 
 def split_at(matches: DataFrame, day: date) -> tuple[DataFrame, DataFrame]:
-    """The matches before `day`, to learn from, and those from `day` on, to judge by."""
+    """The matches before `day`, to learn from, and those from `day` on, to score on."""
     kickoff, cutoff = F.col("match_date"), wall_clock(day)
     return matches.where(kickoff < cutoff), matches.where(kickoff >= cutoff)
 
@@ -43,7 +43,7 @@ def log_loss() -> Column:
 
 
 def backtest(clean: DataFrame) -> DataFrame:
-    """The live predictor's hits and log loss per league, each match judged from earlier ones."""
+    """The live predictor's hits and log loss per league, going by earlier matches only."""
     return (
         LIVE.forecast(profiles.prematch_profiles(clean))
         .groupBy("league_id")

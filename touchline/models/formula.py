@@ -48,7 +48,7 @@ class Formula:
         return self._score("hw", "hg", "hh") + self.home_bonus - self._score("aw", "ag", "ah")
 
     def forecast(self, features: DataFrame) -> DataFrame:
-        """Add the unrounded probabilities and the likelier `outcome`, which is never a draw."""
+        """Add the unrounded probabilities and the predicted `outcome`."""
         gap, draw, lead = F.col("_gap"), F.col("_draw"), F.col("_lead")
         favours_home = gap > self.home_favourite_above
         favours_away = gap < self.away_favourite_below
@@ -61,23 +61,17 @@ class Formula:
         draw_share = F.when(favours_home | favours_away, DRAW_WITH_FAVOURITE)
         rest = clamp(1.0 - lead - draw, *WIN_SHARE_BOUNDS)
         home, away = F.col("_home"), F.col("_away")
-        total = home + draw + away
-        steps = [
-            {"_gap": self.gap()},
-            {"_lead": lead_share, "_draw": draw_share.otherwise(DRAW_WHEN_EVEN)},
-            {"_lead": clamp(lead, *WIN_SHARE_BOUNDS)},
-            {
-                "_home": F.when(favours_away, rest).otherwise(lead),
-                "_away": F.when(favours_away, lead).otherwise(rest),
-            },
-            {
-                "outcome": F.when(home >= away, HOME_WIN).when(home < away, AWAY_WIN),
-                **{p: share / total for p, share in zip(PROBABILITIES, (home, draw, away))},
-            },
-        ]
-        for columns in steps:
-            features = features.withColumns(columns)
-        return features.drop("_gap", "_lead", "_draw", "_home", "_away")
+        # Naming each step keeps Catalyst from copying it into every expression that uses it.
+        return (
+            features.withColumn("_gap", self.gap())
+            .withColumns({"_lead": lead_share, "_draw": draw_share.otherwise(DRAW_WHEN_EVEN)})
+            .withColumn("_lead", clamp(lead, *WIN_SHARE_BOUNDS))
+            .withColumn("_home", F.when(favours_away, rest).otherwise(lead))
+            .withColumn("_away", F.when(favours_away, lead).otherwise(rest))
+            .withColumn("outcome", predicted_outcome(home, away))
+            .withColumns(normalize_probabilities(home, draw, away))
+            .drop("_gap", "_lead", "_draw", "_home", "_away")
+        )
 
     def _score(self, win_rate: str, goals: str, head_to_head: str) -> Column:
         score = (
@@ -113,6 +107,17 @@ RATED = Formula(
 )
 
 
+def normalize_probabilities(home: Column, draw: Column, away: Column) -> dict[str, Column]:
+    """The three shares over their sum, which the bounds on a win's share can push above 1."""
+    total = home + draw + away
+    return {name: share / total for name, share in zip(PROBABILITIES, (home, draw, away))}
+
+
+def predicted_outcome(home: Column, away: Column) -> Column:
+    """The likelier win, the home side's on a tie. A draw never has the largest share."""
+    return F.when(home >= away, HOME_WIN).when(home < away, AWAY_WIN)
+
+
 def expected_goals(own_mean: Column, other_mean: Column) -> Column:
     """A side's goals as a blend of its own scoring mean and its opponent's."""
     return own_mean * OWN_GOALS_WEIGHT + other_mean * OTHER_GOALS_WEIGHT * OTHER_GOALS_DISCOUNT

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from touchline.execution import materialize
-from touchline.functions.football import by_result
+from touchline.functions.football import home_score
 from touchline.operators.keyed import join_sides
 from touchline.operators.results import team_results
 
@@ -47,10 +47,7 @@ def team_strengths(contests: DataFrame, tolerance: float = TOLERANCE) -> DataFra
     meetings = materialize(
         join_sides(contests, teams, {"home": "number"}, {"away": "number"})
         .groupBy(F.col("home").alias("home_team"), F.col("away").alias("away_team"))
-        .agg(
-            F.sum(by_result(1.0, 0.5, 0.0)).alias("home_score"),
-            F.sum(by_result(0.0, 0.5, 1.0)).alias("away_score"),
-        )
+        .agg(F.sum(home_score()).alias("home_won"), F.sum(1 - home_score()).alias("away_won"))
     )
     levels = _solve(meetings, teams.select(F.col("number").alias("team")), tolerance)
     strengths = levels.select(F.col("team").alias("number"), F.exp("level").alias("strength"))
@@ -85,12 +82,12 @@ def _solve(meetings: DataFrame, teams: DataFrame, tolerance: float) -> DataFrame
 def _evaluator(meetings: DataFrame) -> Callable[[DataFrame], tuple[DataFrame, dict[str, float]]]:
     """One pass: save each team's next plain step, and measure error, loss and step products."""
     lead, level = F.col("home") - F.col("away"), F.col("level")
-    home_score, away_score = F.col("home_score"), F.col("away_score")
+    home_won, away_won = F.col("home_won"), F.col("away_won")
     # A win pulls a team up, and its opponent down, by how unlikely it was.
     per_meeting = {
-        "home_pull": home_score * _chance(-lead),
-        "away_pull": away_score * _chance(lead),
-        "loss": (home_score * _surprisal(lead) + away_score * _surprisal(-lead)) / 2,
+        "home_pull": home_won * _chance(-lead),
+        "away_pull": away_won * _chance(lead),
+        "loss": (home_won * _surprisal(lead) + away_won * _surprisal(-lead)) / 2,
     }
     sides = F.stack(
         F.lit(2), *("home_team", "home_pull", "away_pull"), *("away_team", "away_pull", "home_pull")

@@ -55,8 +55,12 @@ def field_census(snapshots: DataFrame) -> DataFrame:
                     in_file[feed, path, json_type] += count
                 occurrences.update(in_file)
                 files.update(in_file.keys())
-            if rows := [(*key, count, files[key]) for key, count in occurrences.items()]:
-                yield pa.record_batch([list(column) for column in zip(*rows)], names=_COLUMNS)
+            if occurrences:
+                feeds, paths, json_types = zip(*occurrences)
+                # JSON can spell half a surrogate pair, which UTF-8 cannot.
+                paths = [path.encode(errors="replace").decode() for path in paths]
+                counts = ([counter[key] for key in occurrences] for counter in (occurrences, files))
+                yield pa.record_batch([feeds, paths, json_types, *counts], names=_COLUMNS)
 
     return (
         snapshots.select("feed", "body")

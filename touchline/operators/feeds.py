@@ -1,7 +1,8 @@
 """The three JSON feeds: where each column lies in a record, and what makes a record unusable.
 
 The operators here take *snapshots*: one row per landed file, with its `file_id`, `league_id`,
-`file_name`, `feed` and `body`, and with `elements`, the body's array or null if it has none.
+`file_name` and `feed`, its text in `body` if that is at hand, and its top-level array in
+`elements`, which is null if it has none.
 """
 
 from __future__ import annotations
@@ -117,7 +118,7 @@ def open_extracted(extracted: DataFrame) -> DataFrame:
         "league_id",
         snapshot_file_name(F.col("feed"), F.col("snapshot_date")).alias("file_name"),
         "feed",
-        F.to_json("records").alias("body"),
+        F.lit(None).cast("string").alias("body"),
         F.col("records").alias("elements"),
     )
 
@@ -131,10 +132,11 @@ def parse(snapshots: DataFrame, feed: Feed) -> DataFrame:
     records gives one row with a null `pos`.
     """
     file = F.struct(*(c for c in snapshots.columns if c not in ("body", "elements")))
+    whole_file = F.coalesce("body", json_text(F.col("elements")))
     records = (
         snapshots.where(F.col("feed") == feed.name)
-        .select(file.alias("file"), "body", feed.records(F.col("elements")).alias("records"))
-        .withColumn("unreadable", F.when(F.isnull("records"), F.col("body")))
+        .withColumns({"file": file, "records": feed.records(F.col("elements"))})
+        .withColumn("unreadable", F.when(F.isnull("records"), whole_file))
         .select("file", "unreadable", F.posexplode_outer("records").alias("pos", "record"))
     )
     leaves = {field: F.col(f"{field.column}_json") for field in feed.fields}
@@ -175,7 +177,7 @@ def parse(snapshots: DataFrame, feed: Feed) -> DataFrame:
 
 def accepted(parsed: DataFrame) -> DataFrame:
     """The usable records, each with its `source`; those that name no league take the file's."""
-    usable = parsed.where(F.isnull("reason") & F.isnotnull("pos")).drop("reason", "path", "record")
+    usable = _keep(parsed, F.isnull("reason") & F.isnotnull("pos")).drop("reason", "path", "record")
     if "league_id" not in usable.columns:
         usable = usable.withColumn("league_id", F.col("file.league_id"))
     return usable.withColumn("source", F.struct("file.file_name", "file.file_id", "pos"))
@@ -183,7 +185,7 @@ def accepted(parsed: DataFrame) -> DataFrame:
 
 def rejected(parsed: DataFrame) -> DataFrame:
     """The records and files that cannot be staged, with their place, reason and JSON."""
-    return parsed.dropna(subset="reason").select("file.*", "pos", "reason", "path", "record")
+    return _keep(parsed, F.isnotnull("reason")).select("file.*", "pos", "reason", "path", "record")
 
 
 def file_counts(parsed: DataFrame) -> DataFrame:
@@ -227,3 +229,9 @@ def in_load_order(snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
         {"pos": F.lit(WHOLE_FILE_POS), "reason": F.lit(UNREADABLE_FILE), "path": F.lit(None)}
     )
     return records, unreadable.drop("size", "records")
+
+
+def _keep(parsed: DataFrame, condition: Column) -> DataFrame:
+    """A filter that stays where it is. Pushed down, it would check every record a second time."""
+    once_or_never = F.explode(F.when(condition, F.array(F.lit(True))))
+    return parsed.withColumn("_kept", once_or_never).drop("_kept")

@@ -43,8 +43,8 @@ def freshness(deliveries: DataFrame) -> DataFrame:
             F.sum("late_records").alias("late_records"),
         )
     )
-    newest = leagues.groupBy("feed").agg(F.max("last_snapshot").alias("newest"))
-    return leagues.join(newest, "feed").select(
+    one_per_feed = leagues.groupBy("feed").agg(F.max("last_snapshot").alias("newest"))
+    return leagues.join(F.broadcast(one_per_feed), "feed").select(
         *channel,
         "records",
         "snapshot_days",

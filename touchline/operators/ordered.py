@@ -20,15 +20,14 @@ from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 MIN_BLOCK_ROWS = 250
 # Bounds the sample, the list of cuts and the broadcast table of carried values.
 MAX_BLOCKS = 32_768
+WHOLE_UP_TO_BLOCKS = 4
 
 # Blocks are hashed to partitions, which evens out only if each partition gets many.
 _BLOCKS_PER_PARTITION = 16
-_WHOLE_UP_TO_BLOCKS = 4
 _SAMPLES_PER_BLOCK = 8
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -37,11 +36,10 @@ Order = Sequence[Column | str]
 
 def number_rows(rows: DataFrame, by: Sequence[str], order: Order, name: str) -> DataFrame:
     """Number each group's rows from 1, as a bigint. `order` must tell the rows apart."""
-    blocked, is_cut = _in_blocks(rows, by, order)
-    number = F.row_number().over(_block_window(by)).cast("bigint")
-    numbered = blocked.withColumn(name, number)
-    if is_cut:
-        numbered = _carry_in(numbered, blocked, by, {"_earlier": F.count("*")}, F.sum)
+    blocks = _Blocks(rows, by, order)
+    numbered = blocks.rows.withColumn(name, F.row_number().over(blocks.window()).cast("bigint"))
+    if blocks.cuts:
+        numbered = blocks.carry_into(numbered, {"_earlier": F.count("*")}, F.sum)
         numbered = numbered.withColumn(name, F.col(name) + F.coalesce("_earlier", F.lit(0)))
     return numbered.select(*rows.columns, name)
 
@@ -53,18 +51,17 @@ def totals_before(
 
     Rows that tie in `order` do not see each other.
     """
-    blocked, is_cut = _in_blocks(rows, by, order)
-    # Rows on a cut all tie, so a flood of them can be scattered over any number of tasks.
-    blocked = blocked.withColumn("_salt", F.when(_on_cut(), F.hash(*rows.columns)))
-    block = _block_window(by, "_salt")
-    through = block.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    ties = block.rangeBetween(Window.currentRow, Window.currentRow)
-    totalled = blocked.withColumns(
+    blocks = _Blocks(rows, by, order)
+    # The rows of an odd block all tie, so a flood of them can be scattered over many tasks.
+    salt = F.when(F.col("_block").bitwiseAND(1) == 1, F.hash(*rows.columns))
+    through = blocks.window("_salt").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    ties = blocks.window("_salt").rangeBetween(Window.currentRow, Window.currentRow)
+    totalled = blocks.rows.withColumn("_salt", salt).withColumns(
         {name: F.sum(v).over(through) - F.sum(v).over(ties) for name, v in amounts.items()}
     )
-    if is_cut:
+    if blocks.cuts:
         sums = {f"_earlier_{name}": F.sum(amount) for name, amount in amounts.items()}
-        totalled = _carry_in(totalled, blocked, by, sums, F.sum).withColumns(
+        totalled = blocks.carry_into(totalled, sums, F.sum).withColumns(
             {name: F.col(name) + F.coalesce(f"_earlier_{name}", F.lit(0)) for name in amounts}
         )
     return totalled.select(*rows.columns, *amounts)
@@ -77,55 +74,83 @@ def with_previous(
 
     Rows that tie in `order` must be copies of each other, and come back as one.
     """
-    blocked, is_cut = _in_blocks(rows, by, order)
-    thinned = blocked
-    if is_cut:
-        # A flood of copies is certain to lie on a cut. It collapses here, before the shuffle.
-        thinned = blocked.where(~_on_cut()).unionByName(blocked.where(_on_cut()).distinct())
-    block = _block_window(by)
-    is_copy = F.col("_key").eqNullSafe(F.lag("_key").over(block))
-    paired = thinned.withColumns({name: F.lag(value).over(block), "_is_copy": is_copy})
-    paired = paired.where(~F.col("_is_copy"))
-    if is_cut:
-        paired = _carry_in(paired, blocked, by, {"_earlier": F.max_by(value, "_key")}, F.last)
+    blocks = _Blocks(rows, by, order)
+    window = blocks.window()
+    is_copy = F.col("_key").eqNullSafe(F.lag("_key").over(window))
+    paired = (
+        blocks.without_floods()
+        .withColumns({name: F.lag(value).over(window), "_is_copy": is_copy})
+        .where(~F.col("_is_copy"))
+    )
+    if blocks.cuts:
+        paired = blocks.carry_into(paired, {"_earlier": F.max_by(value, "_key")}, F.last)
         paired = paired.withColumn(name, F.coalesce(name, "_earlier"))
     return paired.select(*rows.columns, name)
 
 
-def _in_blocks(rows: DataFrame, by: Sequence[str], order: Order) -> tuple[DataFrame, bool]:
-    """Add `_key` and `_block`, and say whether any group was cut.
+class _Blocks:
+    """Rows with their sort `_key`, which starts with a hash of the group, and their `_block`.
 
-    `_block` is 0 in a whole group. In a cut group, marked `_in_cut_group`, it rises with the
-    order, and the rows that equal a cut have an odd block to themselves.
+    `_block` is 0 in a whole group. In a group that is cut it rises with the order, and the rows
+    that equal a cut have an odd block to themselves.
     """
-    fields = [F.col(part) if isinstance(part, str) else part for part in order]
-    keyed = rows.withColumn(
-        "_key",
-        F.struct(
+
+    def __init__(self, rows: DataFrame, by: Sequence[str], order: Order):
+        fields = (F.col(part) if isinstance(part, str) else part for part in order)
+        key = F.struct(
             F.xxhash64(F.lit(0), *by).alias("group"),
             *(field.alias(f"order_{i}") for i, field in enumerate(fields)),
-        ),
-    )
-    cuts = _find_cuts(keyed.select("_key"))
-    if not cuts:
-        return keyed.withColumn("_block", F.lit(0)), False
-
-    key = F.col("_key")
-    cut_type = ArrayType(keyed.schema["_key"].dataType)
-    cut_keys = F.from_json(F.lit(json.dumps(cuts)), cut_type, _EXACT_TIMES)
-    strides = F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))])
-
-    def binary_search_step(passed: Column, stride: Column) -> Column:
-        reached = F.get(cut_keys, passed + stride - 1) <= key
-        return F.when(reached, passed + stride).otherwise(passed)
-
-    def block_after(passed: Column) -> Column:
-        return passed * 2 + F.when(F.get(cut_keys, passed - 1) == key, 1).otherwise(2)
-
-    block = F.aggregate(strides, F.lit(0), binary_search_step, block_after)
-    groups = ", ".join(sorted({f"{cut['group']}L" for cut in cuts}))
-    marked = keyed.withColumn("_in_cut_group", F.expr(f"_key.group IN ({groups})"))
-    return marked.withColumn("_block", F.when(F.col("_in_cut_group"), block).otherwise(0)), True
+        )
+        self._by = by
+        self._key_type = rows.select(key).dtypes[0][1]
+        keyed = rows.withColumn("_key", key.cast(self._key_type))
+        self.cuts = _find_cuts(keyed.select("_key"))
+        self.rows = self._with_block(keyed) if self.cuts else keyed.withColumn("_block", F.lit(0))
+
+    def window(self, *more: str) -> WindowSpec:
+        return Window.partitionBy(*self._by, "_block", *more).orderBy("_key")
+
+    def carry_into(
+        self, rows: DataFrame, summaries: dict[str, Column], combine: Callable[[str], Column]
+    ) -> DataFrame:
+        """Add each summary of a block, combined over the group's earlier blocks."""
+        earlier = Window.partitionBy("_group").orderBy("_block")
+        earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+        # Structs compare equal on null fields, so a null key finds its group in the join.
+        group = F.struct("_key.group", *self._by)
+        carried = (
+            self.rows.where("_is_cut")
+            .groupBy(group.alias("_group"), "_block")
+            .agg(*(summary.alias(name) for name, summary in summaries.items()))
+            .withColumns({name: combine(name).over(earlier) for name in summaries})
+        )
+        grouped = rows.withColumn("_group", group)
+        return grouped.join(F.broadcast(carried), ["_group", "_block"], "left")
+
+    def without_floods(self) -> DataFrame:
+        """The rows, with copies so many that they span blocks collapsed before the shuffle."""
+        floods = [cut for cut, repeats in groupby(self.cuts) if len(list(repeats)) > 1]
+        if not floods:
+            return self.rows
+        in_flood = F.array_contains(self._literal(floods), F.col("_key"))
+        return self.rows.where(~in_flood).unionByName(self.rows.where(in_flood).distinct())
+
+    def _with_block(self, keyed: DataFrame) -> DataFrame:
+        """Count the cuts up to each key by binary search, one generated step per level."""
+        key, passed = F.col("_key"), F.col("_passed")
+        groups = ", ".join(sorted({f"{cut['group']}L" for cut in self.cuts}))
+        rows = keyed.withColumn("_is_cut", F.expr(f"_key.group IN ({groups})"))
+        rows = rows.withColumn("_passed", F.when(F.col("_is_cut"), 0))
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            level = self._literal(self.cuts[2**bit - 1 :: 2 ** (bit + 1)])
+            goes_right = F.when(F.get(level, passed) <= key, 1).otherwise(0)
+            rows = rows.withColumn("_passed", passed * 2 + goes_right)
+        on_cut = F.get(self._literal(self.cuts), passed - 1) == key
+        block = passed * 2 + F.when(on_cut, 1).otherwise(2)
+        return rows.withColumn("_block", F.coalesce(block, F.lit(0))).drop("_passed")
+
+    def _literal(self, keys: list[dict]) -> Column:
+        return F.from_json(F.lit(json.dumps(keys)), f"array<{self._key_type}>", _EXACT_TIMES)
 
 
 def _find_cuts(keys: DataFrame) -> list[dict]:
@@ -133,40 +158,11 @@ def _find_cuts(keys: DataFrame) -> list[dict]:
     partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     total = keys.count()
     block_rows = max(MIN_BLOCK_ROWS, total / min(partitions * _BLOCKS_PER_PARTITION, MAX_BLOCKS))
-    if total <= block_rows * _WHOLE_UP_TO_BLOCKS:
+    if total <= block_rows * WHOLE_UP_TO_BLOCKS:
         return []
     step = min(_SAMPLES_PER_BLOCK, int(block_rows))
     in_order = F.to_json(F.sort_array(F.collect_list("_key")), _EXACT_TIMES)
     sample = json.loads(keys.sample(step / block_rows, seed=0).agg(in_order).first()[0])
     groups = (list(members) for _, members in groupby(sample, itemgetter("group")))
-    large = (members for members in groups if len(members) > step * _WHOLE_UP_TO_BLOCKS)
+    large = (members for members in groups if len(members) > step * WHOLE_UP_TO_BLOCKS)
     return [cut for members in large for cut in members[step::step]]
-
-
-def _on_cut() -> Column:
-    return F.col("_block").bitwiseAND(1) == 1
-
-
-def _block_window(by: Sequence[str], *more: str) -> WindowSpec:
-    return Window.partitionBy(*by, "_block", *more).orderBy("_key")
-
-
-def _carry_in(
-    rows: DataFrame,
-    blocked: DataFrame,
-    by: Sequence[str],
-    summaries: dict[str, Column],
-    combine: Callable[[str], Column],
-) -> DataFrame:
-    """Add each summary of a block of `blocked`, combined over the group's earlier blocks."""
-    earlier = Window.partitionBy("_group").orderBy("_block")
-    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-    # Structs compare equal on null fields, so a null key finds its group in the join.
-    group = F.struct("_key.group", *by)
-    carried = (
-        blocked.where("_in_cut_group")
-        .groupBy(group.alias("_group"), "_block")
-        .agg(*(summary.alias(name) for name, summary in summaries.items()))
-        .withColumns({name: combine(name).over(earlier) for name in summaries})
-    )
-    return rows.withColumn("_group", group).join(F.broadcast(carried), ["_group", "_block"], "left")

@@ -142,7 +142,7 @@ def scoreline_frequencies(clean: DataFrame) -> DataFrame:
     """How often each score occurs in each league, against its share in all leagues."""
     score, matches = ["home_goals", "away_goals"], F.col("matches")
     counts = materialize(clean.groupBy("league_id", *score).agg(F.count("*").alias("matches")))
-    overall = counts.groupBy(*score).agg(F.sum(matches).alias("overall"))
+    overall = materialize(counts.groupBy(*score).agg(F.sum(matches).alias("overall")))
     # A league has one row per score here, however many matches it has.
     in_league = F.sum(matches).over(Window.partitionBy("league_id"))
     return counts.join(overall, score).select(
@@ -150,7 +150,7 @@ def scoreline_frequencies(clean: DataFrame) -> DataFrame:
         *score,
         matches,
         (matches / in_league).alias("league_share"),
-        (F.col("overall") / counts.agg(F.sum(matches)).scalar()).alias("overall_share"),
+        (F.col("overall") / overall.agg(F.sum("overall")).scalar()).alias("overall_share"),
     )
 
 

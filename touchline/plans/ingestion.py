@@ -91,11 +91,17 @@ def load_fixtures(
     warehouse_dir: str | None = None,
     landing_dir: str | None = None,
     loaded_at: datetime = LOAD_TIME,
+    scored_only: bool = False,
 ) -> DataFrame:
-    """Add the unseen matches of the landed fixture files to staging, and return staging."""
+    """Add the unseen matches of the landed fixture files to staging, and return staging.
+
+    A match keeps its first record; with `scored_only`, records without a score are passed over.
+    """
     warehouse = warehouse_with(spark, data_dir, warehouse_dir, tables.RAW_MATCHES)
     snapshots = landed_snapshots(spark, data_dir, landing_dir)
-    staging.load_snapshots(warehouse, snapshots, loaded_at, only=[feeds.FIXTURES])
+    staging.load_snapshots(
+        warehouse, snapshots, loaded_at, only=[feeds.FIXTURES], scored_only=scored_only
+    )
     return warehouse.read(tables.RAW_MATCHES).drop(*tables.LINEAGE)
 
 

@@ -1,5 +1,6 @@
-WITH matches AS (SELECT *, date_trunc('month', match_date)::DATE AS played_in FROM {{clean_matches}}),
-totals AS (
+WITH matches AS (
+    SELECT *, date_trunc('month', match_date)::DATE AS played_in FROM {{clean_matches}}
+), totals AS (
     SELECT league_id, month_start, team, count(*) AS played, sum(pts)::BIGINT AS points,
            sum(gf - ga)::BIGINT AS goal_diff
     FROM {{sides}}

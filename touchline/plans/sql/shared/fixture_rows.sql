@@ -6,5 +6,5 @@ SELECT * EXCLUDE (league_id, record, reason),
        (record ->> '$.goals.home')::INTEGER AS home_goals,
        (record ->> '$.goals.away')::INTEGER AS away_goals,
        left(record ->> '$.fixture.date', 19)::TIMESTAMP AS match_date
-FROM {{judged_records}}
+FROM {{checked_records}}
 WHERE feed = 'fixtures' AND reason IS NULL

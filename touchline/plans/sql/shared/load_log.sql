@@ -3,6 +3,6 @@ SELECT file_id, league_id, file_name, feed, listed.records IS NOT NULL AS readab
        coalesce(if(feed = 'fixtures', added, good), 0) AS written
 FROM {{file_records}} listed
 LEFT JOIN (SELECT file_id, count(reason) AS bad, count(*) - count(reason) AS good
-           FROM {{judged_records}} GROUP BY file_id) USING (file_id)
+           FROM {{checked_records}} GROUP BY file_id) USING (file_id)
 LEFT JOIN (SELECT file_id, count(*) AS added
            FROM {{inserted_matches}} GROUP BY file_id) USING (file_id)

@@ -5,5 +5,5 @@ SELECT file_id, pos, turn, league_id,
        coalesce((record ->> '$.statistics[0].goals.total')::INTEGER, 0) AS goals,
        coalesce((record ->> '$.statistics[0].goals.assists')::INTEGER, 0) AS assists,
        coalesce((record ->> '$.statistics[0].games.appearences')::INTEGER, 0) AS appearances
-FROM {{judged_records}}
+FROM {{checked_records}}
 WHERE feed = 'topscorers' AND reason IS NULL

@@ -9,5 +9,5 @@ SELECT file_id, pos, turn, league_id,
        (record ->> '$.all.goals.against')::INTEGER AS goals_against,
        (record ->> '$.goalsDiff')::INTEGER AS goal_diff,
        (record ->> '$.points')::INTEGER AS points
-FROM {{judged_records}}
+FROM {{checked_records}}
 WHERE feed = 'standings' AND reason IS NULL

@@ -22,12 +22,12 @@ from touchline.sources.warehouse import Warehouse
 def quality_gate(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Split the staged matches into clean and dropped ones, and give each its verdict."""
     warehouse, matches = Warehouse.at(spark, warehouse_dir), staged_matches(spark, data_dir)
-    judged = matches.withColumn("verdict", quality.verdict())
+    checked = matches.withColumn("verdict", quality.verdict())
     clean, dropped = concurrently(
         spark,
         lambda: warehouse.replace(tables.CLEAN_MATCHES, quality.clean(matches)),
         lambda: warehouse.replace(
-            tables.DROPPED_MATCHES, judged.where(F.col("verdict") != quality.CLEAN)
+            tables.DROPPED_MATCHES, checked.where(F.col("verdict") != quality.CLEAN)
         ),
     )
     written = clean.withColumn("verdict", F.lit(quality.CLEAN)).unionByName(dropped)

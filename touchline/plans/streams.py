@@ -21,7 +21,7 @@ from touchline.sources import landing
 from touchline.sources.inputs import has_table, read_table, stream_table
 from touchline.sources.warehouse import Warehouse
 from touchline.streaming import live_tables, loads, overdue, serving
-from touchline.streaming.runner import drain
+from touchline.streaming.runner import drain, drain_totals
 
 
 def stream_refresh(
@@ -122,7 +122,7 @@ def stream_fetch_health(
     """Count the provider calls hour by hour: failed, empty and delivered."""
     warehouse = Warehouse.at(spark, warehouse_dir)
     calls = stream_table(spark, data_dir, tables.API_RESPONSES, files_per_batch)
-    drain(hourly_health(calls), warehouse, "fetch_health", serving.publish_health, "complete")
+    drain_totals(hourly_health(calls), warehouse, serving.FETCH_HEALTH)
     return warehouse.read(serving.FETCH_HEALTH)
 
 

@@ -30,7 +30,6 @@ class _Write(NamedTuple):
     number: int
     kind: str
     run_id: str | None
-    complete: bool
 
 
 @dataclasses.dataclass(frozen=True)
@@ -129,23 +128,27 @@ class Warehouse:
         return reader.options(basePath=self.path(table.name), mode="FAILFAST").load(paths)
 
     def _own_write(self, writes: list[_Write]) -> str | None:
-        own = (w.path for w in writes if w.complete and self.run_id and w.run_id == self.run_id)
-        return next(own, None)
+        own = (write for write in writes if self.run_id and write.run_id == self.run_id)
+        return next((write.path for write in own if self._is_complete(write)), None)
 
     def _current(self, name: str) -> list[str]:
-        complete = [write for write in self._writes(name) if write.complete]
-        start = max((write.number for write in complete if write.kind == "full"), default=0)
-        return [write.path for write in complete if write.number >= start]
+        paths = []
+        for write in filter(self._is_complete, reversed(self._writes(name))):
+            paths.append(write.path)
+            if write.kind == "full":
+                break
+        return paths
+
+    def _is_complete(self, write: _Write) -> bool:
+        return Folder(self.spark, write.path).has("_SUCCESS")
 
     def _writes(self, name: str) -> list[_Write]:
-        path = self.path(name)
-        folder = Folder(self.spark, path)
-        writes = []
-        for entry in folder.names():
+        """All writes of a table, oldest first."""
+        path, writes = self.path(name), []
+        for entry in Folder(self.spark, path).names():
             # Taking foreign files for a missing table would load every row a second time.
             if not (parts := _WRITE_NAME.fullmatch(entry)):
                 raise ValueError(f"{path} is not a warehouse table: it holds {entry!r}")
             number, kind, run_id = parts.groups()
-            complete = folder.has(f"{entry}/_SUCCESS")
-            writes.append(_Write(f"{path}/{entry}", int(number), kind, run_id, complete))
+            writes.append(_Write(f"{path}/{entry}", int(number), kind, run_id))
         return writes

@@ -12,6 +12,7 @@ from touchline.jobs import staging
 from touchline.jobs.star import extend_star
 from touchline.operators import archives, feeds, merges, quality, star
 from touchline.operators.keyed import first_per_key, within_key_range
+from touchline.sources.inputs import use_all_cores
 from touchline.sources.warehouse import Warehouse
 from touchline.tables import FACT_MATCHES, MATCH_COLUMNS, RAW_MATCHES, RAW_STANDINGS, RAW_TOPSCORERS
 
@@ -21,7 +22,8 @@ def fold_files(warehouse: Warehouse, files: DataFrame) -> None:
 
     The first batch into a warehouse without facts also takes in the matches staged before.
     """
-    staging.load_snapshots(warehouse, feeds.open_files(files), utc_now(), staging.BY_ARRIVAL)
+    snapshots = feeds.open_files(use_all_cores(files, "file_id"))
+    staging.load_snapshots(warehouse, snapshots, utc_now(), staging.BY_ARRIVAL)
     read = warehouse.written if warehouse.exists(FACT_MATCHES) else warehouse.read
     extend_star(warehouse, quality.clean(read(RAW_MATCHES)))
 

@@ -1,7 +1,8 @@
 """Running a stream into a warehouse so that each micro-batch takes effect exactly once.
 
 Late and repeated rows are settled by key with no time limit, so no job sets a watermark. What
-a job must remember lives in warehouse tables, where it can grow beyond any state store.
+a job must remember per match or request lives in warehouse tables, where it can grow beyond
+any state store.
 """
 
 from __future__ import annotations
@@ -12,6 +13,9 @@ from pyspark.sql import DataFrame
 
 from touchline.execution import scratch_scope
 from touchline.sources.warehouse import Warehouse
+from touchline.tables import Table
+
+STATE_PARTITIONS = 4
 
 
 def drain(
@@ -44,3 +48,17 @@ def drain(
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def drain_totals(totals: DataFrame, warehouse: Warehouse, table: Table) -> None:
+    """Keep `table` equal to a streaming aggregate that has few groups.
+
+    Spark opens one state store per shuffle partition, and a cluster sets thousands of those.
+    """
+    settings = totals.sparkSession.conf
+    partitions = settings.get("spark.sql.shuffle.partitions")
+    settings.set("spark.sql.shuffle.partitions", STATE_PARTITIONS)
+    try:
+        drain(totals, warehouse, table.name, lambda run, rows: run.replace(table, rows), "complete")
+    finally:
+        settings.set("spark.sql.shuffle.partitions", partitions)

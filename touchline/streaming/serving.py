@@ -36,8 +36,3 @@ def answer_requests(warehouse: Warehouse, matchups: DataFrame, predictor: Predic
     answered = within_key_range(warehouse.read(STREAMED_ANSWERS), matchups, "request_id")
     waiting = distinct_requests(matchups).join(answered, "request_id", "left_anti")
     warehouse.append(STREAMED_ANSWERS, predictor.answer(waiting).fillna(REFUSED, "outcome"))
-
-
-def publish_health(warehouse: Warehouse, hours: DataFrame) -> None:
-    """Store all hours so far. They come from Spark's own state: one row per feed and hour."""
-    warehouse.replace(FETCH_HEALTH, hours)
