@@ -41,6 +41,13 @@ def test_a_command_prints_one_prediction(spark, data, capsys):
     assert "A 1.8 — 1.6 B" in cells and json.loads(cells[-2])["confidence"] == 0.669
 
 
+def test_a_mistyped_data_folder_starts_no_tables(spark, warehouse, tmp_path):
+    folders = ["--data-dir", str(tmp_path / "typo"), "--warehouse-dir", warehouse.root]
+    with pytest.raises(FileNotFoundError, match="typo"):
+        cli.main(["load_fixtures", *folders])
+    assert not warehouse.exists(tables.RAW_MATCHES)
+
+
 def test_help_lists_every_command(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])

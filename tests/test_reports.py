@@ -1,3 +1,4 @@
+import re
 from datetime import date, datetime
 
 from tests.builders import frame, match, random_season
@@ -100,3 +101,13 @@ def test_huge_scores_do_not_overflow(spark, data):
         (grain, None, 2 * most) for grain in ("league", "league_month", "month", "total", "weekday")
     ]
     assert rows_of(reports.home_advantage(spark, data)) == [(None, 1, 0.0, 1.0, 0.0, 0.0, None)]
+
+
+def test_the_gate_and_the_choice_of_columns_reach_the_one_scan(spark, data, capsys):
+    data.add(tables.RAW_MATCHES, [])
+    reports.team_form(spark, data).explain("formatted")
+    plan = capsys.readouterr().out
+    (pushed,) = re.findall("PushedFilters: .*", plan)
+    (read,) = re.findall("ReadSchema: .*", plan)
+    assert "GreaterThanOrEqual(home_goals,0)" in pushed and "IsNotNull(match_date)" in pushed
+    assert "league_id" not in read

@@ -1,6 +1,8 @@
 import os
+import tempfile
 import threading
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
@@ -22,6 +24,10 @@ def stored(warehouse) -> list[int]:
     return [league for (league,) in rows_of(warehouse.read(LEAGUES))]
 
 
+def folder_of(rows) -> Path:
+    return Path(urlparse(rows.inputFiles()[0]).path).parent
+
+
 def test_a_missing_table_is_empty_and_typed(warehouse):
     assert not warehouse.exists(LEAGUES)
     assert warehouse.read(LEAGUES).dtypes == [("league_id", "bigint")]
@@ -95,9 +101,6 @@ def test_a_warehouse_serves_as_input(spark, data, warehouse):
 
 
 def test_a_scope_removes_only_what_was_saved_inside_it(spark, leagues):
-    def folder_of(rows) -> Path:
-        return Path(urlparse(rows.inputFiles()[0]).path).parent
-
     outside = folder_of(execution.materialize(leagues(1)))
     with execution.scratch_scope():
         (saved,) = execution.concurrently(spark, lambda: execution.materialize(leagues(2)))
@@ -106,6 +109,25 @@ def test_a_scope_removes_only_what_was_saved_inside_it(spark, leagues):
     assert outside.exists() and not inside.exists()
 
 
+def test_a_loop_keeps_only_its_latest_results(leagues):
+    save = execution.materializer(keep=2)
+    folders = [folder_of(save(leagues(step))) for step in range(3)]
+    assert [folder.exists() for folder in folders] == [False, True, True]
+
+
+def test_a_cluster_must_name_a_shared_folder():
+    def session(master: str, **conf: str) -> SimpleNamespace:
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=conf, sparkContext=context)
+
+    named = session("yarn", **{"spark.checkpoint.dir": "hdfs:///shared/"})
+    assert execution.new_shared_folder(named, "x").startswith("hdfs:///shared/touchline-x-")
+    assert execution.new_shared_folder(session("local[2]"), "x").startswith(tempfile.gettempdir())
+    for master in ("yarn", "local-cluster[2,1,1024]"):
+        with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+            execution.new_shared_folder(session(master), "x")
+
+
 def test_a_failure_is_raised_only_after_the_other_steps_end(spark):
     failed, ended = threading.Event(), []
 

@@ -55,6 +55,14 @@ _OPTION_KINDS = {
     "datetime": {"type": datetime.fromisoformat, "metavar": "ISO_TIME"},
     "dict[str, str]": {"type": json_file, "metavar": "JSON_FILE"},
 }
+_OPTION_HELP = {
+    "data_dir": "a folder of input tables, or a warehouse; default: the warehouse",
+    "warehouse_dir": "the warehouse that the job keeps its tables in",
+    "landing_dir": "a folder of JSON snapshots",
+    "loaded_at": "the load time to record; default: now, in UTC",
+    "run_id": "a name for this run; give it again to resume after a stop",
+    "files_per_batch": "the most files in one micro-batch; default: all that are new",
+}
 
 
 def entry_points() -> dict[str, Callable[..., DataFrame]]:
@@ -69,7 +77,10 @@ def entry_points() -> dict[str, Callable[..., DataFrame]]:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
+    parser = _parser()
+    options = vars(parser.parse_args(arguments))
+    if "data_dir" in options and not options["data_dir"]:
+        options["data_dir"] = options.get("warehouse_dir") or parser.error("--data-dir is required")
     job, master, output, file_format, rows = (
         options.pop(name) for name in ("job", "master", "output", "format", "rows")
     )
@@ -101,11 +112,13 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    settings = dict(_OPTION_KINDS[parameter.annotation.removesuffix(" | None")])
-    if parameter.default is parameter.empty:
-        settings.update(required=True)
-    elif parameter.name == "loaded_at":
-        settings.update(default=utc_now(), help="default: now, in UTC")
-    elif parameter.default is not None:
-        settings.update(default=parameter.default, help=f"default: {parameter.default}")
-    command.add_argument(f"--{parameter.name.replace('_', '-')}", **settings)
+    name, default = parameter.name, parameter.default
+    default = {"data_dir": None, "loaded_at": utc_now()}.get(name, default)
+    has_value = default not in (None, parameter.empty)
+    command.add_argument(
+        f"--{name.replace('_', '-')}",
+        required=default is parameter.empty,
+        default=default,
+        help=_OPTION_HELP.get(name, f"default: {default}" if has_value else None),
+        **_OPTION_KINDS[parameter.annotation.removesuffix(" | None")],
+    )

@@ -45,14 +45,21 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     pruning and a true size, from which Spark decides whether a broadcast is safe. The files
     go when the enclosing `scratch_scope` or the application ends.
     """
-    spark = rows.sparkSession
-    path = new_shared_folder(spark, "scratch")
-    rows.write.parquet(path, partitionBy=list(partition_by))
-    folder = Folder(spark, path)
-    folder.remove_at_exit()
-    if (saved := _saved_in_scope.get()) is not None:
-        saved.append(folder)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _save(rows, partition_by)[0]
+
+
+def materializer(keep: int) -> Callable[[DataFrame], DataFrame]:
+    """A `materialize` for loops, which removes all but the last `keep` of its own results."""
+    folders: list[Folder] = []
+
+    def save(rows: DataFrame) -> DataFrame:
+        saved, folder = _save(rows)
+        folders.append(folder)
+        if len(folders) > keep:
+            folders.pop(0).remove()
+        return saved
+
+    return save
 
 
 @contextmanager
@@ -90,3 +97,14 @@ def with_retries(name: str, step: Callable[[], T], retries: int, delay_seconds:
             log.warning("%s failed; retry %d of %d", name, attempt, retries, exc_info=True)
             time.sleep(delay_seconds)
     return step()
+
+
+def _save(rows: DataFrame, partition_by: tuple[str, ...] = ()) -> tuple[DataFrame, Folder]:
+    spark = rows.sparkSession
+    path = new_shared_folder(spark, "scratch")
+    rows.write.parquet(path, partitionBy=list(partition_by))
+    folder = Folder(spark, path)
+    folder.remove_at_exit()
+    if (saved := _saved_in_scope.get()) is not None:
+        saved.append(folder)
+    return spark.read.schema(rows.schema).parquet(path), folder

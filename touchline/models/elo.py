@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.execution import materialize
+from touchline.execution import materialize, materializer
 from touchline.functions.football import home_score
 from touchline.operators.keyed import join_sides, stack
 from touchline.tables import Table
@@ -39,10 +39,10 @@ def elo_ratings(contests: DataFrame) -> DataFrame:
     matches = F.sum(F.coalesce("matches", F.lit(1))).alias("matches")
     rating = (F.coalesce(F.max("rating"), F.lit(START_RATING)) + move).alias("rating")
 
-    ratings = _RATINGS.empty(contests.sparkSession)
+    ratings, save = _RATINGS.empty(contests.sparkSession), materializer(keep=1)
     for monday in weeks:
         this_week = meetings.where(F.col("week") == monday)
         rated = join_sides(this_week, ratings, {"home": "rating"}, {"away": "rating"})
         surprises = rated.select(sides.alias("team", "surprise"))
-        ratings = materialize(stack([ratings, surprises]).groupBy("team").agg(matches, rating))
+        ratings = save(stack([ratings, surprises]).groupBy("team").agg(matches, rating))
     return ratings

@@ -42,7 +42,7 @@ class OutcomeModel:
         """Learn from all matches in a fixed number of passes, however many there are."""
         average = goals.GoalModel.average(clean)
         tallies = materialize(average.tally(clean))
-        cells = _training_cells(clean, tallies, average)
+        cells = materialize(_training_cells(clean, tallies, average))
         learner = LogisticRegression(family="multinomial", weightCol="count", regParam=_RIDGE)
         fitted = learner.fit(cells.withColumn("features", array_to_vector("edges")))
         weights = [

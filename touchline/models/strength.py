@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from touchline.execution import materialize
+from touchline.execution import materialize, materializer
 from touchline.functions.football import home_score
 from touchline.operators.keyed import join_sides
 from touchline.operators.results import team_results
@@ -109,13 +109,15 @@ def _evaluator(meetings: DataFrame) -> Callable[[DataFrame], tuple[DataFrame, di
         F.sum(F.get("steps", 0) * F.get("steps", age)).alias(f"product_{age}")
         for age in range(_MEMORY)
     ]
+    # The pass before the last is kept to fall back on.
+    save = materializer(keep=2)
 
     def evaluate(teams: DataFrame) -> tuple[DataFrame, dict[str, float]]:
         scored = join_sides(meetings, teams, {"home": "level"}, {"away": "level"})
         pulls = scored.withColumns(per_meeting).select(sides, "loss").groupBy("team").agg(*totals)
         seen = Observation()
         stepped = teams.join(pulls, "team").withColumns(per_team).observe(seen, *measures)
-        return materialize(stepped.select(teams.columns)), seen.get
+        return save(stepped.select(teams.columns)), seen.get
 
     return evaluate
 

@@ -40,6 +40,11 @@ class Field:
     read: Callable[[Column], Column]
     if_null: int | None = None
 
+    @property
+    def leaf(self) -> str:
+        """The working column that holds the JSON value at `path`."""
+        return f"{self.column}_json"
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -131,52 +136,30 @@ def parse(snapshots: DataFrame, feed: Feed) -> DataFrame:
     is accounted for, an unreadable one gives one rejected row at position -1, and one without
     records gives one row with a null `pos`.
     """
-    file = F.struct(*(c for c in snapshots.columns if c not in ("body", "elements")))
-    whole_file = F.coalesce("body", json_text(F.col("elements")))
-    records = (
-        snapshots.where(F.col("feed") == feed.name)
-        .withColumns({"file": file, "records": feed.records(F.col("elements"))})
-        .withColumn("unreadable", F.when(F.isnull("records"), whole_file))
-        .select("file", "unreadable", F.posexplode_outer("records").alias("pos", "record"))
-    )
-    leaves = {field: F.col(f"{field.column}_json") for field in feed.fields}
-    typed = records.withColumns(
-        {f"{field.column}_json": json_member(F.col("record"), field.path) for field in leaves}
-    ).withColumns({field.column: field.read(leaf) for field, leaf in leaves.items()})
-
-    def first_path(fails: Callable[[Field, Column], Column]) -> Column:
-        return F.coalesce(*(F.when(fails(f, leaf), f.path) for f, leaf in leaves.items()))
-
-    checked = typed.withColumns(
-        {
-            "missing": first_path(lambda _, leaf: F.isnull(leaf)),
-            "unfit": first_path(lambda f, leaf: F.isnull(f.column) & ~F.is_variant_null(leaf)),
-        }
-    )
-    key = feed.fields[0]
-    has_null_key = F.is_variant_null(leaves[key])
-    is_record, is_unreadable = F.isnotnull("pos"), F.isnotnull("unreadable")
-    fault = (
-        F.when(F.isnotnull("missing"), "missing_path")
-        .when(has_null_key, "null_key")
-        .when(F.isnotnull("unfit"), "bad_value")
+    leaves = {field.leaf: json_member(F.col("record"), field.path) for field in feed.fields}
+    values = {field.column: field.read(F.col(field.leaf)) for field in feed.fields}
+    checked = (
+        _explode_records(snapshots, feed)
+        .withColumns(leaves)
+        .withColumns(values)
+        .withColumn("fault", F.when(F.isnotnull("pos"), _first_fault(feed)))
     )
-    path = F.when(is_record, F.coalesce("missing", F.when(has_null_key, key.path), "unfit"))
-    rejected_json = F.when(path.isNotNull(), json_text(F.col("record")))
-    return checked.select(
+    is_unreadable = F.isnotnull("unreadable")
+    rejected_json = F.when(F.isnotnull("fault"), json_text(F.col("record")))
+    parsed = checked.select(
         "file",
         F.when(is_unreadable, WHOLE_FILE_POS).otherwise(F.col("pos")).alias("pos"),
-        F.when(is_unreadable, UNREADABLE_FILE).when(is_record, fault).alias("reason"),
-        path.alias("path"),
+        F.when(is_unreadable, UNREADABLE_FILE).otherwise(F.get("fault", 0)).alias("reason"),
+        F.get("fault", 1).alias("path"),
         F.coalesce("unreadable", rejected_json).alias("record"),
         *feed.columns,
-    ).withColumns(
-        {f.column: F.coalesce(f.column, F.lit(f.if_null)) for f in leaves if f.if_null is not None}
     )
+    stand_ins = {field.column: field.if_null for field in feed.fields if field.if_null is not None}
+    return parsed.fillna(stand_ins)
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
-    """The usable records, each with its `source`; those that name no league take the file's."""
+    """The usable records, each with its `source`; a feed without leagues takes the file's."""
     usable = _keep(parsed, F.isnull("reason") & F.isnotnull("pos")).drop("reason", "path", "record")
     if "league_id" not in usable.columns:
         usable = usable.withColumn("league_id", F.col("file.league_id"))
@@ -231,6 +214,30 @@ def in_load_order(snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
     return records, unreadable.drop("size", "records")
 
 
+def _explode_records(snapshots: DataFrame, feed: Feed) -> DataFrame:
+    """A row per record, or one for a file without any; `unreadable` holds a bad file's text."""
+    file = F.struct(*(c for c in snapshots.columns if c not in ("body", "elements")))
+    whole_file = F.coalesce("body", json_text(F.col("elements")))
+    return (
+        snapshots.where(F.col("feed") == feed.name)
+        .withColumns({"file": file, "records": feed.records(F.col("elements"))})
+        .withColumn("unreadable", F.when(F.isnull("records"), whole_file))
+        .select("file", "unreadable", F.posexplode_outer("records").alias("pos", "record"))
+    )
+
+
+def _first_fault(feed: Feed) -> Column:
+    """The reason and the path of the first check that a record fails; null if it fails none."""
+    key = feed.fields[0]
+    checks = [
+        *(("missing_path", field, F.isnull(field.leaf)) for field in feed.fields),
+        ("null_key", key, F.is_variant_null(key.leaf)),
+        *(("bad_value", f, F.isnull(f.column) & ~F.is_variant_null(f.leaf)) for f in feed.fields),
+    ]
+    faults = (F.when(fails, F.lit([reason, field.path])) for reason, field, fails in checks)
+    return F.coalesce(*faults)
+
+
 def _keep(parsed: DataFrame, condition: Column) -> DataFrame:
     """A filter that stays where it is. Pushed down, it would check every record a second time."""
     once_or_never = F.explode(F.when(condition, F.array(F.lit(True))))

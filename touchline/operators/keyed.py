@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+IS_INCOMING = "_is_incoming"
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name, with null where a frame lacks one."""
@@ -44,14 +46,15 @@ def unseen(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame
 
 
 def within_key_range(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The stored rows between the lowest and the highest key of a batch.
+    """A stored table without the rows that lie outside the range of a batch's keys.
 
-    Ids rise over time, so Parquet statistics let a small load skip most of a long history.
+    Ids rise over time, so Parquet statistics let a small load skip most of a long history. The
+    two bounds are fetched first, because only literals are pushed down to the scan.
     """
-    bounds = batch.agg(F.min(key).alias("low"), F.max(key).alias("high"))
-    return stored.where(
-        F.col(key).between(bounds.select("low").scalar(), bounds.select("high").scalar())
-    )
+    if not stored.inputFiles():
+        return stored
+    low, high = batch.agg(F.min(key), F.max(key)).first()
+    return stored.where(F.col(key).between(low, high))
 
 
 def upsert(
@@ -65,14 +68,14 @@ def upsert(
 ) -> DataFrame:
     """One row per key: `latest` columns from its last row, `earliest` ones from its first.
 
-    A null in an ordering column sorts first. The merge is one aggregation, so hot keys shrink
-    before the shuffle, and the result does not depend on how the rows were batched.
+    A null in an ordering column sorts first, and the column `IS_INCOMING` sorts stored rows
+    before incoming ones. The merge is one aggregation, so hot keys shrink before the shuffle.
     """
     parts = {"_latest": F.max_by(F.struct(*latest), F.struct(*latest_by))}
     if earliest:
         parts["_earliest"] = F.min_by(F.struct(*earliest), F.struct(*earliest_by))
     merged = (
-        stack([stored, incoming])
+        stack([stored, incoming.withColumn(IS_INCOMING, F.lit(True))])
         .groupBy(*keys)
         .agg(*(part.alias(name) for name, part in parts.items()))
     )

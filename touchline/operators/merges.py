@@ -7,11 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.keyed import first_per_key, upsert
+from touchline.operators.keyed import IS_INCOMING, first_per_key, upsert
 from touchline.tables import RAW_MATCHES, SCORER_COUNTS, STANDINGS_NUMBERS
 
-# Of two loads of the same record, the later one sets the load time.
-_RECENCY = ("source", "fetched_at")
+# A file that is loaded again may have been rewritten, so it beats what it left the last time.
+_RECENCY = ("source.file_name", "source.file_id", IS_INCOMING, "source.pos")
+_STAMPS = ("source", "fetched_at")
 
 
 def new_matches(stored: DataFrame, incoming: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -23,7 +24,7 @@ def new_matches(stored: DataFrame, incoming: DataFrame, order: Sequence[str]) ->
 def upsert_standings(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The last write wins: a team's newest entry gives all its numbers, nulls included."""
     return upsert(
-        stored, incoming, ["league_id", "team_name"], [*STANDINGS_NUMBERS, *_RECENCY], _RECENCY
+        stored, incoming, ["league_id", "team_name"], [*STANDINGS_NUMBERS, *_STAMPS], _RECENCY
     )
 
 
@@ -37,7 +38,7 @@ def upsert_scorers(stored: DataFrame, incoming: DataFrame, first_by: Sequence[st
         stored,
         incoming,
         ["league_id", "player_id"],
-        latest=[*SCORER_COUNTS, *_RECENCY],
+        latest=[*SCORER_COUNTS, *_STAMPS],
         latest_by=_RECENCY,
         earliest=["player_name", "team", "named_by"],
         earliest_by=first_by,

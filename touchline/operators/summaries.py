@@ -105,8 +105,9 @@ def goals_rollup(clean: DataFrame) -> DataFrame:
     """Results and goals by league and month, league, month, weekday and in total."""
     results = {"home_wins": HOME_WIN, "draws": DRAW, "away_wins": AWAY_WIN}
     axes = ["league_id", "year", "month", "weekday"]
+    dated = clean.select("*", *calendar_parts(F.col("match_date")))
     # Grouping sets copy each input row once per set, so they get totals rather than matches.
-    finest = clean.groupBy("league_id", *calendar_parts(F.col("match_date"))).agg(
+    finest = dated.groupBy(*axes).agg(
         F.count("*").alias("matches"),
         *(F.count_if(match_result() == result).alias(name) for name, result in results.items()),
         F.sum(_goals()).alias("goals"),

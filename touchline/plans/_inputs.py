@@ -10,6 +10,7 @@ from touchline import tables
 from touchline.execution import concurrently
 from touchline.operators import feeds, quality
 from touchline.sources import landing
+from touchline.sources.filesystem import Folder
 from touchline.sources.inputs import has_table, read_table, use_all_cores
 from touchline.sources.warehouse import Warehouse
 from touchline.tables import Table
@@ -44,6 +45,9 @@ def warehouse_with(
 ) -> Warehouse:
     """Open a warehouse. A staging table that it lacks starts as in `data_dir`, or else empty."""
     warehouse = Warehouse.at(spark, warehouse_dir)
+    # A mistyped folder would start the tables empty, and the real rows would never be taken in.
+    if data_dir != warehouse_dir and not Folder(spark, data_dir).exists():
+        raise FileNotFoundError(f"The data folder {data_dir} does not exist.")
 
     def ensure(table: Table) -> None:
         is_given = has_table(spark, data_dir, table)

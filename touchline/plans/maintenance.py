@@ -28,8 +28,8 @@ def warehouse_status(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 def compact_warehouse(spark: SparkSession, warehouse_dir: str, min_writes: int = 32) -> DataFrame:
     """Merge each table of many appends into one write, and list the folders no longer in use.
 
-    Run it while no other job writes. It removes nothing: the listed folders can go once the
-    jobs that were reading them have ended.
+    Run it while no other job writes or waits to be resumed. It removes nothing: the listed
+    folders can go once the jobs that were reading them have ended.
     """
     warehouse = Warehouse.at(spark, warehouse_dir)
     for table in _APPENDED_TO:

@@ -11,7 +11,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, uri: str):
         self._new_path = JavaClass("org.apache.hadoop.fs.Path", spark._jvm._gateway_client)
-        self._path = self._new_path(uri)
+        self._path = self._new_path(str(uri))
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
