@@ -10,7 +10,9 @@ import pytest
 from tests.builders import day, landed_file
 from tests.support import query_duckdb, rows_of
 from touchline import tables
+from touchline.operators import archives, monitoring
 from touchline.plans import feed_health
+from touchline.sources.inputs import read_table
 
 ARCHIVES = (tables.FIXTURE_FEED, tables.STANDINGS_FEED, tables.SCORER_FEED)
 
@@ -85,6 +87,15 @@ def test_coverage_is_within_five_percent(spark, data):
         assert teams == pytest.approx(len(names), rel=0.05)
 
 
+def test_coverage_does_not_depend_on_repeats_or_row_order(spark, data_root):
+    feed = read_table(spark, str(data_root / "sf0.01"), tables.FIXTURE_FEED)
+    once, twice = [
+        rows_of(monitoring.rolling_coverage(archives.flat_fixtures(rows)))
+        for rows in (feed, feed.union(feed).repartition(5))
+    ]
+    assert twice == [(end, 2 * window_rows, *estimates) for end, window_rows, *estimates in once]
+
+
 def test_delay_quantiles_are_within_half_a_percent_of_their_rank(spark, data):
     dice = random.Random(0)
     delays = [int(dice.expovariate(1e-5)) - 3600 for _ in range(30_000)]

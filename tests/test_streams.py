@@ -1,6 +1,7 @@
 """Streams fed in several batches, stopped in the middle of one, and started again."""
 
 import json
+import os
 import random
 from datetime import datetime
 from typing import NamedTuple
@@ -82,13 +83,15 @@ def test_a_late_file_adds_matches_but_overwrites_nothing_newer(spark, data, ware
             "topscorers": [scorer_json(1, team=away, goals=number)],
         }
         for feed, records in files.items():
-            (folder / f"{feed}_{dated}.json").write_text(json.dumps(records, indent=2))
+            path = folder / f"{feed}_{dated}.json"
+            path.write_text(json.dumps(records, indent=2))
+            os.utime(path, (datetime.fromisoformat(dated).timestamp(),) * 2)
         streams.stream_refresh(spark, data, warehouse.root, str(folder.parent))
 
     staged_before = frame(spark, tables.RAW_MATCHES, [match(1, "Oak", "Alder", 0, 0, league=None)])
     warehouse.create(tables.RAW_MATCHES, staged_before)
     land("2025-03-08", 8, "Birch")
-    land("2025-03-02", 2, "Cedar")
+    land("2025-01-02", 2, "Cedar")
 
     def stored(table: Table, *columns: str) -> list[tuple]:
         return rows_of(warehouse.read(table), *columns)

@@ -84,8 +84,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, master, output, file_format, rows = (
         options.pop(name) for name in ("job", "master", "output", "format", "rows")
     )
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("touchline").setLevel(logging.INFO)
+    logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("py4j").setLevel(logging.WARNING)
 
     result = entry_points()[job](build_session(master), **options)
     if output:

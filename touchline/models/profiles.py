@@ -99,14 +99,10 @@ def team_profiles(
     return with_profile(eligible, rules).select(*by, "team", *THIN_VENUE)
 
 
-def eligible_names(matches: DataFrame, rules: ProfileRules = DEFAULT_RULES) -> DataFrame:
-    """The teams that have a profile."""
-    return venue_tallies(matches).where(rules.is_eligible()).select("team")
-
-
 def eligible_teams(matches: DataFrame, rules: ProfileRules = DEFAULT_RULES) -> DataFrame:
     """The teams that have a profile, numbered in the order of their names."""
-    return number_rows(materialize(eligible_names(matches, rules)), [], ["team"], "pos")
+    names = venue_tallies(matches).where(rules.is_eligible()).select("team")
+    return number_rows(materialize(names), [], ["team"], "pos")
 
 
 def attach_profiles(matchups: DataFrame, profiles: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -23,7 +23,10 @@ PRIOR_DRAWS = 4
 TOLERANCE = 0.004
 MAX_PASSES = 2_000
 
+# Each team remembers its latest plain steps, and the levels they aimed at, newest first.
 _MEMORY = 8
+_STEPS = [f"step_{age}" for age in range(_MEMORY)]
+_TARGETS = [f"target_{age}" for age in range(_MEMORY)]
 
 
 def team_strengths(contests: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
@@ -55,12 +58,11 @@ def team_strengths(contests: DataFrame, tolerance: float = TOLERANCE) -> DataFra
 
 
 def _solve(meetings: DataFrame, teams: DataFrame, tolerance: float) -> DataFrame:
-    """Each team keeps its latest `steps`, and the `targets` they led to, newest first."""
+    """Try mixtures of the remembered targets until one meets the equations."""
     evaluate = _evaluator(meetings)
-    zeros = F.array_repeat(F.lit(0.0), _MEMORY)
-    mixture = sum(F.get("targets", age) * F.get("weights", age) for age in range(_MEMORY))
+    mixture = sum(F.col(target) * F.get("weights", age) for age, target in enumerate(_TARGETS))
 
-    trial = teams.withColumns({"level": F.lit(0.0), "steps": zeros, "targets": zeros})
+    trial = teams.withColumns(dict.fromkeys(["level", *_STEPS, *_TARGETS], F.lit(0.0)))
     accepted, accepted_loss, products = trial, np.inf, np.empty((0, 0))
     for _ in range(MAX_PASSES):
         evaluated, seen = evaluate(trial)
@@ -68,12 +70,12 @@ def _solve(meetings: DataFrame, teams: DataFrame, tolerance: float) -> DataFrame
             return evaluated
         if not seen["loss"] <= accepted_loss * (1 + 1e-10):
             # The mixture overshot. Half a plain step always converges, so start anew from that.
-            trial = accepted.withColumn("level", F.col("level") + F.get("steps", 0) / 2)
+            trial = accepted.withColumn("level", F.col("level") + F.col(_STEPS[0]) / 2)
             accepted_loss, products = np.inf, products[:1, :1]
             continue
         accepted, accepted_loss = evaluated, seen["loss"]
         products = np.pad(products, (1, 0))[:_MEMORY, :_MEMORY]
-        products[0, :] = products[:, 0] = [seen[f"product_{age}"] for age in range(len(products))]
+        products[0, :] = products[:, 0] = [seen[step] for step in _STEPS[: len(products)]]
         weighted = accepted.withColumn("weights", F.lit(_mixing_weights(products)))
         trial = weighted.withColumn("level", mixture).drop("weights")
     raise RuntimeError(f"The strengths did not settle in {MAX_PASSES} passes.")
@@ -99,16 +101,13 @@ def _evaluator(meetings: DataFrame) -> Callable[[DataFrame], tuple[DataFrame, di
     down = F.col("down") + prior_wins * _chance(level)
     step = F.log(up / down)
     per_team = {
-        "steps": F.slice(F.array_prepend("steps", step), 1, _MEMORY),
-        "targets": F.slice(F.array_prepend("targets", level + step), 1, _MEMORY),
+        **dict(zip(_STEPS, [step, *map(F.col, _STEPS)])),
+        **dict(zip(_TARGETS, [level + step, *map(F.col, _TARGETS)])),
         "error": F.abs(up - down) / (PRIOR_DRAWS * _chance(level) * _chance(-level)),
         "loss": F.col("loss") + prior_wins * (_surprisal(level) + _surprisal(-level)),
     }
     measures = [F.max("error").alias("error"), F.sum("loss").alias("loss")]
-    measures += [
-        F.sum(F.get("steps", 0) * F.get("steps", age)).alias(f"product_{age}")
-        for age in range(_MEMORY)
-    ]
+    measures += [F.sum(F.col(_STEPS[0]) * F.col(older)).alias(older) for older in _STEPS]
     # The pass before the last is kept to fall back on.
     save = materializer(keep=2)
 

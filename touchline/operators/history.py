@@ -21,15 +21,16 @@ def fixture_changes(records: DataFrame) -> DataFrame:
     states = records.select("match_id", *SNAPSHOT_ORDER, F.struct(*_TRACKED).alias("new"))
     steps = with_previous(states, ["match_id"], SNAPSHOT_ORDER, "new", "old")
 
-    def comparison(field: str) -> Column:
-        values = (F.col(s)[field].cast("string").alias(f"{s}_value") for s in ("old", "new"))
-        return F.struct(F.lit(field).alias("field"), *values)
+    def change(field: str) -> Column:
+        old, new = (F.col(state)[field] for state in ("old", "new"))
+        texts = old.cast("string").alias("old_value"), new.cast("string").alias("new_value")
+        return F.when(~old.eqNullSafe(new), F.struct(F.lit(field).alias("field"), *texts))
 
-    fields = steps.where(F.col("old") != F.col("new")).select(
-        "match_id", *SNAPSHOT_ORDER, F.inline(F.array(*map(comparison, _TRACKED)))
-    )
-    return fields.where(~F.col("old_value").eqNullSafe(F.col("new_value"))).select(
-        "record_id", "field", "match_id", "snapshot_date", "old_value", "new_value"
+    return (
+        steps.where(F.col("old") != F.col("new"))
+        .select("match_id", *SNAPSHOT_ORDER, F.inline(F.array(*map(change, _TRACKED))))
+        .where(F.isnotnull("field"))
+        .select("record_id", "field", "match_id", "snapshot_date", "old_value", "new_value")
     )
 
 

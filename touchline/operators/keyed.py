@@ -1,4 +1,4 @@
-"""Deduplication, merges and lookups by key that stay balanced when one key is hot."""
+"""Deduplication and lookups by key that stay balanced when one key is hot."""
 
 from __future__ import annotations
 
@@ -8,8 +8,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-IS_INCOMING = "_is_incoming"
-
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name, with null where a frame lacks one."""
@@ -57,31 +55,6 @@ def within_key_range(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame
     return stored.where(F.col(key).between(low, high))
 
 
-def upsert(
-    stored: DataFrame,
-    incoming: DataFrame,
-    keys: Sequence[str],
-    latest: Sequence[str],
-    latest_by: Sequence[str],
-    earliest: Sequence[str] = (),
-    earliest_by: Sequence[str] = (),
-) -> DataFrame:
-    """One row per key: `latest` columns from its last row, `earliest` ones from its first.
-
-    A null in an ordering column sorts first, and the column `IS_INCOMING` sorts stored rows
-    before incoming ones. The merge is one aggregation, so hot keys shrink before the shuffle.
-    """
-    parts = {"_latest": F.max_by(F.struct(*latest), F.struct(*latest_by))}
-    if earliest:
-        parts["_earliest"] = F.min_by(F.struct(*earliest), F.struct(*earliest_by))
-    merged = (
-        stack([stored, incoming.withColumn(IS_INCOMING, F.lit(True))])
-        .groupBy(*keys)
-        .agg(*(part.alias(name) for name, part in parts.items()))
-    )
-    return merged.select(*keys, *(f"{name}.*" for name in parts))
-
-
 def join_sides(
     matches: DataFrame,
     teams: DataFrame,

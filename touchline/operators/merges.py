@@ -7,12 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.keyed import IS_INCOMING, first_per_key, upsert
-from touchline.tables import RAW_MATCHES, SCORER_COUNTS, STANDINGS_NUMBERS
+from touchline.operators.keyed import first_per_key, last_per_key, stack
+from touchline.tables import RAW_MATCHES, RAW_STANDINGS, SCORER_COUNTS
 
-# A file that is loaded again may have been rewritten, so it beats what it left the last time.
-_RECENCY = ("source.file_name", "source.file_id", IS_INCOMING, "source.pos")
-_STAMPS = ("source", "fetched_at")
+# Nulls sort first, so any record beats an imported row. A file that is loaded again may have
+# been rewritten, so it also beats what it left the last time.
+_RECENCY = ("source.file_name", "source.file_id", "is_incoming", "source.pos")
 
 
 def new_matches(stored: DataFrame, incoming: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -23,9 +23,8 @@ def new_matches(stored: DataFrame, incoming: DataFrame, order: Sequence[str]) ->
 
 def upsert_standings(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The last write wins: a team's newest entry gives all its numbers, nulls included."""
-    return upsert(
-        stored, incoming, ["league_id", "team_name"], [*STANDINGS_NUMBERS, *_STAMPS], _RECENCY
-    )
+    rows = _together(stored, incoming).select(*RAW_STANDINGS.columns, "is_incoming")
+    return last_per_key(rows, ["league_id", "team_name"], _RECENCY).drop("is_incoming")
 
 
 def upsert_scorers(stored: DataFrame, incoming: DataFrame, first_by: Sequence[str]) -> DataFrame:
@@ -34,14 +33,16 @@ def upsert_scorers(stored: DataFrame, incoming: DataFrame, first_by: Sequence[st
     `first_by` says what is first. A stored row beats every incoming one where it lacks those
     columns or holds null in them.
     """
-    return upsert(
-        stored,
-        incoming,
-        ["league_id", "player_id"],
-        latest=[*SCORER_COUNTS, *_STAMPS],
-        latest_by=_RECENCY,
-        earliest=["player_name", "team", "named_by"],
-        earliest_by=first_by,
+    names = F.struct("player_name", "team", "named_by")
+    counts = F.struct(*SCORER_COUNTS, "fetched_at", "source")
+    return (
+        _together(stored, incoming)
+        .groupBy("league_id", "player_id")
+        .agg(
+            F.min_by(names, F.struct(*first_by)).alias("first"),
+            F.max_by(counts, F.struct(*_RECENCY)).alias("last"),
+        )
+        .select("league_id", "player_id", "first.*", "last.*")
     )
 
 
@@ -62,3 +63,7 @@ def correct_matches(stored: DataFrame, finals: DataFrame) -> DataFrame:
     action = F.when(old.isNull(), "inserted").when(keeps, "unchanged").otherwise("updated")
     merged = both.select("match_id", row.alias("row"), action.alias("action"))
     return merged.select("match_id", "row.*", "action")
+
+
+def _together(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    return stack([stored, incoming.withColumn("is_incoming", F.lit(True))])

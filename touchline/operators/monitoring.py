@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.execution import materialize
@@ -90,8 +90,8 @@ def rolling_coverage(fixtures: DataFrame, days: int = COVERAGE_DAYS) -> DataFram
     return windows.where(F.col("last_day") == F.col("snapshot_date")).select(
         "snapshot_date",
         "window_rows",
-        F.hll_sketch_estimate("match_id").alias("matches"),
-        F.hll_sketch_estimate(F.hll_union("home_team", "away_team")).alias("teams"),
+        _distinct_count(F.col("match_id")).alias("matches"),
+        _distinct_count(F.hll_union("home_team", "away_team")).alias("teams"),
     )
 
 
@@ -122,3 +122,8 @@ def popular_matchups(requests: DataFrame, share: float = POPULAR_SHARE) -> DataF
         .withColumn("matchup", F.from_json("matchup", "home_team string, away_team string"))
         .select("matchup.*", "requests", "total")
     )
+
+
+def _distinct_count(sketch: Column) -> Column:
+    """A merged sketch is estimated from its registers alone, not by the order of its inputs."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))

@@ -11,20 +11,26 @@ from touchline.operators.ordered import totals_before
 
 FORM_MATCHES = 5
 
+# Where each column of a side comes from, at home and away.
+_SIDE_COLUMNS = {
+    "team": ("home_team", "away_team"),
+    "opponent": ("away_team", "home_team"),
+    "gf": ("home_goals", "away_goals"),
+    "ga": ("away_goals", "home_goals"),
+}
+
 
 def team_results(matches: DataFrame, *carried: str) -> DataFrame:
     """Two rows per match from one scan: is_home, team, opponent, gf, ga and pts."""
-
-    def side(own: str, other: str) -> Column:
-        return F.struct(
-            F.lit(own == "home").alias("is_home"),
-            F.col(f"{own}_team").alias("team"),
-            F.col(f"{other}_team").alias("opponent"),
-            F.col(f"{own}_goals").alias("gf"),
-            F.col(f"{other}_goals").alias("ga"),
-        )
-
-    sides = matches.select(*carried, F.inline(F.array(side("home", "away"), side("away", "home"))))
+    is_home = F.col("is_home")
+    sides = matches.withColumn("is_home", F.explode(F.lit([True, False]))).select(
+        *carried,
+        is_home,
+        *(
+            F.when(is_home, F.col(at_home)).otherwise(F.col(away)).alias(name)
+            for name, (at_home, away) in _SIDE_COLUMNS.items()
+        ),
+    )
     return sides.withColumn("pts", match_points(F.col("gf"), F.col("ga")))
 
 

@@ -23,14 +23,23 @@ def venue_stats(
     return profiles.venue_stats(staged_matches(spark, data_dir), min_played)
 
 
-def team_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live predictor's profile of each team, with stand-ins for a thin venue."""
-    return profiles.team_profiles(staged_matches(spark, data_dir))
+def team_profile(
+    spark: SparkSession,
+    data_dir: str,
+    min_played: int = profiles.MIN_PLAYED,
+    zero_is_missing: bool = True,
+) -> DataFrame:
+    """The live predictor's profile of each team, with stand-ins for a thin venue or a zero."""
+    rules = profiles.ProfileRules(min_played, zero_is_missing)
+    return profiles.team_profiles(staged_matches(spark, data_dir), rules=rules)
 
 
-def eligible_teams(spark: SparkSession, data_dir: str) -> DataFrame:
+def eligible_teams(
+    spark: SparkSession, data_dir: str, min_played: int = profiles.MIN_PLAYED
+) -> DataFrame:
     """The teams that the live predictor accepts, numbered by name."""
-    return profiles.eligible_teams(staged_matches(spark, data_dir))
+    rules = profiles.ProfileRules(min_played)
+    return profiles.eligible_teams(staged_matches(spark, data_dir), rules)
 
 
 def refresh_team_ratings(
@@ -53,12 +62,19 @@ def matchup_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictors.features_with_stand_ins(_requests(spark, data_dir), _live(spark, data_dir))
 
 
-def predict_live(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def predict_live(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    min_played: int = profiles.MIN_PLAYED,
+    zero_is_missing: bool = True,
+) -> DataFrame:
     """Predict the requested matchups from the staged matches.
 
     All answers go to `live_answers`, where refused requests are filed under their reason.
     """
-    live = _live(spark, data_dir)
+    rules = profiles.ProfileRules(min_played, zero_is_missing)
+    live = predictors.live_predictor(staged_matches(spark, data_dir), rules)
     answers = as_published(live.answer(_requests(spark, data_dir)))
     answers = answers.withColumn("profiled_teams", live.teams.agg(F.count("*")).scalar())
     return _accepted(Warehouse.at(spark, warehouse_dir).replace(tables.LIVE_ANSWERS, answers))

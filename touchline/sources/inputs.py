@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from touchline.sources.filesystem import Folder
 from touchline.sources.warehouse import Warehouse
@@ -26,13 +27,17 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     return spark.read.schema(table.ddl).parquet(f"{folder}/{table.name}.parquet")
 
 
+def file_stream(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
+    """A reader for which no file is too late. By default Spark ignores one that is a week old."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def stream_table(
     spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None
 ) -> DataFrame:
     """Follow `<folder>/<name>.parquet` as a stream of files, oldest first."""
-    reader = spark.readStream.schema(table.ddl)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream(spark, table.ddl, files_per_batch)
     # The file source refuses the path of a single file, but takes a pattern that matches it.
     return reader.parquet(f"{folder}/{{{table.name}.parquet}}")
 

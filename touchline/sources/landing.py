@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from touchline.functions.file_names import FEED_NAMES
 from touchline.operators.feeds import open_extracted, open_files
 from touchline.operators.keyed import last_per_key, stack
+from touchline.sources.inputs import file_stream
 from touchline.sources.warehouse import Warehouse
 from touchline.tables import SNAPSHOTS
 
@@ -45,10 +46,8 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The loose files that hold any bytes, as they land. A path is read once."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).options(**_LISTING)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _describe(_with_uri(reader.load(folder)))
+    reader = file_stream(spark, _BINARY_FILE, files_per_batch).options(**_LISTING)
+    return _describe(_with_uri(reader.load(folder, "binaryFile")))
 
 
 def _with_uri(scan: DataFrame) -> DataFrame:

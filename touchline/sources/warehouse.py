@@ -109,16 +109,23 @@ class Warehouse:
 
     def _write(self, table: Table, rows: DataFrame, kind: str) -> DataFrame:
         writes = self._writes(table.name)
-        path = self._own_write(writes)
-        if path is None:
-            number = max((write.number for write in writes), default=0) + 1
-            suffix = f"-{self.run_id}" if self.run_id else ""
-            path = f"{self.path(table.name)}/write={number:08d}-{kind}{suffix}"
-            writer = table.conform(rows).write.format(table.file_format)
-            writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.partitionBy(*table.partition_by).save(path)
-            log.info("Wrote %s", path)
-        return self._scan(table, [path]).select(*table.columns)
+        if self._own_write(writes):
+            log.info("Run %s has already written %s", self.run_id, table.name)
+            return self.written(table)
+
+        number = max((write.number for write in writes), default=0) + 1
+        suffix = f"-{self.run_id}" if self.run_id else ""
+        path = f"{self.path(table.name)}/write={number:08d}-{kind}{suffix}"
+        writer = table.conform(rows).write.format(table.file_format)
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.partitionBy(*table.partition_by).save(path)
+
+        stored = self._scan(table, [path]).select(*table.columns)
+        if log.isEnabledFor(logging.INFO):
+            # Parquet is counted from its footers; JSON would have to be read again.
+            count = stored.count() if table.file_format == "parquet" else "the"
+            log.info("Wrote %s rows to %s", count, path)
+        return stored
 
     def _scan(self, table: Table, paths: list[str]) -> DataFrame:
         stored = dataclasses.replace(table, types={**table.types, "write": "string"})
