@@ -51,7 +51,7 @@ def recent_form(contests: DataFrame, length: int = FORM_MATCHES) -> DataFrame:
 
 
 def streaks(contests: DataFrame) -> DataFrame:
-    """Each team's longest winning, unbeaten and losing runs, and the run it is on.
+    """Each team's longest run of each kind, and its current run.
 
     The matches of one run have the same number of other results before them. So running counts
     name the runs, and the rest is aggregation: no team's history is ever held in one place.
@@ -91,7 +91,7 @@ def streaks(contests: DataFrame) -> DataFrame:
 
 
 def head_to_head(contests: DataFrame) -> DataFrame:
-    """The record of every pair of teams that met; `team_a` sorts before `team_b`."""
+    """Wins, draws and goals per pair of opponents, the lower name being `team_a`."""
     sides = team_results(contests, "match_date", "match_id")
     scored, conceded = F.col("gf"), F.col("ga")
     return (

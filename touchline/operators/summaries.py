@@ -72,7 +72,7 @@ def league_totals(
 
 
 def league_dashboard(matches: DataFrame, standings: DataFrame, scorers: DataFrame) -> DataFrame:
-    """Each league's volumes, table leader, best scorer and latest clean match."""
+    """Each league's counts and its firsts, from one aggregate per source and no join."""
     teams = team_results(clean_matches(matches), "league_id").select("league_id", "team")
     recency = F.when(is_clean(), F.struct("match_date", F.bitwise_not("match_id")))
     rank = F.when(F.isnotnull("team_rank"), F.struct("team_rank", "team_name"))
@@ -140,7 +140,7 @@ def home_advantage(clean: DataFrame) -> DataFrame:
 
 
 def scoreline_frequencies(clean: DataFrame) -> DataFrame:
-    """How often each score occurs in each league, against its share in all leagues."""
+    """Matches per league and final score, as a share of that league and of all matches."""
     score, matches = ["home_goals", "away_goals"], F.col("matches")
     counts = materialize(clean.groupBy("league_id", *score).agg(F.count("*").alias("matches")))
     overall = materialize(counts.groupBy(*score).agg(F.sum(matches).alias("overall")))

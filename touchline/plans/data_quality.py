@@ -11,7 +11,10 @@ from touchline.sources.inputs import read_table
 
 
 def stale_score_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The points each team gains or loses because staging kept a missing or outdated score."""
+    """How far each team's points are off while staging holds old or missing scores.
+
+    It is what `merge_match_corrections` would change among the matches already staged.
+    """
     finals = archives.final_records(read_table(spark, data_dir, tables.FIXTURE_FEED))
     return audits.stale_score_impact(staged_matches(spark, data_dir), finals)
 
@@ -19,44 +22,65 @@ def stale_score_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_fixtures(
     spark: SparkSession, data_dir: str, hours: int = audits.DUPLICATE_HOURS
 ) -> DataFrame:
-    """The matches staged twice under different ids, which no check by key can see."""
+    """Pairs of ids that are probably one match: same league and teams, within `hours`.
+
+    Each id is unique, so loads let both through and the match is counted twice.
+    """
     return audits.duplicate_fixtures(staged_matches(spark, data_dir), hours)
 
 
 def fact_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact ids that were loaded twice, should not be there, or are missing."""
+    """Every match id on which `fact_keys` and staging disagree; no rows means all is well.
+
+    `problem` is 'not_staged', 'not_clean', 'repeated' or 'not_loaded'.
+    """
     keys = read_table(spark, data_dir, tables.FACT_KEYS)
     return audits.fact_key_problems(keys, staged_matches(spark, data_dir))
 
 
 def team_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The teams that share a surrogate key and would be confused in the star schema."""
+    """The team names that hash to the same key as another name.
+
+    Joining facts to `dim_teams` on such a key mixes up those teams and repeats their matches.
+    """
     return audits.team_key_collisions(clean_matches(spark, data_dir))
 
 
 def standings_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The official standings against the figures that follow from the staged results."""
+    """Recount each official standings row from the clean matches played before it was fetched.
+
+    A gap points to matches missing from staging, a misspelt name or a points deduction.
+    """
     official = read_table(spark, data_dir, tables.RAW_STANDINGS)
     return audits.reconcile_standings(official, clean_matches(spark, data_dir))
 
 
 def standings_entry_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The official standings entries whose own numbers do not add up."""
+    """Archived standings entries that contradict themselves in games, goal difference or points."""
     return audits.inconsistent_entries(read_table(spark, data_dir, tables.STANDINGS_FEED))
 
 
 def scorer_club_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged scorers whose club is outdated, since loads never update it."""
+    """The scorers who have moved since they were staged, with the new club and the date.
+
+    Loads keep a player's first club, so reports credit these goals to the old one.
+    """
     records = archives.scorer_records(read_table(spark, data_dir, tables.SCORER_FEED))
     return scorers.club_changes(read_table(spark, data_dir, tables.RAW_TOPSCORERS), records)
 
 
 def team_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spellings that split one team into several, each with the most used spelling."""
+    """Team names that differ only in case, accents or spacing, each with its usual form.
+
+    Names are compared exactly everywhere else, so each variant counts as a team of its own.
+    """
     return identity.name_variants(staged_matches(spark, data_dir))
 
 
 def team_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every team name in matches, standings, scorers and ratings, linked to one club."""
+    """A mapping from every spelling of a team, in any table, to one club.
+
+    Join a table to it on the name to bring a club's rows together. `link` gives the evidence.
+    """
     named_in = (*tables.STAGING, tables.TEAM_RATINGS)
     return identity.resolve_identities(*(read_table(spark, data_dir, t) for t in named_in))

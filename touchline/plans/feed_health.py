@@ -17,39 +17,52 @@ _ARCHIVES = {
 
 
 def fetch_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches in which fetching a league's feed kept failing, and when it recovered."""
+    """Each run of failed calls for one league and feed, with its start, end and recovery.
+
+    A null `recovered_at` means that the feed is still down.
+    """
     return responses.outages(logged_calls(spark, data_dir))
 
 
 def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per feed and league: how current the archive is, its longest gap and its late records."""
+    """Per feed and league: the last snapshot, the days it lags, its widest gap and late records.
+
+    It singles out leagues that have fallen silent while their feed goes on.
+    """
     return monitoring.freshness(_deliveries(spark, data_dir))
 
 
 def feed_field_census(
     spark: SparkSession, data_dir: str, landing_dir: str | None = None
 ) -> DataFrame:
-    """The JSON paths and value types that the landed files really hold."""
+    """Count the values in the landed files by feed, JSON path and type.
+
+    A new path, or a new type at an old one, is the first sign that the provider changed its
+    format.
+    """
     return census.field_census(landed_snapshots(spark, data_dir, landing_dir))
 
 
 def approx_feed_coverage(
     spark: SparkSession, data_dir: str, days: int = monitoring.COVERAGE_DAYS
 ) -> DataFrame:
-    """For each day, about how many matches and teams the fixture feed has lately covered."""
+    """For each snapshot date, about how many matches and teams the last `days` days mention.
+
+    A drop shows lost coverage even while the number of rows looks normal.
+    """
     fixtures = archives.flat_fixtures(read_table(spark, data_dir, tables.FIXTURE_FEED))
     return monitoring.rolling_coverage(fixtures, days)
 
 
 def approx_landing_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median and tail of how late each feed's records land, per month."""
+    """Per feed and month, about how many seconds 50%, 90% and 99% of the rows took to land."""
     return monitoring.landing_delays(_deliveries(spark, data_dir))
 
 
 def approx_popular_matchups(
     spark: SparkSession, data_dir: str, share: float = monitoring.POPULAR_SHARE
 ) -> DataFrame:
-    """The most requested matchups, whose predictions are worth keeping ready."""
+    """The pairs of teams that make up `share` or more of all requests: candidates for a cache."""
     return monitoring.popular_matchups(read_table(spark, data_dir, tables.MATCHUPS), share)
 
 

@@ -22,16 +22,21 @@ LOAD_TIME = datetime(2025, 7, 1)
 
 
 def response_unwrap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record of every successful provider call, as JSON text, in order."""
+    """Split the logged calls into single records, one row each with its position.
+
+    Failed calls and unusable bodies give no rows. Use it to see what the provider really sent.
+    """
     return responses.unwrap(logged_calls(spark, data_dir))
 
 
 def extract_snapshots(
     spark: SparkSession, data_dir: str, landing_dir: str | None = None
 ) -> DataFrame:
-    """Land one JSON snapshot per league, feed and day, and list what was written.
+    """Land each day's last call per league and feed as JSON, and list what was written.
 
-    If `data_dir` has `fallback_fixtures`, they stand in for a fixtures call that gave nothing.
+    Loads read the landing folder and not the provider, so they can be repeated without spending
+    calls. If `data_dir` has `fallback_fixtures`, they stand in for a fixtures call that gave
+    nothing.
     """
     has_fallback = has_table(spark, data_dir, tables.FALLBACK_FIXTURES)
     landed = extract.land_snapshots(
@@ -46,7 +51,10 @@ def extract_snapshots(
 def archive_landing(
     spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Gather a landing folder's many small files into one archive of records in load order."""
+    """Copy every landed record to `record_archive`, numbered in the order a load would take it.
+
+    Small JSON files are slow to query; the archive is Parquet, partitioned by feed and date.
+    """
     snapshots = landing.read_snapshots(spark, landing_dir)
     return staging.archive_records(Warehouse.at(spark, warehouse_dir), snapshots)
 
@@ -78,7 +86,11 @@ def reject_malformed(
     warehouse_dir: str | None = None,
     landing_dir: str | None = None,
 ) -> DataFrame:
-    """Quarantine every record or file that cannot be staged, and list its place and reason."""
+    """List what a load would refuse, without loading anything.
+
+    Each bad record, or unreadable file at position -1, is kept with its JSON in
+    `rejected_records`.
+    """
     snapshots = landed_snapshots(spark, data_dir, landing_dir)
     rejects = stack(feeds.rejected(feeds.parse(snapshots, feed)) for feed in feeds.FEEDS)
     kept = staging.quarantine(Warehouse.at(spark, warehouse_dir), rejects)
@@ -140,7 +152,11 @@ def load_staging(
     landing_dir: str | None = None,
     loaded_at: datetime = LOAD_TIME,
 ) -> DataFrame:
-    """Load all three feeds, and report per file what was read, rejected and written."""
+    """Merge the landed files of every feed into staging, and return this load's `load_log`.
+
+    It has a row per file with its counts of records, rejects and writes. A fixture counts as
+    written only if its match was new.
+    """
     warehouse = warehouse_with(spark, data_dir, warehouse_dir, *tables.STAGING)
     snapshots = landed_snapshots(spark, data_dir, landing_dir)
     return staging.load_snapshots(warehouse, snapshots, loaded_at).drop("file_name", "loaded_at")
@@ -165,7 +181,10 @@ def load_counts(
 
 
 def dedup_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fixture archive reduced to one whole record per match: its latest."""
+    """Each match as the fixture archive last saw it, and how often it is archived.
+
+    A match recurs in several snapshots, so counting archive rows would count it several times.
+    """
     return archives.one_record_per_match(read_table(spark, data_dir, tables.FIXTURE_FEED))
 
 
@@ -184,7 +203,11 @@ def load_finished_matches(
 def merge_match_corrections(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Repair staging with late results and corrected scores; each row says what was done."""
+    """Write the archive's final scores into staging, and add the matches it lacks.
+
+    Ordinary loads never touch a staged match, so this is how a score gets fixed. Returns all of
+    staging; `action` says whether a row was inserted, updated or left unchanged.
+    """
     warehouse = Warehouse.at(spark, warehouse_dir)
     staged_in = warehouse.root if warehouse.exists(tables.RAW_MATCHES) else data_dir
     merged = staging.apply_corrections(

@@ -55,7 +55,10 @@ def predict_learned(spark: SparkSession, data_dir: str, warehouse_dir: str) -> D
 
 
 def learn_probability_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the rated predictor's score gap maps to the chance of a home win."""
+    """The observed chance of a home win for each gap in rated score, smoothed to rise.
+
+    The formula jumps at two thresholds; this curve shows what the results support.
+    """
     rated = predictors.rated_predictor(read_table(spark, data_dir, tables.TEAM_RATINGS))
     return curve.probability_curve(clean_matches(spark, data_dir), rated)
 
@@ -63,20 +66,26 @@ def learn_probability_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def team_style_clusters(
     spark: SparkSession, data_dir: str, count: int = styles.STYLES
 ) -> DataFrame:
-    """The teams in `count` groups, by how they score and concede at home and away."""
+    """Sort the teams into `count` kinds by their mean goals for and against at each venue."""
     return styles.style_clusters(clean_matches(spark, data_dir), count)
 
 
 def elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All teams on one scale, by Elo ratings updated week by week."""
+    """Each team's Elo rating after the latest week of results, which favours recent form."""
     return elo.elo_ratings(contests(spark, data_dir))
 
 
 def adjusted_team_strength(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each team's strength, allowing for the strength of its opponents."""
+    """Each team's Bradley-Terry strength, in which beating a good side counts for more.
+
+    A team of strength s is expected to take s / (s + o) of the score against one of strength o.
+    """
     return strength.team_strengths(contests(spark, data_dir))
 
 
 def comparable_team_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of teams linked by results. Ratings compare only within such a group."""
+    """Each team with the group of all teams that it reaches through a sequence of opponents.
+
+    Nothing ties the ratings of two groups together, so they should not be compared.
+    """
     return components.linked_groups(clean_matches(spark, data_dir))

@@ -19,7 +19,7 @@ from touchline.sources.warehouse import Warehouse
 def venue_stats(
     spark: SparkSession, data_dir: str, min_played: int = profiles.MIN_PLAYED
 ) -> DataFrame:
-    """Each team's win rate and mean goals at each venue where it has enough matches."""
+    """Win rate and goals per match for each team and venue with `min_played` matches or more."""
     return profiles.venue_stats(staged_matches(spark, data_dir), min_played)
 
 
@@ -29,7 +29,7 @@ def team_profile(
     min_played: int = profiles.MIN_PLAYED,
     zero_is_missing: bool = True,
 ) -> DataFrame:
-    """The live predictor's profile of each team, with stand-ins for a thin venue or a zero."""
+    """The four inputs of the live formula per team, with stand-ins for a thin venue or a zero."""
     rules = profiles.ProfileRules(min_played, zero_is_missing)
     return profiles.team_profiles(staged_matches(spark, data_dir), rules=rules)
 
@@ -45,20 +45,29 @@ def eligible_teams(
 def refresh_team_ratings(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Write the hand-kept ratings, updated from the season's results where there are enough."""
+    """Write `team_ratings` anew, with measured figures in place of opinions.
+
+    A venue with too few clean matches keeps its hand-kept values, and no team is added.
+    """
     ratings = read_table(spark, data_dir, tables.TEAM_RATINGS)
     refreshed = profiles.refresh_ratings(ratings, clean_matches(spark, data_dir))
     return Warehouse.at(spark, warehouse_dir).replace(tables.REFRESHED_RATINGS, refreshed)
 
 
 def validate_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each predictor accepts each request, and if not, why."""
+    """Check each request against both predictors without predicting anything.
+
+    A verdict is 'ok', 'missing_name', 'same_team', 'unknown_home' or 'unknown_away'.
+    """
     both = {"live": _live(spark, data_dir), "rated": _rated(spark, data_dir)}
     return evaluation.verdicts(_requests(spark, data_dir), both)
 
 
 def matchup_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live predictor's inputs for every request, with stand-ins for unknown teams."""
+    """The four numbers that the live formula would be given for each request.
+
+    No request is refused: a team without a profile is flagged and gets middling values.
+    """
     return predictors.features_with_stand_ins(_requests(spark, data_dir), _live(spark, data_dir))
 
 
@@ -103,7 +112,7 @@ def predict_match(
 
 
 def prediction_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rated predictions as readable report fields."""
+    """The rated predictions as text for people, like 'Alder wins' and '66.9%'."""
     predictions = as_published(_rated(spark, data_dir).predict(_requests(spark, data_dir)))
     return predictions.select("request_id", *predictors.report_fields())
 
@@ -111,7 +120,7 @@ def prediction_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def prediction_json(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Export the rated predictions as nested JSON documents, and return them as text."""
+    """Write the rated predictions to `prediction_documents` as JSON, and return that text."""
     predictions = as_published(_rated(spark, data_dir).predict(_requests(spark, data_dir)))
     documents = predictions.withColumn("document", predictors.document())
     written = Warehouse.at(spark, warehouse_dir).replace(tables.PREDICTION_DOCUMENTS, documents)
@@ -119,17 +128,23 @@ def prediction_json(
 
 
 def predict_all_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live prediction for every ordered pair of eligible teams within each league."""
+    """A lookup table of live forecasts for any fixture that a league could have.
+
+    Each league goes by its own matches only. One with n eligible teams gives n * (n - 1) rows.
+    """
     return predictors.league_matchups(staged_matches(spark, data_dir))
 
 
 def season_projection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each team's expected final points, from its results and the odds of its open matches."""
+    """Where each team is heading: points won, plus points expected from its unplayed matches."""
     return predictors.project_season(staged_matches(spark, data_dir))
 
 
 def prematch_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live predictor's inputs as they stood before each match."""
+    """What the live predictor knew of both teams at each clean match's kick-off.
+
+    No row sees its own result or a later one, so these are safe to test or train on.
+    """
     return profiles.prematch_profiles(clean_matches(spark, data_dir)).select(
         "match_id",
         F.col("home_played").alias("home_history"),
@@ -139,17 +154,23 @@ def prematch_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predictor_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live predictor's score per league when replayed over the season."""
+    """Hits and log loss per league, had the live predictor been asked before every match."""
     return evaluation.backtest(clean_matches(spark, data_dir))
 
 
 def predictor_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rated predictor's probabilities against how often each outcome happens."""
+    """Whether what the rated predictor calls 70% likely happens 70% of the time.
+
+    One row per outcome and tenth of probability, with the forecast and the observed rate.
+    """
     return evaluation.calibration(clean_matches(spark, data_dir), _rated(spark, data_dir))
 
 
 def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the live and the rated predictor compare on the requested matchups."""
+    """Count the requests by what each of the two predictors answers, refusals included.
+
+    Much disagreement suggests that the hand-kept ratings have drifted from the results.
+    """
     requests = _requests(spark, data_dir)
     return evaluation.agreement(requests, _live(spark, data_dir), _rated(spark, data_dir))
 

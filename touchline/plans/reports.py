@@ -11,7 +11,10 @@ from touchline.sources.inputs import read_table
 
 
 def team_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every staged match from the home side and from the away side."""
+    """Two rows per staged match, one per team, with its goals for and against and its points.
+
+    In this shape any statistic of a team is a plain GROUP BY.
+    """
     sides = results.team_results(staged_matches(spark, data_dir), "match_id", "league_id")
     return sides.select("match_id", "is_home", "league_id", "team", "opponent", "gf", "ga", "pts")
 
@@ -22,7 +25,10 @@ def team_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def league_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every league's table as computed from its staged matches."""
+    """Rank each league's teams by the points and goal difference of its staged matches.
+
+    Staging is read as it is, so a match without a score is played and lost by both sides.
+    """
     return standings.computed_table(staged_matches(spark, data_dir))
 
 
@@ -32,69 +38,87 @@ def official_standings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standings_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each league's official table where one is staged, otherwise its computed table."""
+    """The table to show for each league; `origin` says whether it is official or computed.
+
+    The provider's table knows of deductions and matches that staging lacks, so it is preferred.
+    """
     official = read_table(spark, data_dir, tables.RAW_STANDINGS)
     return standings.best_table(official, staged_matches(spark, data_dir))
 
 
 def month_end_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each league's table stood at the end of every month."""
+    """One table per league and month, counting all clean matches up to that month's end.
+
+    Read in order, they show who rose and who fell over the season.
+    """
     return standings.month_end_tables(clean_matches(spark, data_dir))
 
 
 def recent_matches(
     spark: SparkSession, data_dir: str, count: int = summaries.RECENT_MATCHES
 ) -> DataFrame:
-    """The latest staged matches of each league, with their results."""
+    """Each league's newest `count` staged matches, played or not, undated ones first."""
     return summaries.recent_matches(staged_matches(spark, data_dir), count)
 
 
 def top_scorers(spark: SparkSession, data_dir: str, count: int = scorers.TOP_SCORERS) -> DataFrame:
-    """The best scorers of each league."""
+    """Each league's `count` leading players, by goals and then assists."""
     return scorers.top_scorers(read_table(spark, data_dir, tables.RAW_TOPSCORERS), count)
 
 
 def scorer_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All scorers of all leagues in one list, by goals and then assists."""
+    """Number every staged scorer across all leagues, most goals and then most assists first."""
     return scorers.overall_ranking(read_table(spark, data_dir, tables.RAW_TOPSCORERS))
 
 
 def scorer_goal_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each team depends on its listed scorers."""
+    """Each scorer's goals per game, and as a share of the club's goals in that league.
+
+    A high share marks a team that leans on one player; one above 1, sources that disagree.
+    """
     listed = read_table(spark, data_dir, tables.RAW_TOPSCORERS)
     return scorers.goal_share(listed, clean_matches(spark, data_dir))
 
 
 def league_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each league's headline figures: volumes, table leader, best scorer and latest result."""
+    """One row per league for an overview page: its counts, and who and what comes first.
+
+    That is the official leader, the leading scorer and the newest clean match.
+    """
     return summaries.league_dashboard(*(read_table(spark, data_dir, t) for t in tables.STAGING))
 
 
 def team_form(spark: SparkSession, data_dir: str, count: int = results.FORM_MATCHES) -> DataFrame:
-    """Each team's form over its last results."""
+    """Each team's last `count` results in any competition, as letters like 'WWDLW'."""
     return results.recent_form(contests(spark, data_dir), count)
 
 
 def team_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each team's longest winning, unbeaten and losing runs, and the run it is on."""
+    """Each team's record runs of wins, of matches unbeaten and of defeats, and its current run."""
     return results.streaks(contests(spark, data_dir))
 
 
 def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The record of every pair of teams that met."""
+    """Wins, draws and goals between each two teams that have played each other, anywhere."""
     return results.head_to_head(contests(spark, data_dir))
 
 
 def goals_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Results and goals along leagues and the calendar, with subtotals."""
+    """Results and goals per league and month, league, month and weekday, and overall.
+
+    `grain` says which of these a row is, so one table serves every level of a report.
+    """
     return summaries.goals_rollup(clean_matches(spark, data_dir))
 
 
 def home_advantage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each league's home advantage and draw rate, which the predictors take as constants."""
+    """How much playing at home is worth in each league: result shares and mean goal margin.
+
+    The predictors give every league the same bonus; this shows where that is wrong.
+    """
     return summaries.home_advantage(clean_matches(spark, data_dir))
 
 
 def scoreline_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each score occurs in each league, against all leagues."""
+    """Each league's final scores with their shares, beside the same score's share overall."""
     return summaries.scoreline_frequencies(clean_matches(spark, data_dir))

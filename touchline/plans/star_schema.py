@@ -20,7 +20,11 @@ from touchline.sources.warehouse import Warehouse
 
 
 def quality_gate(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Split the staged matches into clean and dropped ones, and give each its verdict."""
+    """Give each staged match its verdict: clean, or the first check that it fails.
+
+    The two parts are written as `clean_matches` and `dropped_matches`, so nothing is lost
+    unseen.
+    """
     warehouse, matches = Warehouse.at(spark, warehouse_dir), staged_matches(spark, data_dir)
     checked = matches.withColumn("verdict", quality.verdict())
     clean, dropped = concurrently(
@@ -35,7 +39,10 @@ def quality_gate(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
 
 
 def dim_teams(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Replace the team dimension, whose keys stay the same from run to run."""
+    """Replace the team dimension: each name in a clean match, with its key.
+
+    The key is a hash of the name, so stored facts still resolve after a rebuild.
+    """
     teams = star.team_dimension(clean_matches(spark, data_dir))
     return Warehouse.at(spark, warehouse_dir).replace(tables.DIM_TEAMS, teams)
 
@@ -47,7 +54,7 @@ def dim_leagues(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
 
 
 def dim_dates(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Replace the date dimension, which has the days on which a clean match was played."""
+    """Replace the date dimension: each match day with its key and calendar fields."""
     dates = star.date_dimension(clean_matches(spark, data_dir))
     return Warehouse.at(spark, warehouse_dir).replace(tables.DIM_DATES, dates)
 
@@ -77,6 +84,7 @@ def incremental_fact_load(
 ) -> DataFrame:
     """Append the clean matches that the fact table lacks, and return what was appended.
 
+    Matches are told apart by id and not by date, so a late one is still loaded and none twice.
     If `data_dir` has `fact_keys`, those matches were loaded elsewhere and are skipped as well.
     """
     warehouse = Warehouse.at(spark, warehouse_dir)

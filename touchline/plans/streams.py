@@ -31,7 +31,10 @@ def stream_refresh(
     landing_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Fold newly landed files into staging and the star schema, and return the facts."""
+    """Load only the files that are new, extend the star schema by them, and return the facts.
+
+    The batch refresh reads every landed file each time; this parses each file once.
+    """
     warehouse = Warehouse.at(spark, warehouse_dir)
     if landing_dir:
         files = landing.stream_files(spark, landing_dir, files_per_batch)
@@ -47,9 +50,10 @@ def stream_fact_append(
     warehouse_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Append each match to the facts once, when its first valid final result arrives.
+    """Make a fact of each match's first usable full-time record, and return the facts.
 
-    If `data_dir` has `fact_keys`, those matches were loaded elsewhere and are skipped.
+    Later corrections are ignored. If `data_dir` has `fact_keys`, those matches were loaded
+    elsewhere and are skipped.
     """
     warehouse = Warehouse.at(spark, warehouse_dir)
     loaded = tables.FACT_KEYS.empty(spark)
@@ -66,7 +70,10 @@ def stream_standings_upsert(
     warehouse_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep the staged official tables current, even when old snapshots arrive late."""
+    """Apply streamed standings to staging; `as_of` is the date of each row's snapshot.
+
+    The newest snapshot wins, not the last to arrive, so a straggler does no harm.
+    """
     warehouse = warehouse_with(spark, data_dir, warehouse_dir, tables.RAW_STANDINGS)
     standings = stream_table(spark, data_dir, tables.STANDINGS_FEED, files_per_batch)
     drain(standings, warehouse, "standings", loads.upsert_standings)
@@ -79,7 +86,10 @@ def stream_scorers_upsert(
     warehouse_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep the staged scorers' counts current, while name and club keep their first values."""
+    """Apply streamed scorer lists to staging; `as_of` is the date of each row's counts.
+
+    Counts follow the newest snapshot, while a player stays under the first name and club.
+    """
     warehouse = warehouse_with(spark, data_dir, warehouse_dir, tables.RAW_TOPSCORERS)
     scorers = stream_table(spark, data_dir, tables.SCORER_FEED, files_per_batch)
     drain(scorers, warehouse, "scorers", loads.upsert_scorers)
@@ -92,7 +102,10 @@ def stream_league_table(
     warehouse_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep live league tables, taking back results that are later corrected."""
+    """League tables that follow each match's newest record in the fixture stream.
+
+    When a score is changed or withdrawn, its points are subtracted again.
+    """
     warehouse = Warehouse.at(spark, warehouse_dir)
     fixtures = stream_table(spark, data_dir, tables.FIXTURE_FEED, files_per_batch)
     drain(fixtures, warehouse, "live_tables", live_tables.update_tables)
@@ -105,7 +118,10 @@ def stream_predictions(
     warehouse_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Answer each prediction request exactly once with the live predictor."""
+    """Give every streamed request one live forecast, or the outcome 'refused'.
+
+    `streamed_answers` also keeps the reason for a refusal.
+    """
     warehouse = Warehouse.at(spark, warehouse_dir)
     live = live_predictor(staged_matches(spark, data_dir))
     requests = stream_table(spark, data_dir, tables.MATCHUPS, files_per_batch)
@@ -119,7 +135,7 @@ def stream_fetch_health(
     warehouse_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Count the provider calls hour by hour: failed, empty and delivered."""
+    """Tally the streamed calls per feed and hour: unanswered, failed, unusable and delivered."""
     warehouse = Warehouse.at(spark, warehouse_dir)
     calls = stream_table(spark, data_dir, tables.API_RESPONSES, files_per_batch)
     drain_totals(hourly_health(calls), warehouse, serving.FETCH_HEALTH)
@@ -132,7 +148,10 @@ def stream_overdue_results(
     warehouse_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Alert on each announced match that has no final result ten days after kick-off."""
+    """The scheduled matches that were still without a result ten days on, and when it came.
+
+    Such a match is missing from every table until someone chases it up.
+    """
     warehouse = Warehouse.at(spark, warehouse_dir)
     fixtures = stream_table(spark, data_dir, tables.FIXTURE_FEED, files_per_batch)
     drain(fixtures, warehouse, "overdue_results", overdue.update_alerts)

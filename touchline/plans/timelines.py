@@ -11,26 +11,38 @@ from touchline.sources.warehouse import Warehouse
 
 
 def fixture_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every change to a match between snapshots: kick-off, status, teams and score."""
+    """One row, with the old and new value, each time a snapshot alters a field of a match.
+
+    It answers when a kick-off was moved, or a score first reported or put right.
+    """
     return history.fixture_changes(_fixture_records(spark, data_dir))
 
 
 def standings_history(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Write each team's rank, games and points with the dates for which they were valid."""
+    """Write each team's rank, games and points as versions with `valid_from` and `valid_to`.
+
+    Staging holds only the newest table; from this one, that of any day can be read.
+    """
     versions = history.standings_versions(_standings_entries(spark, data_dir))
     return Warehouse.at(spark, warehouse_dir).replace(tables.STANDINGS_HISTORY, versions)
 
 
 def rank_at_kickoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each finished match with the official ranks its teams held beforehand, upsets flagged."""
+    """Each finished match with where its teams stood in the official table before that day.
+
+    `upset` is true where the lower-placed team won.
+    """
     entries = _standings_entries(spark, data_dir)
     return history.ranks_at_kickoff(_fixture_records(spark, data_dir), entries)
 
 
 def scorer_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The goals and assists that each scorer gained from one snapshot to the next."""
+    """What each scorer added from one snapshot date to the next.
+
+    The feed gives only season totals, so this is what tells when the goals were scored.
+    """
     scorer_feed = read_table(spark, data_dir, tables.SCORER_FEED)
     return scorers.progress(archives.scorer_records(scorer_feed))
 
