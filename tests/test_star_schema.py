@@ -118,9 +118,10 @@ def test_the_daily_run_can_be_repeated(spark, data, warehouse):
 
 def test_the_gate_keeps_the_same_row_of_a_repeated_id_in_any_order(spark):
     rows = [match(1, "B", "A", 0, 0), match(1, None, "A", 0, 0), match(1, "A", "A", 1, 1)]
-    rows += [match(None, "A", "B", 1, 1), match(2, "A", "B", -1, 1)]
+    rows += [match(None, "A", "B", 1, 1), match(2, "A", "B", -1, 1), match(3, "A", "B", 0, 0)]
     for order in (rows, rows[::-1]):
-        assert rows_of(quality.gate(frame(spark, tables.RAW_MATCHES, order))) == [rows[2]]
+        passed = quality.gate(frame(spark, tables.RAW_MATCHES, order))
+        assert rows_of(passed) == [rows[2], rows[5]]
 
 
 def test_clean_and_dropped_matches_together_are_the_input(spark, data, warehouse):

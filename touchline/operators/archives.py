@@ -59,13 +59,13 @@ def final_records(fixture_feed: DataFrame) -> DataFrame:
 def one_record_per_match(fixture_feed: DataFrame) -> DataFrame:
     """Each match's latest record, whole, with the number of its rows and distinct records."""
     kept = ["league_id", "kickoff", "home_team", "away_team", "home_goals", "away_goals"]
-    records = fixture_records(fixture_feed).groupBy("match_id", *SNAPSHOT_ORDER, *kept).count()
-    matches = records.groupBy("match_id").agg(
-        F.sum("count").alias("copies"),
-        F.count("*").alias("records"),
-        F.max_by(F.struct("record_id", *kept), F.struct(*SNAPSHOT_ORDER)).alias("latest"),
+    records = fixture_records(fixture_feed)
+    # Counting distinct records takes two shuffles, so it is done on the ids alone.
+    counts = records.groupBy("match_id").agg(
+        F.count("*").alias("copies"), F.count_distinct("record_id").alias("records")
     )
-    return matches.select("match_id", "copies", "records", "latest.*")
+    latest = last_per_key(records, ["match_id"], SNAPSHOT_ORDER)
+    return counts.join(latest.select("match_id", "record_id", *kept), "match_id")
 
 
 def standings_entries(standings_feed: DataFrame) -> DataFrame:

@@ -15,8 +15,9 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Sequence
+from functools import reduce
 from itertools import groupby
-from operator import itemgetter
+from operator import and_, itemgetter
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -76,11 +77,11 @@ def with_previous(
     """
     blocks = _Blocks(rows, by, order)
     window = blocks.window()
-    is_copy = F.col("_key").eqNullSafe(F.lag("_key").over(window))
+    ties = (field.eqNullSafe(F.lag(field).over(window)) for field in blocks.order)
     paired = (
         blocks.without_floods()
-        .withColumns({name: F.lag(value).over(window), "_is_copy": is_copy})
-        .where(~F.col("_is_copy"))
+        .withColumns({name: F.lag(value).over(window), "_is_copy": reduce(and_, ties)})
+        .where(F.isnull(name) | ~F.col("_is_copy"))
     )
     if blocks.cuts:
         paired = blocks.carry_into(paired, {"_earlier": F.max_by(value, "_key")}, F.last)
@@ -96,19 +97,20 @@ class _Blocks:
     """
 
     def __init__(self, rows: DataFrame, by: Sequence[str], order: Order):
-        fields = (F.col(part) if isinstance(part, str) else part for part in order)
+        self._by = by
+        self.order = [F.col(part) if isinstance(part, str) else part for part in order]
         key = F.struct(
             F.xxhash64(F.lit(0), *by).alias("group"),
-            *(field.alias(f"order_{i}") for i, field in enumerate(fields)),
+            *(field.alias(f"order_{i}") for i, field in enumerate(self.order)),
         )
-        self._by = by
         self._key_type = rows.select(key).dtypes[0][1]
         keyed = rows.withColumn("_key", key.cast(self._key_type))
         self.cuts = _find_cuts(keyed.select("_key"))
         self.rows = self._with_block(keyed) if self.cuts else keyed.withColumn("_block", F.lit(0))
 
     def window(self, *more: str) -> WindowSpec:
-        return Window.partitionBy(*self._by, "_block", *more).orderBy("_key")
+        """One block in order. It leaves `_key` out, so that the key is not shuffled as well."""
+        return Window.partitionBy(*self._by, "_block", *more).orderBy(*self.order)
 
     def carry_into(
         self, rows: DataFrame, summaries: dict[str, Column], combine: Callable[[str], Column]
@@ -117,7 +119,7 @@ class _Blocks:
         earlier = Window.partitionBy("_group").orderBy("_block")
         earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
         # Structs compare equal on null fields, so a null key finds its group in the join.
-        group = F.struct("_key.group", *self._by)
+        group = F.struct("_is_cut", *self._by)
         carried = (
             self.rows.where("_is_cut")
             .groupBy(group.alias("_group"), "_block")

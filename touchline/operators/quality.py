@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.execution import materialize
 from touchline.operators.keyed import first_per_key
 from touchline.tables import MATCH_COLUMNS
 
@@ -54,6 +55,19 @@ def contests(matches: DataFrame) -> DataFrame:
 
 
 def gate(matches: DataFrame) -> DataFrame:
-    """One row per match id, the same in every run, and of those the clean ones."""
-    order = [F.asc_nulls_last(column) for column in MATCH_COLUMNS if column != "match_id"]
-    return clean(first_per_key(matches.select(*MATCH_COLUMNS), ["match_id"], order))
+    """The clean matches of a stored table that may repeat ids."""
+    return clean(one_row_per_id(matches.select(*MATCH_COLUMNS).dropna(subset="match_id")))
+
+
+def one_row_per_id(matches: DataFrame) -> DataFrame:
+    """Of the rows that share an id, the first by their other columns: the same in every run.
+
+    Repeats are rare, so they are sought in the ids alone, and only they are sorted.
+    """
+    repeated = matches.groupBy("match_id").count().where(F.col("count") > 1).select("match_id")
+    repeated = materialize(repeated)
+    if repeated.isEmpty():
+        return matches
+    order = [F.asc_nulls_last(column) for column in matches.columns if column != "match_id"]
+    survivors = first_per_key(matches.join(repeated, "match_id", "left_semi"), ["match_id"], order)
+    return matches.join(repeated, "match_id", "left_anti").unionByName(survivors)

@@ -79,7 +79,7 @@ def month_end_tables(clean: DataFrame) -> DataFrame:
     month = F.col("month_start")
     in_leagues = clean.where(F.isnotnull("league_id"))
     dated = in_leagues.withColumn("month_start", F.trunc(F.col("match_date").cast("date"), "month"))
-    monthly = materialize(team_totals(dated, ["league_id", "month_start"]))
+    monthly = materialize(team_totals(dated, ["league_id", "month_start"]).drop("w", "d", "l"))
     calendars = materialize(monthly.groupBy("league_id").agg(F.collect_set(month).alias("months")))
 
     # One row per month, so the calendar bounds this window however often a team plays.

@@ -39,7 +39,7 @@ DIMENSIONS = (
 )
 
 
-def facts(clean: DataFrame) -> DataFrame:
+def facts(clean: DataFrame, *carried: str) -> DataFrame:
     """One fact per match. Every key follows from the row itself, so no dimension is joined."""
     return clean.select(
         "match_id",
@@ -49,9 +49,10 @@ def facts(clean: DataFrame) -> DataFrame:
         team_key(F.col("away_team")).alias("away_team_id"),
         "home_goals",
         "away_goals",
+        *carried,
     )
 
 
-def new_facts(clean: DataFrame, loaded: DataFrame) -> DataFrame:
-    """The facts of the matches whose id is not in `loaded`, which may repeat ids."""
-    return facts(clean).join(loaded.select("match_id").distinct(), "match_id", "left_anti")
+def new_facts(candidates: DataFrame, loaded: DataFrame) -> DataFrame:
+    """The facts whose id is not in `loaded`, which may repeat ids."""
+    return candidates.join(loaded.select("match_id").distinct(), "match_id", "left_anti")

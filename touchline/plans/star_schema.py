@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline import tables
-from touchline.execution import concurrently
+from touchline.execution import concurrently, materialize
 from touchline.jobs.refresh import Refresh
 from touchline.jobs.star import build_star, summarize
 from touchline.operators import quality, star, summaries
@@ -76,7 +76,8 @@ def build_star_in_database(
     database = Database(spark, url, properties or {}, connections)
     if not database.exists(tables.RAW_MATCHES):
         raise LookupError(f"The database has no table {tables.RAW_MATCHES.name}.")
-    return build_star(database, database.read(tables.RAW_MATCHES))
+    # Read once, so that all four tables see the same rows even while staging is being loaded.
+    return build_star(database, materialize(database.read(tables.RAW_MATCHES)))
 
 
 def incremental_fact_load(
@@ -91,7 +92,7 @@ def incremental_fact_load(
     loaded = warehouse.read(tables.FACT_MATCHES).select("match_id")
     if has_table(spark, data_dir, tables.FACT_KEYS):
         loaded = loaded.union(read_table(spark, data_dir, tables.FACT_KEYS))
-    new = star.new_facts(clean_matches(spark, data_dir), loaded)
+    new = star.new_facts(star.facts(clean_matches(spark, data_dir)), loaded)
     return warehouse.append(tables.FACT_MATCHES, new)
 
 

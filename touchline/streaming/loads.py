@@ -14,7 +14,7 @@ from touchline.operators import archives, feeds, merges, quality, star
 from touchline.operators.keyed import first_per_key, within_key_range
 from touchline.sources.inputs import use_all_cores
 from touchline.sources.warehouse import Warehouse
-from touchline.tables import FACT_MATCHES, MATCH_COLUMNS, RAW_MATCHES, RAW_STANDINGS, RAW_TOPSCORERS
+from touchline.tables import FACT_MATCHES, RAW_MATCHES, RAW_STANDINGS, RAW_TOPSCORERS
 
 
 def fold_files(warehouse: Warehouse, files: DataFrame) -> None:
@@ -31,8 +31,8 @@ def fold_files(warehouse: Warehouse, files: DataFrame) -> None:
 def append_final_results(warehouse: Warehouse, fixtures: DataFrame, loaded: DataFrame) -> None:
     """Make a fact of each match's first valid final result, unless stored or in `loaded`."""
     results = quality.clean(archives.fixture_records(fixtures).where(archives.is_full_time()))
-    firsts = first_per_key(results, ["match_id"], archives.ARRIVAL_ORDER)
-    firsts = materialize(firsts.select(*MATCH_COLUMNS))
+    order = archives.ARRIVAL_ORDER
+    firsts = materialize(first_per_key(star.facts(results, *order), ["match_id"], order))
     known = loaded.select("match_id").union(warehouse.read(FACT_MATCHES).select("match_id"))
     known = within_key_range(known, firsts, "match_id")
     warehouse.append(FACT_MATCHES, star.new_facts(firsts, known))
