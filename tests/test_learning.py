@@ -97,9 +97,11 @@ def test_style_clusters_are_tight_and_repeatable(spark, sample):
     assert dict(again) == teams.cluster.to_dict()
 
 
-def test_fewer_teams_than_styles(spark, data):
-    data.add(tables.RAW_MATCHES, [match(n, "A", "A", 1, 0) for n in range(5)])
-    assert rows_of(learning.team_style_clusters(spark, data)) == [("A", 1.0, 0.0, 0.0, 1.0, 0)]
+@pytest.mark.parametrize("teams", [1, 3])
+def test_with_fewer_teams_than_styles_each_has_its_own(spark, data, teams):
+    rows = [match(n, f"T{n // 5}", f"T{n // 5}", n // 5, 0) for n in range(5 * teams)]
+    data.add(tables.RAW_MATCHES, rows)
+    assert rows_of(learning.team_style_clusters(spark, data), "cluster") == list(zip(range(teams)))
 
 
 def test_elo_equals_a_week_by_week_loop(spark, data):

@@ -35,15 +35,17 @@ def style_clusters(clean: DataFrame, styles: int = STYLES, seed: int = 0) -> Dat
         .where(F.col("fewest") >= MIN_PLAYED)
         .drop("fewest")
     )
-    point = F.array(*means)
-    count, points_differ = teams.agg(F.count("*"), F.min(point) != F.max(point)).first()
-    if not points_differ:
+    count = teams.count()
+    if count == 0:
         return teams.withColumn("cluster", F.lit(0))
 
-    features = array_to_vector(point)
+    features = array_to_vector(F.array(*means))
     # The starting centres depend on the order of the rows, so that is fixed by the data alone.
     partitions = max(_MIN_PARTITIONS, math.ceil(count / _TEAMS_PER_PARTITION))
     ordered = teams.repartition(partitions, "team").sortWithinPartitions("team")
-    learner = KMeans(k=styles, seed=seed, maxIter=50, tol=5e-3, predictionCol="cluster")
+    # The default solver fails when there are fewer distinct points than groups.
+    learner = KMeans(
+        k=styles, seed=seed, solver="row", maxIter=50, tol=5e-3, predictionCol="cluster"
+    )
     model = learner.fit(ordered.withColumn("features", features))
     return model.transform(teams.withColumn("features", features)).drop("features")
