@@ -144,8 +144,9 @@ def exact_strengths(results: list[tuple]) -> dict[str, float]:
         random_season(300, teams=25),
         [match(n, f"T{n % 3}", f"T{n % 3 + 1}", 1, 0) for n in range(900)],
         [match(n, "A", f"T{n}", 1, 1) for n in range(9)],
+        random_season(60, teams=9) + [match(n, "Club 1", "Club 2", n % 4, 1) for n in range(9000)],
     ],
-    ids=["season", "one-sided chain", "all drawn"],
+    ids=["season", "one-sided chain", "all drawn", "hot pair"],
 )
 def test_strengths_are_within_tolerance_of_the_exact_solution(spark, data, rows):
     data.add(tables.RAW_MATCHES, rows)

@@ -52,7 +52,7 @@ def team_strengths(contests: DataFrame, tolerance: float = TOLERANCE) -> DataFra
         .groupBy(F.col("home").alias("home_team"), F.col("away").alias("away_team"))
         .agg(F.sum(home_score()).alias("home_won"), F.sum(1 - home_score()).alias("away_won"))
     )
-    levels = _solve(meetings, teams.select(F.col("number").alias("team")), tolerance)
+    levels = _solve(meetings, teams.select(F.col("number").alias("team"), "matches"), tolerance)
     strengths = levels.select(F.col("team").alias("number"), F.exp("level").alias("strength"))
     return teams.join(strengths, "number").drop("number")
 
@@ -107,7 +107,9 @@ def _evaluator(meetings: DataFrame) -> Callable[[DataFrame], tuple[DataFrame, di
         "loss": F.col("loss") + prior_wins * (_surprisal(level) + _surprisal(-level)),
     }
     measures = [F.max("error").alias("error"), F.sum("loss").alias("loss")]
-    measures += [F.sum(F.col(_STEPS[0]) * F.col(older)).alias(older) for older in _STEPS]
+    # A busy team's equation must be met far more closely, so its steps weigh more.
+    newest = F.col(_STEPS[0]) * (F.col("matches") + PRIOR_DRAWS)
+    measures += [F.sum(newest * F.col(older)).alias(older) for older in _STEPS]
     # The pass before the last is kept to fall back on.
     save = materializer(keep=2)
 
@@ -123,7 +125,7 @@ def _evaluator(meetings: DataFrame) -> Callable[[DataFrame], tuple[DataFrame, di
 
 def _mixing_weights(products: np.ndarray) -> list[float]:
     """The weights, summing to 1, under which the remembered steps cancel best."""
-    ridge = np.diag(products.diagonal() * 1e-10 + np.finfo(float).tiny)
+    ridge = np.diag(products.diagonal() * 1e-14 + np.finfo(float).tiny)
     weights = np.linalg.solve(products + ridge, np.ones(len(products)))
     return np.pad(weights / weights.sum(), (0, _MEMORY - len(weights))).tolist()
 
