@@ -1,4 +1,4 @@
-"""The groups of teams that chains of matches link."""
+"""Connected components: the groups of nodes that chains of links join."""
 
 from __future__ import annotations
 
@@ -11,29 +11,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.execution import materialize
-from touchline.operators.keyed import join_sides
 
 # Bounds the memory of a task, which links this many Arrow batches at a time.
 BATCHES_AT_ONCE = 100
 
-_ENDS = ("home_team", "away_team")
+_ENDS = ("one", "other")
 
 
 def linked_groups(matches: DataFrame) -> DataFrame:
-    """Each team with the smallest name and the size of its connected component.
+    """Each team with the smallest name and the size of its connected component."""
+    members = component_roots(matches.select("home_team", "away_team")).toDF("team", "root")
+    groups = members.groupBy("root").agg(
+        F.min("team").alias("group_name"), F.count("*").alias("group_size")
+    )
+    return members.join(materialize(groups), "root").drop("root")
+
+
+def component_roots(links: DataFrame) -> DataFrame:
+    """Each `node` of a table of non-null pairs with its `root`, one node of its component.
 
     The graph is contracted step by step. Every node draws a lot and joins its *hub*: the node
     with the lowest lot that it reaches within any one task's share of the links. That is at
     least the best of its neighbours, so each step removes a fixed share of the nodes on average
     (Boegeholz et al., 2020), and even a long chain takes few steps, on ever smaller tables.
     """
-    links, steps = matches.select(*_ENDS), []
+    links, steps = links.toDF(*_ENDS), []
     for seed in count():
         steps.append(materialize(_choose_hubs(links, seed)))
-        hubs = join_sides(links, steps[-1], {"one": "hub"}, {"other": "hub"})
-        apart = hubs.where(F.col("one") != F.col("other"))
-        remaining = apart.select(F.least("one", "other"), F.greatest("one", "other")).distinct()
-        links = materialize(remaining.toDF(*_ENDS))
+        for end in _ENDS:
+            links = links.join(steps[-1].toDF(end, f"{end}_hub"), end, "left")
+        apart = links.where(F.col("one_hub") != F.col("other_hub"))
+        between = apart.select(F.least("one_hub", "other_hub"), F.greatest("one_hub", "other_hub"))
+        links = materialize(between.distinct().toDF(*_ENDS))
         if links.isEmpty():
             break
 
@@ -41,12 +50,9 @@ def linked_groups(matches: DataFrame) -> DataFrame:
     roots = steps.pop()
     for step in reversed(steps):
         later = roots.toDF("hub", "root")
-        roots = step.join(later, "hub", "left").select("team", F.coalesce("root", "hub"))
-    members = materialize(roots.toDF("team", "root"))
-    groups = members.groupBy("root").agg(
-        F.min("team").alias("group_name"), F.count("*").alias("group_size")
-    )
-    return members.join(materialize(groups), "root").drop("root")
+        roots = step.join(later, "hub", "left").select("node", F.coalesce("root", "hub"))
+    roots = roots.toDF("node", "root")
+    return materialize(roots) if steps else roots
 
 
 def _choose_hubs(links: DataFrame, seed: int) -> DataFrame:
@@ -69,11 +75,12 @@ def _choose_hubs(links: DataFrame, seed: int) -> DataFrame:
             by_lot = node_lots.argsort()
             hubs = by_lot[lowest_linked(by_lot.argsort()[ends].reshape(2, -1), len(by_lot))]
             offers = [nodes.dictionary.take(by_lot), nodes.dictionary.take(hubs), node_lots[hubs]]
-            yield pa.record_batch(offers, names=["team", "hub", "lot"])
+            yield pa.record_batch(offers, names=["node", "hub", "lot"])
 
+    kind = links.dtypes[0][1]
     return (
         links.withColumns({f"{end}_lot": F.xxhash64(end, F.lit(seed)) for end in _ENDS})
-        .mapInArrow(offer_hubs, "team string, hub string, lot bigint")
-        .groupBy("team")
+        .mapInArrow(offer_hubs, f"node {kind}, hub {kind}, lot bigint")
+        .groupBy("node")
         .agg(F.min_by("hub", "lot").alias("hub"))
     )
