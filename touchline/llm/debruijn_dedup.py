@@ -75,7 +75,7 @@ def remove_repeated_spans(docs: DataFrame, window_words: int = 20) -> DataFrame:
 
 def repeat_walks(texts: DataFrame, k: int) -> DataFrame:
     """Each run of `edges` windows from `start` that repeats a segment from `source_start` on."""
-    windows = Windows(Words, k, anchor=max(1, k * 2 // 5))
+    windows = Windows(Words, k, anchor=max(1, k * 2 // 5), own_repeats=True)
     fields = dict.fromkeys([*_WALK, "open"], "bigint")
     found = map_shards(texts, windows, partial(_compact_shard, k=k), fields)
 

@@ -44,11 +44,15 @@ _CUT_ONE_IN = 256
 
 @dataclass(frozen=True)
 class Windows:
-    """Windows of `length` units of a `view`, anchored by substrings of `anchor` units."""
+    """Windows of `length` units of a `view`, anchored by substrings of `anchor` units.
+
+    `own_repeats` says whether equal windows of one document have to meet as well.
+    """
 
     view: type[Bytes] | type[Words]
     length: int
     anchor: int
+    own_repeats: bool = False
 
     def __post_init__(self) -> None:
         if not 0 < self.anchor < self.length:
@@ -187,9 +191,14 @@ def _shared_runs(texts: DataFrame, windows: Windows) -> DataFrame:
 def _anchors(batch: pa.RecordBatch, windows: Windows) -> tuple[np.ndarray, dict[str, np.ndarray]]:
     """The hash of each anchor, and the run of windows that have it."""
     units = windows.view(batch["text"])
-    least = sliding_min(units.hashes(windows.anchor), windows.length - windows.anchor + 1)
+    hashes = units.hashes(windows.anchor)
+    least = sliding_min(hashes, windows.length - windows.anchor + 1)
     fits = window_starts(units.bounds, windows.length)[: len(least)]
-    starts, counts = runs(least, fits)
+    begins = changes(least, fits)
+    if windows.own_repeats:
+        # In periodic text, an anchor that leaves the window is followed by an equal one.
+        begins[1:] |= (hashes[: len(least)] == least)[:-1]
+    counts = np.diff(starts := np.flatnonzero(begins), append=len(least))
     starts, counts = starts[fits[starts]], counts[fits[starts]]
     row = np.repeat(np.arange(len(batch)), np.diff(np.searchsorted(starts, units.bounds)))
     doc_id, own_start = batch["doc_id"].to_numpy()[row], starts - units.bounds[row]
