@@ -143,7 +143,8 @@ class TokenStore:
             tokens = np.concatenate([shard.matrix.access(part) for part in _portions(at)])
             return {"position": first + at, "token_id": tokens.astype(np.int64)}
 
-        return self._map(accesses, "position bigint, token_id bigint", F.col("shard").isin(*firsts))
+        chosen = F.col("shard").isin(*firsts)
+        return self._map(accesses, "position bigint, token_id bigint", chosen).drop("shard")
 
     def _files(self) -> DataFrame:
         return self.spark.read.schema(_SHARDS).parquet(self.path)
