@@ -17,7 +17,7 @@ from touchline.llm.token_store import write_tokens
 from touchline.llm.tokenizing import Encoder
 from touchline.llm.wavelet import WaveletMatrix
 
-AWKWARD = [*" \n\t\x0b\x1c\x85\xa0 　", "a", "é", "’", "'s", "12", "😀", "<|endoftext|>"]
+AWKWARD = [*" \n\t\x0b\x1c\x85\xa0\u2003\u3000", *"aé’.,", "'s", "12", "😀", "<|endoftext|>"]
 
 
 def tokenizer_file(name="byte_bpe_50k.json"):

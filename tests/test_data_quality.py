@@ -1,4 +1,5 @@
 import itertools
+import random
 import unicodedata
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
@@ -100,3 +101,22 @@ def test_identities_link_slips_but_not_clubs_of_their_own(spark, data):
         ("Étoile", "Étoille", "typo"),
     ]
     assert identities.select("club_id").distinct().count() == 7
+
+
+def test_planted_typos_are_linked_and_look_alike_clubs_are_not(spark, data):
+    dice = random.Random(0)
+    clubs = ["".join(dice.sample("abcdefghklmnoprstu", 7)).title() + " Rovers" for _ in range(50)]
+    expected = {club: club for club in clubs}
+    for club in clubs:
+        at = dice.randrange(1, 6)
+        start, rest = club[:at], club[at:]
+        slips = [rest[1:], f"z{rest}", f"z{rest[1:]}", rest[1::-1] + rest[2:], rest.replace(" ", "-")]
+        expected |= {start + slip: club for slip in slips}
+    uses = {name: 9 if name in clubs else 1 for name in expected}
+    apart = {"Villa": 9, "Vila": 1, "Bolton Town": 9, "Balton Town": 1, "Elm 04": 9, "Elm 05": 1}
+    derbies = [match(-1, "Vila", "Villa", 0, 0), match(-2, "Bolton Town", "Balton Town", 0, 0)]
+    data.add(tables.RAW_MATCHES, [*appearances(uses | apart), *derbies])
+    for table in (tables.RAW_STANDINGS, tables.RAW_TOPSCORERS, tables.TEAM_RATINGS):
+        data.add(table, [])
+    identities = data_quality.team_identity_resolution(spark, data)
+    assert dict(rows_of(identities, "team", "club")) == expected | {name: name for name in apart}

@@ -7,7 +7,6 @@ import pytest
 from tests.builders import DataFolder, call, day, fixture_json
 from tests.support import rows_of
 from touchline import tables
-from touchline.operators import responses
 from touchline.plans import feed_health, ingestion
 from touchline.sources import landing
 from touchline.sources.warehouse import Warehouse
@@ -22,7 +21,7 @@ def landing_dir(tmp_path) -> str:
 
 
 def landed_lines(folder: str, feed: str) -> list[dict]:
-    files = sorted(Path(folder).glob(f"snapshots/*/feed={feed}/snapshot_date=*/*.json"))
+    files = sorted(Path(folder).glob(f"snapshots/*/feed={feed}/snapshot_date=*/part-*"))
     return [json.loads(line) for file in files for line in file.read_text("utf-8").splitlines()]
 
 
@@ -66,12 +65,11 @@ def test_without_stand_ins_a_failed_fixtures_call_lands_empty(spark, data):
     assert rows_of(ingestion.extract_snapshots(spark, data), "origin", "records") == [("empty", 0)]
 
 
-def test_too_many_stand_ins_are_refused(spark, data, monkeypatch):
-    monkeypatch.setattr(responses, "MAX_FALLBACK_RECORDS", 1)
-    data.add(tables.API_RESPONSES, [])
-    data.add(tables.FALLBACK_FIXTURES, [(1, "{}"), (2, "{}")])
-    with pytest.raises(ValueError, match="fallback"):
-        ingestion.extract_snapshots(spark, data)
+def test_any_number_of_stand_ins_is_landed(spark, data):
+    data.add(tables.API_RESPONSES, [call(1, "fixtures", 1, [1]), call(2, "fixtures", 2, None)])
+    data.add(tables.FALLBACK_FIXTURES, [(number, "{}") for number in range(10_001)])
+    landed = ingestion.extract_snapshots(spark, data)
+    assert rows_of(landed, "origin", "records") == [("api", 1), ("fallback", 10_001)]
 
 
 def test_a_rerun_replaces_only_the_snapshots_it_produces(spark, data, tmp_path, landing_dir):
@@ -111,7 +109,7 @@ def test_loose_files_are_archived_in_load_order(spark, warehouse, landing_dir, t
         (3, 0, "standings", day(1), 1, "6"),
         (9, 0, "fixtures", day(1), 1, '"É"'),
         (9, 1, "fixtures", day(1), 2, "null"),
-        (10, 0, "fixtures", day(1), 3, '{"a":null}'),
+        (10, 0, "fixtures", day(1), 3, '{"a": null}'),
     ]
     quarantined = rows_of(warehouse.read(tables.REJECTED_RECORDS), "file_id", "reason")
     assert quarantined == [(file_id, "unreadable_file") for file_id in (4, 5, 6)]

@@ -110,21 +110,10 @@ def test_skeleton_keeps_numerals(check):
     check(names.name_skeleton, "string", cases)
 
 
-def test_json_array_takes_only_whole_valid_arrays(spark, check):
-    json_values.allow_repeated_members(spark)
-    # The broken documents are made up for the test.
-    broken = ["", "[1,", "[1] and more", "[1],[2]", "[1]]", "[{'a':1}]", "[NaN]", "{}", '"[1]"']
-    valid = {
-        ' [null, "4", {"a": null}]\n': '[null,"4",{"a":null}]',
-        '[{"a":1,"a":2}]': '[{"a":2}]',
-    }
-    cases = {**valid, "[]": "[]", None: None, **dict.fromkeys(broken)}
-    check(lambda text: F.to_json(json_values.json_array(text)), "string", cases)
-
-
 def test_json_numbers_may_be_quoted_but_must_be_integers_that_fit(check):
     unfit = ["1.5", "true", '"two"', '"1st"', '""', "[1]", "2147483648", "1" + "0" * 50, "null"]
     cases = {"7": 7, '"-7"': -7, "2147483647": 2147483647, **dict.fromkeys(unfit)}
+    cases |= dict.fromkeys(["2.0", '"2.0"', "2e0", '"0.2e1"'], 2)
     check(lambda text: json_values.as_number(F.parse_json(text)), "string", cases)
 
 

@@ -36,7 +36,7 @@ class Drill(NamedTuple):
 DRILLS = {
     "stream_refresh": Drill(tables.SNAPSHOT_FILES, tables.FACT_MATCHES, True),
     "stream_fact_append": Drill(tables.FIXTURE_FEED, tables.FACT_MATCHES, True),
-    "stream_overdue_results": Drill(tables.FIXTURE_FEED, overdue.PENDING_MATCHES, True),
+    "stream_overdue_results": Drill(tables.FIXTURE_FEED, overdue.FEED_CLOCK, True),
     "stream_standings_upsert": Drill(tables.STANDINGS_FEED, tables.RAW_STANDINGS, False),
     "stream_scorers_upsert": Drill(tables.SCORER_FEED, tables.RAW_TOPSCORERS, False),
     "stream_league_table": Drill(tables.FIXTURE_FEED, live_tables.LIVE_TABLES, False),

@@ -59,6 +59,9 @@ _OPTION_HELP = {
     "data_dir": "a folder of input tables, or a warehouse; default: the warehouse",
     "warehouse_dir": "the warehouse that the job keeps its tables in",
     "landing_dir": "a folder of JSON snapshots",
+    "league_id": "the league of landed files that lie in no folder league_id=<n>",
+    "all_leagues": "one list over all leagues instead of one per league",
+    "wide_keys": "64-bit team keys; all jobs on a warehouse must agree on this",
     "loaded_at": "the load time to record; default: now, in UTC",
     "run_id": "a name for this run; give it again to resume after a stop",
     "files_per_batch": "the most files in one micro-batch; default: all that are new",

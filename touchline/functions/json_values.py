@@ -2,40 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from touchline.functions.times import kickoff_time
 
 MAX_NAME_LENGTH = 255
 
-_END_MARK = "touchline: end of document"
-
-
-def allow_repeated_members(spark: SparkSession) -> None:
-    """Let the last of two members with one name count, as most JSON readers do.
-
-    By default Spark refuses the whole document, and it offers only this session-wide switch.
-    """
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-
-
-def json_array(text: Column, member: str | None = None) -> Column:
-    """The elements of the array in `text`, or in its `member`; null if there is no such array.
-
-    Spark's parser stops after the first value and would accept '[1] and more'. So the text is
-    parsed together with an end mark, which is reached only if the text is one whole value.
-    """
-    path = f"$[0].{member}" if member else "$[0]"
-    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-
-    def elements(parsed: Column) -> Column:
-        is_whole = F.try_variant_get(parsed, "$[1]", "string") == _END_MARK
-        return F.when(is_whole, F.try_variant_get(parsed, path, "array<variant>"))
-
-    # A lambda names the parsed document, so that it is parsed once although it is used twice.
-    return F.transform(F.array(marked), elements)[0]
-
 
 def json_member(value: Column, path: str) -> Column:
     """What lies at `path`: SQL null if the path is absent, a variant null if it holds null."""
@@ -47,15 +20,21 @@ def json_text(value: Column) -> Column:
     return F.coalesce(F.to_json(value), F.lit("null"))
 
 
+def array_text(elements: Column) -> Column:
+    """The JSON array of a list of JSON texts."""
+    return F.concat(F.lit("["), F.array_join(elements, ","), F.lit("]"))
+
+
 def as_id(value: Column) -> Column:
-    """A 64-bit integer, quoted or not; null for anything else."""
+    """A number, quoted or not, whose value is a 64-bit integer; null for anything else."""
     # Cast directly, 1.5 and true would both become 1.
-    return value.try_cast("string").try_cast("bigint")
+    number = value.try_cast("string").try_cast("decimal(38,19)")
+    return F.when(number == F.floor(number), number.try_cast("bigint"))
 
 
 def as_number(value: Column) -> Column:
-    """A 32-bit integer, quoted or not; null for anything else."""
-    return value.try_cast("string").try_cast("int")
+    """A number, quoted or not, whose value is a 32-bit integer; null for anything else."""
+    return as_id(value).try_cast("int")
 
 
 def as_name(value: Column) -> Column:

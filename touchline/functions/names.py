@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 _STROKED_LETTERS, _PLAIN_LETTERS = "đħıłøŧ", "dhilot"
 
 
-def team_key(name: Column) -> Column:
+def team_key(name: Column, wide: bool = False) -> Column:
     """A team's surrogate key: the absolute 32-bit Murmur3 hash of its exact name.
 
     It is the same in every run and needs no lookup. Different names can share a key, which
-    `audits.team_key_collisions` reports.
+    `audits.team_key_collisions` reports. A `wide` key is the name's XXH64, which all but rules
+    that out.
     """
-    return F.abs(F.hash(name).cast("bigint"))
+    return F.xxhash64(name) if wide else F.abs(F.hash(name).cast("bigint"))
 
 
 def folded_name(name: Column) -> Column:
@@ -27,7 +28,6 @@ def folded_name(name: Column) -> Column:
     Spark has no Unicode normalization, so this runs in Python. Apply it to distinct names.
     """
 
-    # Nested functions are shipped by value, so executors need not have this package.
     def fold(text: str) -> str:
         decomposed = unicodedata.normalize("NFKD", text)
         unmarked = "".join(char for char in decomposed if unicodedata.category(char) != "Mn")
@@ -47,3 +47,27 @@ def name_skeleton(folded: Column) -> Column:
     """
     plain = F.translate(folded, _STROKED_LETTERS, _PLAIN_LETTERS)
     return F.regexp_replace(plain, r"(?<!\p{L})([ivx]++)(?!\p{L})|(\p{L})\2++", "$1$2")
+
+
+def numerals(folded: Column) -> Column:
+    """The numbers in a folded name, in digits or Roman. No slip of the pen may change these."""
+    return F.regexp_extract_all(folded, F.lit(r"\d+|(?<!\p{L})[ivx]+(?!\p{L})"), 0)
+
+
+def one_edit_keys(name: Column) -> Column:
+    """Strings of which two names share one if a single edit turns one into the other.
+
+    Each character in turn is blanked out, or a blank is put beside it, or it is put in order with
+    its neighbour. That covers substitutions, insertions and deletions, and swaps.
+    """
+
+    def keys_at(place: Column) -> Column:
+        def spliced(dropped: int, *added: Column) -> Column:
+            rest = F.substr(name, place + dropped + 1)
+            return F.concat(F.left(name, place), F.lit("\0"), *added, rest)
+
+        pair = [F.substr(name, place + step, F.lit(1)) for step in (1, 2)]
+        swapped = spliced(2, F.lit("\0"), F.least(*pair), F.greatest(*pair))
+        return F.array(spliced(0), spliced(1), swapped)
+
+    return F.flatten(F.transform(F.sequence(F.lit(0), F.length(name)), keys_at))

@@ -7,19 +7,31 @@ from datetime import date, datetime, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An ISO 8601 date-time in the extended format. The group is the part before the offset.
-_ISO_DATE_TIME = (
-    r"\A(\d{4}-\d\d-\d\dT\d\d:\d\d(?::\d\d(?:\.\d+)?)?)"
-    r"(?:Z|[+-](?:[01]\d|2[0-3])(?::?[0-5]\d)?)?\z"
+from touchline.functions.binding import once
+
+_OFFSET = r"(?:Z|[+\-\u2212](?:[01]\d|2[0-3])(?::?[0-5]\d)?)?\z"
+# The usual form of an ISO 8601 date-time, whose group Spark can cast as it is.
+_USUAL_FORM = r"\A(\d{4}-\d\d-\d\dT\d\d:\d\d(?::\d\d(?:\.\d+)?)?)" + _OFFSET
+# Every form: a calendar, week or ordinal date, extended or basic, and a time that may stop after
+# any unit and end with a fraction of it.
+_ANY_FORM = (
+    r"\A(?<year>\d{4})(?<dash>-?)"
+    r"(?:(?<month>\d\d)\k<dash>(?<day>\d\d)|W(?<week>\d\d)\k<dash>(?<weekday>[1-7])|(?<nth>\d{3}))"
+    r"T(?<hour>[01]\d|2[0-4])(?:(?<colon>:?)(?<minute>[0-5]\d)(?:\k<colon>(?<second>[0-5]\d|60))?)?"
+    r"(?:[.,](?<fraction>\d{1,12})\d*)?" + _OFFSET
 )
+_PARTS = ("year", "month", "day", "week", "weekday", "nth", "hour", "minute", "second", "fraction")
 
 
 def kickoff_time(text: Column) -> Column:
     """The local time in an ISO 8601 date-time, or null if the text is not one.
 
     The offset is dropped, not applied: a match at 00:30+01:00 belongs to the day it names.
+    24:00 is the start of the next day, and a leap second counts as the second before it.
     """
-    return F.regexp_extract(text, _ISO_DATE_TIME, 1).try_cast("timestamp_ntz")
+    listed = F.regexp_replace(text, _ANY_FORM, ",".join(f"${{{part}}}" for part in _PARTS))
+    unusual = F.when(text.rlike(_ANY_FORM), once(F.split(listed, ","), _time_from_parts))
+    return F.coalesce(F.regexp_extract(text, _USUAL_FORM, 1).try_cast("timestamp_ntz"), unusual)
 
 
 def utc_now() -> datetime:
@@ -60,3 +72,23 @@ def calendar_parts(day: Column) -> list[Column]:
         F.dayofmonth(day).alias("day"),
         F.dayofweek(day).alias("weekday"),
     ]
+
+
+def _time_from_parts(parts: Column) -> Column:
+    numbers = (parts[i].try_cast("int") for i in range(len(_PARTS) - 1))
+    year, month, day, week, weekday, nth, hour, minute, second = numbers
+    # The fourth of January is always in week 1.
+    fourth = F.make_date(year, F.lit(1), F.lit(4))
+    by_week = F.date_add(fourth, week * 7 + weekday - F.weekday(fourth) - 8)
+    by_count = F.date_add(fourth, nth - 4)
+    named_day = F.coalesce(
+        F.when(month.isNotNull(), F.concat_ws("-", parts[0], month, day).try_cast("date")),
+        F.when(F.weekofyear(by_week) == week, by_week),
+        F.when(F.year(by_count) == year, by_count),
+    )
+    unit = F.when(second.isNotNull(), 1).when(minute.isNotNull(), 60).otherwise(3600)
+    fraction = F.concat(F.lit("0."), parts[len(_PARTS) - 1]).cast("decimal(12,12)")
+    whole = hour * 3600 + F.zeroifnull(minute) * 60 + F.least(F.zeroifnull(second), F.lit(59))
+    seconds = F.floor(whole + fraction * unit, F.lit(6))
+    moment = named_day.cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+    return F.when(seconds <= 24 * 3600, moment)

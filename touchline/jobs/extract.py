@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from touchline.operators.responses import daily_snapshots
+from touchline.operators.responses import daily_snapshots, from_lines, to_lines
 from touchline.sources.warehouse import Warehouse
 from touchline.tables import SNAPSHOTS
 
@@ -18,6 +18,4 @@ def land_snapshots(
     leagues; a file per league would drown the file system. A rerun supersedes the snapshots
     that it produces and no others: see `landing.current_snapshots`.
     """
-    folders = SNAPSHOTS.partition_by
-    snapshots = daily_snapshots(responses, fallback).hint("rebalance", *folders)
-    return landing.append(SNAPSHOTS, snapshots.sortWithinPartitions(*folders, "league_id"))
+    return from_lines(landing.append(SNAPSHOTS, to_lines(daily_snapshots(responses, fallback))))

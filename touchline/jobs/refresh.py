@@ -4,18 +4,20 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 from typing import TypeVar
 
 from pyspark.sql import DataFrame
 
 from touchline.execution import with_retries
 from touchline.jobs import extract, staging, star
-from touchline.operators import feeds, quality
+from touchline.operators import quality
+from touchline.sources.landing import ExtractedFolder
 from touchline.sources.warehouse import Warehouse
-from touchline.tables import RAW_MATCHES
+from touchline.tables import LOAD_LOG, RAW_MATCHES
 
 log = logging.getLogger(__name__)
 
@@ -35,6 +37,7 @@ class Refresh:
     warehouse: Warehouse
     loaded_at: datetime
     run_id: str | None = None
+    wide_keys: bool = False
     retries: int = 3
     retry_delay_seconds: float = 10.0
 
@@ -44,25 +47,34 @@ class Refresh:
     def from_responses(
         self, responses: DataFrame, landing: Warehouse, fallback: DataFrame | None = None
     ) -> None:
-        """Land the responses as snapshots, then load those from the landing folder."""
-        landing = landing.for_run(self.run_id)
-        landed = self._step("extract", lambda: extract.land_snapshots(landing, responses, fallback))
-        self.from_snapshots(feeds.open_extracted(landed), staging.BY_DATE_AND_LEAGUE)
+        """Land the responses as snapshots, then load all that are landed and not loaded yet."""
+        own = landing.for_run(self.run_id)
+        self._step("extract", lambda: extract.land_snapshots(own, responses, fallback))
 
-    def from_snapshots(
-        self, snapshots: DataFrame, order: Sequence[str] = staging.BY_NAME, until: str = STEPS[-1]
-    ) -> None:
+        def load() -> None:
+            if backlog := ExtractedFolder(landing).backlog(self.warehouse, LOAD_LOG):
+                run, snapshots = self.warehouse.for_run(backlog[0]), backlog[1]
+                staging.load_snapshots(run, snapshots, self.loaded_at, staging.BY_DATE_AND_LEAGUE)
+
+        self._load_and_transform(load, STEPS[-1])
+
+    def from_snapshots(self, snapshots: DataFrame, until: str = STEPS[-1]) -> None:
         """Load snapshots into staging and bring the star schema up to date, through `until`."""
         run = self.warehouse.for_run(self.run_id)
+        load = partial(staging.load_snapshots, run, snapshots, self.loaded_at)
+        self._load_and_transform(load, until)
+
+    def _load_and_transform(self, load: Callable[[], object], until: str) -> None:
+        run = self.warehouse.for_run(self.run_id)
 
         def clean() -> DataFrame:
             # The load keeps match ids unique, so the gate needs no shuffle here.
             return quality.clean(run.read(RAW_MATCHES))
 
         actions = {
-            "load": lambda: staging.load_snapshots(run, snapshots, self.loaded_at, order),
-            "dimensions": lambda: star.replace_dimensions(run, clean()),
-            "facts": lambda: star.append_facts(run, clean()),
+            "load": load,
+            "dimensions": lambda: star.replace_dimensions(run, clean(), self.wide_keys),
+            "facts": lambda: star.append_facts(run, clean(), self.wide_keys),
         }
         for name in STEPS[: STEPS.index(until) + 1]:
             self._step(name, actions[name])

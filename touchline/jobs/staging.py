@@ -13,7 +13,7 @@ from touchline.execution import concurrently, materialize
 from touchline.functions.times import wall_clock
 from touchline.operators import archives, feeds, merges, quality
 from touchline.operators.feeds import Feed
-from touchline.operators.keyed import stack, unseen, within_key_range
+from touchline.operators.keyed import near_keys, stack, unseen
 from touchline.sources.warehouse import Warehouse
 from touchline.tables import (
     LOAD_LOG,
@@ -41,50 +41,68 @@ def load_snapshots(
     order: Sequence[str] = BY_NAME,
     only: Sequence[Feed] = feeds.FEEDS,
     scored_only: bool = False,
+    also_update: Sequence[str] = (),
 ) -> DataFrame:
     """Merge snapshots into staging, quarantine what is unusable and return the log per file.
 
-    Each file is parsed once, and a bad record costs only itself. Unseen matches are added,
+    Each file is read once, and a bad record costs only itself. Unseen matches are added,
     standings are overwritten, and scorers take new counts. Loading again changes no value.
     A match keeps its first record for good; `scored_only` makes it wait for one with a score.
+    A scorer keeps `player_name` and `team`, except for those of them in `also_update`.
     """
     spark = warehouse.spark
-    if warehouse.finished(LOAD_LOG) and warehouse.finished(REJECTED_RECORDS):
+    if warehouse.finished(LOAD_LOG):
         return warehouse.written(LOAD_LOG)
 
-    def load(feed: Feed) -> tuple[DataFrame, DataFrame]:
-        parsed = materialize(feeds.parse(snapshots, feed))
-        records = feeds.accepted(parsed).withColumns(
+    parsed = materialize(feeds.parse(snapshots, only), "feed")
+
+    def load(feed: Feed) -> DataFrame:
+        """Store a feed's accepted records, and return the sources of those that count as written."""
+        records = feeds.accepted(parsed, feed).withColumns(
             {
                 "turn": F.struct(*(f"file.{column}" for column in order), "pos"),
                 "fetched_at": wall_clock(loaded_at),
             }
         )
-        if scored_only and feed is feeds.FIXTURES:
-            records = records.where(quality.has_score())
-        written = _MERGES[feed](warehouse, records)
-        per_file = written.groupBy("source.file_name", "source.file_id").agg(
-            F.count("*").alias("written")
-        )
-        log = feeds.file_counts(parsed).join(per_file, ["file_name", "file_id"], "left")
-        return feeds.rejected(parsed), log.fillna(0, "written")
-
-    rejects, logs = zip(*concurrently(spark, *(partial(load, feed) for feed in only)))
-    log = stack(logs).withColumn("loaded_at", wall_clock(loaded_at))
-    _, logged = concurrently(
+        if feed is feeds.FIXTURES:
+            wanted = records.where(quality.has_score()) if scored_only else records
+            records = _insert_matches(warehouse, wanted)
+        elif feed is feeds.STANDINGS:
+            upsert_standings(warehouse, records)
+        else:
+            upsert_scorers(warehouse, records, ["turn"], also_update)
+        return records.select("source.file_name", "source.file_id")
+
+    _, *written = concurrently(
         spark,
-        lambda: quarantine(warehouse, stack(rejects)),
-        lambda: warehouse.append(LOAD_LOG, log),
+        lambda: quarantine(warehouse, feeds.rejected(parsed)),
+        *(partial(load, feed) for feed in only),
     )
-    return logged
+    per_file = stack(written).groupBy("file_name", "file_id").agg(F.count("*").alias("written"))
+    log = feeds.file_counts(parsed).join(per_file, ["file_name", "file_id"], "left")
+    log = log.fillna(0, "written").withColumn("loaded_at", wall_clock(loaded_at))
+    return warehouse.append(LOAD_LOG, log)
 
 
-def quarantine(warehouse: Warehouse, rejects: DataFrame) -> DataFrame:
-    """Keep the rejected records that are not in quarantine yet, and return all that are."""
-    place = ["file_name", "file_id", "pos"]
-    new = unseen(rejects, warehouse.read(REJECTED_RECORDS), place)
+def quarantine(warehouse: Warehouse, rejects: DataFrame) -> None:
+    """Keep the rejects that are not in quarantine yet. A rewritten file may bring new ones."""
+    kept = near_keys(warehouse.read(REJECTED_RECORDS), rejects, "file_id")
+    new = unseen(rejects, kept, ["file_name", "file_id", "pos", "record"])
     warehouse.append(REJECTED_RECORDS, new.hint("rebalance"))
-    return warehouse.read(REJECTED_RECORDS)
+
+
+def upsert_standings(warehouse: Warehouse, entries: DataFrame) -> None:
+    """Store the entries that are newer than their team's. Other leagues are left alone."""
+    stored = near_keys(warehouse.read(RAW_STANDINGS), entries, "league_id")
+    warehouse.append(RAW_STANDINGS, merges.upsert_standings(stored, entries))
+
+
+def upsert_scorers(
+    warehouse: Warehouse, records: DataFrame, first_by: Sequence[str], also_update: Sequence[str] = ()
+) -> None:
+    """Store the players of `records` as `merges.upsert_scorers` leaves them."""
+    stored = near_keys(warehouse.read(RAW_TOPSCORERS), records, "league_id")
+    warehouse.append(RAW_TOPSCORERS, merges.upsert_scorers(stored, records, first_by, also_update))
 
 
 def archive_records(warehouse: Warehouse, snapshots: DataFrame) -> DataFrame:
@@ -114,31 +132,5 @@ def apply_corrections(
 
 
 def _insert_matches(warehouse: Warehouse, records: DataFrame) -> DataFrame:
-    stored = within_key_range(warehouse.read(RAW_MATCHES), records, "match_id")
+    stored = near_keys(warehouse.read(RAW_MATCHES), records, "match_id")
     return warehouse.append(RAW_MATCHES, merges.new_matches(stored, records, ["turn"]))
-
-
-def _upsert_standings(warehouse: Warehouse, records: DataFrame) -> DataFrame:
-    merged = merges.upsert_standings(warehouse.read(RAW_STANDINGS), records)
-    return _replace_if_any(warehouse, RAW_STANDINGS, merged, records)
-
-
-def _upsert_scorers(warehouse: Warehouse, records: DataFrame) -> DataFrame:
-    merged = merges.upsert_scorers(warehouse.read(RAW_TOPSCORERS), records, ["turn"])
-    return _replace_if_any(warehouse, RAW_TOPSCORERS, merged, records)
-
-
-def _replace_if_any(
-    warehouse: Warehouse, table: Table, merged: DataFrame, records: DataFrame
-) -> DataFrame:
-    if not (warehouse.exists(table) and records.isEmpty()):
-        warehouse.replace(table, merged)
-    return records
-
-
-# Each stores a feed's accepted records and returns those that count as written.
-_MERGES = {
-    feeds.FIXTURES: _insert_matches,
-    feeds.STANDINGS: _upsert_standings,
-    feeds.TOPSCORERS: _upsert_scorers,
-}

@@ -9,10 +9,3 @@ They take a DataFrame with `doc_id` and `text` and agree on the odd cases:
 - A row without `doc_id` cannot be referred to, so it is never a duplicate and has none.
 - An empty table gives an empty result.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry the code that they run, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -56,7 +56,7 @@ def remove_repeated_spans(docs: DataFrame, window_words: int = 20) -> DataFrame:
     texts = versioned_texts(docs)
     walks = repeat_walks(texts, window_words)
     segments = save(compact_paths(walks))
-    claims = _spell(_long_walks(walks, segments), segments, named(texts), window_words)
+    claims = save(_spell(_long_walks(walks, segments), segments, named(texts), window_words))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches, BATCH_BYTES):

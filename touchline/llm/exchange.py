@@ -6,7 +6,7 @@ task packs the records that go to the same bucket into one *parcel*, and Spark s
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +14,7 @@ import zstandard
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from touchline.llm.arrays import runs
+from touchline.llm.arrays import offsets_of, runs
 
 PARCELS = "bucket bigint, payload binary"
 # The most parcels that a batch is split into. More buckets are reached in several shuffles, a
@@ -25,10 +25,13 @@ Records = dict[str, np.ndarray]
 
 
 class Exchange:
-    """Records with a `bucket` below `buckets` and further fields of the given numpy types."""
+    """Records with a `bucket` below `buckets` and further fields of the given numpy types.
 
-    def __init__(self, buckets: int, **fields: str):
-        self.buckets = buckets
+    Fields that are `rising` within a parcel travel as differences, which take fewer bytes.
+    """
+
+    def __init__(self, buckets: int, rising: Sequence[str] = (), **fields: str):
+        self.buckets, self._rising = buckets, rising
         self._fields = {name: np.dtype(kind) for name, kind in {"bucket": "<u4", **fields}.items()}
         self._width = sum(kind.itemsize for kind in self._fields.values())
         self._fan_out, self._strides = FAN_OUT, [1]
@@ -53,26 +56,33 @@ class Exchange:
     def unpack(self, parcels: pa.Table) -> Records:
         expand = zstandard.ZstdDecompressor().decompress
         payloads = [expand(payload) for payload in parcels["payload"].to_pylist()] or [b""]
-        as_bytes = partial(np.frombuffer, dtype=np.uint8)
-        planes = iter(np.hstack([as_bytes(part).reshape(self._width, -1) for part in payloads]))
-        return {
+        parts = [np.frombuffer(payload, np.uint8).reshape(self._width, -1) for payload in payloads]
+        planes = iter(np.hstack(parts))
+        records = {
             name: np.stack([next(planes) for _ in range(kind.itemsize)], 1).view(kind).ravel()
             for name, kind in self._fields.items()
         }
+        ends = offsets_of([part.shape[1] for part in parts])[1:-1]
+        for name in self._rising:
+            for differences in np.split(records[name], ends):
+                differences.cumsum(out=differences)
+        return records
 
-    def _relay(self, stride: int):
+    def _relay(self, stride: int) -> Callable[[pa.Table], pa.Table]:
         return lambda parcels: pa.table(self._split(self.unpack(parcels), stride))
 
     def _split(self, records: Records, stride: int) -> pa.RecordBatch:
         """A parcel holds its records' first bytes, then their second ones: these compress well."""
         group = (records["bucket"] // stride).astype(np.int64)
         order = (group % self._fan_out).astype(np.uint16).argsort(kind="stable")
+        starts, lengths = runs(group := group[order])
         planes, row = np.empty((self._width, len(order)), np.uint8), 0
         for name, kind in self._fields.items():
             values = records[name].astype(kind, copy=False)[order]
+            if name in self._rising:
+                values[1:], values[starts] = np.diff(values), values[starts]
             planes[row : row + kind.itemsize] = values.view(np.uint8).reshape(-1, kind.itemsize).T
             row += kind.itemsize
-        starts, lengths = runs(group := group[order])
         compress = zstandard.ZstdCompressor(level=1).compress
         payloads = [compress(planes[:, at : at + n].tobytes()) for at, n in zip(starts, lengths)]
         return pa.record_batch({"bucket": group[starts], "payload": pa.array(payloads, "binary")})

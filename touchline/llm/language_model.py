@@ -19,18 +19,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.arrays import mix, runs
+from touchline.llm.arrays import mix
 from touchline.llm.corpus import group_count, save, whole_text
 from touchline.llm.exchange import PARCELS, Exchange
 from touchline.llm.units import Words
+from touchline.operators.keyed import stack
 
 ORDER = 3
-BLOCK_BYTES = 2**21
-RECORDS_PER_BUCKET = 2**19
+BLOCK_BYTES = 2**22
+RECORDS_PER_BUCKET = 2**20
 BASE_SMOOTHING = 0.1
 
 # The role of a block's documents is its number modulo 3.
 _KEPT, _DELETED, _HELD_OUT = _ROLES = range(3)
+# Trigrams outnumber the shorter n-grams together. Counting them apart halves the disk needed.
+_PASSES = (slice(0, 2), slice(2, ORDER))
 _END = np.uint64(0xE0D0E0D0E0D0E0D1)
 # Longer n-grams keep this many hash bits beyond those that choose the bucket.
 _BITS_IN_BUCKET = 40
@@ -60,21 +63,24 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     """
     blocks, block_count, text_bytes = _blocks(docs, held_out)
     buckets = group_count(docs, text_bytes / 3, RECORDS_PER_BUCKET)
-    questions = Exchange(buckets, key="<u8", block="<u4", slot="<u4", count="<u4")
-    answers = Exchange(block_count, slot="<u4", train="<i8", deleted="<i8")
+    questions = Exchange(buckets, ["key", "slot"], key="<u8", block="<u4", slot="<u4", count="<u4")
+    answers = Exchange(block_count, ["slot"], orders="u1", slot="<u4", train="<i8", deleted="<i8")
     key_bits = min(63, buckets.bit_length() + _BITS_IN_BUCKET)
-    counts, totals = _count_ngrams(blocks, questions, answers, key_bits)
+    counted = stack(_count_ngrams(blocks, each, key_bits, questions, answers) for each in _PASSES)
+    totals = _Totals(*(total or 0 for total in counted.agg(*map(F.sum, _Totals._fields)).first()))
+    counts = counted.where(F.isnotnull("bucket")).drop(*_Totals._fields)
 
     def look_up(block: pa.Table, parcels: pa.Table, delete: bool) -> tuple[np.ndarray, np.ndarray]:
         """The count of the n-gram of each order that ends at each token, and the texts' bounds."""
         keys, bounds = _ngram_keys(block, key_bits)
         answered = answers.unpack(parcels)
-        by_slot = np.empty(len(answered["slot"]))
-        by_slot[answered["slot"]] = answered["train"] - delete * answered["deleted"]
-        order = keys.argsort(axis=None)
-        seen = np.empty(keys.size)
-        seen[order] = np.repeat(by_slot, runs(keys.ravel()[order])[1])
-        return seen.reshape(keys.shape), bounds
+        count, seen = answered["train"] - delete * answered["deleted"], np.empty(keys.shape)
+        for orders in _PASSES:
+            own = answered["orders"] == orders.start
+            by_slot = np.empty(np.count_nonzero(own))
+            by_slot[answered["slot"][own]] = count[own]
+            seen[orders] = by_slot[np.unique(keys[orders], return_inverse=True)[1]]
+        return seen, bounds
 
     def with_counts(chosen: Column, step, schema: str) -> DataFrame:
         own = blocks.where(chosen).groupBy("bucket")
@@ -150,14 +156,18 @@ def _blocks(docs: DataFrame, held_out: Column) -> tuple[DataFrame, int, int]:
 
 
 def _count_ngrams(
-    blocks: DataFrame, questions: Exchange, answers: Exchange, key_bits: int
-) -> tuple[DataFrame, _Totals]:
-    """The saved answers to all blocks. A `slot` is the rank of a key among its block's keys."""
+    blocks: DataFrame, orders: slice, key_bits: int, questions: Exchange, answers: Exchange
+) -> DataFrame:
+    """The saved answers to all blocks about n-grams of these orders, and each bucket's totals.
+
+    A `slot` is the rank of a key among those that its block asked about.
+    """
 
     def ask(block: pa.Table) -> pa.Table:
-        key, count = np.unique(_ngram_keys(block, key_bits)[0], return_counts=True)
-        sender = {"block": np.full(len(key), block["bucket"][0].as_py()), "slot": np.arange(len(key))}
-        return pa.table(questions.pack(bucket=questions.bucket_of(key), key=key, count=count, **sender))
+        key, count = np.unique(_ngram_keys(block, key_bits)[0][orders], return_counts=True)
+        sender, slot = np.full(len(key), block["bucket"][0].as_py()), np.arange(len(key))
+        bucket = questions.bucket_of(key)
+        return pa.table(questions.pack(bucket=bucket, key=key, block=sender, slot=slot, count=count))
 
     def answer(parcels: pa.Table) -> pa.Table:
         asked = questions.unpack(parcels)
@@ -171,8 +181,13 @@ def _count_ngrams(
         tables = [pa.table({name: [int(n)] for name, n in zip(_Totals._fields, totals)})]
         for is_deleted in (False, True):
             at = np.flatnonzero((role == _DELETED) == is_deleted)
-            values = {"train": train[number[at]], "deleted": (deleted * is_deleted)[number[at]]}
-            packed = answers.pack(bucket=asked["block"][at], slot=asked["slot"][at], **values)
+            packed = answers.pack(
+                bucket=asked["block"][at],
+                orders=np.full(len(at), orders.start, np.uint8),
+                slot=asked["slot"][at],
+                train=train[number[at]],
+                deleted=(deleted * is_deleted)[number[at]],
+            )
             flags = pa.repeat(is_deleted, len(packed))
             tables.append(pa.table(packed.append_column("is_deleted", flags)))
         return pa.concat_tables(tables, promote_options="default")
@@ -180,10 +195,7 @@ def _count_ngrams(
     asked = blocks.groupBy("bucket").applyInArrow(ask, PARCELS)
     totals = ", ".join(f"{name} bigint" for name in _Totals._fields)
     schema = f"{totals}, {PARCELS}, is_deleted boolean"
-    answered = save(questions.deliver(asked).applyInArrow(answer, schema))
-    sums = answered.agg(*map(F.sum, _Totals._fields)).first()
-    parcels = answered.where(F.isnotnull("bucket")).drop(*_Totals._fields)
-    return parcels, _Totals(*(total or 0 for total in sums))
+    return save(questions.deliver(asked).applyInArrow(answer, schema))
 
 
 def _ngram_keys(block: pa.Table, key_bits: int) -> tuple[np.ndarray, np.ndarray]:

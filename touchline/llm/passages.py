@@ -7,7 +7,7 @@ to the shard of the place where their anchor first occurs. The windows of a copi
 on that place, so the passage travels in one piece. Hashes only route: a collision costs work and
 loses nothing.
 
-An anchor with very many occurrences is *crowded*. Its passages are spread over as many shards as
+An anchor that very many texts have is *crowded*. Its passages are spread over as many shards as
 they fill. Each shard settles what it can and reports the rest as open, to be merged afterwards.
 """
 
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from touchline.llm.arrays import changes, mix, runs, sliding_min, text_batches
 from touchline.llm.corpus import group_count, save, shuffle_partitions, total_bytes, utf8_texts
-from touchline.llm.exchange import PARCELS, Exchange
+from touchline.llm.exchange import PARCELS, Exchange, Records
 from touchline.llm.units import Bytes, Words, window_starts
 
 # `version`, a hash of the text, tells apart different texts that claim one doc_id.
@@ -32,7 +32,7 @@ TEXT_KEY = ["doc_id", "version"]
 BATCH_BYTES = 2**21
 SHARD_BYTES = 2**20
 RECORDS_PER_BUCKET = 2**19
-# An anchor is crowded beyond so many occurrences in one batch, or in the corpus.
+# An anchor is crowded beyond so many texts in one batch, or in the corpus.
 CROWDED_IN_BATCH = 16
 CROWDED_IN_CORPUS = 256
 
@@ -155,25 +155,34 @@ def _shared_runs(texts: DataFrame, windows: Windows) -> DataFrame:
     """Per doc_id, the `runs` of windows that may repeat. Crowded ones have a negative shard."""
     buckets = group_count(texts, windows.expected_anchors(total_bytes(texts)), RECORDS_PER_BUCKET)
     place = {"doc_id": "<i8", "start": "<i4", "count": "<i4"}
-    by_anchor = Exchange(buckets, anchor="<u4", crowded="?", **place)
+    by_anchor = Exchange(buckets, anchor="<u4", is_first="?", crowded="?", **place)
     by_document = Exchange(buckets, shard="<i4", **place)
 
     def announce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches, BATCH_BYTES):
-            anchor, places = _anchors(batch, windows)
-            order = anchor.argsort()
+            anchor, row, start, count = _anchors(batch["text"], windows)
+            order = anchor.argsort(kind="stable")
             firsts, sizes = runs(anchor[order])
-            crowded = np.empty(len(anchor), bool)
-            crowded[order] = np.repeat(sizes > CROWDED_IN_BATCH, sizes)
+            is_first, crowded = np.empty((2, len(anchor)), bool)
+            is_first[order] = changes(anchor[order], row[order])
+            holders = np.add.reduceat(is_first[order], firsts)
+            crowded[order] = np.repeat(holders > CROWDED_IN_BATCH, sizes)
             # One occurrence warns the anchor's own bucket; the others pass through any bucket.
             stray = crowded.copy()
             stray[order[firsts]] = False
             route = np.where(stray, mix(anchor + np.arange(len(anchor), dtype=np.uint64)), anchor)
-            bucket = by_anchor.bucket_of(route)
-            yield by_anchor.pack(bucket=bucket, anchor=anchor, crowded=crowded, **places)
+            yield by_anchor.pack(
+                bucket=by_anchor.bucket_of(route),
+                anchor=anchor,
+                is_first=is_first,
+                crowded=crowded,
+                doc_id=batch["doc_id"].to_numpy()[row],
+                start=start,
+                count=count,
+            )
 
     def assign(parcels: pa.Table) -> pa.Table:
-        shared = _with_shards(by_anchor.unpack(parcels))
+        shared = _with_shards(by_anchor.unpack(parcels), windows.own_repeats)
         shared["bucket"] = by_document.bucket_of(mix(shared["doc_id"].view(np.uint64)))
         return pa.table(by_document.pack(**shared))
 
@@ -188,9 +197,9 @@ def _shared_runs(texts: DataFrame, windows: Windows) -> DataFrame:
     )
 
 
-def _anchors(batch: pa.RecordBatch, windows: Windows) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-    """The hash of each anchor, and the run of windows that have it."""
-    units = windows.view(batch["text"])
+def _anchors(texts: pa.Array, windows: Windows) -> tuple[np.ndarray, ...]:
+    """Each anchor's hash and row, and the start and count of the windows that have it."""
+    units = windows.view(texts)
     hashes = units.hashes(windows.anchor)
     least = sliding_min(hashes, windows.length - windows.anchor + 1)
     fits = window_starts(units.bounds, windows.length)[: len(least)]
@@ -200,13 +209,12 @@ def _anchors(batch: pa.RecordBatch, windows: Windows) -> tuple[np.ndarray, dict[
         begins[1:] |= (hashes[: len(least)] == least)[:-1]
     counts = np.diff(starts := np.flatnonzero(begins), append=len(least))
     starts, counts = starts[fits[starts]], counts[fits[starts]]
-    row = np.repeat(np.arange(len(batch)), np.diff(np.searchsorted(starts, units.bounds)))
-    doc_id, own_start = batch["doc_id"].to_numpy()[row], starts - units.bounds[row]
-    return mix(least[starts]), {"doc_id": doc_id, "start": own_start, "count": counts}
+    row = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, units.bounds)))
+    return mix(least[starts]), row, starts - units.bounds[row], counts
 
 
-def _with_shards(records: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
-    """The occurrences of anchors that are not unique, each with its `shard`."""
+def _with_shards(records: Records, own_repeats: bool) -> Records:
+    """The occurrences of anchors that repeat, each with its `shard`. One per text `is_first`."""
     # Sorting the anchors with their row numbers attached is several times faster than argsort.
     numbered = records["anchor"].astype(np.uint64) << np.uint64(32)
     numbered = np.sort(numbered | np.arange(len(numbered), dtype=np.uint64))
@@ -219,12 +227,15 @@ def _with_shards(records: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
     in_owner = np.where(shared["doc_id"] == np.repeat(owner, sizes), shared["start"], 2**31 - 1)
     stretch = (np.minimum.reduceat(in_owner, firsts) // _STRETCH).astype(np.uint64)
     home = (mix(mix(owner.view(np.uint64)) + stretch) >> np.uint64(33)).astype(np.int32)
-    crowded = np.logical_or.reduceat(shared["crowded"], firsts) | (sizes > CROWDED_IN_CORPUS)
+    holders = np.add.reduceat(shared["is_first"], firsts)
+    crowded = np.logical_or.reduceat(shared["crowded"], firsts) | (holders > CROWDED_IN_CORPUS)
     crowd = ~(shared["anchor"][firsts] >> np.uint32(1)).astype(np.int32)
-    return {**shared, "shard": np.repeat(np.where(crowded, crowd, home), sizes)}
+    shared["shard"] = np.repeat(np.where(crowded, crowd, home), sizes)
+    matters = np.repeat((holders > 1) | crowded | own_repeats, sizes)
+    return {name: values[matters] for name, values in shared.items()}
 
 
-def _merge_runs(records: dict[str, np.ndarray]) -> pa.Table:
+def _merge_runs(records: Records) -> pa.Table:
     """Join neighbouring runs of a shard. Crowded ones are filed under their least anchor."""
     order = np.lexsort((records["start"], records["doc_id"]))
     columns = [records[name][order] for name in ("doc_id", "start", "count", "shard")]

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm.arrays import text_batches
-from touchline.llm.corpus import save, shuffle_partitions, utf8_texts
+from touchline.llm.corpus import save, shuffle_partitions, utf8_texts, whole_text
 from touchline.llm.tokenizing import Encoder
 from touchline.llm.wavelet import WaveletMatrix
 from touchline.operators.ordered import totals_before
@@ -60,7 +60,8 @@ def write_tokens(
         if parts:
             yield _shard_row(number, *zip(*parts))
 
-    texts = utf8_texts(docs).withColumn("text_hash", F.xxhash64("text"))
+    text = F.make_valid_utf8(whole_text()).alias("text")
+    texts = utf8_texts(docs.select("doc_id", text)).withColumn("text_hash", F.xxhash64("text"))
     ranged = texts.repartitionByRange(shuffle_partitions(docs), "doc_id", "text_hash")
     shards = ranged.sortWithinPartitions("doc_id", "text_hash").mapInArrow(encode, _SHARDS)
     shards.write.options(compression="zstd", maxRecordsPerFile=1).parquet(path)

@@ -4,26 +4,29 @@ from __future__ import annotations
 
 import json
 import os
-from array import array
+import re
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from touchline.llm.arrays import binary_array, byte_buffers
+from touchline.llm.arrays import binary_array, byte_buffers, offsets_of
 from touchline.llm.units import is_space
 
 # Bound the memory that an encoder spends on remembering words.
 MAX_REMEMBERED = 500_000
 _MAX_REMEMBERED_BYTES = 40
-_WORDS_AT_ONCE = 4096
+# The library is twice as fast on lines of words as on single ones.
+_WORDS_PER_LINE, _LINES_AT_ONCE = 32, 64
 
 
 class Encoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`.
 
-    A byte-level tokenizer never joins a word with the white space after it. So its texts are cut
-    there, and each distinct piece is encoded only once. Other tokenizers get whole texts.
+    A byte-level tokenizer never joins a word with the white space, comma or full stop after it. So
+    its texts are cut there, and each distinct piece is encoded once. Others get whole texts.
     """
 
     def __init__(self, definition: str):
@@ -34,11 +37,16 @@ class Encoder:
         self._tokenizer.no_padding()
         self._by_word = _ends_tokens_with_words(json.loads(definition))
         self._remembered: dict[bytes, bytes] = {}
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and the texts' offsets in them."""
+        """The ids of all UTF-8 texts end to end, and the texts' offsets in them."""
+        if not self._by_word:
+            return self._encode_whole(texts)
         data, offsets = byte_buffers(texts)
-        is_cut = _word_ends(data) if self._by_word else np.zeros(len(data) + 1, bool)
+        is_cut = _word_ends(data)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         pieces = binary_array(data, cuts).dictionary_encode()
@@ -46,38 +54,54 @@ class Encoder:
         ids, starts = byte_buffers(encoded.take(pieces.indices))
         return ids.view(np.uint32), starts[np.searchsorted(cuts, offsets)] // 4
 
-    def _ids_of(self, distinct: pa.Array) -> list[bytes]:
-        pieces = distinct.to_numpy(zero_copy_only=False).tolist()
-        ids = list(map(self._remembered.get, pieces))
-        new = [i for i, known in enumerate(ids) if known is None]
-        for start in range(0, len(new), _WORDS_AT_ONCE):
-            numbers = new[start : start + _WORDS_AT_ONCE]
-            texts = [pieces[i].decode(errors="replace") for i in numbers]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for i, encoding in zip(numbers, encodings):
-                ids[i] = array("I", encoding.ids).tobytes()
-        short = [i for i in new if len(pieces[i]) <= _MAX_REMEMBERED_BYTES]
-        room = MAX_REMEMBERED - len(self._remembered)
-        self._remembered.update((pieces[i], ids[i]) for i in short[:room])
+    def _ids_of(self, distinct: pa.Array) -> np.ndarray:
+        """The ids of each piece, as bytes."""
+        pieces = distinct.to_numpy(zero_copy_only=False)
+        ids = np.fromiter(map(self._remembered.get, pieces), object, len(pieces))
+        new = np.flatnonzero(~ids.astype(bool))
+        data, bounds = byte_buffers(distinct.take(new))
+        ids[new] = self._encode_pieces(data, bounds).to_numpy(zero_copy_only=False)
+        short = new[np.diff(bounds) <= _MAX_REMEMBERED_BYTES]
+        short = short[: MAX_REMEMBERED - len(self._remembered)]
+        self._remembered.update(zip(pieces[short], ids[short]))
         return ids
 
+    def _encode_pieces(self, data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+        """Encode pieces together where a word end parts them, and share out the ids by length."""
+        ends_line = ~_word_ends(data)[bounds]
+        ends_line[::_WORDS_PER_LINE] = True
+        ids, _ = self._encode_whole(binary_array(data, bounds[ends_line]))
+        firsts = np.searchsorted(offsets_of(self._token_bytes[ids]), bounds)
+        return binary_array(ids.view(np.uint8), 4 * firsts)
+
+    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids = []
+        for start in range(0, len(texts), _LINES_AT_ONCE):
+            lines = texts.slice(start, _LINES_AT_ONCE).cast(pa.string()).to_pylist()
+            ids += (e.ids for e in self._tokenizer.encode_batch_fast(lines, add_special_tokens=False))
+        return np.fromiter(chain.from_iterable(ids), np.uint32), offsets_of(list(map(len, ids)))
+
 
 def _ends_tokens_with_words(definition: dict) -> bool:
-    splitter = definition["pre_tokenizer"] or {}
+    """Whether the tokens spell out a text byte for byte, and none of them spans a word end."""
+    splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
     return (
         definition["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not any(
-            token["rstrip"] or any(map(str.isspace, token["content"]))
+        and model.get("type") == "BPE"
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
+        and all(
+            re.fullmatch(r"[!-+/-~]+", token["content"]) and not (token["lstrip"] or token["rstrip"])
             for token in definition["added_tokens"]
         )
     )
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """True where ASCII white space follows a character that surely is no white space.
+    """True where ASCII white space follows what surely is none, and . or , follows a to z.
 
     In UTF-8, the white space beyond ASCII starts with the byte C2 or with one of E1 to E3.
     """
@@ -86,4 +110,5 @@ def _word_ends(data: np.ndarray) -> np.ndarray:
     ends[1:-1] = spaces[1:] & ~spaces[:-1]
     ends[2:-1] &= data[:-2] != 0xC2
     ends[3:-1] &= data[:-3] - np.uint8(0xE1) > 2
+    ends[1:-1] |= (data[:-1] - np.uint8(97) < 26) & ((data[1:] == 44) | (data[1:] == 46))
     return ends

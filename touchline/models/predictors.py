@@ -143,7 +143,7 @@ def report_fields() -> list[Column]:
     home, away, outcome = F.col("home_team"), F.col("away_team"), F.col("outcome")
     home_wins = outcome == HOME_WIN
     shares = {"confidence": "confidence", "home": "p_home", "draw": "p_draw", "away": "p_away"}
-    xg_home, xg_away = (F.col(goals).cast("string") for goals in ("xg_home", "xg_away"))
+    xg_home, xg_away = (F.format_string("%.1f", goals) for goals in ("xg_home", "xg_away"))
     return [
         F.concat(home, F.lit(" vs "), away).alias("matchup"),
         F.when(home_wins, "Home Win").otherwise("Away Win").alias("outcome"),

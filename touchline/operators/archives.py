@@ -91,6 +91,7 @@ def with_source(records: DataFrame, feed: str) -> DataFrame:
     """Add the lineage that staging keeps, comparable with that of records loaded from files."""
     source = F.struct(
         snapshot_file_name(feed, F.col("snapshot_date")).alias("file_name"),
+        F.lit(None).cast("timestamp_ntz").alias("called_at"),
         F.col("record_id").alias("file_id"),
         (F.col("pos") if "pos" in records.columns else F.lit(0)).alias("pos"),
     )

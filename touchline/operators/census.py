@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections import Counter
 from collections.abc import Iterator
 
@@ -10,7 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_JSON_TYPES = {str: "string", float: "number", bool: "boolean", type(None): "null"}
+from touchline.operators.json_arrays import Number, decode
+
+_JSON_TYPES = {str: "string", Number: "number", bool: "boolean", type(None): "null"}
 _COLUMNS = ["feed", "json_path", "json_type", "occurrences", "files"]
 _SCHEMA = "feed string, json_path string, json_type string, occurrences bigint, files bigint"
 
@@ -22,14 +23,10 @@ def field_census(snapshots: DataFrame) -> DataFrame:
     Python. A batch of files leaves one row per path, and Spark adds those up.
     """
 
-    # Nested functions are shipped by value, so executors need not have this package.
-    def refuse(constant: str) -> None:
-        raise ValueError(f"{constant} is not JSON")
-
     def scalars(body: str) -> Iterator[tuple[str, str, int]]:
         try:
-            document = json.loads(body, parse_int=float, parse_constant=refuse)
-        except (ValueError, RecursionError):
+            document = decode(body)
+        except ValueError:
             return
         level = {"$[]": document} if isinstance(document, list) else {}
         while level:
@@ -51,7 +48,7 @@ def field_census(snapshots: DataFrame) -> DataFrame:
             occurrences, files = Counter(), Counter()
             for feed, body in zip(batch["feed"].to_pylist(), batch["body"]):
                 in_file = Counter()
-                for path, json_type, count in scalars(body.as_py()):
+                for path, json_type, count in scalars(body.as_py() or ""):
                     in_file[feed, path, json_type] += count
                 occurrences.update(in_file)
                 files.update(in_file.keys())

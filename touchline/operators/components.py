@@ -56,7 +56,6 @@ def component_roots(links: DataFrame) -> DataFrame:
 
 
 def _choose_hubs(links: DataFrame, seed: int) -> DataFrame:
-    # Nested functions are shipped by value, so executors need not have this package.
     def lowest_linked(ends: np.ndarray, nodes: int) -> np.ndarray:
         lowest = np.arange(nodes)
         while ((roots := lowest[ends])[0] != roots[1]).any():

@@ -1,30 +1,33 @@
 """The three JSON feeds: where each column lies in a record, and what makes a record unusable.
 
 The operators here take *snapshots*: one row per landed file, with its `file_id`, `league_id`,
-`file_name` and `feed`, its text in `body` if that is at hand, and its top-level array in
-`elements`, which is null if it has none.
+`file_name` and `feed`, its text in `body`, and in `called_at` the time of the call to the provider
+if that is known.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.execution import materialize
+from touchline.functions.binding import once
 from touchline.functions.file_names import feed_of, snapshot_date_of, snapshot_file_name
 from touchline.functions.json_values import (
-    allow_repeated_members,
+    array_text,
     as_id,
     as_name,
     as_number,
     as_time,
-    json_array,
     json_member,
     json_text,
 )
+from touchline.operators.json_arrays import with_elements
 from touchline.operators.ordered import totals_before
 
 UNREADABLE_FILE = "unreadable_file"
@@ -40,11 +43,6 @@ class Field:
     read: Callable[[Column], Column]
     if_null: int | None = None
 
-    @property
-    def leaf(self) -> str:
-        """The working column that holds the JSON value at `path`."""
-        return f"{self.column}_json"
-
 
 @dataclass(frozen=True)
 class Feed:
@@ -61,9 +59,10 @@ class Feed:
 
 def _standings_entries(elements: Column) -> Column:
     """All groups of the first element, end to end; null unless each group is an array."""
-    first = F.get(elements, 0)
+    first = F.try_parse_json(F.get(elements, 0))
     groups = F.try_variant_get(first, "$.league.standings", "array<array<variant>>")
-    return F.when(F.array_size(elements) == 0, elements).otherwise(F.flatten(groups))
+    entries = F.transform(F.flatten(groups), json_text)
+    return F.when(F.array_size(elements) == 0, elements).otherwise(entries)
 
 
 # The provider's record paths, in its own spelling.
@@ -111,9 +110,8 @@ FEEDS = (FIXTURES, STANDINGS, TOPSCORERS)
 
 def open_files(files: DataFrame) -> DataFrame:
     """Snapshots from a table of landed files. Stray files are left out."""
-    allow_repeated_members(files.sparkSession)
     named = files.withColumn("feed", feed_of(F.col("file_name"))).dropna(subset="feed")
-    return named.withColumn("elements", json_array(F.col("body")))
+    return named.withColumn("called_at", F.lit(None).cast("timestamp_ntz"))
 
 
 def open_extracted(extracted: DataFrame) -> DataFrame:
@@ -123,47 +121,48 @@ def open_extracted(extracted: DataFrame) -> DataFrame:
         "league_id",
         snapshot_file_name(F.col("feed"), F.col("snapshot_date")).alias("file_name"),
         "feed",
-        F.lit(None).cast("string").alias("body"),
-        F.col("records").alias("elements"),
+        "called_at",
+        F.col("records").alias("body"),
     )
 
 
-def parse(snapshots: DataFrame, feed: Feed) -> DataFrame:
-    """Type and check every record of one feed, in a single pass without a shuffle.
+def parse(snapshots: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+    """Type and check every record of these feeds, in a single scan without a shuffle.
 
-    Each row has the struct `file`, its `pos` there and the feed's columns. A record that cannot
-    be staged has a `reason`, the offending `path` and its JSON in `record`. So that every file
-    is accounted for, an unreadable one gives one rejected row at position -1, and one without
-    records gives one row with a null `pos`.
+    Each row has its `feed`, the struct `file`, its `pos` there, and its values in a struct named
+    like its feed. A record that cannot be staged has a `reason`, the offending `path` and its
+    JSON in `record`. So that every file is accounted for, an unreadable one gives one rejected
+    row at position -1, and one without records gives one row with a null `pos`.
     """
-    leaves = {field.leaf: json_member(F.col("record"), field.path) for field in feed.fields}
-    values = {field.column: field.read(F.col(field.leaf)) for field in feed.fields}
-    checked = (
-        _explode_records(snapshots, feed)
-        .withColumns(leaves)
-        .withColumns(values)
-        .withColumn("fault", F.when(F.isnotnull("pos"), _first_fault(feed)))
-    )
+
+    def checked(feed: Feed) -> Column:
+        is_record = (F.col("file.feed") == feed.name) & F.isnotnull("pos")
+        return F.when(is_record, _check(feed, F.try_parse_json("record")))
+
+    records = _explode_records(snapshots, feeds).withColumns({f.name: checked(f) for f in feeds})
     is_unreadable = F.isnotnull("unreadable")
-    rejected_json = F.when(F.isnotnull("fault"), json_text(F.col("record")))
-    parsed = checked.select(
+    fault = F.coalesce(*(f"{feed.name}.fault" for feed in feeds))
+    return records.select(
+        "file.feed",
         "file",
         F.when(is_unreadable, WHOLE_FILE_POS).otherwise(F.col("pos")).alias("pos"),
-        F.when(is_unreadable, UNREADABLE_FILE).otherwise(F.get("fault", 0)).alias("reason"),
-        F.get("fault", 1).alias("path"),
-        F.coalesce("unreadable", rejected_json).alias("record"),
-        *feed.columns,
+        F.when(is_unreadable, UNREADABLE_FILE).otherwise(F.get(fault, 0)).alias("reason"),
+        F.get(fault, 1).alias("path"),
+        F.coalesce("unreadable", F.when(fault.isNotNull(), F.col("record"))).alias("record"),
+        *(F.col(f"{feed.name}.values").alias(feed.name) for feed in feeds),
     )
-    stand_ins = {field.column: field.if_null for field in feed.fields if field.if_null is not None}
-    return parsed.fillna(stand_ins)
 
 
-def accepted(parsed: DataFrame) -> DataFrame:
-    """The usable records, each with its `source`; a feed without leagues takes the file's."""
-    usable = _keep(parsed, F.isnull("reason") & F.isnotnull("pos")).drop("reason", "path", "record")
-    if "league_id" not in usable.columns:
+def accepted(parsed: DataFrame, feed: Feed) -> DataFrame:
+    """A feed's usable records, each with its `source`; a feed without leagues takes the file's."""
+    own = parsed.where(F.col("feed") == feed.name)
+    usable = _keep(own, F.isnull("reason") & F.isnotnull("pos"))
+    stand_ins = {field.column: field.if_null for field in feed.fields if field.if_null is not None}
+    usable = usable.select("file", "pos", f"{feed.name}.*").fillna(stand_ins)
+    if "league_id" not in feed.columns:
         usable = usable.withColumn("league_id", F.col("file.league_id"))
-    return usable.withColumn("source", F.struct("file.file_name", "file.file_id", "pos"))
+    source = F.struct("file.file_name", "file.called_at", "file.file_id", "pos")
+    return usable.withColumn("source", source)
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
@@ -187,15 +186,8 @@ def in_load_order(snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
     Whole files are put in order, by name and id, and a record's number is its file's offset
     plus its position. That one shuffle also leaves the records clustered by feed and date.
     """
-    files = materialize(
-        snapshots.withColumns(
-            {
-                "size": F.array_size("elements"),
-                "records": F.transform("elements", json_text),
-                "record": F.when(F.isnull("elements"), F.col("body")),
-            }
-        ).drop("body", "elements")
-    )
+    split = with_elements(snapshots).withColumnsRenamed({"elements": "records", "body": "record"})
+    files = materialize(split.withColumn("size", F.array_size("records")))
     offsets = totals_before(
         files.where(F.col("size") > 0).select("feed", "file_name", "file_id", "size", "records"),
         ["feed"],
@@ -214,28 +206,43 @@ def in_load_order(snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
     return records, unreadable.drop("size", "records")
 
 
-def _explode_records(snapshots: DataFrame, feed: Feed) -> DataFrame:
+def _explode_records(snapshots: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """A row per record, or one for a file without any; `unreadable` holds a bad file's text."""
-    file = F.struct(*(c for c in snapshots.columns if c not in ("body", "elements")))
-    whole_file = F.coalesce("body", json_text(F.col("elements")))
+    # Unlike `feed`, the start of a name can be tested by the scan.
+    is_wanted = reduce(or_, (F.col("file_name").startswith(f"{feed.name}_") for feed in feeds))
+    file, elements = F.struct(*(c for c in snapshots.columns if c != "body")), F.col("elements")
+    records = (F.when(F.col("feed") == feed.name, feed.records(elements)) for feed in feeds)
+    whole_file = F.coalesce("body", array_text(elements))
     return (
-        snapshots.where(F.col("feed") == feed.name)
-        .withColumns({"file": file, "records": feed.records(F.col("elements"))})
+        with_elements(snapshots.where(is_wanted))
+        .withColumns({"file": file, "records": F.coalesce(*records)})
         .withColumn("unreadable", F.when(F.isnull("records"), whole_file))
         .select("file", "unreadable", F.posexplode_outer("records").alias("pos", "record"))
     )
 
 
-def _first_fault(feed: Feed) -> Column:
-    """The reason and the path of the first check that a record fails; null if it fails none."""
-    key = feed.fields[0]
-    checks = [
-        *(("missing_path", field, F.isnull(field.leaf)) for field in feed.fields),
-        ("null_key", key, F.is_variant_null(key.leaf)),
-        *(("bad_value", f, F.isnull(f.column) & ~F.is_variant_null(f.leaf)) for f in feed.fields),
-    ]
-    faults = (F.when(fails, F.lit([reason, field.path])) for reason, field, fails in checks)
-    return F.coalesce(*faults)
+def _check(feed: Feed, record: Column) -> Column:
+    """A record's typed `values`, and as `fault` the reason and path of the first check it fails."""
+
+    def leaves_of(parsed: Column) -> Column:
+        return F.array(*(json_member(parsed, field.path) for field in feed.fields))
+
+    def judge(leaves: Column) -> Column:
+        leaf = {field: leaves[i] for i, field in enumerate(feed.fields)}
+
+        def with_fault(values: Column) -> Column:
+            is_null, key = {f: F.is_variant_null(leaf[f]) for f in leaf}, feed.fields[0]
+            checks = [
+                *(("missing_path", f, leaf[f].isNull()) for f in feed.fields),
+                ("null_key", key, is_null[key]),
+                *(("bad_value", f, values[f.column].isNull() & ~is_null[f]) for f in feed.fields),
+            ]
+            faults = (F.when(fails, F.lit([reason, f.path])) for reason, f, fails in checks)
+            return F.struct(values.alias("values"), F.coalesce(*faults).alias("fault"))
+
+        return once(F.struct(*(f.read(leaf[f]).alias(f.column) for f in feed.fields)), with_fault)
+
+    return once(once(record, leaves_of), judge)
 
 
 def _keep(parsed: DataFrame, condition: Column) -> DataFrame:

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.execution import materialize
-from touchline.functions.names import folded_name, name_skeleton
-from touchline.operators.keyed import stack
+from touchline.functions.names import folded_name, name_skeleton, numerals, one_edit_keys
+from touchline.operators.keyed import join_sides, stack
 
 # A form is a slip of the pen only if the usual form is at least this many times as common.
 TYPO_RARITY = 2
+# Edits other than doubled and unstroked letters also give real names, so they need more evidence.
+EDIT_RARITY, MIN_EDITED_LENGTH = 4, 6
 
 
 def name_variants(matches: DataFrame) -> DataFrame:
@@ -30,10 +32,11 @@ def resolve_identities(
 ) -> DataFrame:
     """Every team name of the four tables, with the club it stands for.
 
-    Names that fold to the same form are one club (`link` 'folded'). A form that differs from a
-    commoner one only by doubled or unstroked letters joins it too ('typo'), unless it is rated
-    or is used too often to be a slip. A club goes by its rated, or else most used, spelling
-    ('canonical'). Names meet by grouping on these forms and are never compared in pairs.
+    Names that fold to the same form are one club (`link` 'folded'). A form joins a much commoner
+    one ('typo') that differs from it by doubled or unstroked letters, or by one added, dropped,
+    changed or swapped character. It stays apart if it is rated, has other numerals, or has played
+    against that club. A club goes by its rated, or else most used, spelling ('canonical'). Forms
+    meet by grouping on shared keys and are never compared in pairs.
     """
     sources = {
         "in_matches": _sides(matches),
@@ -55,18 +58,18 @@ def resolve_identities(
         F.sum("uses").alias("uses"),
         F.sum("in_ratings").alias("in_ratings"),
     )
-    forms = materialize(forms.withColumn("skeleton", name_skeleton(F.col("folded"))))
-    standing = F.struct(is_unrated, -F.col("uses"), F.length("folded"), "spelling")
-    usual = forms.groupBy("skeleton").agg(
-        F.min_by(F.struct("spelling", "uses", "folded"), standing).alias("usual"),
-        F.count("*").alias("forms"),
-    )
-    rivals = forms.join(materialize(usual.where(F.col("forms") > 1)), "skeleton", "left")
-    is_typo = is_unrated & (F.col("uses") * TYPO_RARITY <= F.col("usual.uses"))
-    clubs = rivals.select(
-        "folded",
-        is_typo.alias("is_typo"),
-        F.when(is_typo, F.col("usual.spelling")).otherwise(F.col("spelling")).alias("club"),
+    forms = materialize(forms)
+    slips = materialize(_likely_slips(forms))
+    slips = slips.join(slips.select(F.col("spelling").alias("usual")), "usual", "left_anti")
+
+    proposed = names.join(forms.select("folded", "spelling"), "folded").join(slips, "spelling", "left")
+    side = F.struct("spelling", F.coalesce("usual", "spelling").alias("club")).alias("side")
+    sides = materialize(proposed.select("team", side))
+    games = join_sides(matches, sides, {"home": "side"}, {"away": "side"})
+    derbies = games.where("home.club = away.club AND home.spelling != away.spelling")
+    opponents = derbies.select(F.inline(F.array("home", "away")))
+    clubs = forms.join(slips.join(opponents, "spelling", "left_anti"), "spelling", "left").select(
+        "folded", F.isnotnull("usual").alias("is_typo"), F.coalesce("usual", "spelling").alias("club")
     )
 
     link = F.when(F.col("team") == F.col("club"), "canonical").when(F.col("is_typo"), "typo")
@@ -79,5 +82,21 @@ def resolve_identities(
     )
 
 
+def _likely_slips(forms: DataFrame) -> DataFrame:
+    """The `spelling` of each form that looks like a slip, and the `usual` one that it slips from."""
+    folded, is_unrated = F.col("folded"), F.col("in_ratings") == 0
+    edits = F.when(F.length(folded) >= MIN_EDITED_LENGTH, one_edit_keys(folded)).otherwise(F.array())
+    standing = F.struct(is_unrated, -F.col("uses"), F.length(folded), "spelling", "uses")
+    described = forms.withColumns({"numerals": numerals(folded), "standing": standing})
+    keys = F.posexplode(F.array_prepend(edits, name_skeleton(folded))).alias("place", "key")
+    rarity = F.when(F.col("place") == 0, TYPO_RARITY).otherwise(EDIT_RARITY)
+    keyed = described.select("*", keys).withColumn("key", F.xxhash64("key", "numerals"))
+
+    leaders = keyed.groupBy("key").agg(F.min("standing").alias("usual"), F.count("*").alias("forms"))
+    rivals = keyed.where(is_unrated).join(materialize(leaders.where(F.col("forms") > 1)), "key")
+    rare = rivals.where(F.col("uses") * rarity <= F.col("usual.uses"))
+    return rare.groupBy("spelling").agg(F.min("usual")["spelling"].alias("usual"))
+
+
 def _sides(matches: DataFrame) -> DataFrame:
     return matches.select(F.explode(F.array("home_team", "away_team")).alias("team"))

@@ -8,6 +8,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# A batch is looked at in blocks of 256 ids, and reaches the scan as at most so many ranges.
+_BLOCK_BITS, _MAX_BLOCKS, _MAX_RANGES = 8, 4096, 32
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name, with null where a frame lacks one."""
@@ -43,16 +46,24 @@ def unseen(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame
     return rows.join(stored_keys, same, "left_anti")
 
 
-def within_key_range(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """A stored table without the rows that lie outside the range of a batch's keys.
+def near_keys(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose integer `key` may be in `batch`: all that are, and some more.
 
-    Ids rise over time, so Parquet statistics let a small load skip most of a long history. The
-    two bounds are fetched first, because only literals are pushed down to the scan.
+    The batch's keys are summed up as a few ranges, which are pushed down to the scan. So in a
+    table that is sorted by the key, Parquet statistics let a small batch skip most of a long
+    history. A batch that is scattered too widely to gain from this reads everything.
     """
     if not stored.inputFiles():
         return stored
-    low, high = batch.agg(F.min(key), F.max(key)).first()
-    return stored.where(F.col(key).between(low, high))
+    blocks = batch.groupBy(F.shiftright(key, _BLOCK_BITS)).agg(F.min(key), F.max(key))
+    spans = [(low, high) for _, low, high in blocks.limit(_MAX_BLOCKS + 1).collect()]
+    if len(spans) > _MAX_BLOCKS:
+        return stored
+    ends = sorted(end for span in spans for end in span if end is not None)
+    gaps = sorted(zip(ends[1::2], ends[2::2]), key=lambda gap: gap[0] - gap[1])[: _MAX_RANGES - 1]
+    ends = sorted([*ends[:1], *(end for gap in gaps for end in gap), *ends[-1:]])
+    ranges = [f"{key} BETWEEN {low} AND {high}" for low, high in zip(ends[::2], ends[1::2])]
+    return stored.where(" OR ".join([*ranges, f"{key} IS NULL AND {(None, None) in spans}"]))
 
 
 def join_sides(

@@ -12,7 +12,7 @@ from touchline.tables import RAW_MATCHES, RAW_STANDINGS, SCORER_COUNTS
 
 # Nulls sort first, so any record beats an imported row. A file that is loaded again may have
 # been rewritten, so it also beats what it left the last time.
-_RECENCY = ("source.file_name", "source.file_id", "is_incoming", "source.pos")
+_RECENCY = ("source.file_name", "source.called_at", "source.file_id", "is_incoming", "source.pos")
 
 
 def new_matches(stored: DataFrame, incoming: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -22,28 +22,32 @@ def new_matches(stored: DataFrame, incoming: DataFrame, order: Sequence[str]) ->
 
 
 def upsert_standings(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The last write wins: a team's newest entry gives all its numbers, nulls included."""
+    """The last write wins: a team's newest entry gives all its numbers, nulls included.
+
+    Returns only the rows that change.
+    """
     rows = _together(stored, incoming).select(*RAW_STANDINGS.columns, "is_incoming")
-    return last_per_key(rows, ["league_id", "team_name"], _RECENCY).drop("is_incoming")
+    return last_per_key(rows, RAW_STANDINGS.key, _RECENCY).where("is_incoming").drop("is_incoming")
 
 
-def upsert_scorers(stored: DataFrame, incoming: DataFrame, first_by: Sequence[str]) -> DataFrame:
-    """A player's newest record gives the counts; name and club stay as first seen.
+def upsert_scorers(
+    stored: DataFrame, incoming: DataFrame, first_by: Sequence[str], also_update: Sequence[str] = ()
+) -> DataFrame:
+    """The incoming players with the counts of their newest record, and their first name and club.
 
+    `also_update` names those of `player_name` and `team` that follow the newest record instead.
     `first_by` says what is first. A stored row beats every incoming one where it lacks those
     columns or holds null in them.
     """
-    names = F.struct("player_name", "team", "named_by")
-    counts = F.struct(*SCORER_COUNTS, "fetched_at", "source")
-    return (
-        _together(stored, incoming)
-        .groupBy("league_id", "player_id")
-        .agg(
-            F.min_by(names, F.struct(*first_by)).alias("first"),
-            F.max_by(counts, F.struct(*_RECENCY)).alias("last"),
-        )
-        .select("league_id", "player_id", "first.*", "last.*")
+    kept = (column for column in ("player_name", "team", "named_by") if column not in also_update)
+    updated = (*SCORER_COUNTS, *also_update, "fetched_at", "source")
+    players = _together(stored, incoming).groupBy("league_id", "player_id")
+    merged = players.agg(
+        F.min_by(F.struct(*kept), F.struct(*first_by)).alias("first"),
+        F.max_by(F.struct(*updated), F.struct(*_RECENCY)).alias("last"),
+        F.max("is_incoming").alias("is_incoming"),
     )
+    return merged.where("is_incoming").select("league_id", "player_id", "first.*", "last.*")
 
 
 def correct_matches(stored: DataFrame, finals: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 MIN_BLOCK_ROWS = 250
 # Bounds the sample, the list of cuts and the broadcast table of carried values.
-MAX_BLOCKS = 32_768
+MAX_BLOCKS = 4096
 WHOLE_UP_TO_BLOCKS = 4
 
 # Blocks are hashed to partitions, which evens out only if each partition gets many.
@@ -35,9 +35,14 @@ _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 Order = Sequence[Column | str]
 
 
-def number_rows(rows: DataFrame, by: Sequence[str], order: Order, name: str) -> DataFrame:
-    """Number each group's rows from 1, as a bigint. `order` must tell the rows apart."""
-    blocks = _Blocks(rows, by, order)
+def number_rows(
+    rows: DataFrame, by: Sequence[str], order: Order, name: str, total: int | None = None
+) -> DataFrame:
+    """Number each group's rows from 1, as a bigint. `order` must tell the rows apart.
+
+    Giving the `total` number of rows saves a scan.
+    """
+    blocks = _Blocks(rows, by, order, total)
     numbered = blocks.rows.withColumn(name, F.row_number().over(blocks.window()).cast("bigint"))
     if blocks.cuts:
         numbered = blocks.carry_into(numbered, {"_earlier": F.count("*")}, F.sum)
@@ -96,7 +101,7 @@ class _Blocks:
     that equal a cut have an odd block to themselves.
     """
 
-    def __init__(self, rows: DataFrame, by: Sequence[str], order: Order):
+    def __init__(self, rows: DataFrame, by: Sequence[str], order: Order, total: int | None = None):
         self._by = by
         self.order = [F.col(part) if isinstance(part, str) else part for part in order]
         key = F.struct(
@@ -105,7 +110,7 @@ class _Blocks:
         )
         self._key_type = rows.select(key).dtypes[0][1]
         keyed = rows.withColumn("_key", key.cast(self._key_type))
-        self.cuts = _find_cuts(keyed.select("_key"))
+        self.cuts = _find_cuts(keyed.select("_key"), rows.count() if total is None else total)
         self.rows = self._with_block(keyed) if self.cuts else keyed.withColumn("_block", F.lit(0))
 
     def window(self, *more: str) -> WindowSpec:
@@ -124,6 +129,7 @@ class _Blocks:
             self.rows.where("_is_cut")
             .groupBy(group.alias("_group"), "_block")
             .agg(*(summary.alias(name) for name, summary in summaries.items()))
+            .coalesce(1)
             .withColumns({name: combine(name).over(earlier) for name in summaries})
         )
         grouped = rows.withColumn("_group", group)
@@ -142,29 +148,32 @@ class _Blocks:
         key, passed = F.col("_key"), F.col("_passed")
         groups = ", ".join(sorted({f"{cut['group']}L" for cut in self.cuts}))
         rows = keyed.withColumn("_is_cut", F.expr(f"_key.group IN ({groups})"))
-        rows = rows.withColumn("_passed", F.when(F.col("_is_cut"), 0))
+        rows = rows.withColumns({"_passed": F.when(F.col("_is_cut"), 0), "_on_cut": F.lit(False)})
         for bit in reversed(range(len(self.cuts).bit_length())):
             level = self._literal(self.cuts[2**bit - 1 :: 2 ** (bit + 1)])
-            goes_right = F.when(F.get(level, passed) <= key, 1).otherwise(0)
-            rows = rows.withColumn("_passed", passed * 2 + goes_right)
-        on_cut = F.get(self._literal(self.cuts), passed - 1) == key
-        block = passed * 2 + F.when(on_cut, 1).otherwise(2)
-        return rows.withColumn("_block", F.coalesce(block, F.lit(0))).drop("_passed")
+            rows = rows.withColumn("_cut", F.get(level, passed)).withColumns(
+                {
+                    "_passed": passed * 2 + F.when(F.col("_cut") <= key, 1).otherwise(0),
+                    "_on_cut": F.col("_on_cut") | F.col("_cut").eqNullSafe(key),
+                }
+            )
+        block = F.coalesce(passed * 2 + F.when(F.col("_on_cut"), 1).otherwise(2), F.lit(0))
+        return rows.withColumn("_block", block).drop("_passed", "_cut", "_on_cut")
 
     def _literal(self, keys: list[dict]) -> Column:
         return F.from_json(F.lit(json.dumps(keys)), f"array<{self._key_type}>", _EXACT_TIMES)
 
 
-def _find_cuts(keys: DataFrame) -> list[dict]:
+def _find_cuts(keys: DataFrame, total: int) -> list[dict]:
     """Sorted keys that cut every large group into blocks smaller than a shuffle partition."""
     partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    total = keys.count()
     block_rows = max(MIN_BLOCK_ROWS, total / min(partitions * _BLOCKS_PER_PARTITION, MAX_BLOCKS))
     if total <= block_rows * WHOLE_UP_TO_BLOCKS:
         return []
     step = min(_SAMPLES_PER_BLOCK, int(block_rows))
-    in_order = F.to_json(F.sort_array(F.collect_list("_key")), _EXACT_TIMES)
-    sample = json.loads(keys.sample(step / block_rows, seed=0).agg(in_order).first()[0])
+    # With a limit, twice the expected size, the sample is sorted without a shuffle.
+    drawn = keys.sample(step / block_rows, seed=0).orderBy("_key").limit(2 * step * MAX_BLOCKS)
+    sample = [json.loads(key) for (key,) in drawn.select(F.to_json("_key", _EXACT_TIMES)).collect()]
     groups = (list(members) for _, members in groupby(sample, itemgetter("group")))
     large = (members for members in groups if len(members) > step * WHOLE_UP_TO_BLOCKS)
     return [cut for members in large for cut in members[step::step]]

@@ -4,56 +4,89 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from touchline.execution import materialize
 from touchline.functions.file_names import FEED_NAMES
-from touchline.functions.json_values import allow_repeated_members, json_array, json_text
+from touchline.functions.json_values import array_text, json_text
 from touchline.functions.times import hour_start
+from touchline.operators.json_arrays import with_elements
 from touchline.operators.keyed import last_per_key
 from touchline.operators.ordered import totals_before
 
 HTTP_OK = 200
-# The stand-in fixtures are copied into every snapshot that needs them, so they must be few.
-MAX_FALLBACK_RECORDS = 10_000
+
+_HEADER = "league_id bigint, response_id bigint, called_at timestamp_ntz, origin string, size bigint"
+_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+_RECORDS_MEMBER = ',"records":'
 
 
 def unwrap(responses: DataFrame) -> DataFrame:
     """One row per record of every successful call, as JSON text with its position."""
-    allow_repeated_members(responses.sparkSession)
-    records = responses.select(
-        "response_id", "league_id", "feed", F.posexplode(_records()).alias("pos", "record")
-    )
-    return records.select(
-        "response_id", "pos", "league_id", "feed", json_text(F.col("record")).alias("record")
-    )
+    records = _with_records(responses).select("*", F.posexplode("elements").alias("pos", "record"))
+    return records.select("response_id", "pos", "league_id", "feed", "record")
 
 
 def daily_snapshots(responses: DataFrame, fallback: DataFrame | None = None) -> DataFrame:
     """One snapshot per league, feed and day, from that day's last call, good or bad.
 
-    A call that delivers nothing gives an empty snapshot, except that fixtures take the
-    `fallback` records if there are any. `origin` is 'api', 'fallback' or 'empty'.
+    `records` is the text of a JSON array with `size` elements. A call that delivers nothing gives
+    an empty one, except that fixtures take the `fallback` records if there are any. `origin` is
+    'api', 'fallback' or 'empty'.
+
+    The bodies are shuffled once, into shares of a feed's day. A share has a league's calls
+    together and can be written as one file.
     """
-    allow_repeated_members(responses.sparkSession)
-    key = ["league_id", "feed", "snapshot_date"]
-    calls = responses.where(F.col("feed").isin(*FEED_NAMES))
-    calls = calls.withColumn("snapshot_date", F.col("fetched_at").cast("date"))
-    last_calls = last_per_key(calls, key, ["fetched_at", "response_id"])
-
-    delivered = F.array_size("delivered") > 0
-    origin, records = F.when(delivered, "api"), F.when(delivered, F.col("delivered"))
+    partitions = int(responses.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    layout = ["feed", "snapshot_date", "share"]
+    calls = responses.where(F.col("feed").isin(*FEED_NAMES)).withColumns(
+        {
+            "snapshot_date": F.col("fetched_at").cast("date"),
+            "share": F.pmod(F.hash("league_id"), F.lit(max(partitions // 8, 1))),
+        }
+    )
+    last_calls = last_per_key(
+        calls.repartition(partitions, *layout), [*layout, "league_id"], ["fetched_at", "response_id"]
+    )
+
+    delivered = F.array_size("elements") > 0
+    origin, records = F.when(delivered, "api"), F.when(delivered, F.col("elements"))
     if fallback is not None:
         is_fixtures = F.col("feed") == "fixtures"
         origin = origin.when(is_fixtures, "fallback")
         records = records.when(is_fixtures, _fallback_records(fallback))
-    return last_calls.withColumn("delivered", _records()).select(
-        *key,
+    chosen = _with_records(last_calls).withColumn("chosen", records.otherwise(F.array()))
+    return chosen.select(
+        "league_id",
+        "feed",
+        "snapshot_date",
         "response_id",
+        F.col("fetched_at").alias("called_at"),
         origin.otherwise("empty").alias("origin"),
-        records.otherwise(F.array()).alias("records"),
+        F.array_size("chosen").cast("bigint").alias("size"),
+        array_text(F.col("chosen")).alias("records"),
     )
 
 
+def to_lines(snapshots: DataFrame) -> DataFrame:
+    """Add `line`: the snapshot as one line of JSON, into which its records go as they came."""
+    header = F.to_json(F.struct(*StructType.fromDDL(_HEADER).names), _EXACT_TIMES)
+    # Valid JSON has line breaks only between tokens.
+    records = F.regexp_replace("records", r"[\r\n]\s*", "")
+    line = F.concat(F.rtrim(header, F.lit("}")), F.lit(_RECORDS_MEMBER), records, F.lit("}"))
+    return snapshots.withColumn("line", line)
+
+
+def from_lines(lines: DataFrame) -> DataFrame:
+    """The snapshots that `to_lines` wrote. Their records stay text."""
+    cut = F.instr("line", _RECORDS_MEMBER)
+    header = F.from_json(F.concat(F.left("line", cut - 1), F.lit("}")), _HEADER, _EXACT_TIMES)
+    start = cut + len(_RECORDS_MEMBER)
+    records = F.substr("line", start, F.length("line") - start)
+    opened = lines.withColumns({"header": header, "records": records})
+    return opened.select("*", "header.*").drop("line", "header")
+
+
 def outages(responses: DataFrame) -> DataFrame:
     """Each unbroken run of failed calls for a league's feed, and the call that ended it."""
     delivered = F.col("records") > 0
@@ -98,21 +131,22 @@ def hourly_health(responses: DataFrame) -> DataFrame:
     )
 
 
-def _records() -> Column:
-    """The `response` array of a call; null after an error status or without such an array."""
-    return F.when(F.col("http_status") == HTTP_OK, json_array(F.col("body"), "response"))
+def _with_records(responses: DataFrame) -> DataFrame:
+    """Add a call's `response` array as `elements`; null after an error or without such an array."""
+    answer = F.when(F.col("http_status") == HTTP_OK, F.col("body"))
+    return with_elements(responses.withColumn("body", answer), "response")
 
 
 def _count_records(responses: DataFrame) -> DataFrame:
-    allow_repeated_members(responses.sparkSession)
-    count = F.coalesce(F.array_size(_records()), F.lit(0))
-    return responses.withColumn("records", count).drop("body")
+    count = F.coalesce(F.array_size("elements"), F.lit(0))
+    return _with_records(responses).withColumn("records", count).drop("body", "elements")
 
 
 def _fallback_records(fallback: DataFrame) -> Column:
     """All stand-in records as one array. One that is no JSON stays text, for the load to reject."""
-    if (count := fallback.count()) > MAX_FALLBACK_RECORDS:
-        raise ValueError(f"{count} fallback fixtures given; at most {MAX_FALLBACK_RECORDS} fit.")
-    in_order = F.sort_array(F.collect_list(F.struct("record_no", "body")))["body"]
-    parsed = F.transform(in_order, lambda b: F.coalesce(F.try_parse_json(b), b.cast("variant")))
-    return fallback.agg(parsed).scalar()
+    body = F.col("body")
+    as_text, as_array = json_text(body.cast("variant")), array_text(F.array(body))
+    checked = with_elements(fallback.withColumns({"as_text": as_text, "body": as_array}))
+    record = F.when(F.array_size("elements") == 1, F.get("elements", 0)).otherwise(F.col("as_text"))
+    in_order = F.sort_array(F.collect_list(F.struct("record_no", record.alias("record"))))
+    return checked.agg(in_order["record"]).scalar()

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from touchline.execution import materialize
 from touchline.functions.football import DRAW_POINTS, WIN_POINTS
 from touchline.functions.numbers import signed_text
+from touchline.operators.keyed import unseen
 from touchline.operators.ordered import number_rows
 from touchline.operators.results import team_results
 
@@ -38,10 +39,16 @@ def team_totals(matches: DataFrame, by: Sequence[str] = BY_LEAGUE) -> DataFrame:
     )
 
 
+def best_first() -> list[Column]:
+    """Ascending sort keys: points, then goal difference (unknown first), then name (unknown last)."""
+    return [-F.col("pts"), -F.col("goal_diff"), F.isnull("team"), F.col("team")]
+
+
 def rank_teams(totals: DataFrame, by: Sequence[str] = BY_LEAGUE) -> DataFrame:
-    """Add `pos`: by points, then goal difference (unknown first), then name (unknown last)."""
-    order = [-F.col("pts"), -F.col("goal_diff"), F.isnull("team"), "team"]
-    return number_rows(materialize(totals), by, order, "pos")
+    """Add `pos`, counted from the best team."""
+    written = Observation()
+    saved = materialize(totals.observe(written, F.count("*").alias("rows")))
+    return number_rows(saved, by, best_first(), "pos", total=written.get["rows"])
 
 
 def computed_table(matches: DataFrame, by: Sequence[str] = BY_LEAGUE) -> DataFrame:
@@ -63,15 +70,19 @@ def official_table(standings: DataFrame) -> DataFrame:
     )
 
 
-def best_table(standings: DataFrame, matches: DataFrame) -> DataFrame:
-    """Each league's official table if it has one, otherwise its computed table; never a mix."""
-    covered = materialize(standings.select("league_id").distinct())
-    uncovered = matches.join(covered, matches.league_id.eqNullSafe(covered.league_id), "left_anti")
+def best_table(standings: DataFrame, matches: DataFrame, by: Sequence[str] = BY_LEAGUE) -> DataFrame:
+    """Each league's official table if it has one, otherwise its computed table; never a mix.
+
+    With `by=()` that choice is made once, for all leagues together.
+    """
+    if by:
+        uncovered = unseen(matches, materialize(standings.select(*by).distinct()), by)
+    else:
+        uncovered = matches if standings.isEmpty() else matches.limit(0)
     official = official_table(standings).withColumn("origin", F.lit("official"))
-    computed = computed_table(uncovered).withColumn("origin", F.lit("computed"))
-    return official.unionByName(computed).select(
-        "league_id", "team", "origin", "pos", "p", "w", "d", "l", "gd", "pts"
-    )
+    computed = computed_table(uncovered, by).withColumn("origin", F.lit("computed"))
+    columns = [*by, "team", "origin", "pos", "p", "w", "d", "l", "gd", "pts"]
+    return official.select(columns).union(computed.select(columns))
 
 
 def month_end_tables(clean: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.names import team_key
 from touchline.functions.times import calendar_parts, date_key
-from touchline.tables import DIM_DATES, DIM_LEAGUES, DIM_TEAMS
+from touchline.tables import DIM_DATES, DIM_LEAGUES, DIM_TEAMS, Table
 
 
 def team_names(matches: DataFrame) -> DataFrame:
@@ -16,8 +16,8 @@ def team_names(matches: DataFrame) -> DataFrame:
     return matches.select(names.alias("team_name")).distinct()
 
 
-def team_dimension(clean: DataFrame) -> DataFrame:
-    return team_names(clean).withColumn("team_id", team_key(F.col("team_name")))
+def team_dimension(clean: DataFrame, wide_keys: bool = False) -> DataFrame:
+    return team_names(clean).withColumn("team_id", team_key(F.col("team_name"), wide_keys))
 
 
 def league_dimension(clean: DataFrame) -> DataFrame:
@@ -32,21 +32,22 @@ def date_dimension(clean: DataFrame) -> DataFrame:
     return days.select(date_key(day).alias("date_id"), day, *calendar_parts(day))
 
 
-DIMENSIONS = (
-    (DIM_TEAMS, team_dimension),
-    (DIM_LEAGUES, league_dimension),
-    (DIM_DATES, date_dimension),
-)
+def dimensions(clean: DataFrame, wide_keys: bool = False) -> list[tuple[Table, DataFrame]]:
+    return [
+        (DIM_TEAMS, team_dimension(clean, wide_keys)),
+        (DIM_LEAGUES, league_dimension(clean)),
+        (DIM_DATES, date_dimension(clean)),
+    ]
 
 
-def facts(clean: DataFrame, *carried: str) -> DataFrame:
+def facts(clean: DataFrame, *carried: str, wide_keys: bool = False) -> DataFrame:
     """One fact per match. Every key follows from the row itself, so no dimension is joined."""
     return clean.select(
         "match_id",
         date_key(F.col("match_date")).alias("date_id"),
         "league_id",
-        team_key(F.col("home_team")).alias("home_team_id"),
-        team_key(F.col("away_team")).alias("away_team_id"),
+        team_key(F.col("home_team"), wide_keys).alias("home_team_id"),
+        team_key(F.col("away_team"), wide_keys).alias("away_team_id"),
         "home_goals",
         "away_goals",
         *carried,

@@ -32,10 +32,19 @@ def logged_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return use_all_cores(read_table(spark, data_dir, tables.API_RESPONSES), "response_id")
 
 
-def landed_snapshots(spark: SparkSession, data_dir: str, landing_dir: str | None) -> DataFrame:
+def landed_snapshots(
+    spark: SparkSession,
+    data_dir: str,
+    landing_dir: str | None,
+    league_id: int | None = None,
+    needs_leagues: bool = False,
+) -> DataFrame:
     """The snapshots of a landing folder if one is given, otherwise those of `snapshot_files`."""
     if landing_dir:
-        return landing.read_snapshots(spark, landing_dir)
+        folder = landing.open_folder(spark, landing_dir, league_id)
+        if needs_leagues:
+            folder.require_leagues()
+        return folder.snapshots()
     files = read_table(spark, data_dir, tables.SNAPSHOT_FILES)
     return feeds.open_files(use_all_cores(files, "file_id"))
 

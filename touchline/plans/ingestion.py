@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline import tables
+from touchline.execution import materialize
 from touchline.functions.file_names import snapshot_date_of
 from touchline.jobs import extract, staging
 from touchline.operators import archives, feeds, responses
-from touchline.operators.keyed import stack
 from touchline.plans._inputs import landed_snapshots, logged_calls, warehouse_with
 from touchline.sources import landing
 from touchline.sources.inputs import has_table, read_table
@@ -44,7 +44,7 @@ def extract_snapshots(
         read_table(spark, data_dir, tables.API_RESPONSES),
         read_table(spark, data_dir, tables.FALLBACK_FIXTURES) if has_fallback else None,
     )
-    records = F.array_size("records").cast("bigint").alias("records")
+    records = F.col("size").alias("records")
     return landed.select("league_id", "feed", "snapshot_date", "response_id", "origin", records)
 
 
@@ -55,7 +55,7 @@ def archive_landing(
 
     Small JSON files are slow to query; the archive is Parquet, partitioned by feed and date.
     """
-    snapshots = landing.read_snapshots(spark, landing_dir)
+    snapshots = landing.open_folder(spark, landing_dir).snapshots()
     return staging.archive_records(Warehouse.at(spark, warehouse_dir), snapshots)
 
 
@@ -67,17 +67,23 @@ def flatten_fixtures(
 
 
 def flatten_standings(
-    spark: SparkSession, data_dir: str, landing_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    landing_dir: str | None = None,
+    league_id: int | None = None,
 ) -> DataFrame:
     """Every usable standings entry as typed columns, before any merge."""
-    return _flattened(landed_snapshots(spark, data_dir, landing_dir), feeds.STANDINGS)
+    return _flattened(landed_snapshots(spark, data_dir, landing_dir, league_id), feeds.STANDINGS)
 
 
 def flatten_scorers(
-    spark: SparkSession, data_dir: str, landing_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    landing_dir: str | None = None,
+    league_id: int | None = None,
 ) -> DataFrame:
     """Every usable scorer record as typed columns, before any merge."""
-    return _flattened(landed_snapshots(spark, data_dir, landing_dir), feeds.TOPSCORERS)
+    return _flattened(landed_snapshots(spark, data_dir, landing_dir, league_id), feeds.TOPSCORERS)
 
 
 def reject_malformed(
@@ -85,16 +91,17 @@ def reject_malformed(
     data_dir: str,
     warehouse_dir: str | None = None,
     landing_dir: str | None = None,
+    league_id: int | None = None,
 ) -> DataFrame:
     """List what a load would refuse, without loading anything.
 
     Each bad record, or unreadable file at position -1, is kept with its JSON in
     `rejected_records`.
     """
-    snapshots = landed_snapshots(spark, data_dir, landing_dir)
-    rejects = stack(feeds.rejected(feeds.parse(snapshots, feed)) for feed in feeds.FEEDS)
-    kept = staging.quarantine(Warehouse.at(spark, warehouse_dir), rejects)
-    return kept.select("file_id", "pos", "feed", "reason")
+    snapshots = landed_snapshots(spark, data_dir, landing_dir, league_id)
+    rejects = materialize(feeds.rejected(feeds.parse(snapshots)))
+    staging.quarantine(Warehouse.at(spark, warehouse_dir), rejects)
+    return rejects.select("file_id", "pos", "feed", "reason")
 
 
 def load_fixtures(
@@ -123,10 +130,11 @@ def load_standings(
     warehouse_dir: str | None = None,
     landing_dir: str | None = None,
     loaded_at: datetime = LOAD_TIME,
+    league_id: int | None = None,
 ) -> DataFrame:
     """Overwrite the staged official tables with the newest landed entries, and return them."""
     warehouse = warehouse_with(spark, data_dir, warehouse_dir, tables.RAW_STANDINGS)
-    snapshots = landed_snapshots(spark, data_dir, landing_dir)
+    snapshots = landed_snapshots(spark, data_dir, landing_dir, league_id, needs_leagues=True)
     staging.load_snapshots(warehouse, snapshots, loaded_at, only=[feeds.STANDINGS])
     return warehouse.read(tables.RAW_STANDINGS).drop(*tables.LINEAGE)
 
@@ -137,11 +145,20 @@ def load_scorers(
     warehouse_dir: str | None = None,
     landing_dir: str | None = None,
     loaded_at: datetime = LOAD_TIME,
+    league_id: int | None = None,
+    update_names: bool = False,
+    update_clubs: bool = False,
 ) -> DataFrame:
-    """Update the staged scorers' counts from the landed files, and return the scorers."""
+    """Update the staged scorers' counts from the landed files, and return the scorers.
+
+    A player keeps the first name and club, unless `update_names` or `update_clubs` is set.
+    """
     warehouse = warehouse_with(spark, data_dir, warehouse_dir, tables.RAW_TOPSCORERS)
-    snapshots = landed_snapshots(spark, data_dir, landing_dir)
-    staging.load_snapshots(warehouse, snapshots, loaded_at, only=[feeds.TOPSCORERS])
+    snapshots = landed_snapshots(spark, data_dir, landing_dir, league_id, needs_leagues=True)
+    updated = ["player_name"] * update_names + ["team"] * update_clubs
+    staging.load_snapshots(
+        warehouse, snapshots, loaded_at, only=[feeds.TOPSCORERS], also_update=updated
+    )
     return warehouse.read(tables.RAW_TOPSCORERS).drop(*tables.LINEAGE)
 
 
@@ -151,6 +168,7 @@ def load_staging(
     warehouse_dir: str | None = None,
     landing_dir: str | None = None,
     loaded_at: datetime = LOAD_TIME,
+    league_id: int | None = None,
 ) -> DataFrame:
     """Merge the landed files of every feed into staging, and return this load's `load_log`.
 
@@ -158,7 +176,7 @@ def load_staging(
     written only if its match was new.
     """
     warehouse = warehouse_with(spark, data_dir, warehouse_dir, *tables.STAGING)
-    snapshots = landed_snapshots(spark, data_dir, landing_dir)
+    snapshots = landed_snapshots(spark, data_dir, landing_dir, league_id, needs_leagues=True)
     return staging.load_snapshots(warehouse, snapshots, loaded_at).drop("file_name", "loaded_at")
 
 
@@ -168,10 +186,11 @@ def load_counts(
     warehouse_dir: str | None = None,
     landing_dir: str | None = None,
     loaded_at: datetime = LOAD_TIME,
+    league_id: int | None = None,
 ) -> DataFrame:
     """Load all three feeds, and total the report per feed and snapshot date."""
     warehouse = warehouse_with(spark, data_dir, warehouse_dir, *tables.STAGING)
-    snapshots = landed_snapshots(spark, data_dir, landing_dir)
+    snapshots = landed_snapshots(spark, data_dir, landing_dir, league_id, needs_leagues=True)
     log = staging.load_snapshots(warehouse, snapshots, loaded_at)
     return log.groupBy("feed", snapshot_date_of(F.col("file_name")).alias("snapshot_date")).agg(
         F.count("*").alias("files"),
@@ -219,6 +238,6 @@ def merge_match_corrections(
 
 
 def _flattened(snapshots: DataFrame, feed: feeds.Feed) -> DataFrame:
-    records = feeds.accepted(feeds.parse(snapshots, feed))
+    records = feeds.accepted(feeds.parse(snapshots, [feed]), feed)
     values = (column for column in feed.columns if column != "league_id")
     return records.select("file.file_id", "pos", "league_id", *values)

@@ -7,15 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline import tables
 from touchline.jobs.star import summarize
 from touchline.sources.warehouse import Warehouse
-from touchline.streaming import live_tables, overdue, serving
+from touchline.streaming import live_tables, loads, overdue, serving
 
 _APPENDED_TO = (
-    tables.RAW_MATCHES,
+    *tables.STAGING,
     tables.REJECTED_RECORDS,
     tables.LOAD_LOG,
     *tables.STAR,
     live_tables.MATCH_REVISIONS,
-    overdue.SETTLED_MATCHES,
+    live_tables.LIVE_TABLES,
+    loads.LOADED_FILES,
+    overdue.MATCH_DEADLINES,
+    overdue.RESULT_TIMES,
+    overdue.OVERDUE_RESULTS,
     serving.STREAMED_ANSWERS,
 )
 
@@ -28,8 +32,8 @@ def warehouse_status(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 def compact_warehouse(spark: SparkSession, warehouse_dir: str, min_writes: int = 32) -> DataFrame:
     """Merge each table of many appends into one write, and list the folders no longer in use.
 
-    Run it while no other job writes or waits to be resumed. It removes nothing: the listed
-    folders can go once the jobs that were reading them have ended.
+    Jobs do this by themselves at 64 writes; running it at a quiet hour spares them that. It removes
+    nothing: the listed folders can go once no job is reading them or waiting to be resumed.
     """
     warehouse = Warehouse.at(spark, warehouse_dir)
     for table in _APPENDED_TO:

@@ -24,12 +24,12 @@ def team_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return standings.team_totals(staged_matches(spark, data_dir), by=())
 
 
-def league_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def league_table(spark: SparkSession, data_dir: str, all_leagues: bool = False) -> DataFrame:
     """Rank each league's teams by the points and goal difference of its staged matches.
 
     Staging is read as it is, so a match without a score is played and lost by both sides.
     """
-    return standings.computed_table(staged_matches(spark, data_dir))
+    return standings.computed_table(staged_matches(spark, data_dir), _groups(all_leagues))
 
 
 def official_standings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,13 +37,13 @@ def official_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     return standings.official_table(read_table(spark, data_dir, tables.RAW_STANDINGS))
 
 
-def standings_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def standings_report(spark: SparkSession, data_dir: str, all_leagues: bool = False) -> DataFrame:
     """The table to show for each league; `origin` says whether it is official or computed.
 
     The provider's table knows of deductions and matches that staging lacks, so it is preferred.
     """
     official = read_table(spark, data_dir, tables.RAW_STANDINGS)
-    return standings.best_table(official, staged_matches(spark, data_dir))
+    return standings.best_table(official, staged_matches(spark, data_dir), _groups(all_leagues))
 
 
 def month_end_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,15 +55,21 @@ def month_end_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recent_matches(
-    spark: SparkSession, data_dir: str, count: int = summaries.RECENT_MATCHES
+    spark: SparkSession,
+    data_dir: str,
+    count: int = summaries.RECENT_MATCHES,
+    all_leagues: bool = False,
 ) -> DataFrame:
     """Each league's newest `count` staged matches, played or not, undated ones first."""
-    return summaries.recent_matches(staged_matches(spark, data_dir), count)
+    return summaries.recent_matches(staged_matches(spark, data_dir), count, _groups(all_leagues))
 
 
-def top_scorers(spark: SparkSession, data_dir: str, count: int = scorers.TOP_SCORERS) -> DataFrame:
+def top_scorers(
+    spark: SparkSession, data_dir: str, count: int = scorers.TOP_SCORERS, all_leagues: bool = False
+) -> DataFrame:
     """Each league's `count` leading players, by goals and then assists."""
-    return scorers.top_scorers(read_table(spark, data_dir, tables.RAW_TOPSCORERS), count)
+    staged = read_table(spark, data_dir, tables.RAW_TOPSCORERS)
+    return scorers.top_scorers(staged, count, _groups(all_leagues))
 
 
 def scorer_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,3 +128,7 @@ def home_advantage(spark: SparkSession, data_dir: str) -> DataFrame:
 def scoreline_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each league's final scores with their shares, beside the same score's share overall."""
     return summaries.scoreline_frequencies(clean_matches(spark, data_dir))
+
+
+def _groups(all_leagues: bool) -> tuple[str, ...]:
+    return () if all_leagues else standings.BY_LEAGUE

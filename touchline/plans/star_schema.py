@@ -38,12 +38,14 @@ def quality_gate(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
     return written.select("match_id", "league_id", "verdict")
 
 
-def dim_teams(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def dim_teams(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, wide_keys: bool = False
+) -> DataFrame:
     """Replace the team dimension: each name in a clean match, with its key.
 
     The key is a hash of the name, so stored facts still resolve after a rebuild.
     """
-    teams = star.team_dimension(clean_matches(spark, data_dir))
+    teams = star.team_dimension(clean_matches(spark, data_dir), wide_keys)
     return Warehouse.at(spark, warehouse_dir).replace(tables.DIM_TEAMS, teams)
 
 
@@ -60,10 +62,11 @@ def dim_dates(spark: SparkSession, data_dir: str, warehouse_dir: str | None = No
 
 
 def build_star_schema(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, wide_keys: bool = False
 ) -> DataFrame:
     """Build the three dimensions and the facts from the staged matches; return the facts."""
-    return build_star(Warehouse.at(spark, warehouse_dir), staged_matches(spark, data_dir))
+    warehouse = Warehouse.at(spark, warehouse_dir)
+    return build_star(warehouse, staged_matches(spark, data_dir), wide_keys)
 
 
 def build_star_in_database(
@@ -81,7 +84,7 @@ def build_star_in_database(
 
 
 def incremental_fact_load(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, wide_keys: bool = False
 ) -> DataFrame:
     """Append the clean matches that the fact table lacks, and return what was appended.
 
@@ -92,7 +95,7 @@ def incremental_fact_load(
     loaded = warehouse.read(tables.FACT_MATCHES).select("match_id")
     if has_table(spark, data_dir, tables.FACT_KEYS):
         loaded = loaded.union(read_table(spark, data_dir, tables.FACT_KEYS))
-    new = star.new_facts(star.facts(clean_matches(spark, data_dir)), loaded)
+    new = star.new_facts(star.facts(clean_matches(spark, data_dir), wide_keys=wide_keys), loaded)
     return warehouse.append(tables.FACT_MATCHES, new)
 
 
@@ -103,11 +106,15 @@ def daily_refresh(
     landing_dir: str | None = None,
     loaded_at: datetime = LOAD_TIME,
     run_id: str | None = None,
+    wide_keys: bool = False,
 ) -> DataFrame:
-    """The daily run from provider responses to the star schema; returns totals per league."""
+    """The daily run from provider responses to the star schema; returns totals per league.
+
+    It also loads what earlier runs landed and did not load, so a failed night heals itself.
+    """
     warehouse = warehouse_with(spark, data_dir, warehouse_dir, *tables.STAGING)
     has_fallback = has_table(spark, data_dir, tables.FALLBACK_FIXTURES)
-    Refresh(warehouse, loaded_at, run_id).from_responses(
+    Refresh(warehouse, loaded_at, run_id, wide_keys).from_responses(
         read_table(spark, data_dir, tables.API_RESPONSES),
         Warehouse.at(spark, landing_dir or warehouse.path("landing")),
         read_table(spark, data_dir, tables.FALLBACK_FIXTURES) if has_fallback else None,
@@ -122,11 +129,13 @@ def warehouse_refresh(
     landing_dir: str | None = None,
     loaded_at: datetime = LOAD_TIME,
     run_id: str | None = None,
+    league_id: int | None = None,
+    wide_keys: bool = False,
 ) -> DataFrame:
     """Refresh staging and the star schema from files already landed; returns the table sizes."""
     warehouse = warehouse_with(spark, data_dir, warehouse_dir, *tables.STAGING)
-    snapshots = landed_snapshots(spark, data_dir, landing_dir)
-    Refresh(warehouse, loaded_at, run_id).from_snapshots(snapshots)
+    snapshots = landed_snapshots(spark, data_dir, landing_dir, league_id, needs_leagues=True)
+    Refresh(warehouse, loaded_at, run_id, wide_keys).from_snapshots(snapshots)
     return summarize(warehouse)
 
 
@@ -136,12 +145,13 @@ def refresh_after_stop(
     warehouse_dir: str | None = None,
     landing_dir: str | None = None,
     loaded_at: datetime = LOAD_TIME,
+    league_id: int | None = None,
 ) -> DataFrame:
     """A recovery drill: rebuild from landed files, stop before the facts, and resume.
 
     The second start knows only the folder and the run id. Returns the fact table.
     """
-    snapshots = landed_snapshots(spark, data_dir, landing_dir)
+    snapshots = landed_snapshots(spark, data_dir, landing_dir, league_id, needs_leagues=True)
     stopped = Refresh(Warehouse.at(spark, warehouse_dir), loaded_at)
     stopped.from_snapshots(snapshots, until="dimensions")
 
@@ -153,7 +163,12 @@ def refresh_after_stop(
 def warehouse_summary(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Bring the star schema up to date with staging, and count the seven stored tables."""
-    warehouse = warehouse_with(spark, data_dir, warehouse_dir, *tables.STAGING)
+    """Count the seven tables of a warehouse as they are; a missing one counts 0.
+
+    Without `warehouse_dir`, a new warehouse is first built from the staging tables of `data_dir`.
+    """
+    if warehouse_dir:
+        return summarize(Warehouse.at(spark, warehouse_dir))
+    warehouse = warehouse_with(spark, data_dir, None, *tables.STAGING)
     build_star(warehouse, warehouse.read(tables.RAW_MATCHES))
     return summarize(warehouse)

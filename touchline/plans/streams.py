@@ -30,17 +30,21 @@ def stream_refresh(
     warehouse_dir: str | None = None,
     landing_dir: str | None = None,
     files_per_batch: int | None = None,
+    league_id: int | None = None,
+    wide_keys: bool = False,
 ) -> DataFrame:
-    """Load only the files that are new, extend the star schema by them, and return the facts.
+    """Load only new and rewritten files, extend the star schema by them, and return the facts.
 
-    The batch refresh reads every landed file each time; this parses each file once.
+    The batch refresh reads every landed file each time; this parses each version of a file once.
     """
     warehouse = Warehouse.at(spark, warehouse_dir)
     if landing_dir:
-        files = landing.stream_files(spark, landing_dir, files_per_batch)
+        folder = landing.open_folder(spark, landing_dir, league_id)
+        folder.require_leagues()
+        loads.fold_folder(warehouse, folder, files_per_batch, wide_keys)
     else:
         files = stream_table(spark, data_dir, tables.SNAPSHOT_FILES, files_per_batch)
-    drain(files, warehouse, "refresh", loads.fold_files)
+        drain(files, warehouse, "refresh", partial(loads.fold_files, wide_keys=wide_keys))
     return warehouse.read(tables.FACT_MATCHES)
 
 
@@ -49,6 +53,7 @@ def stream_fact_append(
     data_dir: str,
     warehouse_dir: str | None = None,
     files_per_batch: int | None = None,
+    wide_keys: bool = False,
 ) -> DataFrame:
     """Make a fact of each match's first usable full-time record, and return the facts.
 
@@ -60,7 +65,8 @@ def stream_fact_append(
     if has_table(spark, data_dir, tables.FACT_KEYS):
         loaded = read_table(spark, data_dir, tables.FACT_KEYS)
     fixtures = stream_table(spark, data_dir, tables.FIXTURE_FEED, files_per_batch)
-    drain(fixtures, warehouse, "facts", partial(loads.append_final_results, loaded=loaded))
+    append = partial(loads.append_final_results, loaded=loaded, wide_keys=wide_keys)
+    drain(fixtures, warehouse, "facts", append)
     return warehouse.read(tables.FACT_MATCHES)
 
 
@@ -109,7 +115,7 @@ def stream_league_table(
     warehouse = Warehouse.at(spark, warehouse_dir)
     fixtures = stream_table(spark, data_dir, tables.FIXTURE_FEED, files_per_batch)
     drain(fixtures, warehouse, "live_tables", live_tables.update_tables)
-    return warehouse.read(live_tables.LIVE_TABLES)
+    return live_tables.current_tables(warehouse)
 
 
 def stream_predictions(

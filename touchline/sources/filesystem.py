@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from functools import partial
+
 from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
@@ -10,7 +13,8 @@ class Folder:
     """A path on whichever file system the session is configured to reach."""
 
     def __init__(self, spark: SparkSession, uri: str):
-        self._new_path = JavaClass("org.apache.hadoop.fs.Path", spark._jvm._gateway_client)
+        self._java = partial(JavaClass, gateway_client=spark._jvm._gateway_client)
+        self._new_path = self._java("org.apache.hadoop.fs.Path")
         self._path = self._new_path(str(uri))
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -24,9 +28,27 @@ class Folder:
         """The sorted names of the entries that are not hidden; none if the folder is absent."""
         if not self.exists():
             return []
-        names = (status.getPath().getName() for status in self._files.listStatus(self._path))
+        # Joined in the JVM, so that a long listing costs no more calls than a short one.
+        entries = self._files.listStatus(self._path)
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = self._java("scala.collection.immutable.ArraySeq").unsafeWrapArray(paths)
+        names = (path.rpartition("/")[2] for path in listing.mkString("\n").splitlines())
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def touch(self, relative: str) -> None:
+        self._files.create(self._new_path(self._path, relative)).close()
+
+    def claim(self, owner: str) -> str:
+        """Create this folder in the name of `owner`, unless it exists; return who did create it.
+
+        Of several renames to one name, only the first can take it. That holds wherever renaming a
+        folder is atomic, as on HDFS and local disks.
+        """
+        draft = self._new_path(self._path.getParent(), f"_{uuid.uuid4().hex}")
+        self._files.create(self._new_path(draft, owner)).close()
+        self._files.rename(draft, self._path)
+        return self.names()[0]
+
     def remove(self) -> None:
         self._files.cancelDeleteOnExit(self._path)
         self._files.delete(self._path, True)

@@ -6,74 +6,135 @@ Loose files are named `<feed>_<date>.json` and may lie at any depth. Folders on
 
 from __future__ import annotations
 
+import zlib
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.functions.file_names import FEED_NAMES
+from touchline.functions.file_names import FEED_NAMES, feed_of
 from touchline.operators.feeds import open_extracted, open_files
 from touchline.operators.keyed import last_per_key, stack
-from touchline.sources.inputs import file_stream
+from touchline.operators.responses import from_lines
 from touchline.sources.warehouse import Warehouse
-from touchline.tables import SNAPSHOTS
+from touchline.tables import SNAPSHOTS, Table
 
 _LISTING = {"recursiveFileLookup": "true", "pathGlobFilter": f"{{{','.join(FEED_NAMES)}}}_*.json"}
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def read_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    """The snapshots in a landing folder of either kind, ready to be parsed."""
+def open_folder(
+    spark: SparkSession, folder: str, league_id: int | None = None
+) -> ExtractedFolder | LooseFolder:
+    """A landing folder of either kind. `league_id` is that of loose files whose path names none."""
     landing = Warehouse.at(spark, folder)
     if landing.exists(SNAPSHOTS):
-        return open_extracted(current_snapshots(landing))
-    return open_files(read_files(spark, folder))
-
-
-def current_snapshots(landing: Warehouse) -> DataFrame:
-    """The extracted snapshots as they stand: per league, feed and day, the one written last."""
-    key = ["league_id", "feed", "snapshot_date"]
-    return last_per_key(landing.read_with_write(SNAPSHOTS), key, ["write"]).drop("write")
-
-
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per loose snapshot file. Stray files are never opened."""
-    scan = spark.read.format("binaryFile").options(**_LISTING).load(folder)
-    # Spark lists files of no bytes but does not scan them, so the listing is merged in to have
-    # them reported. That shuffle also gathers the many small files into well-sized partitions.
-    found = stack([_with_uri(scan), _listed_uris(scan)])
-    found = found.withColumn("uri", F.replace("uri", F.lit(":///"), F.lit(":/")))
-    return _describe(last_per_key(found, ["uri"], ["modificationTime"]))
-
-
-def stream_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The loose files that hold any bytes, as they land. A path is read once."""
-    reader = file_stream(spark, _BINARY_FILE, files_per_batch).options(**_LISTING)
-    return _describe(_with_uri(reader.load(folder, "binaryFile")))
-
-
-def _with_uri(scan: DataFrame) -> DataFrame:
-    return scan.select(F.col("_metadata.file_path").alias("uri"), "modificationTime", "content")
-
-
-def _listed_uris(scan: DataFrame) -> DataFrame:
-    """The listing that Spark already holds for `scan`, as a table, without leaving the JVM."""
-    spark = scan.sparkSession
-    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
-    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
-    return DataFrame(spark._jsparkSession.createDataset(uris, strings).toDF(), spark).toDF("uri")
-
-
-def _describe(files: DataFrame) -> DataFrame:
-    def folder_number(name: str) -> Column:
-        return F.regexp_extract("uri", rf".*/{name}=(-?\d+)/", 1).try_cast("bigint")
-
+        return ExtractedFolder(landing)
+    return LooseFolder(spark, folder, league_id)
+
+
+def current_snapshots(landing: Warehouse, writes: list[int] | None = None) -> DataFrame:
+    """Per league, feed and day, the extracted snapshot written last, of all or of some writes."""
+    writes = landing.write_numbers(SNAPSHOTS) if writes is None else writes
+    landed = from_lines(landing.read_writes(SNAPSHOTS, writes))
+    if len(writes) > 1:
+        landed = last_per_key(landed, ["league_id", "feed", "snapshot_date"], ["write"])
+    return landed.drop("write")
+
+
+@dataclass(frozen=True)
+class ExtractedFolder:
+    landing: Warehouse
+
+    def snapshots(self) -> DataFrame:
+        return open_extracted(current_snapshots(self.landing))
+
+    def require_leagues(self) -> None:
+        """Every extracted snapshot names the league that was asked for."""
+
+    def backlog(self, warehouse: Warehouse, last_table: Table) -> tuple[str, DataFrame] | None:
+        """A run id and the snapshots that `warehouse` has yet to take in; None if it has all.
+
+        The run is named after the newest extract. Once it has written `last_table`, that name
+        shows how far the warehouse has come, so nothing older is even opened.
+        """
+        prefix = f"landing-{zlib.crc32(self.landing.root.encode()):08x}."
+        waiting = []
+        for number in reversed(self.landing.write_numbers(SNAPSHOTS)):
+            if warehouse.for_run(f"{prefix}{number}").finished(last_table):
+                break
+            waiting.append(number)
+        if not waiting:
+            return None
+        return f"{prefix}{waiting[0]}", open_extracted(current_snapshots(self.landing, waiting))
+
+
+class LooseFolder:
+    """The snapshot files that lie in a folder now. Stray files are never opened."""
+
+    def __init__(self, spark: SparkSession, folder: str, league_id: int | None = None):
+        self._spark = spark
+        self._scan = spark.read.format("binaryFile").options(**_LISTING).load(folder)
+        self._league_id = F.coalesce(_folder_number("league_id"), F.lit(league_id))
+
+    def listing(self) -> DataFrame:
+        """Each file's `uri`, `length` and `modified_at`, without opening any."""
+        return stack([self._files().drop("content"), self._empty_files()])
+
+    def snapshots(self, only: DataFrame | None = None) -> DataFrame:
+        """The snapshots in all files, or in those of a stored part of the listing."""
+        if only is None:
+            return self._open(stack([self._files(), self._empty_files()]))
+        # Spark tests modification times before it opens a file.
+        times = only.agg(F.min("modified_at").cast("bigint"), F.max("modified_at").cast("bigint"))
+        first, last = (F.lit(second).cast("bigint") for second in times.first())
+        in_time = F.col("modified_at").between(*map(F.timestamp_seconds, (first, last + 1)))
+        filled = self._files().where(in_time).join(only, "uri", "left_semi")
+        return self._open(stack([filled, only.where(F.col("length") == 0)]))
+
+    def require_leagues(self) -> None:
+        """Standings and scorers do not name their league, so they cannot be staged without one."""
+        homeless = self._uris().where(self._league_id.isNull() & (feed_of(_name()) != "fixtures"))
+        if example := homeless.first():
+            raise ValueError(f"Give a league_id for {example.uri}, or put it under league_id=<n>/.")
+
+    def _files(self) -> DataFrame:
+        uri, modified_at = F.col("_metadata.file_path"), F.col("modificationTime")
+        return self._scan.select(_plain(uri), "length", modified_at.alias("modified_at"), "content")
+
+    def _empty_files(self) -> DataFrame:
+        """Spark lists files of no bytes but does not scan them, and they must be reported."""
+        unscanned = self._uris().join(self._files().select("uri"), "uri", "left_anti")
+        return unscanned.withColumn("length", F.lit(0).cast("bigint"))
+
+    def _uris(self) -> DataFrame:
+        """The listing that Spark already holds for the scan, as a table, without leaving the JVM."""
+        jvm, paths = self._spark._jvm, self._scan._jdf.inputFiles()
+        uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths)
+        strings = jvm.org.apache.spark.sql.Encoders.STRING()
+        listed = self._spark._jsparkSession.createDataset(uris, strings).toDF()
+        return DataFrame(listed, self._spark).select(_plain(F.col("value")))
+
+    def _open(self, files: DataFrame) -> DataFrame:
+        epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+        text = F.try_validate_utf8(F.col("content").cast("string"))
+        described = files.select(
+            F.coalesce(_folder_number("file_id"), F.xxhash64("uri")).alias("file_id"),
+            self._league_id.alias("league_id"),
+            _name().alias("file_name"),
+            F.timestamp_add("MICROSECOND", F.unix_micros("modified_at"), epoch).alias("landed_at"),
+            F.coalesce(text, F.lit("")).alias("body"),
+        )
+        return open_files(described)
+
+
+def _plain(uri: Column) -> Column:
+    return F.replace(uri, F.lit(":///"), F.lit(":/")).alias("uri")
+
+
+def _folder_number(name: str) -> Column:
+    return F.regexp_extract("uri", rf".*/{name}=(-?\d+)/", 1).try_cast("bigint")
+
+
+def _name() -> Column:
     # In a URI, unlike in a form, a plus sign is no space.
-    name = F.replace(F.substring_index("uri", "/", -1), F.lit("+"), F.lit("%2B"))
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    file_id = F.coalesce(folder_number("file_id"), F.xxhash64("uri"))
-    return files.select(
-        file_id.alias("file_id"),
-        folder_number("league_id").alias("league_id"),
-        F.url_decode(name).alias("file_name"),
-        F.timestamp_add("MICROSECOND", F.unix_micros("modificationTime"), epoch).alias("landed_at"),
-        F.coalesce(F.try_validate_utf8(F.col("content").cast("string")), F.lit("")).alias("body"),
-    )
+    return F.url_decode(F.replace(F.substring_index("uri", "/", -1), F.lit("+"), F.lit("%2B")))

@@ -1,9 +1,11 @@
 """Tables as plain folders of files, laid out so that a stopped job never damages one.
 
-Every write goes to a new folder, `<table>/write=<number>-<full|add>[-<run id>]`, and counts
-only once Spark has put `_SUCCESS` in it. A table is its newest complete `full` write plus the
-complete `add` writes after it. Nothing is overwritten or removed, so a job can replace the
-table that it is reading. A table has one writer at a time.
+Every write goes to a new folder, `<table>/write=<number>-<full|add>-<run id>`, and counts only once
+it holds `_SUCCESS`. A table is its newest complete `full` write plus the complete `add` writes
+after it. Nothing is overwritten or removed, so a job can replace the table that it is reading.
+
+A write is completed only if it is the first to claim the state of the table that it was computed
+from. So of two overlapping jobs one fails, and can simply be run again.
 """
 
 from __future__ import annotations
@@ -11,9 +13,11 @@ from __future__ import annotations
 import dataclasses
 import logging
 import re
+import uuid
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from touchline.execution import new_shared_folder
 from touchline.sources.filesystem import Folder
@@ -21,10 +25,17 @@ from touchline.tables import Table
 
 log = logging.getLogger(__name__)
 
+# A growing table is compacted when it has this many writes, which bounds the work of a read.
+MAX_WRITES = 64
+
 _RUN_ID = r"[\w.-]+"
 _WRITE_NAME = re.compile(rf"write=(\d+)-(full|add)(?:-({_RUN_ID}))?")
 
 
+class ConcurrentWriteError(RuntimeError):
+    """Another job changed a table after this one had read it. Nothing was stored."""
+
+
 class _Write(NamedTuple):
     path: str
     number: int
@@ -39,6 +50,7 @@ class Warehouse:
     spark: SparkSession
     root: str
     run_id: str | None = None
+    _read_at: dict[str, int] = dataclasses.field(default_factory=dict, compare=False, repr=False)
 
     @classmethod
     def at(cls, spark: SparkSession, root: str | None = None) -> Warehouse:
@@ -67,58 +79,79 @@ class Warehouse:
 
     def read(self, table: Table) -> DataFrame:
         """The rows stored now; later writes do not show. A missing table has no rows."""
-        return self._scan(table, self._current(table.name)).select(*table.columns)
+        current = self._current(table.name)
+        self._read_at[table.name] = _version(current)
+        rows = self._scan(table, [write.path for write in current])
+        if table.key and len(current) > 1:
+            age = F.rank().over(Window.partitionBy(*table.key).orderBy(F.desc("write")))
+            rows = rows.withColumn("_age", age).where(F.col("_age") == 1)
+        return rows.select(*table.columns)
 
     def written(self, table: Table) -> DataFrame:
         """The rows that this named run wrote to `table`; none if it has not finished it."""
         path = self._own_write(self._writes(table.name))
         return self._scan(table, [path] if path else []).select(*table.columns)
 
-    def read_with_write(self, table: Table) -> DataFrame:
-        """Like `read`, with a column `write` that sorts in the order of writing."""
-        return self._scan(table, self._current(table.name)).select(*table.columns, "write")
+    def write_numbers(self, table: Table) -> list[int]:
+        """The numbers of the writes that make up the table now, oldest first."""
+        return [write.number for write in self._current(table.name)]
+
+    def read_writes(self, table: Table, numbers: list[int]) -> DataFrame:
+        """The rows of these writes, with a column `write` that sorts in the order of writing."""
+        chosen = [write.path for write in self._current(table.name) if write.number in numbers]
+        return self._scan(table, chosen).select(*table.columns, "write")
 
     def create(self, table: Table, rows: DataFrame | None = None) -> None:
         """Start `table`, empty or from `rows`, unless it exists."""
         if not self.exists(table):
+            self._read_at[table.name] = 0
             self.for_run(None).replace(table, table.empty(self.spark) if rows is None else rows)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add `rows`, creating the table on first use, and return them as stored."""
-        return self._write(table, rows, "add")
+        stored = self._write(table, rows, "add")
+        if table.sorted_by:
+            self.compact(table, MAX_WRITES)
+        return stored
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table and return them as stored."""
         return self._write(table, rows, "full")
 
     def compact(self, table: Table, min_writes: int) -> None:
-        """Rewrite a table of `min_writes` or more as one write, sorted by its first column."""
+        """Rewrite a sorted table of `min_writes` or more as one write."""
         if len(self._current(table.name)) >= min_writes:
-            key = table.columns[0]
-            rows = self.read(table).repartitionByRange(key).sortWithinPartitions(key)
-            self.for_run(None).replace(table, rows)
+            self.for_run(None).replace(table, self.read(table).repartitionByRange(table.sorted_by))
 
     def superseded(self) -> list[str]:
-        """The replaced and unfinished writes of all tables. Removing them is left to the owner."""
+        """The replaced and abandoned writes of all tables. Removing them is left to the owner."""
         paths = []
         for name in Folder(self.spark, self.root).names():
             if all(map(_WRITE_NAME.fullmatch, Folder(self.spark, self.path(name)).names())):
                 current = self._current(name)
-                paths += [write.path for write in self._writes(name) if write.path not in current]
+                past = (write for write in self._writes(name) if write.number <= _version(current))
+                paths += [write.path for write in past if write not in current]
         return paths
 
     def _write(self, table: Table, rows: DataFrame, kind: str) -> DataFrame:
+        based_on = self._read_at.pop(table.name, _version(self._current(table.name)))
         writes = self._writes(table.name)
         if self._own_write(writes):
             log.info("Run %s has already written %s", self.run_id, table.name)
             return self.written(table)
 
         number = max((write.number for write in writes), default=0) + 1
-        suffix = f"-{self.run_id}" if self.run_id else ""
-        path = f"{self.path(table.name)}/write={number:08d}-{kind}{suffix}"
-        writer = table.conform(rows).write.format(table.file_format)
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(*table.partition_by).save(path)
+        name = f"write={number:08d}-{kind}-{self.run_id or uuid.uuid4().hex}"
+        path, rows = f"{self.path(table.name)}/{name}", table.conform(rows)
+        writer = (rows.sortWithinPartitions(table.sorted_by) if table.sorted_by else rows).write
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        writer.save(path, table.file_format, partitionBy=list(table.partition_by))
+
+        winner = Folder(self.spark, self.path(f"{table.name}/_claims/{based_on}")).claim(name)
+        # The loser completes the winner's write too, in case that job stopped right after claiming.
+        Folder(self.spark, self.path(f"{table.name}/{winner}")).touch("_SUCCESS")
+        if winner != name:
+            raise ConcurrentWriteError(f"{table.name} has changed since it was read: {winner}")
 
         stored = self._scan(table, [path]).select(*table.columns)
         if log.isEnabledFor(logging.INFO):
@@ -138,13 +171,13 @@ class Warehouse:
         own = (write for write in writes if self.run_id and write.run_id == self.run_id)
         return next((write.path for write in own if self._is_complete(write)), None)
 
-    def _current(self, name: str) -> list[str]:
-        paths = []
+    def _current(self, name: str) -> list[_Write]:
+        current = []
         for write in filter(self._is_complete, reversed(self._writes(name))):
-            paths.append(write.path)
+            current.insert(0, write)
             if write.kind == "full":
                 break
-        return paths
+        return current
 
     def _is_complete(self, write: _Write) -> bool:
         return Folder(self.spark, write.path).has("_SUCCESS")
@@ -159,3 +192,7 @@ class Warehouse:
             number, kind, run_id = parts.groups()
             writes.append(_Write(f"{path}/{entry}", int(number), kind, run_id))
         return writes
+
+
+def _version(current: list[_Write]) -> int:
+    return current[-1].number if current else 0

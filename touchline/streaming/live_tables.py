@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from touchline.execution import materialize
 from touchline.operators import archives, standings
-from touchline.operators.keyed import last_per_key, stack, within_key_range
+from touchline.operators.keyed import last_per_key, near_keys, stack
+from touchline.operators.ordered import number_rows
 from touchline.operators.quality import has_teams, has_valid_score
 from touchline.sources.warehouse import Warehouse
 from touchline.tables import RAW_MATCHES, Table
@@ -26,7 +27,10 @@ MATCH_REVISIONS = Table(
         "result": _RESULT_TYPE,
         "replaced": _RESULT_TYPE,
     },
+    sorted_by="match_id",
 )
+# A batch stores the whole table of each league that it touches. A team that has just lost its last
+# result is stored once more, without `pos`, so that even an emptied table replaces the one before.
 LIVE_TABLES = Table(
     "live_tables",
     {
@@ -34,9 +38,15 @@ LIVE_TABLES = Table(
         "team": "string",
         **dict.fromkeys(("pos", *standings.TOTALS), "bigint"),
     },
+    sorted_by="league_id",
+    key=("league_id",),
 )
 
 
+def current_tables(warehouse: Warehouse) -> DataFrame:
+    return warehouse.read(LIVE_TABLES).where(F.col("p") > 0)
+
+
 def update_tables(warehouse: Warehouse, fixtures: DataFrame) -> None:
     """Add the batch's results to the stored totals, and subtract those that they replace."""
     revisions = warehouse.append(
@@ -48,12 +58,16 @@ def update_tables(warehouse: Warehouse, fixtures: DataFrame) -> None:
         signed = {total: F.col(total) * sign for total in standings.TOTALS}
         return standings.team_totals(matches).withColumns(signed)
 
-    summed = (
-        stack([warehouse.read(LIVE_TABLES), totals("result", 1), totals("replaced", -1)])
+    leagues = revisions.select(F.inline(F.array_compact(F.array("result", "replaced"))))
+    nearby = near_keys(warehouse.read(LIVE_TABLES), leagues, "league_id")
+    touched = nearby.join(leagues, nearby.league_id.eqNullSafe(leagues.league_id), "left_semi")
+    summed = materialize(
+        stack([touched.where(F.col("p") > 0), totals("result", 1), totals("replaced", -1)])
         .groupBy("league_id", "team")
         .agg(*(F.sum(total).alias(total) for total in standings.TOTALS))
     )
-    warehouse.replace(LIVE_TABLES, standings.rank_teams(summed.where(F.col("p") > 0)))
+    ranked = number_rows(summed.where(F.col("p") > 0), ["league_id"], standings.best_first(), "pos")
+    warehouse.append(LIVE_TABLES, stack([ranked, summed.where(F.col("p") == 0)]))
 
 
 def _revisions(stored: DataFrame, fixtures: DataFrame) -> DataFrame:
@@ -63,7 +77,7 @@ def _revisions(stored: DataFrame, fixtures: DataFrame) -> DataFrame:
         "match_id", *order, F.when(counts, F.struct(*_RESULT)).alias("result")
     )
     newest = materialize(last_per_key(records, ["match_id"], order))
-    earlier = within_key_range(stored, newest, "match_id").join(newest, "match_id", "left_semi")
+    earlier = near_keys(stored, newest, "match_id").join(newest, "match_id", "left_semi")
     held = last_per_key(earlier, ["match_id"], order).select(
         "match_id", F.struct(*order).alias("held"), F.col("result").alias("replaced")
     )

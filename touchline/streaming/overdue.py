@@ -5,35 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.execution import materialize
+from touchline.execution import concurrently, materialize
+from touchline.functions.times import wall_clock
 from touchline.operators import archives
-from touchline.operators.keyed import within_key_range
+from touchline.operators.keyed import first_per_key, near_keys, stack
 from touchline.sources.warehouse import Warehouse
 from touchline.tables import Table
 
 GRACE_DAYS = 10
 
-# A match waits here until it is both announced and finished, and is then only remembered by id.
-PENDING_MATCHES = Table(
-    "pending_matches",
-    {
-        "match_id": "bigint",
-        "announced": (
-            "struct<landed_at:timestamp_ntz,record_id:bigint,league_id:bigint,due_at:timestamp_ntz>"
-        ),
-        "result_at": "timestamp_ntz",
-    },
-)
-SETTLED_MATCHES = Table("settled_matches", {"match_id": "bigint"})
+_DEADLINE = {"match_id": "bigint", "league_id": "bigint", "due_at": "timestamp_ntz"}
+_RESULT = {"match_id": "bigint", "result_at": "timestamp_ntz"}
+
+# A match gets one row in each of these two: from its first announcement and its first result.
+MATCH_DEADLINES = Table("match_deadlines", _DEADLINE, sorted_by="match_id")
+RESULT_TIMES = Table("result_times", _RESULT, sorted_by="match_id")
 FEED_CLOCK = Table("fixture_feed_clock", {"landed_at": "timestamp_ntz"})
 OVERDUE_RESULTS = Table(
-    "overdue_results",
-    {
-        "match_id": "bigint",
-        "league_id": "bigint",
-        "due_at": "timestamp_ntz",
-        "result_at": "timestamp_ntz",
-    },
+    "overdue_results", {**_DEADLINE, **_RESULT}, sorted_by="match_id", key=("match_id",)
 )
 
 
@@ -41,35 +30,39 @@ def update_alerts(warehouse: Warehouse, fixtures: DataFrame, grace_days: int = G
     """Raise the alerts that have come due, and fill in results that arrived after theirs.
 
     Batches must come in the order of landing. Time is the latest `landed_at` seen, not the
-    machine's clock, so a backfill raises the same alerts as the live stream did.
+    machine's clock, so a backfill raises the same alerts as the live stream did. Only the matches
+    with news, and those whose deadline the batch passes, are looked at.
     """
-    seen = warehouse.read(PENDING_MATCHES).unionByName(_sightings(fixtures, grace_days))
-    settled = within_key_range(warehouse.read(SETTLED_MATCHES), seen, "match_id")
-    watched = materialize(
-        seen.groupBy("match_id")
-        .agg(F.min("announced").alias("announced"), F.min("result_at").alias("result_at"))
-        .join(settled, "match_id", "left_anti")
+    records = archives.fixture_records(fixtures)
+    announces = (F.col("match_status") == archives.NOT_STARTED) & F.isnotnull("match_date")
+    due_at = F.col("match_date") + F.make_dt_interval(days=F.lit(grace_days))
+    announcements = records.where(announces).withColumn("due_at", due_at)
+    finals = records.where(archives.is_finished()).withColumn("result_at", F.col("landed_at"))
+    clock = warehouse.read(FEED_CLOCK).withColumn("before", F.col("landed_at"))
+    times = stack([clock, fixtures.select("landed_at")]).agg(F.max("before"), F.max("landed_at"))
+    announced, finished, (before, now) = concurrently(
+        warehouse.spark,
+        lambda: _add_firsts(warehouse, MATCH_DEADLINES, announcements),
+        lambda: _add_firsts(warehouse, RESULT_TIMES, finals),
+        times.first,
     )
-    times = warehouse.read(FEED_CLOCK).union(fixtures.select("landed_at"))
-    now = warehouse.replace(FEED_CLOCK, times.agg(F.max("landed_at").alias("landed_at"))).scalar()
+    if now is None:
+        return
 
-    deadlines = watched.select("match_id", "announced.league_id", "announced.due_at", "result_at")
-    overdue = deadlines.where(F.col("due_at") < F.coalesce("result_at", now))
-    answered = warehouse.read(OVERDUE_RESULTS).where(F.isnotnull("result_at"))
-    is_settled = F.isnotnull("announced") & F.isnotnull("result_at")
-    # The pending matches go last, so that a replay still finds what the other writes need.
-    warehouse.replace(OVERDUE_RESULTS, answered.unionByName(overdue))
-    warehouse.append(SETTLED_MATCHES, watched.where(is_settled))
-    warehouse.replace(PENDING_MATCHES, watched.where(~is_settled))
+    watched, now = announced, wall_clock(now)
+    if before is not None:
+        deadlines = warehouse.read(MATCH_DEADLINES)
+        passed = deadlines.where(F.col("due_at").between(wall_clock(before), now))
+        answered = near_keys(deadlines, finished, "match_id").join(finished, "match_id", "left_semi")
+        watched = materialize(stack([announced, passed, answered]).distinct())
+    results = near_keys(warehouse.read(RESULT_TIMES), watched, "match_id")
+    is_overdue = F.col("due_at") < F.coalesce("result_at", now)
+    warehouse.append(OVERDUE_RESULTS, watched.join(results, "match_id", "left").where(is_overdue))
+    # The clock goes last, so that a replay passes the same deadlines.
+    warehouse.replace(FEED_CLOCK, warehouse.spark.range(1).select(now.alias("landed_at")))
 
 
-def _sightings(fixtures: DataFrame, grace_days: int) -> DataFrame:
-    announces = (F.col("match_status") == archives.NOT_STARTED) & F.isnotnull("match_date")
-    due_at = F.col("match_date") + F.make_dt_interval(days=F.lit(grace_days))
-    announcement = F.struct(*archives.ARRIVAL_ORDER, "league_id", due_at.alias("due_at"))
-    records = archives.fixture_records(fixtures).where(announces | archives.is_finished())
-    return records.select(
-        "match_id",
-        F.when(announces, announcement).alias("announced"),
-        F.when(archives.is_finished(), F.col("landed_at")).alias("result_at"),
-    )
+def _add_firsts(warehouse: Warehouse, table: Table, records: DataFrame) -> DataFrame:
+    known = near_keys(warehouse.read(table), records, "match_id")
+    firsts = first_per_key(records, ["match_id"], archives.ARRIVAL_ORDER)
+    return warehouse.append(table, firsts.join(known, "match_id", "left_anti"))

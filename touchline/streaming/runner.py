@@ -7,11 +7,11 @@ any state store.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
-from touchline.execution import scratch_scope
+from touchline.execution import scratch_scope, session_settings
 from touchline.sources.warehouse import Warehouse
 from touchline.tables import Table
 
@@ -24,11 +24,13 @@ def drain(
     name: str,
     apply_batch: Callable[[Warehouse, DataFrame], object],
     output_mode: str = "append",
+    settings: Mapping[str, str] | None = None,
 ) -> None:
     """Apply everything that has arrived since the last call, then return.
 
     Progress is kept in the warehouse under `name`. Each batch writes as a named run, so when
-    Spark replays it after a stop, the tables that it had finished are left alone.
+    Spark replays it after a stop, the tables that it had finished are left alone. `settings`
+    hold for this stream only, which copies them when it starts.
     """
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
@@ -37,13 +39,14 @@ def drain(
         with scratch_scope():
             apply_batch(Warehouse(spark, warehouse.root, f"{query_id}.{batch_id}"), batch)
 
-    query = (
+    writer = (
         stream.writeStream.foreachBatch(apply_once)
         .outputMode(output_mode)
         .option("checkpointLocation", warehouse.path(f"_checkpoints/{name}"))
         .trigger(availableNow=True)
-        .start()
     )
+    with session_settings(stream.sparkSession, settings or {}):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:
@@ -55,10 +58,5 @@ def drain_totals(totals: DataFrame, warehouse: Warehouse, table: Table) -> None:
 
     Spark opens one state store per shuffle partition, and a cluster sets thousands of those.
     """
-    settings = totals.sparkSession.conf
-    partitions = settings.get("spark.sql.shuffle.partitions")
-    settings.set("spark.sql.shuffle.partitions", STATE_PARTITIONS)
-    try:
-        drain(totals, warehouse, table.name, lambda run, rows: run.replace(table, rows), "complete")
-    finally:
-        settings.set("spark.sql.shuffle.partitions", partitions)
+    few = {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)}
+    drain(totals, warehouse, table.name, lambda run, rows: run.replace(table, rows), "complete", few)

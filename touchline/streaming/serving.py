@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from touchline.models.formula import PROBABILITIES
 from touchline.models.predictors import REFUSED, Predictor, distinct_requests
-from touchline.operators.keyed import within_key_range
+from touchline.operators.keyed import near_keys
 from touchline.sources.warehouse import Warehouse
 from touchline.tables import Table
 
@@ -18,6 +18,7 @@ STREAMED_ANSWERS = Table(
         **dict.fromkeys(PROBABILITIES, "double"),
         "verdict": "string",
     },
+    sorted_by="request_id",
 )
 FETCH_HEALTH = Table(
     "fetch_health",
@@ -33,6 +34,6 @@ FETCH_HEALTH = Table(
 
 def answer_requests(warehouse: Warehouse, matchups: DataFrame, predictor: Predictor) -> None:
     """Append an answer for each request that has none yet, however late it is repeated."""
-    answered = within_key_range(warehouse.read(STREAMED_ANSWERS), matchups, "request_id")
+    answered = near_keys(warehouse.read(STREAMED_ANSWERS), matchups, "request_id")
     waiting = distinct_requests(matchups).join(answered, "request_id", "left_anti")
     warehouse.append(STREAMED_ANSWERS, predictor.answer(waiting).fillna(REFUSED, "outcome"))

@@ -10,12 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, its column types in order, and how its files are laid out."""
+    """A table's name, its column types in order, and how its files are laid out.
+
+    A table that keeps growing is `sorted_by` the id that batches look it up by. In a table with a
+    `key`, appended rows take the place of all earlier rows with their key.
+    """
 
     name: str
     types: Mapping[str, str]
     partition_by: tuple[str, ...] = ()
     file_format: str = "parquet"
+    sorted_by: str | None = None
+    key: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -45,7 +51,7 @@ class Table:
 # (`named_by`). That is how a late, older snapshot is kept from overwriting a newer one.
 # Both are null in rows imported from elsewhere.
 LINEAGE = frozenset({"source", "named_by"})
-RECORD_PLACE = "struct<file_name:string,file_id:bigint,pos:int>"
+RECORD_PLACE = "struct<file_name:string,called_at:timestamp_ntz,file_id:bigint,pos:int>"
 
 STANDINGS_NUMBERS = (
     "team_rank",
@@ -147,18 +153,12 @@ MATCHUPS = Table(
 
 # Landing.
 
+# Each line is a JSON document. It is written as text, since Spark would rewrite its numbers.
 SNAPSHOTS = Table(
     "snapshots",
-    {
-        "league_id": "bigint",
-        "response_id": "bigint",
-        "origin": "string",
-        "records": "array<variant>",
-        "feed": "string",
-        "snapshot_date": "date",
-    },
+    {"line": "string", "feed": "string", "snapshot_date": "date"},
     partition_by=("feed", "snapshot_date"),
-    file_format="json",
+    file_format="text",
 )
 RECORD_ARCHIVE = Table(
     "record_archive",
@@ -186,7 +186,7 @@ _MATCH = {
 }
 MATCH_COLUMNS = tuple(_MATCH)
 
-RAW_MATCHES = Table("raw_matches", {**_MATCH, "source": RECORD_PLACE})
+RAW_MATCHES = Table("raw_matches", {**_MATCH, "source": RECORD_PLACE}, sorted_by="match_id")
 RAW_STANDINGS = Table(
     "raw_standings",
     {
@@ -196,6 +196,8 @@ RAW_STANDINGS = Table(
         "fetched_at": "timestamp_ntz",
         "source": RECORD_PLACE,
     },
+    sorted_by="league_id",
+    key=("league_id", "team_name"),
 )
 RAW_TOPSCORERS = Table(
     "raw_topscorers",
@@ -209,6 +211,8 @@ RAW_TOPSCORERS = Table(
         "source": RECORD_PLACE,
         "named_by": RECORD_PLACE,
     },
+    sorted_by="league_id",
+    key=("league_id", "player_id"),
 )
 STAGING = (RAW_MATCHES, RAW_STANDINGS, RAW_TOPSCORERS)
 
@@ -216,6 +220,7 @@ _FILE = {"file_id": "bigint", "league_id": "bigint", "file_name": "string", "fee
 REJECTED_RECORDS = Table(
     "rejected_records",
     {**_FILE, "pos": "int", "reason": "string", "path": "string", "record": "string"},
+    sorted_by="file_id",
 )
 LOAD_LOG = Table(
     "load_log",
@@ -225,14 +230,15 @@ LOAD_LOG = Table(
         **dict.fromkeys(("records", "rejected", "written"), "bigint"),
         "loaded_at": "timestamp_ntz",
     },
+    sorted_by="file_id",
 )
 CLEAN_MATCHES = Table("clean_matches", _MATCH)
 DROPPED_MATCHES = Table("dropped_matches", {**_MATCH, "verdict": "string"})
 
 # The star schema.
 
-DIM_TEAMS = Table("dim_teams", {"team_name": "string", "team_id": "bigint"})
-DIM_LEAGUES = Table("dim_leagues", {"league_id": "bigint"})
+DIM_TEAMS = Table("dim_teams", {"team_name": "string", "team_id": "bigint"}, sorted_by="team_id")
+DIM_LEAGUES = Table("dim_leagues", {"league_id": "bigint"}, sorted_by="league_id")
 DIM_DATES = Table(
     "dim_dates",
     {
@@ -240,6 +246,7 @@ DIM_DATES = Table(
         "pure_date": "date",
         **dict.fromkeys(("year", "month", "day", "weekday"), "int"),
     },
+    sorted_by="date_id",
 )
 FACT_MATCHES = Table(
     "fact_matches",
@@ -252,6 +259,7 @@ FACT_MATCHES = Table(
         "home_goals": "int",
         "away_goals": "int",
     },
+    sorted_by="match_id",
 )
 STAR = (FACT_MATCHES, DIM_TEAMS, DIM_DATES, DIM_LEAGUES)
 
