@@ -11,7 +11,7 @@ from touchline.functions.football import match_points
 from touchline.functions.names import team_key
 from touchline.functions.times import seconds_between, wall_clock
 from touchline.operators.keyed import stack
-from touchline.operators.pairs import pair_within
+from touchline.operators.pairs import pair_once
 from touchline.operators.quality import has_required_fields, is_clean
 from touchline.operators.results import team_results
 
@@ -56,20 +56,19 @@ def duplicate_fixtures(matches: DataFrame, hours: int = DUPLICATE_HOURS) -> Data
     )
     # A hash keeps the search for shared slots narrow; the pairs found are then compared in full.
     place = F.xxhash64("league_id", "teams", F.col("slot") + F.col("ahead"))
-    pairs = pair_within(fixtures.withColumn("place", place), ["place"])
+    pairs = pair_once(fixtures.withColumn("place", place), ["place"], F.col("ahead") == 1)
 
     one, other = F.col("one"), F.col("other")
     apart = F.abs(one["match_date"] - other["match_date"])
     return pairs.where(
-        (one["match_id"] < other["match_id"])
+        (one["match_id"] != other["match_id"])
         & (one["league_id"] == other["league_id"])
         & (one["teams"] == other["teams"])
-        & (one["slot"] + one["ahead"] == other["slot"] + other["ahead"])
-        & (F.least(one["ahead"], other["ahead"]) == 0)
+        & (one["slot"] == other["slot"] + other["ahead"])
         & (apart <= F.make_dt_interval(hours=F.lit(hours)))
     ).select(
-        one["match_id"].alias("match_id"),
-        other["match_id"].alias("other_match_id"),
+        F.least(one["match_id"], other["match_id"]).alias("match_id"),
+        F.greatest(one["match_id"], other["match_id"]).alias("other_match_id"),
         one["league_id"].alias("league_id"),
         (one["home_team"] != other["home_team"]).alias("swapped"),
         apart.cast("bigint").alias("seconds_apart"),

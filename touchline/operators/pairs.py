@@ -13,25 +13,44 @@ TILE_ROWS = 500
 
 
 def pair_within(rows: DataFrame, by: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:
-    """The ordered pairs of different rows in each group, as the structs `one` and `other`.
+    """The ordered pairs of different rows in each group, as the structs `one` and `other`."""
+    pairs = pair_once(rows, by, tile_rows=tile_rows)
+    both_ways = F.stack(F.lit(2), "one", "other", "other", "one")
+    return pairs.select(*by, both_ways.alias("one", "other"))
 
-    A group is dealt into hands of about `tile_rows` rows, and each two hands form a tile with
+
+def pair_once(
+    rows: DataFrame, by: Sequence[str], is_guest: Column | None = None, tile_rows: int = TILE_ROWS
+) -> DataFrame:
+    """Each two different rows of a group once, as `one` and `other`. Two guests make no pair.
+
+    A group is dealt into hands of about `tile_rows` rows, and each two hands form one tile with
     its own join key. So a large group is spread over the cluster, and no task holds all of it.
     The keys in `by` must not be null.
     """
+    is_guest = F.lit(False) if is_guest is None else is_guest
     sizes = rows.groupBy(*by).count().where(F.col("count") > 1)
     hands = materialize(sizes.select(*by, F.ceil(F.col("count") / tile_rows).alias("_hands")))
     row = F.struct(*(column for column in rows.columns if column not in by))
     dealt = rows.join(hands, list(by))
-    own = F.pmod(F.xxhash64(row), F.col("_hands"))
-    every = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_hands") - 1))
-
-    def side(name: str, across: Column, down: Column) -> DataFrame:
-        return dealt.select(*by, row.alias(name), across.alias("_across"), down.alias("_down"))
-
+    own, last = F.pmod(F.xxhash64(row), F.col("_hands")), F.col("_hands") - 1
+
+    def hands_up_to(end: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("bigint"), end))
+
+    ones = dealt.where(~is_guest).select(
+        *by, row.alias("one"), own.alias("_across"), hands_up_to(last).alias("_down")
+    )
+    others = dealt.select(
+        *by,
+        row.alias("other"),
+        is_guest.alias("_is_guest"),
+        hands_up_to(F.when(is_guest, last).otherwise(own)).alias("_across"),
+        own.alias("_down"),
+    )
     tile = [*by, "_across", "_down"]
     # A stated number of partitions is not coalesced, however small the rows are before pairing.
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ones = side("one", own, every).repartition(partitions, *tile)
-    pairs = ones.join(side("other", every, own), tile)
-    return pairs.where(F.col("one") != F.col("other")).select(*by, "one", "other")
+    pairs = ones.repartition(partitions, *tile).join(others, tile)
+    meets_once = F.col("_is_guest") | (F.col("_across") != F.col("_down"))
+    return pairs.where(meets_once | (F.col("one") < F.col("other"))).select(*by, "one", "other")
