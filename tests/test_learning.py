@@ -7,9 +7,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.builders import DataFolder, clean_only, match, random_season
+from tests.builders import DataFolder, clean_only, frame, match, random_season
 from tests.support import assert_same_rows, query_duckdb, rows_of
 from touchline import tables
+from touchline.models.goals import GoalModel
+from touchline.models.outcomes import OutcomeModel
 from touchline.operators import components
 from touchline.plans import learning, sql
 
@@ -75,13 +77,36 @@ def test_later_scores_and_row_order_do_not_change_predictions(spark, data, tmp_p
 
 def test_saved_models_score_new_requests_even_after_no_training(spark, data, warehouse):
     data.add(tables.RAW_MATCHES, [match(1, "A", "B", 0, 0, days=190)])
-    data.add(tables.MATCHUPS, [(1, CUTOFF, "A", "New")])
-    with pytest.raises(FileNotFoundError):
-        learning.predict_learned(spark, data, warehouse.root)
+    for kind in (OutcomeModel, GoalModel):
+        with pytest.raises(FileNotFoundError):
+            kind.load(warehouse)
     learning.learn_outcome_model(spark, data, warehouse.root)
     learning.learn_goal_model(spark, data, warehouse.root)
-    (answer,) = rows_of(learning.predict_learned(spark, data, warehouse.root))
-    assert answer[3:] == pytest.approx((1 / 3, 1 / 3, 1 / 3, 1, 1))
+    request = frame(spark, tables.MATCHUPS, [(1, CUTOFF, "A", "New")])
+    answers = GoalModel.load(warehouse).predict(OutcomeModel.load(warehouse).predict(request))
+    assert answers.first()[4:] == pytest.approx((1 / 3, 1 / 3, 1 / 3, 1, 1))
+
+
+def test_learned_answers_refuse_untrained_teams_and_train_only_once(spark, data, warehouse):
+    wins = [match(n, "A", "B", 3, 0) if n % 2 else match(n, "B", "A", 0, 2) for n in range(20)]
+    data.add(tables.RAW_MATCHES, [*wins, match(20, "A", "Late", 1, 0, days=190)])
+    pairs = ["AB", "BA", ("Late", None), ("Late", "Late"), ("Late", "a"), ("A", "Late")]
+    requests = [(number, CUTOFF, *pair) for number, pair in enumerate(pairs)]
+    data.add(tables.MATCHUPS, [*requests, requests[0]])
+    answers = rows_of(learning.predict_learned(spark, data, warehouse.root))
+    assert [row[3:5] for row in answers[:2]] == [("ok", "home_win"), ("ok", "away_win")]
+    reasons = ("missing_name", "same_team", "unknown_home", "unknown_away")
+    assert [row[3:] for row in answers[2:]] == [(reason, *[None] * 6) for reason in reasons]
+
+    data.add(tables.RAW_MATCHES, [match(n, "B", "A", 9, 0) for n in range(30, 90)])
+    assert rows_of(learning.predict_learned(spark, data, warehouse.root)) == answers
+
+
+def test_learned_answers_are_those_of_the_two_models(spark, sample, warehouse):
+    answers = learning.predict_learned(spark, sample, warehouse.root).where("verdict = 'ok'")
+    asked = answers.select("request_id", "home_team", "away_team")
+    expected = GoalModel.load(warehouse).predict(OutcomeModel.load(warehouse).predict(asked))
+    assert_same_rows(rows_of(answers, *expected.columns), rows_of(expected))
 
 
 def test_style_clusters_are_tight_and_repeatable(spark, sample):

@@ -49,6 +49,10 @@ class GoalModel:
             model = cls(model.home_rate, model.away_rate, factors)
         return model
 
+    @staticmethod
+    def is_saved(warehouse: Warehouse) -> bool:
+        return warehouse.exists(RATES) and warehouse.exists(FACTORS)
+
     @classmethod
     def load(cls, warehouse: Warehouse) -> GoalModel:
         rates = warehouse.read(RATES).first()
@@ -66,11 +70,18 @@ class GoalModel:
 
     def predict(self, matchups: DataFrame) -> DataFrame:
         """Add `xg_home` and `xg_away`. A team never seen counts as average."""
-        return self._with_factors(matchups).select(
-            *matchups.columns,
-            (self.home_rate * F.col("home_attack") * F.col("away_defence")).alias("xg_home"),
-            (self.away_rate * F.col("away_attack") * F.col("home_defence")).alias("xg_away"),
+        home, away = (
+            F.struct(*(F.col(f"{side}_{name}").alias(name) for name in ("attack", "defence")))
+            for side in ("home", "away")
         )
+        return self._with_factors(matchups).select(*matchups.columns, *self.goals(home, away))
+
+    def goals(self, home: Column, away: Column) -> list[Column]:
+        """`xg_home` and `xg_away`, given each side's `attack` and `defence` as a struct."""
+        return [
+            (self.home_rate * home["attack"] * away["defence"]).alias("xg_home"),
+            (self.away_rate * away["attack"] * home["defence"]).alias("xg_away"),
+        ]
 
     def tally(self, clean: DataFrame) -> DataFrame:
         """Per team: goals `scored` and `conceded`, and what an average team would expect."""

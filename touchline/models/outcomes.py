@@ -51,6 +51,10 @@ class OutcomeModel:
         ]
         return cls(weights, goals.factors_of(tallies))
 
+    @staticmethod
+    def is_saved(warehouse: Warehouse) -> bool:
+        return warehouse.exists(WEIGHTS) and warehouse.exists(FACTORS)
+
     @classmethod
     def load(cls, warehouse: Warehouse) -> OutcomeModel:
         saved = warehouse.read(WEIGHTS).first()
@@ -68,13 +72,19 @@ class OutcomeModel:
 
     def predict(self, matchups: DataFrame) -> DataFrame:
         """Add `p_home`, `p_draw` and `p_away`. A team never seen counts as average."""
+        edges = goals.GoalModel(1.0, 1.0, self.factors).predict(matchups)
+        return edges.select(*matchups.columns, *self._shares(F.col("xg_home"), F.col("xg_away")))
+
+    def probabilities(self, home: Column, away: Column) -> list[Column]:
+        """The three probabilities, given each side's `attack` and `defence` as a struct."""
+        return self._shares(home["attack"] * away["defence"], away["attack"] * home["defence"])
+
+    def _shares(self, home_edge: Column, away_edge: Column) -> list[Column]:
         odds = [
-            F.exp(intercept + home * F.log("xg_home") + away * F.log("xg_away"))
+            F.exp(intercept + home * F.log(home_edge) + away * F.log(away_edge))
             for intercept, home, away in self.weights
         ]
-        shares = [(each / sum(odds)).alias(name) for name, each in zip(PROBABILITIES, odds)]
-        relative = goals.GoalModel(1.0, 1.0, self.factors)
-        return relative.predict(matchups).select(*matchups.columns, *shares)
+        return [(each / sum(odds)).alias(name) for name, each in zip(PROBABILITIES, odds)]
 
 
 def _training_cells(clean: DataFrame, tallies: DataFrame, average: goals.GoalModel) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -36,16 +37,8 @@ class Predictor:
 
     def look_up(self, matchups: DataFrame) -> DataFrame:
         """Add the formula's inputs and a `verdict`: 'ok', or why the matchup is refused."""
-        faults = {
-            "same_team": F.col("home_team") == F.col("away_team"),
-            "unknown_home": F.isnull("hw"),
-            "unknown_away": F.isnull("aw"),
-        }
-        verdict = F.when(~has_teams(), "missing_name")
-        for check in self.checks:
-            verdict = verdict.when(faults[check], check)
         found = join_sides(matchups, self.teams, self.home_inputs, self.away_inputs)
-        return found.withColumn("verdict", verdict.otherwise(OK))
+        return found.withColumn("verdict", verdict(self.checks, F.col("hw"), F.col("aw")))
 
     def accepted(self, matchups: DataFrame) -> DataFrame:
         """The matchups of two different known teams, with the formula's inputs."""
@@ -63,6 +56,19 @@ class Predictor:
         return self.formula.forecast(self.look_up(matchups).withColumns(blanked))
 
 
+def verdict(checks: Sequence[str], home_input: Column, away_input: Column) -> Column:
+    """'ok', 'missing_name' or the first failed check. An unknown team's input is null."""
+    faults = {
+        "same_team": F.col("home_team") == F.col("away_team"),
+        "unknown_home": home_input.isNull(),
+        "unknown_away": away_input.isNull(),
+    }
+    reason = F.when(~has_teams(), "missing_name")
+    for check in checks:
+        reason = reason.when(faults[check], check)
+    return reason.otherwise(OK)
+
+
 def live_predictor(
     matches: DataFrame, rules: profiles.ProfileRules = profiles.DEFAULT_RULES
 ) -> Predictor:

@@ -7,8 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline import tables
+from touchline.execution import concurrently
 from touchline.functions.football import match_result
-from touchline.models import curve, elo, predictors, strength, styles
+from touchline.models import curve, elo, learned, predictors, strength, styles
 from touchline.models.evaluation import HOLDOUT_START, split_at
 from touchline.models.formula import PROBABILITIES
 from touchline.models.goals import GoalModel
@@ -47,11 +48,27 @@ def learn_goal_model(
     return predictions.select("match_id", "home_goals", "away_goals", "xg_home", "xg_away")
 
 
-def predict_learned(spark: SparkSession, data_dir: str, warehouse_dir: str) -> DataFrame:
-    """Predict the requested matchups with the two models saved in a warehouse."""
+def predict_learned(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    cutoff: date = HOLDOUT_START,
+) -> DataFrame:
+    """Answer each requested matchup with the outcome and goal models saved in a warehouse.
+
+    A model that is not saved there yet is first trained on the clean matches before `cutoff`.
+    A team that the models never saw is refused, and `verdict` says so.
+    """
     warehouse = Warehouse.at(spark, warehouse_dir)
+
+    def saved(kind: type[OutcomeModel] | type[GoalModel]) -> OutcomeModel | GoalModel:
+        if not kind.is_saved(warehouse):
+            kind.fit(split_at(clean_matches(spark, data_dir), cutoff)[0]).save(warehouse)
+        return kind.load(warehouse)
+
+    models = concurrently(spark, lambda: saved(OutcomeModel), lambda: saved(GoalModel))
     requests = predictors.distinct_requests(read_table(spark, data_dir, tables.MATCHUPS))
-    return GoalModel.load(warehouse).predict(OutcomeModel.load(warehouse).predict(requests))
+    return learned.answer(requests, *models)
 
 
 def learn_probability_curve(spark: SparkSession, data_dir: str) -> DataFrame:
