@@ -4,9 +4,19 @@ import json
 
 import pytest
 
-from tests.builders import DataFolder, call, entry_json, fixture_json, scorer_json, standings_json
-from tests.support import rows_of
+from tests.builders import (
+    DataFolder,
+    call,
+    entry_json,
+    fixture_json,
+    frame,
+    scorer_json,
+    standings_json,
+)
+from tests.support import in_order, rows_of
 from touchline import tables
+from touchline.jobs import backlog
+from touchline.jobs.refresh import Refresh
 from touchline.plans import feed_health, ingestion, reports, star_schema, streams
 from touchline.sources.warehouse import Warehouse
 
@@ -95,3 +105,74 @@ def test_a_stopped_batch_of_files_is_resumed_and_no_file_is_read_twice(
         facts = streams.stream_refresh(spark, data, root, str(folder))
         assert rows_of(facts, "match_id") == [(1,), (2,), (3,)]
     assert rows_of(Warehouse.at(spark, root).read(tables.LOAD_LOG), "written") == [(1,)] * 3
+
+
+def drop(folder, name: str, records) -> None:
+    folder.mkdir(parents=True, exist_ok=True)
+    (folder / name).write_text(records if isinstance(records, str) else json.dumps(records))
+
+
+def test_the_daily_run_takes_in_loose_files_that_it_does_not_replace(
+    spark, data, warehouse, tmp_path
+):
+    def run() -> list:
+        totals = star_schema.daily_refresh(spark, data, warehouse.root, str(root), count_files=True)
+        columns = ("league_id", "new_files", "caught_up_files", "facts", "standings_points")
+        return rows_of(totals, *columns)
+
+    root = tmp_path / "landing"
+    drop(root / "league_id=1", "fixtures_2025-03-01.json", [fixture_json(1)])
+    drop(root / "league_id=1", "fixtures_2025-03-02.json", [fixture_json(9)])
+    drop(root / "league_id=1", "fixtures_2025-03-03.json.tmp", [fixture_json(8)])
+    drop(root / "league_id=2", "fixtures_2025-03-02.json", "")
+    calls = [call(1, "fixtures", 2, [fixture_json(2)]), call(2, "standings", 2, table_with(6))]
+    data.add(tables.API_RESPONSES, calls)
+    assert run() == [(1, 2, 1, 2, 6), (2, 0, 1, 0, 0)]
+
+    drop(root / "league_id=1", "standings_2025-03-01.json", table_with(3))
+    assert run() == [(1, 2, 1, 2, 6)]
+    assert run() == [(1, 2, 0, 2, 6)]
+    assert rows_of(warehouse.read(tables.FACT_MATCHES), "match_id") == [(1,), (2,)]
+    assert rows_of(warehouse.read(tables.REJECTED_RECORDS), "league_id") == [(2,)]
+
+
+@pytest.mark.parametrize("stops_at", [backlog.BATCH_FILES, backlog.LOADED_FILES])
+def test_a_night_that_fails_after_landing_is_made_good(
+    spark, data, warehouse, tmp_path, fail_writing, stops_at
+):
+    root = tmp_path / "landing"
+    drop(root, "fixtures_2025-03-01.json", [fixture_json(1)])
+    drop(root, "fixtures_2025-03-02.json", [fixture_json(9)])
+    calls = frame(spark, tables.API_RESPONSES, [call(1, "fixtures", 2, [fixture_json(2)])])
+    fail_writing(stops_at)
+    with pytest.raises(OSError, match="simulated stop"):
+        failing = Refresh(warehouse, ingestion.LOAD_TIME, retries=0)
+        failing.from_responses(calls, Warehouse.at(spark, str(root)), league_id=1)
+
+    data.add(tables.API_RESPONSES, [call(2, "fixtures", 3, [fixture_json(3)])])
+    star_schema.daily_refresh(spark, data, warehouse.root, str(root), league_id=1)
+    assert rows_of(warehouse.read(tables.FACT_MATCHES), "match_id") == [(1,), (2,), (3,)]
+
+
+def test_each_flat_folder_gives_its_league_whatever_its_name(spark, warehouse, tmp_path):
+    def run(folders: dict) -> list:
+        report = star_schema.league_folder_refresh(spark, folders, warehouse.root)
+        return rows_of(report, "league_id", "team", "origin", "pts", "top_scorer_id")
+
+    first, second = tmp_path / "z [é] 100%", tmp_path / "league_id=9"
+    drop(first, "fixtures_2025-03-01.json", [fixture_json(1, goals=(2, 0), league=None)])
+    drop(first, "standings_2025-03-01.json", table_with(3))
+    drop(first, "topscorers_2025-03-01.json", [scorer_json(3), scorer_json(4, assists=1)])
+    drop(second, "fixtures_2025-03-01.json", [fixture_json(1), fixture_json(2, league=2)])
+    drop(second, "standings_2025-03-01.json", "")
+    computed = [("Alder", "computed", 3, None), ("Birch", "computed", 0, None)]
+    others = [(league, *row) for league in (None, 2) for row in computed]
+    folders = {f"{second}/": 2, str(first): 1}
+    assert run(folders) == in_order([*others, (1, "Alder", "official", 3, 4)])
+
+    drop(first, "standings_2025-03-01.json", table_with(6))
+    assert run(folders) == in_order([*others, (1, "Alder", "official", 6, 4)])
+    assert rows_of(warehouse.read(tables.REJECTED_RECORDS), "league_id", "pos") == [(2, -1)]
+    assert warehouse.read(tables.FACT_MATCHES).count() == 2
+    with pytest.raises(ValueError, match="has no league"):
+        run({str(first): None})

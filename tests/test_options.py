@@ -1,5 +1,7 @@
 """Options whose defaults keep the usual results."""
 
+import json
+
 from tests.builders import landed_file, match, scorer_json
 from tests.support import rows_of
 from touchline import tables
@@ -22,6 +24,26 @@ def test_reports_over_all_leagues(spark, data):
     assert rows_of(official, "team", "origin") == [("Alder", "official")]
 
 
+def test_published_reports_are_json_with_their_own_columns_and_are_replaced(spark, data, tmp_path):
+    data.add(tables.RAW_MATCHES, [match(1, "Étoile", None, 1, 0, days=None)])
+    data.add(tables.RAW_TOPSCORERS, [(1, 1, "Ash", "Alder", 2, 0, 1)])
+    reports.publish_overall_reports(spark, data, str(tmp_path / "reports"))
+    (file,) = (tmp_path / "reports" / "matches").rglob("*.json")
+    values = [1, 1, 1, None, "Étoile", None, 1, 0]
+    assert json.loads(file.read_text("utf-8")) == dict(zip(tables.MATCHES_REPORT.columns, values))
+
+    data.add(tables.RAW_MATCHES, [match(2, "Birch", "Étoile", 3, 0, league=2)])
+    published = reports.publish_overall_reports(spark, data, str(tmp_path / "reports"))
+    assert rows_of(published, "report", "pos", "match_id", "team", "gd") == [
+        ("matches", 1, 1, None, None),
+        ("matches", 2, 2, None, None),
+        ("scorers", 1, None, "Alder", None),
+        ("table", 1, None, "Birch", "+3"),
+        ("table", 2, None, "Étoile", "-2"),
+        ("table", 3, None, None, "-1"),
+    ]
+
+
 def test_wide_team_keys_resolve_in_the_dimension(spark, data, warehouse):
     data.add(tables.RAW_MATCHES, MATCHES)
     facts = star_schema.build_star_schema(spark, data, warehouse.root, wide_keys=True)

@@ -77,7 +77,7 @@ def test_a_read_looks_at_boundedly_many_writes(spark, warehouse, monkeypatch):
     for points in range(10):
         entry = {"league_id": points % 2, "team_name": "Alder", "points": points}
         warehouse.append(tables.RAW_STANDINGS, frame(spark, tables.RAW_STANDINGS, [entry]))
-        assert len(warehouse.write_numbers(tables.RAW_STANDINGS)) < 4
+        assert len(warehouse.writes(tables.RAW_STANDINGS)) < 4
     assert rows_of(warehouse.read(tables.RAW_STANDINGS), "league_id", "points") == [(0, 8), (1, 9)]
 
 
@@ -153,7 +153,7 @@ def test_payloads_are_scanned_once_and_shuffled_at_most_once(spark, data, tmp_pa
     extract = responses.daily_snapshots(read_table(spark, data, tables.API_RESPONSES))
     assert re.findall("FileScan|Exchange", plan(extract)) == ["Exchange", "FileScan"]
     (tmp_path / "fixtures_1.json").write_text("[]")
-    loose = plan(landing.open_folder(spark, str(tmp_path)).snapshots())
+    loose = plan(landing.LandingFolder(spark, str(tmp_path)).snapshots())
     assert "content" in re.search("Exchange|FileScan.*", loose)[0]
 
 

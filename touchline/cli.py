@@ -41,8 +41,8 @@ _MODULES = (
 )
 
 
-def json_file(path: str) -> dict[str, str]:
-    """Connection properties come from a file, so that no password shows in the process list."""
+def json_file(path: str) -> dict:
+    """Mappings come from a file: they can be long, and no password shows in the process list."""
     return json.loads(Path(path).read_text(encoding="utf-8"))
 
 
@@ -54,14 +54,17 @@ _OPTION_KINDS = {
     "date": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     "datetime": {"type": datetime.fromisoformat, "metavar": "ISO_TIME"},
     "dict[str, str]": {"type": json_file, "metavar": "JSON_FILE"},
+    "dict[str, int | None]": {"type": json_file, "metavar": "JSON_FILE"},
 }
 _OPTION_HELP = {
     "data_dir": "a folder of input tables, or a warehouse; default: the warehouse",
     "warehouse_dir": "the warehouse that the job keeps its tables in",
     "landing_dir": "a folder of JSON snapshots",
+    "reports_dir": "the folder that the reports are published in",
     "league_id": "the league of landed files that lie in no folder league_id=<n>",
     "all_leagues": "one list over all leagues instead of one per league",
-    "wide_keys": "64-bit team keys; all jobs on a warehouse must agree on this",
+    "wide_keys": "move the warehouse to 64-bit team keys, for good",
+    "folders": "an object that maps each flat landing folder to its league id",
     "loaded_at": "the load time to record; default: now, in UTC",
     "run_id": "a name for this run; give it again to resume after a stop",
     "files_per_batch": "the most files in one micro-batch; default: all that are new",

@@ -4,20 +4,22 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 from typing import TypeVar
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from touchline.execution import with_retries
-from touchline.jobs import extract, staging, star
-from touchline.operators import quality
-from touchline.sources.landing import ExtractedFolder
+from touchline.jobs import backlog, extract, staging, star
+from touchline.operators import feeds, quality
+from touchline.operators.keyed import stack
+from touchline.sources.landing import LandingFolder
 from touchline.sources.warehouse import Warehouse
-from touchline.tables import LOAD_LOG, RAW_MATCHES
+from touchline.tables import RAW_MATCHES
 
 log = logging.getLogger(__name__)
 
@@ -37,7 +39,6 @@ class Refresh:
     warehouse: Warehouse
     loaded_at: datetime
     run_id: str | None = None
-    wide_keys: bool = False
     retries: int = 3
     retry_delay_seconds: float = 10.0
 
@@ -45,23 +46,36 @@ class Refresh:
         self.run_id = self.run_id or uuid.uuid4().hex
 
     def from_responses(
-        self, responses: DataFrame, landing: Warehouse, fallback: DataFrame | None = None
-    ) -> None:
-        """Land the responses as snapshots, then load all that are landed and not loaded yet."""
+        self,
+        responses: DataFrame,
+        landing: Warehouse,
+        fallback: DataFrame | None = None,
+        league_id: int | None = None,
+    ) -> DataFrame:
+        """Land the responses as snapshots, then load all that has landed and is not loaded yet.
+
+        Returns each such file's league_id and file_name, and whether it `is_new` in this run.
+        """
         own = landing.for_run(self.run_id)
-        self._step("extract", lambda: extract.land_snapshots(own, responses, fallback))
+        landed = self._step("extract", lambda: extract.land_snapshots(own, responses, fallback))
+        folder = LandingFolder(landing.spark, landing.root, league_id)
+        folder.require_leagues()
+        files = [feeds.open_extracted(landed).withColumn("is_new", F.lit(True))]
 
-        def load() -> None:
-            if backlog := ExtractedFolder(landing).backlog(self.warehouse, LOAD_LOG):
-                run, snapshots = self.warehouse.for_run(backlog[0]), backlog[1]
-                staging.load_snapshots(run, snapshots, self.loaded_at, staging.BY_DATE_AND_LEAGUE)
+        def load(run: Warehouse, snapshots: DataFrame) -> None:
+            order = staging.BY_DATE_AND_LEAGUE
+            files.append(staging.load_snapshots(run, snapshots, self.loaded_at, order))
 
-        self._load_and_transform(load, STEPS[-1])
+        self._load_and_transform(partial(backlog.take_in, self.warehouse, folder, load), STEPS[-1])
+        is_new = F.count("is_new") > 0
+        return stack(files).groupBy("league_id", "file_name").agg(is_new.alias("is_new"))
 
-    def from_snapshots(self, snapshots: DataFrame, until: str = STEPS[-1]) -> None:
+    def from_snapshots(
+        self, snapshots: DataFrame, order: Sequence[str] = staging.BY_NAME, until: str = STEPS[-1]
+    ) -> None:
         """Load snapshots into staging and bring the star schema up to date, through `until`."""
         run = self.warehouse.for_run(self.run_id)
-        load = partial(staging.load_snapshots, run, snapshots, self.loaded_at)
+        load = partial(staging.load_snapshots, run, snapshots, self.loaded_at, order)
         self._load_and_transform(load, until)
 
     def _load_and_transform(self, load: Callable[[], object], until: str) -> None:
@@ -73,8 +87,8 @@ class Refresh:
 
         actions = {
             "load": load,
-            "dimensions": lambda: star.replace_dimensions(run, clean(), self.wide_keys),
-            "facts": lambda: star.append_facts(run, clean(), self.wide_keys),
+            "dimensions": lambda: star.replace_dimensions(run, clean()),
+            "facts": lambda: star.append_facts(run, clean()),
         }
         for name in STEPS[: STEPS.index(until) + 1]:
             self._step(name, actions[name])

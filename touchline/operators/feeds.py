@@ -122,6 +122,7 @@ def open_extracted(extracted: DataFrame) -> DataFrame:
         snapshot_file_name(F.col("feed"), F.col("snapshot_date")).alias("file_name"),
         "feed",
         "called_at",
+        F.col("called_at").alias("landed_at"),
         F.col("records").alias("body"),
     )
 

@@ -54,20 +54,28 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def league_totals(
-    matches: DataFrame, standings: DataFrame, scorers: DataFrame, facts: DataFrame
+    matches: DataFrame,
+    standings: DataFrame,
+    scorers: DataFrame,
+    facts: DataFrame,
+    files: DataFrame | None = None,
 ) -> DataFrame:
-    """Control totals of staging and facts per league, the unknown league included."""
+    """Control totals of staging, facts and a run's `files` per league, the unknown one included."""
     one = F.lit(1)
-    rows = stack(
-        [
-            matches.select("league_id", one.alias("staged_matches")),
-            standings.select("league_id", one.alias("staged_standings"), "points"),
-            scorers.select("league_id", one.alias("staged_scorers"), "goals"),
-            facts.select("league_id", one.alias("facts"), _goals().alias("fact_goals")),
-        ]
-    ).withColumnsRenamed({"points": "standings_points", "goals": "scorer_goals"})
+    parts = [
+        matches.select("league_id", one.alias("staged_matches")),
+        standings.select("league_id", one.alias("staged_standings"), "points"),
+        scorers.select("league_id", one.alias("staged_scorers"), "goals"),
+        facts.select("league_id", one.alias("facts"), _goals().alias("fact_goals")),
+    ]
     counts = ("staged_matches", "staged_standings", "staged_scorers", "facts")
     sums = ("fact_goals", "standings_points", "scorer_goals")
+    if files is not None:
+        new = F.col("is_new").cast("int")
+        kinds = {"new_files": new, "caught_up_files": 1 - new}
+        parts.append(files.withColumns(kinds))
+        counts = (*kinds, *counts)
+    rows = stack(parts).withColumnsRenamed({"points": "standings_points", "goals": "scorer_goals"})
     return rows.groupBy("league_id").agg(*map(_sum_or_zero, counts + sums))
 
 

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline import tables
 from touchline.execution import concurrently
 from touchline.operators import feeds, quality
-from touchline.sources import landing
 from touchline.sources.filesystem import Folder
 from touchline.sources.inputs import has_table, read_table, use_all_cores
+from touchline.sources.landing import LandingFolder
 from touchline.sources.warehouse import Warehouse
 from touchline.tables import Table
 
@@ -20,6 +20,13 @@ def staged_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, tables.RAW_MATCHES).select(*tables.MATCH_COLUMNS)
 
 
+def own_or_given_matches(warehouse: Warehouse, data_dir: str) -> DataFrame:
+    """A warehouse's staged matches, or those of `data_dir` if it has no such table."""
+    if warehouse.exists(tables.RAW_MATCHES):
+        return warehouse.read(tables.RAW_MATCHES)
+    return read_table(warehouse.spark, data_dir, tables.RAW_MATCHES)
+
+
 def clean_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.clean(staged_matches(spark, data_dir))
 
@@ -41,7 +48,7 @@ def landed_snapshots(
 ) -> DataFrame:
     """The snapshots of a landing folder if one is given, otherwise those of `snapshot_files`."""
     if landing_dir:
-        folder = landing.open_folder(spark, landing_dir, league_id)
+        folder = LandingFolder(spark, landing_dir, league_id)
         if needs_leagues:
             folder.require_leagues()
         return folder.snapshots()

@@ -12,9 +12,14 @@ from touchline.execution import materialize
 from touchline.functions.file_names import snapshot_date_of
 from touchline.jobs import extract, staging
 from touchline.operators import archives, feeds, responses
-from touchline.plans._inputs import landed_snapshots, logged_calls, warehouse_with
-from touchline.sources import landing
+from touchline.plans._inputs import (
+    landed_snapshots,
+    logged_calls,
+    own_or_given_matches,
+    warehouse_with,
+)
 from touchline.sources.inputs import has_table, read_table
+from touchline.sources.landing import LandingFolder
 from touchline.sources.warehouse import Warehouse
 
 # A fixed default keeps library calls repeatable. The command line passes the current time.
@@ -55,7 +60,7 @@ def archive_landing(
 
     Small JSON files are slow to query; the archive is Parquet, partitioned by feed and date.
     """
-    snapshots = landing.open_folder(spark, landing_dir).snapshots()
+    snapshots = LandingFolder(spark, landing_dir).snapshots()
     return staging.archive_records(Warehouse.at(spark, warehouse_dir), snapshots)
 
 
@@ -228,10 +233,9 @@ def merge_match_corrections(
     staging; `action` says whether a row was inserted, updated or left unchanged.
     """
     warehouse = Warehouse.at(spark, warehouse_dir)
-    staged_in = warehouse.root if warehouse.exists(tables.RAW_MATCHES) else data_dir
     merged = staging.apply_corrections(
         warehouse,
-        read_table(spark, staged_in, tables.RAW_MATCHES),
+        own_or_given_matches(warehouse, data_dir),
         read_table(spark, data_dir, tables.FIXTURE_FEED),
     )
     return merged.drop(*tables.LINEAGE)

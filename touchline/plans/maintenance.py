@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline import tables
+from touchline.jobs import backlog, repairs, staging
 from touchline.jobs.star import summarize
+from touchline.operators.repairs import key_report
+from touchline.plans._inputs import own_or_given_matches
+from touchline.sources.inputs import read_table
 from touchline.sources.warehouse import Warehouse
-from touchline.streaming import live_tables, loads, overdue, serving
+from touchline.streaming import live_tables, overdue, serving
 
 _APPENDED_TO = (
     *tables.STAGING,
@@ -16,7 +20,7 @@ _APPENDED_TO = (
     *tables.STAR,
     live_tables.MATCH_REVISIONS,
     live_tables.LIVE_TABLES,
-    loads.LOADED_FILES,
+    backlog.LOADED_FILES,
     overdue.MATCH_DEADLINES,
     overdue.RESULT_TIMES,
     overdue.OVERDUE_RESULTS,
@@ -39,3 +43,36 @@ def compact_warehouse(spark: SparkSession, warehouse_dir: str, min_writes: int =
     for table in _APPENDED_TO:
         warehouse.compact(table, min_writes)
     return spark.createDataFrame([(path,) for path in warehouse.superseded()], "folder string")
+
+
+def repair_fact_table(spark: SparkSession, data_dir: str, warehouse_dir: str) -> DataFrame:
+    """Bring the facts in line with the final scores of `fixture_feed`, and list what changed.
+
+    Loads only add facts, so late scores, corrections and ids loaded twice pile up. This corrects
+    staging and rebuilds the star schema from it. Each match that had or has a fact is returned
+    with its `action`: removed, added, corrected, deduplicated or kept. After a stop, run it again.
+    """
+    warehouse = _with_star_schema(spark, warehouse_dir)
+    fixture_feed = read_table(spark, data_dir, tables.FIXTURE_FEED)
+    staged = own_or_given_matches(warehouse, data_dir)
+    corrected = staging.apply_corrections(warehouse, staged, fixture_feed)
+    return repairs.rebuild_star(warehouse, corrected)
+
+
+def migrate_team_keys(spark: SparkSession, data_dir: str, warehouse_dir: str) -> DataFrame:
+    """Move a star schema to 64-bit team keys, parting the teams whose 31-bit keys collide.
+
+    All later loads into the warehouse use the new keys. Running it again completes a stopped
+    migration and otherwise changes nothing. Returns each team's old and new key, with its facts.
+    """
+    warehouse = _with_star_schema(spark, warehouse_dir)
+    repairs.widen_team_keys(warehouse, own_or_given_matches(warehouse, data_dir))
+    reported = (tables.DIM_TEAMS, tables.TEAM_KEY_CHANGES, tables.FACT_MATCHES)
+    return key_report(*map(warehouse.read, reported))
+
+
+def _with_star_schema(spark: SparkSession, warehouse_dir: str) -> Warehouse:
+    warehouse = Warehouse.at(spark, warehouse_dir)
+    if not warehouse.exists(tables.FACT_MATCHES):
+        raise FileNotFoundError(f"The warehouse {warehouse_dir} has no fact table.")
+    return warehouse

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline import tables
+from touchline.execution import concurrently
 from touchline.operators import results, scorers, standings, summaries
+from touchline.operators.keyed import stack
 from touchline.plans._inputs import clean_matches, contests, staged_matches
 from touchline.sources.inputs import read_table
+from touchline.sources.warehouse import Warehouse
 
 
 def team_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +78,29 @@ def top_scorers(
     return scorers.top_scorers(staged, count, _groups(all_leagues))
 
 
+def publish_overall_reports(
+    spark: SparkSession, data_dir: str, reports_dir: str | None = None
+) -> DataFrame:
+    """Publish the newest matches, one table of all teams and the best scorers, across leagues.
+
+    They go to `reports_dir` as the JSON tables `matches`, `table` and `scorers`, each replacing
+    its last edition at once. Returns the published rows; `report` says which one a row is from.
+    """
+    shelf = Warehouse.at(spark, reports_dir)
+
+    def publish(table: tables.Table, report: Callable[..., DataFrame]) -> DataFrame:
+        published = shelf.replace(table, report(spark, data_dir, all_leagues=True))
+        return published.select(F.lit(table.name).alias("report"), "*")
+
+    editions = concurrently(
+        spark,
+        lambda: publish(tables.MATCHES_REPORT, recent_matches),
+        lambda: publish(tables.TABLE_REPORT, league_table),
+        lambda: publish(tables.SCORERS_REPORT, top_scorers),
+    )
+    return stack(editions)
+
+
 def scorer_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number every staged scorer across all leagues, most goals and then most assists first."""
     return scorers.overall_ranking(read_table(spark, data_dir, tables.RAW_TOPSCORERS))

@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from touchline import tables
 from touchline.execution import concurrently, materialize
 from touchline.jobs.refresh import Refresh
-from touchline.jobs.star import build_star, summarize
-from touchline.operators import quality, star, summaries
+from touchline.jobs.repairs import widen_team_keys
+from touchline.jobs.staging import BY_DATE_AND_LEAGUE
+from touchline.jobs.star import build_star, has_wide_keys, summarize
+from touchline.operators import quality, scorers, standings, star, summaries
 from touchline.plans._inputs import clean_matches, landed_snapshots, staged_matches, warehouse_with
 from touchline.plans.ingestion import LOAD_TIME
 from touchline.sources.database import Database
 from touchline.sources.inputs import has_table, read_table
+from touchline.sources.landing import league_folders
 from touchline.sources.warehouse import Warehouse
 
 
@@ -38,15 +41,14 @@ def quality_gate(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
     return written.select("match_id", "league_id", "verdict")
 
 
-def dim_teams(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, wide_keys: bool = False
-) -> DataFrame:
+def dim_teams(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replace the team dimension: each name in a clean match, with its key.
 
     The key is a hash of the name, so stored facts still resolve after a rebuild.
     """
-    teams = star.team_dimension(clean_matches(spark, data_dir), wide_keys)
-    return Warehouse.at(spark, warehouse_dir).replace(tables.DIM_TEAMS, teams)
+    warehouse = Warehouse.at(spark, warehouse_dir)
+    teams = star.team_dimension(clean_matches(spark, data_dir), has_wide_keys(warehouse))
+    return warehouse.replace(tables.DIM_TEAMS, teams)
 
 
 def dim_leagues(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -64,9 +66,14 @@ def dim_dates(spark: SparkSession, data_dir: str, warehouse_dir: str | None = No
 def build_star_schema(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, wide_keys: bool = False
 ) -> DataFrame:
-    """Build the three dimensions and the facts from the staged matches; return the facts."""
-    warehouse = Warehouse.at(spark, warehouse_dir)
-    return build_star(warehouse, staged_matches(spark, data_dir), wide_keys)
+    """Build the three dimensions and the facts from the staged matches; return the facts.
+
+    `wide_keys` first moves the warehouse to 64-bit team keys, as `migrate_team_keys` does.
+    """
+    warehouse, matches = Warehouse.at(spark, warehouse_dir), staged_matches(spark, data_dir)
+    if wide_keys:
+        widen_team_keys(warehouse, matches)
+    return build_star(warehouse, matches)
 
 
 def build_star_in_database(
@@ -84,7 +91,7 @@ def build_star_in_database(
 
 
 def incremental_fact_load(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, wide_keys: bool = False
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Append the clean matches that the fact table lacks, and return what was appended.
 
@@ -95,8 +102,8 @@ def incremental_fact_load(
     loaded = warehouse.read(tables.FACT_MATCHES).select("match_id")
     if has_table(spark, data_dir, tables.FACT_KEYS):
         loaded = loaded.union(read_table(spark, data_dir, tables.FACT_KEYS))
-    new = star.new_facts(star.facts(clean_matches(spark, data_dir), wide_keys=wide_keys), loaded)
-    return warehouse.append(tables.FACT_MATCHES, new)
+    facts = star.facts(clean_matches(spark, data_dir), wide_keys=has_wide_keys(warehouse))
+    return warehouse.append(tables.FACT_MATCHES, star.new_facts(facts, loaded))
 
 
 def daily_refresh(
@@ -106,20 +113,25 @@ def daily_refresh(
     landing_dir: str | None = None,
     loaded_at: datetime = LOAD_TIME,
     run_id: str | None = None,
-    wide_keys: bool = False,
+    league_id: int | None = None,
+    count_files: bool = False,
 ) -> DataFrame:
     """The daily run from provider responses to the star schema; returns totals per league.
 
-    It also loads what earlier runs landed and did not load, so a failed night heals itself.
+    It also loads whatever else lies unloaded in the landing folder, from earlier runs or from a
+    collector, so a failed night heals itself. `count_files` adds how many snapshots this run
+    landed, as `new_files`, and how many others it loaded, as `caught_up_files`.
     """
     warehouse = warehouse_with(spark, data_dir, warehouse_dir, *tables.STAGING)
     has_fallback = has_table(spark, data_dir, tables.FALLBACK_FIXTURES)
-    Refresh(warehouse, loaded_at, run_id, wide_keys).from_responses(
+    files = Refresh(warehouse, loaded_at, run_id).from_responses(
         read_table(spark, data_dir, tables.API_RESPONSES),
         Warehouse.at(spark, landing_dir or warehouse.path("landing")),
         read_table(spark, data_dir, tables.FALLBACK_FIXTURES) if has_fallback else None,
+        league_id,
     )
-    return summaries.league_totals(*map(warehouse.read, (*tables.STAGING, tables.FACT_MATCHES)))
+    stored = map(warehouse.read, (*tables.STAGING, tables.FACT_MATCHES))
+    return summaries.league_totals(*stored, files if count_files else None)
 
 
 def warehouse_refresh(
@@ -130,15 +142,36 @@ def warehouse_refresh(
     loaded_at: datetime = LOAD_TIME,
     run_id: str | None = None,
     league_id: int | None = None,
-    wide_keys: bool = False,
 ) -> DataFrame:
     """Refresh staging and the star schema from files already landed; returns the table sizes."""
     warehouse = warehouse_with(spark, data_dir, warehouse_dir, *tables.STAGING)
     snapshots = landed_snapshots(spark, data_dir, landing_dir, league_id, needs_leagues=True)
-    Refresh(warehouse, loaded_at, run_id, wide_keys).from_snapshots(snapshots)
+    Refresh(warehouse, loaded_at, run_id).from_snapshots(snapshots)
     return summarize(warehouse)
 
 
+def league_folder_refresh(
+    spark: SparkSession,
+    folders: dict[str, int | None],
+    warehouse_dir: str | None = None,
+    loaded_at: datetime = LOAD_TIME,
+    run_id: str | None = None,
+) -> DataFrame:
+    """Refresh a warehouse from flat folders of one league each; return the leagues' tables.
+
+    `folders` maps each folder to its league, which standings and scorers do not name themselves.
+    A folder of fixtures alone needs none. Every file is read anew, so rewritten ones count. The
+    result is that of `standings_report`, with the league's `top_scorer_id` in each row.
+    """
+    warehouse, files = Warehouse.at(spark, warehouse_dir), league_folders(spark, folders)
+    files.require_leagues()
+    Refresh(warehouse, loaded_at, run_id).from_snapshots(files.snapshots(), BY_DATE_AND_LEAGUE)
+    matches, official, players = map(warehouse.read, tables.STAGING)
+    best = scorers.top_scorers(players, count=1).withColumnRenamed("player_id", "top_scorer_id")
+    best = materialize(best.select("league_id", "top_scorer_id"))
+    return standings.best_table(official, matches).join(best, "league_id", "left")
+
+
 def refresh_after_stop(
     spark: SparkSession,
     data_dir: str,

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from touchline import tables
 from touchline.functions.file_names import snapshot_date_of
+from touchline.jobs import backlog
 from touchline.models.predictors import live_predictor
 from touchline.operators.responses import hourly_health
 from touchline.plans._inputs import staged_matches, warehouse_with
-from touchline.sources import landing
 from touchline.sources.inputs import has_table, read_table, stream_table
+from touchline.sources.landing import LandingFolder
 from touchline.sources.warehouse import Warehouse
 from touchline.streaming import live_tables, loads, overdue, serving
 from touchline.streaming.runner import drain, drain_totals
@@ -31,7 +32,6 @@ def stream_refresh(
     landing_dir: str | None = None,
     files_per_batch: int | None = None,
     league_id: int | None = None,
-    wide_keys: bool = False,
 ) -> DataFrame:
     """Load only new and rewritten files, extend the star schema by them, and return the facts.
 
@@ -39,12 +39,12 @@ def stream_refresh(
     """
     warehouse = Warehouse.at(spark, warehouse_dir)
     if landing_dir:
-        folder = landing.open_folder(spark, landing_dir, league_id)
+        folder = LandingFolder(spark, landing_dir, league_id)
         folder.require_leagues()
-        loads.fold_folder(warehouse, folder, files_per_batch, wide_keys)
+        backlog.take_in(warehouse, folder, loads.fold_snapshots, files_per_batch)
     else:
         files = stream_table(spark, data_dir, tables.SNAPSHOT_FILES, files_per_batch)
-        drain(files, warehouse, "refresh", partial(loads.fold_files, wide_keys=wide_keys))
+        drain(files, warehouse, "refresh", loads.fold_files)
     return warehouse.read(tables.FACT_MATCHES)
 
 
@@ -53,7 +53,6 @@ def stream_fact_append(
     data_dir: str,
     warehouse_dir: str | None = None,
     files_per_batch: int | None = None,
-    wide_keys: bool = False,
 ) -> DataFrame:
     """Make a fact of each match's first usable full-time record, and return the facts.
 
@@ -65,8 +64,7 @@ def stream_fact_append(
     if has_table(spark, data_dir, tables.FACT_KEYS):
         loaded = read_table(spark, data_dir, tables.FACT_KEYS)
     fixtures = stream_table(spark, data_dir, tables.FIXTURE_FEED, files_per_batch)
-    append = partial(loads.append_final_results, loaded=loaded, wide_keys=wide_keys)
-    drain(fixtures, warehouse, "facts", append)
+    drain(fixtures, warehouse, "facts", partial(loads.append_final_results, loaded=loaded))
     return warehouse.read(tables.FACT_MATCHES)
 
 

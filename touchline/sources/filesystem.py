@@ -18,6 +18,10 @@ class Folder:
         self._path = self._new_path(str(uri))
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The absolute URI, escaped as those of scanned files are."""
+        return self._files.makeQualified(self._path).toUri().toString().replace(":///", ":/")
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 

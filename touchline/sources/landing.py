@@ -1,80 +1,116 @@
-"""Landing folders: loose JSON files dropped by a collector, or what the extract step wrote.
+"""Landing folders: loose JSON files dropped by a collector, and what the extract step wrote.
 
-Loose files are named `<feed>_<date>.json` and may lie at any depth. Folders on the way named
-`league_id=<n>` and `file_id=<n>` give the league, and tell apart versions of the same name.
+Loose files are named `<feed>_<date>.json`. Stray files are never opened.
 """
 
 from __future__ import annotations
 
-import zlib
-from dataclasses import dataclass
+import re
+from collections.abc import Callable, Iterable, Mapping
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.execution import materialize
 from touchline.functions.file_names import FEED_NAMES, feed_of
 from touchline.operators.feeds import open_extracted, open_files
-from touchline.operators.keyed import last_per_key, stack
+from touchline.operators.keyed import last_per_key, stack, unseen
 from touchline.operators.responses import from_lines
+from touchline.sources.filesystem import Folder
 from touchline.sources.warehouse import Warehouse
-from touchline.tables import SNAPSHOTS, Table
+from touchline.tables import SNAPSHOTS
 
 _LISTING = {"recursiveFileLookup": "true", "pathGlobFilter": f"{{{','.join(FEED_NAMES)}}}_*.json"}
 
 
-def open_folder(
-    spark: SparkSession, folder: str, league_id: int | None = None
-) -> ExtractedFolder | LooseFolder:
-    """A landing folder of either kind. `league_id` is that of loose files whose path names none."""
-    landing = Warehouse.at(spark, folder)
-    if landing.exists(SNAPSHOTS):
-        return ExtractedFolder(landing)
-    return LooseFolder(spark, folder, league_id)
-
-
-def current_snapshots(landing: Warehouse, writes: list[int] | None = None) -> DataFrame:
+def current_snapshots(landing: Warehouse, writes: Iterable[int] | None = None) -> DataFrame:
     """Per league, feed and day, the extracted snapshot written last, of all or of some writes."""
-    writes = landing.write_numbers(SNAPSHOTS) if writes is None else writes
+    writes = list(landing.writes(SNAPSHOTS) if writes is None else writes)
     landed = from_lines(landing.read_writes(SNAPSHOTS, writes))
     if len(writes) > 1:
         landed = last_per_key(landed, ["league_id", "feed", "snapshot_date"], ["write"])
     return landed.drop("write")
 
 
-@dataclass(frozen=True)
-class ExtractedFolder:
-    landing: Warehouse
+class LandingFolder:
+    """What lies in one landing folder now: extracts, loose files at any depth, or both.
 
-    def snapshots(self) -> DataFrame:
-        return open_extracted(current_snapshots(self.landing))
+    Folders named `league_id=<n>` and `file_id=<n>` on the way to a loose file give its league, and
+    tell apart versions of the same name. `league_id` is that of files whose path names none. An
+    extracted snapshot takes the place of its league's loose file of the same name.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, league_id: int | None = None):
+        def by_path(files: DataFrame) -> DataFrame:
+            league = F.coalesce(_folder_number("league_id"), F.lit(league_id))
+            file_id = F.coalesce(_folder_number("file_id"), F.xxhash64("uri"))
+            return files.withColumns({"league_id": league, "file_id": file_id})
+
+        root, paths = Folder(spark, folder), [folder]
+        self.uri = root.uri()
+        self._landing = Warehouse.at(spark, folder)
+        self._extracts = self._landing.writes(SNAPSHOTS)
+        if self._extracts:
+            paths = [self._landing.path(name) for name in root.names() if name != SNAPSHOTS.name]
+        self._loose = LooseFiles(spark, paths, by_path) if paths else None
+
+    def listing(self) -> DataFrame:
+        """Each loose file's `uri`, `length` and `modified_at`, and each extract's `uri` alone."""
+        uris = pa.array(self._extract_uris().values(), pa.string())
+        extracts = self._landing.spark.createDataFrame(pa.table({"uri": uris})).withColumns(
+            {"length": F.lit(None).cast("bigint"), "modified_at": F.lit(None).cast("timestamp")}
+        )
+        return stack([extracts, self._loose.listing()]) if self._loose else extracts
+
+    def snapshots(self, only: DataFrame | None = None) -> DataFrame:
+        """The snapshots in the whole folder, or in a stored part of its listing."""
+        if not self._extracts:
+            return self._loose.snapshots(only)
+        writes = self._extract_uris()
+        if only is not None:
+            wanted = {row.uri for row in only.where(F.isnull("length")).collect()}
+            writes = [number for number, uri in writes.items() if uri in wanted]
+        extracted = open_extracted(current_snapshots(self._landing, writes))
+        if not self._loose:
+            return extracted
+        names = materialize(extracted.select("league_id", "file_name"))
+        return stack([extracted, unseen(self._loose.snapshots(only), names, names.columns)])
 
     def require_leagues(self) -> None:
-        """Every extracted snapshot names the league that was asked for."""
+        """Refuse loose standings and scorers of no league. An extract always knows its league."""
+        if self._loose:
+            self._loose.require_leagues()
 
-    def backlog(self, warehouse: Warehouse, last_table: Table) -> tuple[str, DataFrame] | None:
-        """A run id and the snapshots that `warehouse` has yet to take in; None if it has all.
+    def _extract_uris(self) -> dict[int, str]:
+        return {n: f"{self.uri}/{SNAPSHOTS.name}/{name}" for n, name in self._extracts.items()}
 
-        The run is named after the newest extract. Once it has written `last_table`, that name
-        shows how far the warehouse has come, so nothing older is even opened.
-        """
-        prefix = f"landing-{zlib.crc32(self.landing.root.encode()):08x}."
-        waiting = []
-        for number in reversed(self.landing.write_numbers(SNAPSHOTS)):
-            if warehouse.for_run(f"{prefix}{number}").finished(last_table):
-                break
-            waiting.append(number)
-        if not waiting:
-            return None
-        return f"{prefix}{waiting[0]}", open_extracted(current_snapshots(self.landing, waiting))
 
+def league_folders(spark: SparkSession, leagues: Mapping[str, int | None]) -> LooseFiles:
+    """The files directly in some folders, given each folder's league. Its name means nothing."""
+    by_uri = {Folder(spark, folder).uri(): league_id for folder, league_id in leagues.items()}
+    if len(by_uri) < len(leagues):
+        raise ValueError("A folder is given twice, in different spellings.")
+    columns = [pa.array(by_uri.keys(), pa.string()), pa.array(by_uri.values(), pa.int64())]
+    declared = spark.createDataFrame(pa.table(columns, ["folder", "league_id"]))
 
-class LooseFolder:
-    """The snapshot files that lie in a folder now. Stray files are never opened."""
+    def by_folder(files: DataFrame) -> DataFrame:
+        placed = files.withColumn("folder", F.regexp_replace("uri", "/[^/]*$", ""))
+        file_id = F.xxhash64("league_id", _name())
+        return placed.join(declared, "folder").withColumn("file_id", file_id)
 
-    def __init__(self, spark: SparkSession, folder: str, league_id: int | None = None):
-        self._spark = spark
-        self._scan = spark.read.format("binaryFile").options(**_LISTING).load(folder)
-        self._league_id = F.coalesce(_folder_number("league_id"), F.lit(league_id))
+    return LooseFiles(spark, leagues, by_folder)
+
+
+class LooseFiles:
+    """The snapshot files under some paths. `identify` adds `league_id` and `file_id` by `uri`."""
+
+    def __init__(
+        self, spark: SparkSession, paths: Iterable[str], identify: Callable[[DataFrame], DataFrame]
+    ):
+        self._spark, self._identify = spark, identify
+        unpatterned = [re.sub(r"[][{}*?\\]", r"\\\g<0>", str(path)) for path in paths]
+        self._scan = spark.read.format("binaryFile").options(**_LISTING).load(unpatterned)
 
     def listing(self) -> DataFrame:
         """Each file's `uri`, `length` and `modified_at`, without opening any."""
@@ -93,9 +129,10 @@ class LooseFolder:
 
     def require_leagues(self) -> None:
         """Standings and scorers do not name their league, so they cannot be staged without one."""
-        homeless = self._uris().where(self._league_id.isNull() & (feed_of(_name()) != "fixtures"))
+        needs_league = feed_of(_name()) != "fixtures"
+        homeless = self._identify(self._uris()).where(needs_league & F.isnull("league_id"))
         if example := homeless.first():
-            raise ValueError(f"Give a league_id for {example.uri}, or put it under league_id=<n>/.")
+            raise ValueError(f"{example.uri} has no league. Give a league_id for its folder.")
 
     def _files(self) -> DataFrame:
         uri, modified_at = F.col("_metadata.file_path"), F.col("modificationTime")
@@ -107,7 +144,7 @@ class LooseFolder:
         return unscanned.withColumn("length", F.lit(0).cast("bigint"))
 
     def _uris(self) -> DataFrame:
-        """The listing that Spark already holds for the scan, as a table, without leaving the JVM."""
+        """The listing that Spark holds for the scan, as a table, without leaving the JVM."""
         jvm, paths = self._spark._jvm, self._scan._jdf.inputFiles()
         uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths)
         strings = jvm.org.apache.spark.sql.Encoders.STRING()
@@ -117,9 +154,9 @@ class LooseFolder:
     def _open(self, files: DataFrame) -> DataFrame:
         epoch = F.lit("1970-01-01").cast("timestamp_ntz")
         text = F.try_validate_utf8(F.col("content").cast("string"))
-        described = files.select(
-            F.coalesce(_folder_number("file_id"), F.xxhash64("uri")).alias("file_id"),
-            self._league_id.alias("league_id"),
+        described = self._identify(files).select(
+            "file_id",
+            "league_id",
             _name().alias("file_name"),
             F.timestamp_add("MICROSECOND", F.unix_micros("modified_at"), epoch).alias("landed_at"),
             F.coalesce(text, F.lit("")).alias("body"),

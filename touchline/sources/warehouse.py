@@ -30,6 +30,10 @@ MAX_WRITES = 64
 
 _RUN_ID = r"[\w.-]+"
 _WRITE_NAME = re.compile(rf"write=(\d+)-(full|add)(?:-({_RUN_ID}))?")
+_WRITE_OPTIONS = {
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    "ignoreNullFields": "false",
+}
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -92,9 +96,9 @@ class Warehouse:
         path = self._own_write(self._writes(table.name))
         return self._scan(table, [path] if path else []).select(*table.columns)
 
-    def write_numbers(self, table: Table) -> list[int]:
-        """The numbers of the writes that make up the table now, oldest first."""
-        return [write.number for write in self._current(table.name)]
+    def writes(self, table: Table) -> dict[int, str]:
+        """The numbers and folder names of the writes that make up the table now, oldest first."""
+        return {write.number: write.path.rpartition("/")[2] for write in self._current(table.name)}
 
     def read_writes(self, table: Table, numbers: list[int]) -> DataFrame:
         """The rows of these writes, with a column `write` that sorts in the order of writing."""
@@ -144,8 +148,7 @@ class Warehouse:
         name = f"write={number:08d}-{kind}-{self.run_id or uuid.uuid4().hex}"
         path, rows = f"{self.path(table.name)}/{name}", table.conform(rows)
         writer = (rows.sortWithinPartitions(table.sorted_by) if table.sorted_by else rows).write
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-        writer.save(path, table.file_format, partitionBy=list(table.partition_by))
+        writer.save(path, table.file_format, partitionBy=list(table.partition_by), **_WRITE_OPTIONS)
 
         winner = Folder(self.spark, self.path(f"{table.name}/_claims/{based_on}")).claim(name)
         # The loser completes the winner's write too, in case that job stopped right after claiming.

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,64 +9,41 @@ from touchline.execution import materialize, scratch_scope
 from touchline.functions.json_values import MAX_NAME_LENGTH
 from touchline.functions.times import utc_now
 from touchline.jobs import staging
-from touchline.jobs.star import extend_star
+from touchline.jobs.star import extend_star, has_wide_keys
 from touchline.operators import archives, feeds, quality, star
-from touchline.operators.keyed import first_per_key, near_keys, unseen
+from touchline.operators.keyed import first_per_key, near_keys
 from touchline.sources.inputs import use_all_cores
-from touchline.sources.landing import ExtractedFolder, LooseFolder
 from touchline.sources.warehouse import Warehouse
 from touchline.tables import FACT_MATCHES, RAW_MATCHES, Table
 
-_FILE_VERSION = {"uri": "string", "length": "bigint", "modified_at": "timestamp"}
-BATCH_FILES = Table("batch_files", _FILE_VERSION)
-LOADED_FILES = Table("loaded_files", {**_FILE_VERSION, "batch": "bigint"}, sorted_by="batch")
 # The last write of staged matches that the star schema has taken in.
 STAR_PROGRESS = Table("star_progress", {"staged_write": "bigint"})
 
 
-def fold_files(warehouse: Warehouse, files: DataFrame, wide_keys: bool = False) -> None:
-    """Load a batch of `snapshot_files` rows, and extend the star schema by their matches."""
-    _fold(warehouse, feeds.open_files(files), staging.BY_ARRIVAL, wide_keys)
-
-
-def fold_folder(
-    warehouse: Warehouse,
-    folder: ExtractedFolder | LooseFolder,
-    files_per_batch: int | None = None,
-    wide_keys: bool = False,
-) -> None:
-    """Take in what has landed in a folder since the last call.
-
-    Spark's file stream knows a file by its path alone, so it would miss one that is rewritten or
-    empty. Here a loose file is known by its path, length and modification time. A batch notes its
-    files first and marks them as loaded last, so a stopped one is resumed with the same files.
-    """
-    if isinstance(folder, ExtractedFolder):
-        if backlog := folder.backlog(warehouse, STAR_PROGRESS):
-            _fold(warehouse.for_run(backlog[0]), backlog[1], staging.BY_DATE_AND_LEAGUE, wide_keys)
-        return
-    while True:
-        loaded = warehouse.read(LOADED_FILES)
-        batch = (loaded.agg(F.max("batch")).first()[0] or 0) + 1
-        run = warehouse.for_run(f"files.{batch}")
-        new = unseen(folder.listing(), loaded, BATCH_FILES.columns)
-        if not run.finished(BATCH_FILES) and new.isEmpty():
-            return
-        oldest = new.orderBy("modified_at", "uri").limit(files_per_batch) if files_per_batch else new
-        files = run.replace(BATCH_FILES, oldest)
-        _fold(run, folder.snapshots(files), staging.BY_ARRIVAL, wide_keys)
-        run.append(LOADED_FILES, files.withColumn("batch", F.lit(batch)))
-
-
-def append_final_results(
-    warehouse: Warehouse, fixtures: DataFrame, loaded: DataFrame, wide_keys: bool = False
-) -> None:
+def fold_files(run: Warehouse, files: DataFrame) -> None:
+    """Fold in a batch of `snapshot_files` rows."""
+    fold_snapshots(run, feeds.open_files(use_all_cores(files, "file_id")))
+
+
+def fold_snapshots(run: Warehouse, snapshots: DataFrame) -> None:
+    """Load snapshots, then extend the star schema by all matches staged since the last batch."""
+    with scratch_scope():
+        staging.load_snapshots(run, snapshots, utc_now(), staging.BY_ARRIVAL)
+    (taken_in,) = run.read(STAR_PROGRESS).first() or (0,)
+    writes = run.writes(RAW_MATCHES)
+    staged = run.read_writes(RAW_MATCHES, [number for number in writes if number > taken_in])
+    # Extending twice adds nothing, so a replay may redo it and catch what other jobs staged.
+    extend_star(run.for_run(None), quality.clean(staged))
+    run.replace(STAR_PROGRESS, run.spark.range(1).select(F.lit(max(writes)).alias("staged_write")))
+
+
+def append_final_results(warehouse: Warehouse, fixtures: DataFrame, loaded: DataFrame) -> None:
     """Make a fact of each match's first valid final result, unless stored or in `loaded`."""
+    known = loaded.select("match_id").union(warehouse.read(FACT_MATCHES).select("match_id"))
     results = quality.clean(archives.fixture_records(fixtures).where(archives.is_full_time()))
     order = archives.ARRIVAL_ORDER
-    facts = star.facts(results, *order, wide_keys=wide_keys)
+    facts = star.facts(results, *order, wide_keys=has_wide_keys(warehouse))
     firsts = materialize(first_per_key(facts, ["match_id"], order))
-    known = loaded.select("match_id").union(warehouse.read(FACT_MATCHES).select("match_id"))
     warehouse.append(FACT_MATCHES, star.new_facts(firsts, near_keys(known, firsts, "match_id")))
 
 
@@ -85,17 +60,5 @@ def upsert_scorers(warehouse: Warehouse, scorer_feed: DataFrame) -> None:
     staging.upsert_scorers(warehouse, records.withColumn("named_by", F.col("source")), ["named_by"])
 
 
-def _fold(run: Warehouse, snapshots: DataFrame, order: Sequence[str], wide_keys: bool) -> None:
-    """Load snapshots, then extend the star schema by all matches staged since the last batch."""
-    with scratch_scope():
-        staging.load_snapshots(run, use_all_cores(snapshots, "file_id"), utc_now(), order)
-    (taken_in,) = run.read(STAR_PROGRESS).first() or (0,)
-    writes = run.write_numbers(RAW_MATCHES)
-    staged = run.read_writes(RAW_MATCHES, [number for number in writes if number > taken_in])
-    # Extending twice adds nothing, so a replay may redo it and catch what other jobs staged.
-    extend_star(run.for_run(None), quality.clean(staged), wide_keys)
-    run.replace(STAR_PROGRESS, run.spark.range(1).select(F.lit(writes[-1]).alias("staged_write")))
-
-
 def _stamped(records: DataFrame, feed: feeds.Feed) -> DataFrame:
     return archives.with_source(records, feed.name).withColumnRenamed("landed_at", "fetched_at")

@@ -263,6 +263,12 @@ FACT_MATCHES = Table(
 )
 STAR = (FACT_MATCHES, DIM_TEAMS, DIM_DATES, DIM_LEAGUES)
 
+# Only a warehouse with 64-bit team keys has this table.
+TEAM_KEY_CHANGES = Table(
+    "team_key_changes",
+    {"team_name": "string", "old_team_id": "bigint", "team_id": "bigint", "was_shared": "boolean"},
+)
+
 # Tables kept for readers.
 
 STANDINGS_HISTORY = Table(
@@ -280,6 +286,38 @@ REFRESHED_RATINGS = Table(
     {**TEAM_RATINGS.types, "home_refreshed": "boolean", "away_refreshed": "boolean"},
 )
 
+MATCHES_REPORT = Table(
+    "matches",
+    {
+        "pos": "bigint",
+        "league_id": "bigint",
+        "match_id": "bigint",
+        **dict.fromkeys(("match_day", "home_team", "away_team"), "string"),
+        **dict.fromkeys(("home_goals", "away_goals"), "int"),
+    },
+    file_format="json",
+)
+TABLE_REPORT = Table(
+    "table",
+    {
+        "pos": "bigint",
+        "team": "string",
+        **dict.fromkeys(("p", "w", "d", "l"), "bigint"),
+        "gd": "string",
+        "pts": "bigint",
+    },
+    file_format="json",
+)
+SCORERS_REPORT = Table(
+    "scorers",
+    {
+        **dict.fromkeys(("pos", "league_id", "player_id"), "bigint"),
+        **dict.fromkeys(("player_name", "team"), "string"),
+        **dict.fromkeys(SCORER_COUNTS, "int"),
+    },
+    file_format="json",
+)
+
 _ANSWER = {
     "request_id": "bigint",
     "home_team": "string",
