@@ -45,6 +45,16 @@ def test_odd_rows(spark):
     assert rows_of(blank) == [(doc_id, 0.0, False) for doc_id in (100, 101, 102)]
 
 
+def test_a_flood_of_copies_does_not_change_the_model(spark, data_root):
+    docs = queries.read(spark, str(data_root / "sf0.001")).select("text")
+    once, flooded = (
+        train_quality_model(docs.union(spark.range(copies).select(F.lit("ka " * 90))))
+        for copies in (1, 5000)
+    )
+    assert (once.labels.rates == flooded.labels.rates).all()
+    assert (once.weights == flooded.weights).all()
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_no_words_at_all(spark, rows):
     docs = documents(spark, rows)

@@ -7,6 +7,7 @@ which scores documents without the rules and without a shuffle.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -52,26 +53,55 @@ class QualityModel(NamedTuple):
 
 
 def train_quality_model(docs: DataFrame, sample_docs: int = 8192) -> QualityModel:
-    """Fit the label model to all of `docs`, and the scorer to at most `sample_docs` distinct texts.
+    """Fit the label model to all texts of `docs`, and the scorer to at most `sample_docs` of them.
 
-    Only the distinct patterns of votes are collected, at most 3 to the power of the number of
-    labellers. Tasks fit scorers to equal parts of the sample, and their weights are averaged.
-    Without any documents, the scorer gives every text with words 0.5.
+    Copies of a text count once in both, so a flood of one kind of junk cannot hide the others.
+    Only `text` is read, whole, and null counts as empty. Without any documents, the scorer gives
+    every text with words 0.5.
     """
-    texts = utf8_texts(docs).select("text")
+    texts = docs.select(whole_text().cast("binary").alias("text"))
+    patterns, counts = _tally_votes(texts)
+    labels = LabelModel.fit(patterns, counts)
+    parameters = _train_scorer(texts, labels, int(counts.sum()), sample_docs)
+    return QualityModel(labels, parameters[:-1], float(parameters[-1]))
+
+
+def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
+    """Each row's doc_id, its `quality`, and whether to `keep` it: at the threshold or above.
+
+    Rows are scored one by one, on their whole text, so ids may be null or repeated and equal texts
+    get equal scores. Null, empty and wordless texts score 0. Other columns are not read, and an
+    empty table gives an empty result.
+    """
+    scored = docs.select("doc_id", model.score().alias("quality"))
+    return scored.withColumn("keep", F.col("quality") >= threshold)
+
+
+def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
+    """The rows of `docs` that `score_quality` keeps, with all their columns as they are."""
+    return docs.where(model.score() >= threshold)
+
+
+def _tally_votes(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The patterns of votes, at most 3 to the number of labellers, and each one's distinct texts."""
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches, _BATCH_BYTES):
-            yield pa.record_batch({"votes": list(map(votes_on, batch["text"].to_pylist()))})
+            votes = list(map(votes_on, batch["text"].to_pylist()))
+            yield pa.record_batch({"text_hash": batch["text_hash"], "votes": votes})
 
-    tallies = sorted(texts.mapInArrow(vote, "votes binary").groupBy("votes").count().collect())
+    hashed = texts.withColumn("text_hash", F.xxhash64("text"))
+    voted = hashed.mapInArrow(vote, "text_hash bigint, votes binary").distinct()
+    tallies = sorted(voted.groupBy("votes").count().collect())
     counts = np.array([count for _, count in tallies], np.int64)
-    labels = LabelModel.fit(_vote_matrix([votes for votes, _ in tallies]), counts)
+    return _vote_matrix([votes for votes, _ in tallies]), counts
 
-    total = int(counts.sum())
+
+def _train_scorer(texts: DataFrame, labels: LabelModel, total: int, sample_docs: int) -> np.ndarray:
+    """The mean of the scorers that tasks fit to equal parts of a sample of the `total` texts."""
     lot = F.xxhash64("text")
     drawn = texts.where(F.pmod(lot, F.lit(max(total, 1))) < 1.25 * sample_docs).distinct()
-    trainers = (min(total, sample_docs) - 1) // _DOCS_PER_TRAINER + 1 or 1
+    trainers = max(math.ceil(min(total, sample_docs) / _DOCS_PER_TRAINER), 1)
     sample = drawn.orderBy(lot).limit(sample_docs).withColumn("part", F.crc32("text") % trainers)
 
     def fit(part: pa.Table) -> pa.Table:
@@ -82,22 +112,7 @@ def train_quality_model(docs: DataFrame, sample_docs: int = 8192) -> QualityMode
     parts = sample.repartition(trainers, "part").groupBy("part")
     fitted = sorted(parts.applyInArrow(fit, "parameters binary").collect())
     parameters = [np.frombuffer(row.parameters) for row in fitted] or [np.zeros(2**HASH_BITS + 1)]
-    mean = np.mean(parameters, axis=0)
-    return QualityModel(labels, mean[:-1], float(mean[-1]))
-
-
-def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
-    """Each row's doc_id, its `quality`, and whether to `keep` it: at the threshold or above.
-
-    Rows are scored one by one, so ids may be null or repeated. Texts without words are rejected.
-    """
-    scored = docs.select("doc_id", model.score().alias("quality"))
-    return scored.withColumn("keep", F.col("quality") >= threshold)
-
-
-def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
-    """The rows of `docs` that `score_quality` keeps."""
-    return docs.where(model.score() >= threshold)
+    return np.mean(parameters, axis=0)
 
 
 def _vote_matrix(votes: list[bytes]) -> np.ndarray:
