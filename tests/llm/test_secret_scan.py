@@ -59,7 +59,7 @@ def test_rule_spans_equal_brute_force(spark, tmp_path):
 
 
 def test_the_model_adds_keys_that_no_rule_knows(spark, model):
-    text = f"é xK9fQ2mZ7vLp0Rb4TqW8 the_other_internal_handler {'c0ffee12' * 3} internationalisation"
+    text = f"é xK9fQ2mZ7vLp0Rb4TqW8 the_other_event_handler {'c0ffee12' * 3} internationalisation"
     (row,) = find_secrets(documents(spark, [(1, text)]), model).collect()
     assert [(text[start:end], kind) for start, end, kind in row.secrets] == [
         ("xK9fQ2mZ7vLp0Rb4TqW8", "random"),
@@ -74,7 +74,8 @@ def test_held_out_accuracy(spark, model):
     names = ["_".join(dice.sample(words, 4)) for _ in range(250)]
     names += ["".join(map(str.title, dice.sample(words, 4))) for _ in range(250)]
     docs = documents(spark, [*((1, key) for key in keys), *((0, name) for name in names)])
-    found = dict(find_secrets(docs, model).groupBy("doc_id").agg(F.avg(F.size("secrets"))).collect())
+    per_label = find_secrets(docs, model).groupBy("doc_id")
+    found = dict(per_label.agg(F.avg(F.size("secrets"))).collect())
     assert found[1] > 0.98 and found[0] < 0.02
 
 

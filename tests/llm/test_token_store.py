@@ -69,7 +69,10 @@ def test_round_trip_and_searches(spark, tmp_path):
     ]
     assert rows_of(store.count([0, 13, 9])) == [(t, stream.count(t)) for t in (0, 9, 13)]
     assert rows_of(store.find(13)) == in_order(
-        (doc_id, i, start + i) for doc_id, start, own in placed for i, t in enumerate(own) if t == 13
+        (doc_id, offset, start + offset)
+        for doc_id, start, own in placed
+        for offset, token in enumerate(own)
+        if token == 13
     )
     assert rows_of(store.find(9)) == rows_of(store.window(len(stream), 5)) == []
     assert rows_of(store.window(1500, 6000)) == list(enumerate(stream))[1500:7500]

@@ -49,9 +49,10 @@ def remove_repeated_spans(docs: DataFrame, window_words: int = 20) -> DataFrame:
     are judged on the input. Returns for each row: doc_id, n_words, n_removed, `spans` (first word
     and exclusive end of each maximal removed run) and `kept`, the other words joined by a space.
 
-    Null, empty and short texts lose nothing. Repeated rows are one document and get the same
-    result; different texts under one doc_id are ordered by their hashes. A row without doc_id
-    keeps all its words and is no one's source. A hash collision can never remove a word.
+    Null, empty and short texts lose nothing, and long ones are searched whole. Repeated rows are
+    one document and get the same result; different texts under one doc_id are ordered by their
+    hashes. A row without doc_id keeps all its words and is no one's source. Other columns are not
+    read; an empty table gives an empty result. A hash collision can never remove a word.
     """
     texts = versioned_texts(docs)
     walks = repeat_walks(texts, window_words)

@@ -59,7 +59,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: Seeds = See
 
     Returns doc_id, text_hash, item_id, and `first_token` and `end_token`, between which all the
     verified seeds lie in the document. Null ids are reported as they are; repeated rows of either
-    table count once.
+    table count once. Texts of any length are searched whole, other columns are not read, and
+    there are no overlaps if either table is empty.
     """
     pieces = save(_pieces(benchmark, seeds))
     placed = totals_before(pieces, [], ["piece"], {"before": F.col("last") - F.col("first") + 1})
@@ -92,7 +93,7 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: Seeds = Seed
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: Seeds = Seeds()) -> DataFrame:
-    """The rows of `docs` that overlap no benchmark item."""
+    """The rows of `docs` that overlap no benchmark item, with all their columns and repeats."""
     overlaps = benchmark_overlaps(docs, benchmark, seeds)
     leaked = save(overlaps.select(F.struct("doc_id", "text_hash").alias("key")).distinct())
     key = F.struct("doc_id", _text_hash().alias("text_hash"))

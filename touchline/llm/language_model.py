@@ -56,7 +56,8 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     that. Returns for each row: doc_id, held_out, n_tokens, n_known (those seen in training),
     train_tokens, `score`, the log10 probability of the text, and `base_score`, the same under an
     add-0.1 unigram model. A null in `held_out` means true. Repeated rows each count. Without
-    training rows every token is the unknown one, with probability 1.
+    training rows every token is the unknown one, with probability 1. A text of any length is
+    scored whole, other columns are ignored, and an empty table gives an empty result.
 
     Words are told apart by 63 hash bits. About one in two million longer n-grams shares its count
     with another.
@@ -165,9 +166,14 @@ def _count_ngrams(
 
     def ask(block: pa.Table) -> pa.Table:
         key, count = np.unique(_ngram_keys(block, key_bits)[0][orders], return_counts=True)
-        sender, slot = np.full(len(key), block["bucket"][0].as_py()), np.arange(len(key))
-        bucket = questions.bucket_of(key)
-        return pa.table(questions.pack(bucket=bucket, key=key, block=sender, slot=slot, count=count))
+        parcels = questions.pack(
+            bucket=questions.bucket_of(key),
+            key=key,
+            block=np.full(len(key), block["bucket"][0].as_py()),
+            slot=np.arange(len(key)),
+            count=count,
+        )
+        return pa.table(parcels)
 
     def answer(parcels: pa.Table) -> pa.Table:
         asked = questions.unpack(parcels)
@@ -234,7 +240,7 @@ def _estimates(
 
 
 def _cells(bucket: np.ndarray, estimates: np.ndarray) -> np.ndarray:
-    """Number events by all that the weights depend on, so that a fixed grid can tally any corpus."""
+    """Number events by all that the weights depend on, so that a fixed grid can tally them."""
     with np.errstate(divide="ignore"):
         steps = np.rint(-2 * np.log2(estimates / estimates.max(axis=0)))
     return np.ravel_multi_index((bucket, *np.minimum(steps, _STEPS - 1).astype(int)), _CELL_SHAPE)

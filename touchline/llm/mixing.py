@@ -59,7 +59,8 @@ def plan_mix(
     Returns doc_id, source, text_hash, size, source_size, target, copies and taken (copies times
     size). Null is a source like any other and a null text has size 0. Equal sizes are ordered by
     doc_id, null first. Repeated rows each count, and get the same copies. A source without words
-    or weight is not taken. A source of any size is summed in blocks, never in one task.
+    or weight is not taken. A source of any size is summed in blocks, never in one task. Texts are
+    taken whole or not at all. Other columns are not read; an empty table gives an empty plan.
     """
     rows = save(docs.select(*_identity(), _size().alias("size")))
     sizes = save(rows.groupBy("source").agg(F.sum("size").alias("source_size")))
@@ -80,7 +81,7 @@ def plan_mix(
 def mix_sources(
     docs: DataFrame, weights: Weights, budget: float = 1.0, max_copies: int = 3, seed: int = 0
 ) -> DataFrame:
-    """The rows of `docs`, each as often as `plan_mix` takes it. Copies keep their doc_id."""
+    """The rows of `docs`, each as often as `plan_mix` takes it. Copies keep all columns."""
     plan = plan_mix(docs, weights, budget, max_copies, seed).where(F.col("copies") > 0)
     picks = plan.select(F.struct("doc_id", "source", "text_hash").alias("key"), "copies")
     rows = docs.select(F.struct(*_identity()).alias("key"), F.struct("*").alias("row"))

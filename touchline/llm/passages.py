@@ -144,11 +144,13 @@ def _passages(texts: DataFrame, windows: Windows) -> DataFrame:
             length = np.minimum(count + windows.length - 1, end - first - start)
             fits = length >= windows.length
             keys = batch.select(TEXT_KEY).take(row.filter(fits)).columns
-            columns = [*keys, start[fits], shard[fits], units.cut((first + start)[fits], length[fits])]
+            text = units.cut((first + start)[fits], length[fits])
+            columns = [*keys, start[fits], shard[fits], text]
             yield pa.record_batch(columns, [*TEXT_KEY, "start", "shard", "text"])
 
     shared = texts.join(save(_shared_runs(texts, windows)), "doc_id")
-    return shared.mapInArrow(cut, "doc_id bigint, version bigint, start int, shard int, text binary")
+    schema = "doc_id bigint, version bigint, start int, shard int, text binary"
+    return shared.mapInArrow(cut, schema)
 
 
 def _shared_runs(texts: DataFrame, windows: Windows) -> DataFrame:

@@ -83,7 +83,7 @@ def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.
 
 
 def _tally_votes(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The patterns of votes, at most 3 to the number of labellers, and each one's distinct texts."""
+    """The patterns of votes, at most 3 ** labellers, and how many distinct texts have each."""
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches, _BATCH_BYTES):

@@ -111,7 +111,8 @@ def find_secrets(docs: DataFrame, model: RandomnessModel, min_bits: float = 1.0)
     Every rule reports its leftmost matches that do not overlap each other. A candidate that no
     rule reports as such is added as `random` if it is `min_bits` per character likelier under the
     random chain. The list is ordered by start, then like `RULES`; `end` is exclusive. It is empty
-    for a null or empty text. Rows are scanned one by one, so ids may be null or repeated.
+    for a null or empty text. Rows are scanned one by one and whole, so ids may be null or
+    repeated. Other columns are not read, and an empty table gives an empty result.
     """
     texts = docs.select("doc_id", whole_text().alias("text"))
     rules = (*RULES, CANDIDATES)
@@ -137,7 +138,7 @@ def find_secrets(docs: DataFrame, model: RandomnessModel, min_bits: float = 1.0)
         return F.transform(spans, lambda span: F.to_json(span.withField("rank", F.lit(len(RULES)))))
 
     new_places = F.array_except(places("by_model"), places("by_rule"))
-    added = F.transform(new_places, lambda place: F.from_json(place, "start int, rank int, end int"))
+    added = F.transform(new_places, lambda span: F.from_json(span, "start int, rank int, end int"))
     spans = F.sort_array(F.concat("by_rule", added))
     kinds = F.lit([rule.kind for rule in rules])
 

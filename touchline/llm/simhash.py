@@ -3,7 +3,8 @@
 Copies share a fingerprint, so only distinct fingerprints are searched. Their bits are cut into
 blocks, of which two near fingerprints can differ in no more than the radius. Each choice of the
 other blocks deals the fingerprints to shards, and near ones meet in at least one shard. A shard
-is stored as trees of bounded size, and each tree is sent to all the probes of its shard.
+is stored as trees of bounded size, and each tree is sent to all the probes of its shard: in a
+broadcast while the stored trees fit Spark's limit for one, and through a shuffle beyond that.
 """
 
 from __future__ import annotations
@@ -52,6 +53,7 @@ def near_duplicate_groups(
     the smallest doc_id that links reach. A to Z are lower-cased first. A text shorter than a
     shingle is one shingle; a null or wordless text has fingerprint 0 and links like any other.
     Repeated rows get equal results. A row without doc_id links nothing and has no component.
+    Long texts are hashed whole, other columns are not read, and an empty table gives no rows.
     """
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,7 +82,10 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 3
 ) -> DataFrame:
-    """One row of each group, that with the smallest doc_id, and all rows without doc_id."""
+    """Of each group the row with the smallest doc_id, once, and all rows without doc_id.
+
+    They keep all their columns. Texts without words, null ones included, form one group.
+    """
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
     first = groups.where(F.col("doc_id") == F.col("component_id"))
     keepers = save(first.select(F.struct("doc_id", "text_hash").alias("key")))

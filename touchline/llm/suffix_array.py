@@ -101,7 +101,7 @@ class _Inducer:
 def _scan(slots: np.ndarray, before: np.ndarray, free: np.ndarray) -> None:
     """For each slot in turn, put suffix - 1 into the `free` slot of the bucket `before[suffix]`.
 
-    Bucket 0 stands for none. All slots up to the first pending one are final, and are taken at once.
+    Bucket 0 stands for none. The slots before the first pending one are final, and taken at once.
     """
     done, look_ahead = 0, 1024
     slot_at, before_at, free_at = map(memoryview, (slots, before, free))
@@ -133,7 +133,8 @@ def _match_lengths(text: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.n
     matched, active, width = np.zeros(len(one), np.int64), np.arange(len(one)), 1
     while len(active):
         steps = matched[active, None] + 8 * np.arange(width)
-        own, theirs = (octets[np.minimum(at[active, None] + steps, len(text))] for at in (one, other))
+        own = octets[np.minimum(one[active, None] + steps, len(text))]
+        theirs = octets[np.minimum(other[active, None] + steps, len(text))]
         differs = (own ^ theirs).view(np.uint8) != 0
         first = differs.argmax(axis=1)
         ended = (first > 0) | differs[:, 0]

@@ -49,8 +49,9 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     exclusive end of each maximal removed run) and `kept`, the remaining bytes. A cut may split a
     character, so `kept` is binary.
 
-    Null, empty and short texts lose nothing. Rows that share a doc_id are each cleaned, and are
-    not earlier than each other. A row without doc_id is returned whole and is no one's source.
+    Null, empty and short texts lose nothing, and long ones are searched whole. Rows that share a
+    doc_id are each cleaned, and are not earlier than each other. A row without doc_id is returned
+    whole and is no one's source. Other columns are not read; an empty table gives an empty result.
     """
     texts = versioned_texts(docs)
     windows = Windows(Bytes, min_bytes, anchor=min_bytes * 3 // 5)
@@ -75,7 +76,7 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
 
 
 def _find_repeats(shard: Shard, length: int) -> Iterator[dict]:
-    """Suffixes that share `length` bytes are neighbours; the least doc_id among them keeps these."""
+    """Suffixes that share `length` bytes are neighbours; their least doc_id keeps the string."""
     data = shard.units.data
     suffixes = suffix_array(data)
     string = (permuted_lcp(data, suffixes) < length)[suffixes].cumsum()
@@ -90,7 +91,8 @@ def _find_repeats(shard: Shard, length: int) -> Iterator[dict]:
     undecided = np.flatnonzero(shard.is_crowded & shard.starts_window & ~repeated)
     for starts in np.array_split(undecided, len(undecided) // _OPEN_AT_ONCE + 1):
         ones = np.ones_like(starts)
-        yield {**shard.locate(starts), "count": ones, "open": shard.units.cut(starts, ones * length)}
+        strings = shard.units.cut(starts, ones * length)
+        yield {**shard.locate(starts), "count": ones, "open": strings}
 
 
 def _without_repeats(batch: pa.RecordBatch, length: int) -> pa.RecordBatch:

@@ -41,7 +41,8 @@ def write_tokens(
 
     A shard is closed once it has `shard_tokens`, and never within a document. A null or empty
     text is only the end id. Every row is written: repeated ones side by side, different texts of
-    one doc_id in the order of their hashes, and rows without doc_id first.
+    one doc_id in the order of their hashes, and rows without doc_id first. Other columns are not
+    read, and an empty table gives a store without shards.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text("utf-8")})
@@ -53,7 +54,8 @@ def write_tokens(
         number, parts = TaskContext.get().partitionId() << 32, []
         for batch in text_batches(batches, min(_BATCH_BYTES, shard_tokens)):
             ids, offsets = shared.value["encoder"].encode(batch["text"])
-            parts.append((np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1, batch["doc_id"]))
+            ended = np.insert(ids, offsets[1:], end_id)
+            parts.append((ended, np.diff(offsets) + 1, batch["doc_id"]))
             if sum(len(tokens) for tokens, _, _ in parts) >= shard_tokens:
                 yield _shard_row(number, *zip(*parts))
                 number, parts = number + 1, []
@@ -74,10 +76,16 @@ class _Shard(NamedTuple):
     doc_ids: pa.Array
     bounds: np.ndarray
 
+    @classmethod
+    def from_row(cls, row: pa.StructScalar) -> _Shard:
+        matrix = WaveletMatrix.from_bytes(*(row[name].as_py() for name in ("n_tokens", *_MATRIX)))
+        bounds = np.append(0, row["doc_ends"].values)
+        return cls(row["shard"].as_py(), matrix, row["doc_ids"].values, bounds)
+
 
 @dataclass(frozen=True)
 class TokenStore:
-    """Reads a folder that `write_tokens` made. A `position` or `start` counts from its first token."""
+    """Reads what `write_tokens` wrote. A `position` or `start` counts from its first token."""
 
     spark: SparkSession
     path: str
@@ -89,10 +97,11 @@ class TokenStore:
             ids = pa.ListArray.from_arrays(shard.bounds, shard.matrix.tokens().astype(np.int32))
             return {"doc_id": shard.doc_ids, "start": shard.bounds[:-1], "ids": ids}
 
-        return self._placed(self._map(decode, "doc_id bigint, start bigint, ids array<int>"), "start")
+        decoded = self._map(decode, "doc_id bigint, start bigint, ids array<int>")
+        return self._placed(decoded, "start")
 
     def checksums(self) -> DataFrame:
-        """Each document's doc_id, start, n_tokens and the CRC-32 of its ids as little-endian uint32."""
+        """Each document's doc_id, start, n_tokens and CRC-32 of its little-endian uint32 ids."""
 
         def digest(shard: _Shard) -> dict:
             documents = np.split(shard.matrix.tokens(), shard.bounds[1:-1])
@@ -107,7 +116,7 @@ class TokenStore:
         return self._placed(self._map(digest, schema), "start")
 
     def count(self, token_ids: Sequence[int]) -> DataFrame:
-        """Each token_id with its number of `occurrences`, by rank. No rows if the store is empty."""
+        """Each token_id with its number of `occurrences`, by rank. An empty store gives none."""
         wanted = sorted(set(token_ids))
 
         def ranks(shard: _Shard) -> dict:
@@ -122,9 +131,10 @@ class TokenStore:
 
         def selects(shard: _Shard) -> dict:
             numbers = np.arange(shard.matrix.rank(token_id, shard.bounds[-1:])[0])
-            at = np.concatenate([shard.matrix.select(token_id, part) for part in _portions(numbers)])
+            at = np.hstack([shard.matrix.select(token_id, part) for part in _portions(numbers)])
             row = np.searchsorted(shard.bounds, at, "right") - 1
-            return {"doc_id": shard.doc_ids.take(row), "offset": at - shard.bounds[row], "position": at}
+            offset = at - shard.bounds[row]
+            return {"doc_id": shard.doc_ids.take(row), "offset": offset, "position": at}
 
         found = self._map(selects, "doc_id bigint, offset bigint, position bigint")
         return self._placed(found, "position")
@@ -161,11 +171,8 @@ class TokenStore:
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row in (row for batch in batches for row in batch.to_struct_array()):
-                parts = (row[name].as_py() for name in ("n_tokens", *_MATRIX))
-                bounds = np.append(0, row["doc_ends"].values)
-                matrix, number = WaveletMatrix.from_bytes(*parts), row["shard"]
-                found = pa.record_batch(read(_Shard(number.as_py(), matrix, row["doc_ids"].values, bounds)))
-                yield found.append_column("shard", pa.repeat(number, len(found)))
+                found = pa.record_batch(read(_Shard.from_row(row)))
+                yield found.append_column("shard", pa.repeat(row["shard"], len(found)))
 
         files = self._files() if chosen is None else self._files().where(chosen)
         return files.mapInArrow(run, f"{schema}, shard bigint")

@@ -78,7 +78,8 @@ class Encoder:
         ids = []
         for start in range(0, len(texts), _LINES_AT_ONCE):
             lines = texts.slice(start, _LINES_AT_ONCE).cast(pa.string()).to_pylist()
-            ids += (e.ids for e in self._tokenizer.encode_batch_fast(lines, add_special_tokens=False))
+            encodings = self._tokenizer.encode_batch_fast(lines, add_special_tokens=False)
+            ids += (encoding.ids for encoding in encodings)
         return np.fromiter(chain.from_iterable(ids), np.uint32), offsets_of(list(map(len, ids)))
 
 
@@ -94,7 +95,8 @@ def _ends_tokens_with_words(definition: dict) -> bool:
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
         and model["vocab"].keys() >= set(ByteLevel.alphabet())
         and all(
-            re.fullmatch(r"[!-+/-~]+", token["content"]) and not (token["lstrip"] or token["rstrip"])
+            re.fullmatch(r"[!-+/-~]+", token["content"])
+            and not (token["lstrip"] or token["rstrip"])
             for token in definition["added_tokens"]
         )
     )

@@ -43,7 +43,8 @@ def top_inner_products(queries: DataFrame, data: DataFrame, k: int = 5) -> DataF
     ties go to the smaller id, and a query with fewer candidates gets them all. Shorter vectors
     count as padded with zeros. Of the rows that share an id, the one with the least vector counts.
     Rows take no part if their id, vector or a component is null, or if the vector is longer than
-    about 3 billion, so that its scores might not fit in a bigint.
+    about 3 billion, so that its scores might not fit in a bigint. Other columns are not read, and
+    the result is empty if either table is.
     """
     query_trees, query_shards = _trees(queries, QUERY_TREE_SIZE)
     data_trees, data_shards = _trees(data, DATA_TREE_SIZE)

@@ -101,7 +101,7 @@ def votes_on(raw: bytes) -> bytes:
 
 
 class LabelModel(NamedTuple):
-    """`shares[c]` of the texts are junk (0) or good (1), and `rates[j, c, v]` is P(j votes v | c)."""
+    """`shares[c]` of texts are junk (0) or good (1), and `rates[j, c, v]` is P(j votes v | c)."""
 
     shares: np.ndarray
     rates: np.ndarray
