@@ -110,8 +110,8 @@ def test_planted_typos_are_linked_and_look_alike_clubs_are_not(spark, data):
     for club in clubs:
         at = dice.randrange(1, 6)
         start, rest = club[:at], club[at:]
-        slips = [rest[1:], f"z{rest}", f"z{rest[1:]}", rest[1::-1] + rest[2:], rest.replace(" ", "-")]
-        expected |= {start + slip: club for slip in slips}
+        slips = [rest[1:], f"z{rest}", f"z{rest[1:]}", rest[1::-1] + rest[2:]]
+        expected |= {start + slip: club for slip in (*slips, rest.replace(" ", "-"))}
     uses = {name: 9 if name in clubs else 1 for name in expected}
     apart = {"Villa": 9, "Vila": 1, "Bolton Town": 9, "Balton Town": 1, "Elm 04": 9, "Elm 05": 1}
     derbies = [match(-1, "Vila", "Villa", 0, 0), match(-2, "Bolton Town", "Balton Town", 0, 0)]

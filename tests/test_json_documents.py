@@ -30,15 +30,18 @@ def test_only_whole_valid_arrays_are_split(spark):
 
 
 def test_the_last_member_of_a_name_counts(spark):
-    bodies = ['{"r": [1], "x": {"r": [2]}, "r": [3]}', '{"r": [1], "r": 1}', '{"r": [1], x: 1}', "[1]"]
+    bodies = ['{"r": [1], "x": {"r": [2]}, "r": [3]}', '{"r": [1], "r": 1}', '{"r": [1], x: 1}']
+    bodies.append("[1]")
     assert elements(spark, bodies, "r") == [["3"], None, None, None]
 
 
 def test_numbers_survive_landing_and_archiving(spark, data, tmp_path):
     numbers = ["1e400", "1234567890" * 4 + "12", "1.10"]
-    data.add(tables.API_RESPONSES, [call(1, "fixtures", 1, f'{{"response":[{",".join(numbers)}]}}')])
+    body = f'{{"response":[{",".join(numbers)}]}}'
+    data.add(tables.API_RESPONSES, [call(1, "fixtures", 1, body)])
     ingestion.extract_snapshots(spark, data, landing_dir := str(tmp_path / "landing"))
-    for rows in ingestion.response_unwrap(spark, data), ingestion.archive_landing(spark, landing_dir):
+    archived = ingestion.archive_landing(spark, landing_dir)
+    for rows in ingestion.response_unwrap(spark, data), archived:
         assert rows_of(rows, "pos", "record") == list(enumerate(numbers))
 
 

@@ -20,6 +20,8 @@ from touchline.jobs.refresh import Refresh
 from touchline.plans import feed_health, ingestion, reports, star_schema, streams
 from touchline.sources.warehouse import Warehouse
 
+SCORERS = [scorer_json(1)]
+
 
 @pytest.fixture(params=["extracted", "flat", "per league"])
 def land(request, spark, tmp_path):
@@ -57,7 +59,7 @@ def test_refreshes_follow_rewritten_files(spark, data, warehouse, land, refresh)
     empty_files = [("topscorers", "unreadable_file")] * land.reports_empty_files
     assert stored(tables.REJECTED_RECORDS, "feed", "reason") == empty_files
 
-    rerun = land(2, fixtures=[fixture_json(2)], standings=table_with(6), topscorers=[scorer_json(1)])
+    rerun = land(2, fixtures=[fixture_json(2)], standings=table_with(6), topscorers=SCORERS)
     refresh(spark, data, warehouse.root, **rerun)
     assert stored(tables.FACT_MATCHES, "match_id") == [(1,), (2,)]
     assert stored(tables.RAW_TOPSCORERS, "league_id", "player_id") == [(1, 1)]
@@ -71,7 +73,7 @@ def test_inspections_show_the_files_as_they_are_now(spark, data, warehouse, land
         folder = land(hour, fixtures=[fixture_json(match_id)])
         rejects = ingestion.reject_malformed(spark, data, warehouse.root, **folder)
         assert rows_of(rejects, "pos", "reason") == [(0, reason)]
-    folder = land(2, fixtures=[fixture_json(1)], standings=table_with(3), topscorers=[scorer_json(1)])
+    folder = land(2, fixtures=[fixture_json(1)], standings=table_with(3), topscorers=SCORERS)
     assert ingestion.reject_malformed(spark, data, warehouse.root, **folder).isEmpty()
     assert warehouse.read(tables.REJECTED_RECORDS).count() == 2
 

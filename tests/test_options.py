@@ -13,7 +13,8 @@ MATCHES = [match(1, "Alder", "Birch", 1, 0), match(2, "Birch", "Alder", 3, 0, da
 def test_reports_over_all_leagues(spark, data):
     data.add(tables.RAW_MATCHES, MATCHES)
     data.add(tables.RAW_STANDINGS, [])
-    data.add(tables.RAW_TOPSCORERS, [(1, 1, "Ash", "Alder", 2, 0, 1), (2, 2, "Elm", "Birch", 3, 0, 1)])
+    scorers = [(1, 1, "Ash", "Alder", 2, 0, 1), (2, 2, "Elm", "Birch", 3, 0, 1)]
+    data.add(tables.RAW_TOPSCORERS, scorers)
     for report in (reports.league_table, reports.standings_report):
         table = rows_of(report(spark, data, all_leagues=True), "pos", "team", "p", "gd")
         assert table == [(1, "Birch", 2, "+2"), (2, "Alder", 2, "-2")]

@@ -151,7 +151,8 @@ def test_prematch_profiles_and_backtest(expect):
 
 def test_tuning_scores_the_matches_from_the_fifteenth_of_january(spark, data):
     data.add(tables.RAW_MATCHES, [*SEASON, (9, 1, "Alder", "Birch", 1, 0, datetime(2025, 1, 15))])
-    grid = {row[:3]: row[3] for row in rows_of(entry_points()["tune_predictor_weights"](spark, data))}
+    tuned = entry_points()["tune_predictor_weights"](spark, data)
+    grid = {row[:3]: row[3] for row in rows_of(tuned)}
     assert len(grid) == 27
     assert grid[0.35, 0.15, 0] == pytest.approx(-log(0.6495))
     assert grid[0.55, 0.35, 0.1] == pytest.approx(-log(0.8 / 1.07))

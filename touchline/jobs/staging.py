@@ -57,7 +57,7 @@ def load_snapshots(
     parsed = materialize(feeds.parse(snapshots, only), "feed")
 
     def load(feed: Feed) -> DataFrame:
-        """Store a feed's accepted records, and return the sources of those that count as written."""
+        """Store a feed's accepted records, and return the sources of those written."""
         records = feeds.accepted(parsed, feed).withColumns(
             {
                 "turn": F.struct(*(f"file.{column}" for column in order), "pos"),
@@ -98,7 +98,10 @@ def upsert_standings(warehouse: Warehouse, entries: DataFrame) -> None:
 
 
 def upsert_scorers(
-    warehouse: Warehouse, records: DataFrame, first_by: Sequence[str], also_update: Sequence[str] = ()
+    warehouse: Warehouse,
+    records: DataFrame,
+    first_by: Sequence[str],
+    also_update: Sequence[str] = (),
 ) -> None:
     """Store the players of `records` as `merges.upsert_scorers` leaves them."""
     stored = near_keys(warehouse.read(RAW_TOPSCORERS), records, "league_id")

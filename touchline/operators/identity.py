@@ -61,15 +61,11 @@ def resolve_identities(
     forms = materialize(forms)
     slips = materialize(_likely_slips(forms))
     slips = slips.join(slips.select(F.col("spelling").alias("usual")), "usual", "left_anti")
-
-    proposed = names.join(forms.select("folded", "spelling"), "folded").join(slips, "spelling", "left")
-    side = F.struct("spelling", F.coalesce("usual", "spelling").alias("club")).alias("side")
-    sides = materialize(proposed.select("team", side))
-    games = join_sides(matches, sides, {"home": "side"}, {"away": "side"})
-    derbies = games.where("home.club = away.club AND home.spelling != away.spelling")
-    opponents = derbies.select(F.inline(F.array("home", "away")))
-    clubs = forms.join(slips.join(opponents, "spelling", "left_anti"), "spelling", "left").select(
-        "folded", F.isnotnull("usual").alias("is_typo"), F.coalesce("usual", "spelling").alias("club")
+    spellings = names.join(forms.select("folded", "spelling"), "folded")
+    clubs = forms.join(_never_opponents(slips, spellings, matches), "spelling", "left").select(
+        "folded",
+        F.isnotnull("usual").alias("is_typo"),
+        F.coalesce("usual", "spelling").alias("club"),
     )
 
     link = F.when(F.col("team") == F.col("club"), "canonical").when(F.col("is_typo"), "typo")
@@ -83,20 +79,32 @@ def resolve_identities(
 
 
 def _likely_slips(forms: DataFrame) -> DataFrame:
-    """The `spelling` of each form that looks like a slip, and the `usual` one that it slips from."""
+    """The `spelling` of each form that looks like a slip, and the `usual` one behind it."""
     folded, is_unrated = F.col("folded"), F.col("in_ratings") == 0
-    edits = F.when(F.length(folded) >= MIN_EDITED_LENGTH, one_edit_keys(folded)).otherwise(F.array())
+    is_long = F.length(folded) >= MIN_EDITED_LENGTH
+    edits = F.when(is_long, one_edit_keys(folded)).otherwise(F.array())
     standing = F.struct(is_unrated, -F.col("uses"), F.length(folded), "spelling", "uses")
     described = forms.withColumns({"numerals": numerals(folded), "standing": standing})
     keys = F.posexplode(F.array_prepend(edits, name_skeleton(folded))).alias("place", "key")
     rarity = F.when(F.col("place") == 0, TYPO_RARITY).otherwise(EDIT_RARITY)
     keyed = described.select("*", keys).withColumn("key", F.xxhash64("key", "numerals"))
 
-    leaders = keyed.groupBy("key").agg(F.min("standing").alias("usual"), F.count("*").alias("forms"))
+    leaders = keyed.groupBy("key").agg(
+        F.min("standing").alias("usual"), F.count("*").alias("forms")
+    )
     rivals = keyed.where(is_unrated).join(materialize(leaders.where(F.col("forms") > 1)), "key")
     rare = rivals.where(F.col("uses") * rarity <= F.col("usual.uses"))
     return rare.groupBy("spelling").agg(F.min("usual")["spelling"].alias("usual"))
 
 
+def _never_opponents(slips: DataFrame, spellings: DataFrame, matches: DataFrame) -> DataFrame:
+    """The slips that would not make any club its own opponent."""
+    side = F.struct("spelling", F.coalesce("usual", "spelling").alias("club")).alias("side")
+    sides = materialize(spellings.join(slips, "spelling", "left").select("team", side))
+    games = join_sides(matches, sides, {"home": "side"}, {"away": "side"})
+    derbies = games.where("home.club = away.club AND home.spelling != away.spelling")
+    return slips.join(derbies.select(F.inline(F.array("home", "away"))), "spelling", "left_anti")
+
+
 def _sides(matches: DataFrame) -> DataFrame:
     return matches.select(F.explode(F.array("home_team", "away_team")).alias("team"))

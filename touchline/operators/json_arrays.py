@@ -43,7 +43,7 @@ def with_elements(documents: DataFrame, member: str | None = None) -> DataFrame:
 
 
 def decode(text: str) -> object:
-    """The value of a whole document, with a `Number` for each number. ValueError if it is no JSON."""
+    """A whole document's value, with a `Number` for each number. ValueError if it is no JSON."""
     reader = _Reader(text)
     value = reader.value()
     reader.end()
@@ -73,7 +73,10 @@ class _Reader:
     def __init__(self, text: str):
         self._text, self._at, self._saw_repeated_name = text, 0, False
         self._decoder = json.JSONDecoder(
-            parse_int=Number, parse_float=Number, parse_constant=_refuse, object_pairs_hook=self._dict
+            parse_int=Number,
+            parse_float=Number,
+            parse_constant=_refuse,
+            object_pairs_hook=self._dict,
         )
 
     def value(self) -> object:

@@ -16,7 +16,9 @@ from touchline.operators.ordered import totals_before
 
 HTTP_OK = 200
 
-_HEADER = "league_id bigint, response_id bigint, called_at timestamp_ntz, origin string, size bigint"
+_HEADER = (
+    "league_id bigint, response_id bigint, called_at timestamp_ntz, origin string, size bigint"
+)
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _RECORDS_MEMBER = ',"records":'
 
@@ -45,9 +47,8 @@ def daily_snapshots(responses: DataFrame, fallback: DataFrame | None = None) ->
             "share": F.pmod(F.hash("league_id"), F.lit(max(partitions // 8, 1))),
         }
     )
-    last_calls = last_per_key(
-        calls.repartition(partitions, *layout), [*layout, "league_id"], ["fetched_at", "response_id"]
-    )
+    shares = calls.repartition(partitions, *layout)
+    last_calls = last_per_key(shares, [*layout, "league_id"], ["fetched_at", "response_id"])
 
     delivered = F.array_size("elements") > 0
     origin, records = F.when(delivered, "api"), F.when(delivered, F.col("elements"))

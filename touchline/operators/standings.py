@@ -40,7 +40,7 @@ def team_totals(matches: DataFrame, by: Sequence[str] = BY_LEAGUE) -> DataFrame:
 
 
 def best_first() -> list[Column]:
-    """Ascending sort keys: points, then goal difference (unknown first), then name (unknown last)."""
+    """Ascending sort keys: points, goal difference (unknown first), name (unknown last)."""
     return [-F.col("pts"), -F.col("goal_diff"), F.isnull("team"), F.col("team")]
 
 
@@ -70,7 +70,9 @@ def official_table(standings: DataFrame) -> DataFrame:
     )
 
 
-def best_table(standings: DataFrame, matches: DataFrame, by: Sequence[str] = BY_LEAGUE) -> DataFrame:
+def best_table(
+    standings: DataFrame, matches: DataFrame, by: Sequence[str] = BY_LEAGUE
+) -> DataFrame:
     """Each league's official table if it has one, otherwise its computed table; never a mix.
 
     With `by=()` that choice is made once, for all leagues together.

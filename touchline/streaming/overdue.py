@@ -53,7 +53,8 @@ def update_alerts(warehouse: Warehouse, fixtures: DataFrame, grace_days: int = G
     if before is not None:
         deadlines = warehouse.read(MATCH_DEADLINES)
         passed = deadlines.where(F.col("due_at").between(wall_clock(before), now))
-        answered = near_keys(deadlines, finished, "match_id").join(finished, "match_id", "left_semi")
+        nearby = near_keys(deadlines, finished, "match_id")
+        answered = nearby.join(finished, "match_id", "left_semi")
         watched = materialize(stack([announced, passed, answered]).distinct())
     results = near_keys(warehouse.read(RESULT_TIMES), watched, "match_id")
     is_overdue = F.col("due_at") < F.coalesce("result_at", now)

@@ -58,5 +58,9 @@ def drain_totals(totals: DataFrame, warehouse: Warehouse, table: Table) -> None:
 
     Spark opens one state store per shuffle partition, and a cluster sets thousands of those.
     """
+
+    def replace(run: Warehouse, rows: DataFrame) -> None:
+        run.replace(table, rows)
+
     few = {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)}
-    drain(totals, warehouse, table.name, lambda run, rows: run.replace(table, rows), "complete", few)
+    drain(totals, warehouse, table.name, replace, "complete", few)
