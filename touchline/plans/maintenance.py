@@ -22,6 +22,7 @@ _APPENDED_TO = (
     live_tables.LIVE_TABLES,
     backlog.LOADED_FILES,
     overdue.MATCH_DEADLINES,
+    overdue.DEADLINES_BY_DAY,
     overdue.RESULT_TIMES,
     overdue.OVERDUE_RESULTS,
     serving.STREAMED_ANSWERS,

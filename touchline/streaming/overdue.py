@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.execution import concurrently, materialize
@@ -20,6 +20,8 @@ _RESULT = {"match_id": "bigint", "result_at": "timestamp_ntz"}
 # A match gets one row in each of these two: from its first announcement and its first result.
 MATCH_DEADLINES = Table("match_deadlines", _DEADLINE, sorted_by="match_id")
 RESULT_TIMES = Table("result_times", _RESULT, sorted_by="match_id")
+# The deadlines once more, in the order in which time passes them.
+DEADLINES_BY_DAY = Table("deadlines_by_day", {**_DEADLINE, "due_day": "date"}, sorted_by="due_day")
 FEED_CLOCK = Table("fixture_feed_clock", {"landed_at": "timestamp_ntz"})
 OVERDUE_RESULTS = Table(
     "overdue_results", {**_DEADLINE, **_RESULT}, sorted_by="match_id", key=("match_id",)
@@ -51,18 +53,30 @@ def update_alerts(warehouse: Warehouse, fixtures: DataFrame, grace_days: int = G
 
     watched, now = announced, wall_clock(now)
     if before is not None:
-        deadlines = warehouse.read(MATCH_DEADLINES)
-        passed = deadlines.where(F.col("due_at").between(wall_clock(before), now))
-        nearby = near_keys(deadlines, finished, "match_id")
+        passed = _due_between(warehouse, wall_clock(before), now)
+        nearby = near_keys(warehouse.read(MATCH_DEADLINES), finished, "match_id")
         answered = nearby.join(finished, "match_id", "left_semi")
         watched = materialize(stack([announced, passed, answered]).distinct())
     results = near_keys(warehouse.read(RESULT_TIMES), watched, "match_id")
     is_overdue = F.col("due_at") < F.coalesce("result_at", now)
-    warehouse.append(OVERDUE_RESULTS, watched.join(results, "match_id", "left").where(is_overdue))
+    alerts = watched.join(results, "match_id", "left").where(is_overdue)
+    dated = announced.withColumn("due_day", F.col("due_at").cast("date"))
+    concurrently(
+        warehouse.spark,
+        lambda: warehouse.append(OVERDUE_RESULTS, alerts),
+        lambda: warehouse.append(DEADLINES_BY_DAY, dated),
+    )
     # The clock goes last, so that a replay passes the same deadlines.
     warehouse.replace(FEED_CLOCK, warehouse.spark.range(1).select(now.alias("landed_at")))
 
 
+def _due_between(warehouse: Warehouse, start: Column, end: Column) -> DataFrame:
+    """Spark pushes a test of dates down to Parquet, but not one of wall-clock times."""
+    on_those_days = F.col("due_day").between(start.cast("date"), end.cast("date"))
+    deadlines = warehouse.read(DEADLINES_BY_DAY).where(on_those_days).drop("due_day")
+    return deadlines.where(F.col("due_at").between(start, end))
+
+
 def _add_firsts(warehouse: Warehouse, table: Table, records: DataFrame) -> DataFrame:
     known = near_keys(warehouse.read(table), records, "match_id")
     firsts = first_per_key(records, ["match_id"], archives.ARRIVAL_ORDER)
