@@ -1,40 +1,61 @@
 """From raw documents to token shards: filter, deduplicate, decontaminate, mix and encode.
 
-A stage takes all that the one before it kept. All but the last return the documents' columns.
+A stage takes all that the one before it kept, and reads texts of any length whole. All but the
+last return the columns that they were given, whatever their names, with their nulls untouched.
+An empty table passes through every stage.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.llm import decontamination, mixing, quality, queries, simhash
 from touchline.llm.corpus import save
+from touchline.session import build_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier trained on these documents rejects, texts without words included."""
+    """Drop what a classifier trained on these documents rejects.
+
+    Null, empty and wordless texts go. Repeated rows stay or go together, with or without doc_id.
+    """
     return quality.drop_low_quality(docs, quality.train_quality_model(docs))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first row of each group of copies and near copies, and rows without doc_id."""
+    """Keep the document with the smallest doc_id of each group of copies and near copies.
+
+    Repeated rows become one, wordless texts form one group, and rows without doc_id all stay.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop each row that holds a passage of the table `benchmark`; null and short texts stay."""
+    """Drop each row that holds a passage of the table `benchmark`.
+
+    A row is judged by its own text, be its doc_id null or repeated. Null and short texts stay.
+    """
     return decontamination.drop_contaminated(docs, queries.read(spark, sf_dir, "benchmark"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each row up to three times, so that the sources, null included, reach their weights."""
+    """Take each row up to three times, so that the sources reach their weights.
+
+    Null is a source like any other, a null text weighs nothing, and repeated rows each count.
+    """
     return mixing.mix_sources(docs, queries.SOURCE_WEIGHTS)
 
 
 def write_token_shards(
     spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Encode every row, repeats included, and return their places and checksums in the files."""
+    """Encode every row, repeats included, and return their places and checksums in the files.
+
+    A null or empty text is only the end id, and rows without doc_id come first.
+    """
     return queries.tokenized(docs, output_dir).checksums()
 
 
@@ -54,3 +75,16 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for _, stage in selections:
         docs = save(stage(spark, docs, sf_dir))
     return write(spark, docs, sf_dir, output_dir)
+
+
+def main(arguments: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output_dir", help="a new folder for the token shards")
+    options = parser.parse_args(arguments)
+    written = run(build_session(), options.data_dir, options.output_dir)
+    written.agg(F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens")).show()
+
+
+if __name__ == "__main__":
+    main()
