@@ -59,6 +59,14 @@ def test_rows_are_flagged_and_dropped_by_their_own_text(spark):
     assert rows_of(drop_contaminated(docs, benchmark(spark))) == rows_of(documents(spark, clean))
 
 
+def test_a_short_item_must_stand_whole_and_unchanged(spark):
+    items = [(size, prose(size, size)) for size in (7, 8, 10)]
+    texts = [item for _, item in items] + [f"ka {item} lo" for _, item in items]
+    texts += [with_swaps(items[2][1], (1,)), items[2][1].rpartition(" ")[0]]
+    overlaps = benchmark_overlaps(documents(spark, enumerate(texts)), benchmark(spark, items))
+    assert rows_of(overlaps, "doc_id", "item_id") == [(1, 8), (2, 10), (4, 8), (5, 10)]
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="miss a window"):
         Seeds(masks=("######",))

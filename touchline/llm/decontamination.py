@@ -30,16 +30,24 @@ PIECE_TOKENS = 1_000
 class Seeds:
     """An overlap is `window` aligned tokens of which at most `substitutions` differ.
 
+    An item that is too short for that overlaps where it stands whole and unchanged, if it has at
+    least `shortest_item` tokens. Shorter ones would be found by chance, and are passed over.
+
     The masks must be lossless: wherever the substitutions fall, some mask fits between them.
     """
 
     masks: tuple[str, ...] = ("#-#####", "###---##-#")
     window: int = 13
     substitutions: int = 2
+    shortest_item: int = 8
 
     def __post_init__(self) -> None:
         if not all(mask.startswith("#") and mask.endswith("#") for mask in self.masks):
             raise ValueError("A mask must start and end with #.")
+        if self.shortest_item < min(map(len, self.masks)):
+            raise ValueError("No mask fits into the shortest item.")
+        if self.reach + self.window > 63:
+            raise ValueError("The windows around a seed must not span more than 63 tokens.")
         placements = [
             {shift + i for i, mark in enumerate(mask) if mark == "#"}
             for mask in self.masks
@@ -49,13 +57,18 @@ class Seeds:
             if not any(cared.isdisjoint(changed) for cared in placements):
                 raise ValueError(f"The masks miss a window with substitutions at {changed}.")
 
+    @property
+    def reach(self) -> int:
+        """How many tokens before a seed the earliest window around it starts."""
+        return self.window - min(map(len, self.masks))
+
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: Seeds = Seeds()) -> DataFrame:
     """One row per text and benchmark item (`item_id`, `text`) that overlap.
 
     Tokens are lower-cased runs of letters, marks and digits, so case and punctuation hide
-    nothing. A position beyond the end of either text counts as a substitution; hence texts of
-    fewer than window - substitutions tokens, null and empty ones among them, overlap nothing.
+    nothing. A position beyond the end of either text counts as a substitution. Texts of fewer
+    than `seeds.shortest_item` tokens, null and empty ones among them, overlap nothing.
 
     Returns doc_id, text_hash, item_id, and `first_token` and `end_token`, between which all the
     verified seeds lie in the document. Null ids are reported as they are; repeated rows of either
@@ -110,9 +123,13 @@ def _tokens() -> Column:
 
 
 def _pieces(benchmark: DataFrame, seeds: Seeds) -> DataFrame:
-    """Slices of the items' tokens, with seeds from `first` to `last` and a window to each side."""
+    """Slices of the items' tokens, with seeds from `first` to `last` and a window to each side.
+
+    `needed` is how many tokens of a window have to agree with the item.
+    """
     items = benchmark.select("item_id", _tokens().alias("tokens")).distinct()
-    items = items.where(F.size("tokens") > 0).withColumn("digest", F.xxhash64("tokens"))
+    items = items.where(F.size("tokens") >= seeds.shortest_item)
+    items = items.withColumn("digest", F.xxhash64("tokens"))
     starts = F.sequence(F.lit(0), F.size("tokens") - 1, F.lit(PIECE_TOKENS))
     start = F.col("start")
     margin = F.least(start, F.lit(seeds.window))
@@ -122,6 +139,7 @@ def _pieces(benchmark: DataFrame, seeds: Seeds) -> DataFrame:
         F.slice("tokens", start - margin + 1, margin + PIECE_TOKENS + seeds.window).alias("tokens"),
         margin.alias("first"),
         (margin + F.least(F.size("tokens") - start, F.lit(PIECE_TOKENS)) - 1).alias("last"),
+        F.least(F.size("tokens"), F.lit(seeds.window - seeds.substitutions)).alias("needed"),
     )
 
 
@@ -143,12 +161,12 @@ def _verified_hits(texts: DataFrame, pieces: DataFrame, seeds: Seeds) -> DataFra
     """The seed hits that lie in an overlap. All of this is one stage of generated code."""
     index = _with_seeds(pieces, seeds).where(F.col("at").between(F.col("first"), F.col("last")))
     index = index.select("seed", "piece", F.col("at").alias("item_at"))
-    items = pieces.select("piece", "item_id", F.col("tokens").alias("item_tokens"))
+    items = pieces.select("piece", "item_id", "needed", F.col("tokens").alias("item_tokens"))
     hits = _with_seeds(texts, seeds).join(F.broadcast(index), "seed")
     hits = hits.join(F.broadcast(items), "piece")
 
     # Bit i says whether the texts agree i tokens after the earliest window around the hit starts.
-    reach = seeds.window - min(map(len, seeds.masks))
+    reach = seeds.reach
 
     def agreement(bit: int) -> Column:
         own = F.get("tokens", F.col("at") + (bit - reach))
@@ -157,9 +175,8 @@ def _verified_hits(texts: DataFrame, pieces: DataFrame, seeds: Seeds) -> DataFra
 
     agreements = reduce(add, map(agreement, range(reach + seeds.window)))
     # Exploding keeps the optimizer from repeating the comparisons in the test of each window.
-    compared = hits.select(
-        "doc_id", "text_hash", "item_id", "at", "span", F.explode(F.array(agreements)).alias("bits")
-    )
+    bits = F.explode(F.array(agreements)).alias("bits")
+    compared = hits.select("doc_id", "text_hash", "item_id", "at", "span", "needed", bits)
     whole = (1 << seeds.window) - 1
     agreeing = (F.bit_count(F.col("bits").bitwiseAND(whole << i)) for i in range(reach + 1))
-    return compared.where(F.array_max(F.array(*agreeing)) >= seeds.window - seeds.substitutions)
+    return compared.where(F.array_max(F.array(*agreeing)) >= F.col("needed"))
