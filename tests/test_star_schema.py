@@ -95,7 +95,7 @@ def test_later_steps_wait_and_a_restart_goes_on(warehouse, snapshots, fail_writi
 
     Refresh(warehouse, LOAD_TIME, "night").from_snapshots(snapshots)
     assert rows_of(warehouse.read(tables.FACT_MATCHES)) == FACTS
-    assert {len(list(table.iterdir())) for table in Path(warehouse.root).iterdir()} == {1}
+    assert {len(list(table.glob("write=*"))) for table in Path(warehouse.root).iterdir()} == {1}
 
 
 def test_the_daily_run_can_be_repeated(spark, data, warehouse):
@@ -157,6 +157,7 @@ def test_unreadable_facts_stop_the_load_rather_than_double_it(spark, data, wareh
     assert load(spark, data, warehouse.root).isEmpty()
 
     # A corrupt file, made up for the test.
-    Path(warehouse.path("fact_matches/write=00000001-add/bad.parquet")).write_bytes(b"no parquet")
+    (write,) = Path(warehouse.path("fact_matches")).glob("write=00000001-add-*")
+    (write / "bad.parquet").write_bytes(b"no parquet")
     with pytest.raises(Exception, match="bad.parquet"):
         load(spark, data, warehouse.root)
