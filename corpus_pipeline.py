@@ -12,8 +12,8 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.execution import materializer
 from touchline.llm import decontamination, mixing, quality, queries, simhash
-from touchline.llm.corpus import save
 from touchline.session import build_session
 
 
@@ -70,7 +70,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to `documents`, saving each result as Parquet for the next stage to read."""
-    docs = queries.read(spark, sf_dir)
+    docs, save = queries.read(spark, sf_dir), materializer(keep=1)
     *selections, (_, write) = STAGES
     for _, stage in selections:
         docs = save(stage(spark, docs, sf_dir))
