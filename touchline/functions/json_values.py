@@ -28,8 +28,10 @@ def array_text(elements: Column) -> Column:
 def as_id(value: Column) -> Column:
     """A number, quoted or not, whose value is a 64-bit integer; null for anything else."""
     # Cast directly, 1.5 and true would both become 1.
-    number = value.try_cast("string").try_cast("decimal(38,19)")
-    return F.when(number == F.floor(number), number.try_cast("bigint"))
+    text = value.try_cast("string")
+    number = text.try_cast("decimal(38,19)")
+    unusual = F.when(number == F.floor(number), number.try_cast("bigint"))
+    return F.coalesce(text.try_cast("bigint"), unusual)
 
 
 def as_number(value: Column) -> Column:
