@@ -116,10 +116,11 @@ def prematch_profiles(clean: DataFrame, rules: ProfileRules = DEFAULT_RULES) ->
 
     These are running totals, one pass per venue, so no match is ever joined to its history.
     """
+    tallied = clean
     for venue, other in (("home", "away"), ("away", "home")):
         amounts = _amounts(venue, F.col(f"{venue}_goals"), F.col(f"{other}_goals"))
-        clean = totals_before(clean, [f"{venue}_team"], ["match_date"], amounts)
-    return with_profile(clean, rules)
+        tallied = totals_before(tallied, [f"{venue}_team"], ["match_date"], amounts, stored=clean)
+    return with_profile(tallied, rules)
 
 
 def refresh_ratings(

@@ -51,13 +51,18 @@ def number_rows(
 
 
 def totals_before(
-    rows: DataFrame, by: Sequence[str], order: Order, amounts: dict[str, Column]
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Order,
+    amounts: dict[str, Column],
+    stored: DataFrame | None = None,
 ) -> DataFrame:
     """Add, under each name, the sum of that non-null amount over the group's earlier rows.
 
-    Rows that tie in `order` do not see each other.
+    Rows that tie in `order` do not see each other. If `rows` only add columns to a `stored` table,
+    give that, and the cuts are found there.
     """
-    blocks = _Blocks(rows, by, order)
+    blocks = _Blocks(rows, by, order, stored=stored)
     # The rows of an odd block all tie, so a flood of them can be scattered over many tasks.
     salt = F.when(F.col("_block").bitwiseAND(1) == 1, F.hash(*rows.columns))
     through = blocks.window("_salt").rangeBetween(Window.unboundedPreceding, Window.currentRow)
@@ -101,7 +106,14 @@ class _Blocks:
     that equal a cut have an odd block to themselves.
     """
 
-    def __init__(self, rows: DataFrame, by: Sequence[str], order: Order, total: int | None = None):
+    def __init__(
+        self,
+        rows: DataFrame,
+        by: Sequence[str],
+        order: Order,
+        total: int | None = None,
+        stored: DataFrame | None = None,
+    ):
         self._by = by
         self.order = [F.col(part) if isinstance(part, str) else part for part in order]
         key = F.struct(
@@ -109,8 +121,9 @@ class _Blocks:
             *(field.alias(f"order_{i}") for i, field in enumerate(self.order)),
         )
         self._key_type = rows.select(key).dtypes[0][1]
-        keyed = rows.withColumn("_key", key.cast(self._key_type))
-        self.cuts = _find_cuts(keyed.select("_key"), rows.count() if total is None else total)
+        key, stored = key.cast(self._key_type).alias("_key"), rows if stored is None else stored
+        self.cuts = _find_cuts(stored.select(key), stored.count() if total is None else total)
+        keyed = rows.withColumn("_key", key)
         self.rows = self._with_block(keyed) if self.cuts else keyed.withColumn("_block", F.lit(0))
 
     def window(self, *more: str) -> WindowSpec:
