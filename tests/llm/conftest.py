@@ -1,6 +1,6 @@
 import pytest
 
-from touchline.llm import exchange, passages
+from touchline.llm import exchange, language_model, passages
 
 
 @pytest.fixture(autouse=True)
@@ -13,6 +13,9 @@ def shard_sizes(request, monkeypatch):
     """Run once as it is, and once with the relays, crowds and many shards of a huge corpus."""
     if request.param == "tiny sizes":
         monkeypatch.setattr(exchange, "FAN_OUT", 2)
+        monkeypatch.setattr(language_model, "BLOCK_BYTES", 50_000)
+        monkeypatch.setattr(language_model, "RECORDS_PER_BUCKET", 20_000)
+        monkeypatch.setattr(passages, "RECORDS_PER_BUCKET", 4000)
         monkeypatch.setattr(passages, "BATCH_BYTES", 2000)
         monkeypatch.setattr(passages, "SHARD_BYTES", 800)
         monkeypatch.setattr(passages, "CROWDED_IN_BATCH", 2)

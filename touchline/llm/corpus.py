@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from touchline.execution import materialize, session_settings
@@ -29,9 +29,19 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def group_count(rows: DataFrame, total: float, per_group: int) -> int:
-    """How many groups hold `total` at `per_group` each and still keep all partitions busy."""
-    return max(int(total // per_group) + 1, 2 * shuffle_partitions(rows))
+def bucket_count(rows: DataFrame, total: float, per_bucket: int) -> int:
+    """How many buckets to deal `total` into, at up to `per_bucket` each.
+
+    Where that would leave partitions idle, buckets shrink, but to no less than a quarter: every
+    bucket sends to every other, so tiny ones cost more in messages than they gain.
+    """
+    full = total / per_bucket
+    return int(max(full, min(shuffle_partitions(rows) - 1, 4 * full))) + 1
+
+
+def by_bucket(rows: DataFrame, buckets: int, column: str = "bucket") -> GroupedData:
+    """Rows grouped by an int below `buckets`. Partitions take the buckets in turn, so evenly."""
+    return rows.repartitionById(min(buckets, shuffle_partitions(rows)), column).groupBy(column)
 
 
 def save(rows: DataFrame) -> DataFrame:

@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from touchline.llm.arrays import offsets_of, runs
+from touchline.llm.corpus import by_bucket
 
-PARCELS = "bucket bigint, payload binary"
+PARCELS = "bucket int, payload binary"
 # The most parcels that a batch is split into. More buckets are reached in several shuffles, a
 # digit of the bucket number at a time, so that parcels stay large however large the corpus is.
 FAN_OUT = 2048
@@ -51,7 +52,7 @@ class Exchange:
             share = F.pmod(F.xxhash64("payload"), F.lit(stride * self._fan_out))
             relays = parcels.withColumn("share", share).groupBy("bucket", "share")
             parcels = relays.applyInArrow(self._relay(stride), PARCELS)
-        return parcels.groupBy("bucket")
+        return by_bucket(parcels, self.buckets)
 
     def unpack(self, parcels: pa.Table) -> Records:
         expand = zstandard.ZstdDecompressor().decompress
@@ -73,7 +74,7 @@ class Exchange:
 
     def _split(self, records: Records, stride: int) -> pa.RecordBatch:
         """A parcel holds its records' first bytes, then their second ones: these compress well."""
-        group = (records["bucket"] // stride).astype(np.int64)
+        group = (records["bucket"] // stride).astype(np.int32)
         order = (group % self._fan_out).astype(np.uint16).argsort(kind="stable")
         starts, lengths = runs(group := group[order])
         planes, row = np.empty((self._width, len(order)), np.uint8), 0

@@ -12,6 +12,7 @@ most frequent n-gram thus costs one record per block.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -19,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.arrays import mix
-from touchline.llm.corpus import group_count, save, whole_text
+from touchline.llm.arrays import mix, offsets_of
+from touchline.llm.corpus import bucket_count, by_bucket, save, whole_text
 from touchline.llm.exchange import PARCELS, Exchange
 from touchline.llm.units import Words
 from touchline.operators.keyed import stack
@@ -30,7 +31,7 @@ BLOCK_BYTES = 2**22
 RECORDS_PER_BUCKET = 2**20
 BASE_SMOOTHING = 0.1
 
-# The role of a block's documents is its number modulo 3.
+# All documents of a block have the same role, and blocks are numbered role by role.
 _KEPT, _DELETED, _HELD_OUT = _ROLES = range(3)
 # Trigrams outnumber the shorter n-grams together. Counting them apart halves the disk needed.
 _PASSES = (slice(0, 2), slice(2, ORDER))
@@ -41,12 +42,10 @@ _BITS_IN_BUCKET = 40
 _STEPS = 64
 _CONTEXT_BUCKETS = (ORDER + 1) * 64
 _CELL_SHAPE = (_CONTEXT_BUCKETS, *[_STEPS] * (ORDER + 1))
-
-
-class _Totals(NamedTuple):
-    tokens: int
-    deleted_tokens: int
-    vocabulary: int
+_SCORES = (
+    "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
+    "base_score double, score double"
+)
 
 
 def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -62,61 +61,27 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     Words are told apart by 63 hash bits. About one in two million longer n-grams shares its count
     with another.
     """
-    blocks, block_count, text_bytes = _blocks(docs, held_out)
-    buckets = group_count(docs, text_bytes / 3, RECORDS_PER_BUCKET)
-    questions = Exchange(buckets, ["key", "slot"], key="<u8", block="<u4", slot="<u4", count="<u4")
-    answers = Exchange(block_count, ["slot"], orders="u1", slot="<u4", train="<i8", deleted="<i8")
-    key_bits = min(63, buckets.bit_length() + _BITS_IN_BUCKET)
-    counted = stack(_count_ngrams(blocks, each, key_bits, questions, answers) for each in _PASSES)
-    totals = _Totals(*(total or 0 for total in counted.agg(*map(F.sum, _Totals._fields)).first()))
-    counts = counted.where(F.isnotnull("bucket")).drop(*_Totals._fields)
-
-    def look_up(block: pa.Table, parcels: pa.Table, delete: bool) -> tuple[np.ndarray, np.ndarray]:
-        """The count of the n-gram of each order that ends at each token, and the texts' bounds."""
-        keys, bounds = _ngram_keys(block, key_bits)
-        answered = answers.unpack(parcels)
-        count, seen = answered["train"] - delete * answered["deleted"], np.empty(keys.shape)
-        for orders in _PASSES:
-            own = answered["orders"] == orders.start
-            by_slot = np.empty(np.count_nonzero(own))
-            by_slot[answered["slot"][own]] = count[own]
-            seen[orders] = by_slot[np.unique(keys[orders], return_inverse=True)[1]]
-        return seen, bounds
-
-    def with_counts(chosen: Column, step, schema: str) -> DataFrame:
-        own = blocks.where(chosen).groupBy("bucket")
-        return own.cogroup(answers.deliver(counts.where(chosen))).applyInArrow(step, schema)
+    blocks, role_bounds, text_bytes = _blocks(docs, held_out)
+    ngrams = _NGrams(role_bounds, bucket_count(docs, text_bytes / 3, RECORDS_PER_BUCKET))
+    counts = stack(_count(ngrams, blocks, orders) for orders in _PASSES)
+    totals = _Totals(*(total or 0 for total in counts.agg(*map(F.sum, _Totals._fields)).first()))
 
     def tally(block: pa.Table, parcels: pa.Table) -> pa.Table:
+        seen, bounds = ngrams.look_up(block, parcels, delete=True)
         kept_tokens = totals.tokens - totals.deleted_tokens
-        estimates = _estimates(*look_up(block, parcels, True), kept_tokens, totals.vocabulary)
-        return pa.table(list(np.unique(_cells(*estimates), return_counts=True)), ["cell", "events"])
+        cells = _cells(*_estimates(seen, bounds, kept_tokens, totals.vocabulary))
+        return pa.table(list(np.unique(cells, return_counts=True)), ["cell", "events"])
 
-    tallies = with_counts(F.col("is_deleted"), tally, "cell bigint, events bigint")
+    deleted = (rows.where("is_deleted") for rows in (blocks, counts))
+    tallies = _map_blocks(ngrams, *deleted, tally, "cell bigint, events bigint")
     events = tallies.groupBy("cell").agg(F.sum("events").alias("events")).toArrow().sort_by("cell")
     weights = fit_weights(*_from_cells(events["cell"].to_numpy()), events["events"].to_numpy())
 
     def score(block: pa.Table, parcels: pa.Table) -> pa.Table:
-        seen, bounds = look_up(block, parcels, False)
-        bucket, estimates = _estimates(seen, bounds, totals.tokens, totals.vocabulary)
-        smoothed_total = totals.tokens + BASE_SMOOTHING * (totals.vocabulary + 1)
-        per_token = {
-            "n_known": (seen[0] > 0).astype(np.int64),
-            "base_score": np.log10((seen[0] + BASE_SMOOTHING) / smoothed_total),
-            "score": np.log10(sum(w[bucket] * p for w, p in zip(weights.T, estimates))),
-        }
-        sums = {name: np.add.reduceat(values, bounds[:-1]) for name, values in per_token.items()}
-        own = {"doc_id": block["doc_id"], "held_out": block["held_out"]}
-        return pa.table({**own, "n_tokens": np.diff(bounds), **sums})
-
-    scored = with_counts(
-        F.lit(True),
-        score,
-        "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, "
-        "base_score double, score double",
-    )
-    train_tokens = F.lit(totals.tokens).cast("bigint").alias("train_tokens")
-    return scored.select(*scored.columns[:4], train_tokens, "base_score", "score")
+        scores = _scores(*ngrams.look_up(block, parcels, delete=False), totals, weights)
+        return pa.table({"doc_id": block["doc_id"], "held_out": block["held_out"], **scores})
+
+    return _map_blocks(ngrams, blocks, counts, score, _SCORES)
 
 
 def fit_weights(
@@ -138,36 +103,32 @@ def fit_weights(
             return weights
 
 
-def _blocks(docs: DataFrame, held_out: Column) -> tuple[DataFrame, int, int]:
-    """The rows with their block as `bucket`, a limit of those numbers, and the corpus's bytes."""
-    rows = docs.select(
-        F.col("doc_id").cast("bigint"),
-        whole_text().cast("binary").alias("text"),
-        F.coalesce(held_out, F.lit(True)).alias("held_out"),
-    )
-    in_tenth = F.pmod(F.xxhash64("doc_id"), F.lit(10)) == 0
-    rows = rows.withColumn("is_deleted", ~F.col("held_out") & in_tenth)
-    role = F.when(F.col("held_out"), _HELD_OUT).when(F.col("is_deleted"), _DELETED).otherwise(_KEPT)
-    sizes = dict(rows.groupBy(role).agg(F.sum(F.octet_length("text") + 8)).collect())
-    total = sum(sizes.values())
-    count = group_count(docs, total, BLOCK_BYTES)
-    per_role = [count * sizes.get(each, 0) // max(total, 1) + 1 for each in _ROLES]
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(per_role)[role]) * len(_ROLES) + role
-    return rows.withColumn("bucket", block), max(per_role) * len(_ROLES), total
+class _Totals(NamedTuple):
+    tokens: int
+    deleted_tokens: int
+    vocabulary: int
 
 
-def _count_ngrams(
-    blocks: DataFrame, orders: slice, key_bits: int, questions: Exchange, answers: Exchange
-) -> DataFrame:
-    """The saved answers to all blocks about n-grams of these orders, and each bucket's totals.
+class _NGrams:
+    """What tasks do: blocks ask about their n-grams, buckets answer, and blocks look them up.
 
     A `slot` is the rank of a key among those that its block asked about.
     """
 
-    def ask(block: pa.Table) -> pa.Table:
-        key, count = np.unique(_ngram_keys(block, key_bits)[0][orders], return_counts=True)
-        parcels = questions.pack(
-            bucket=questions.bucket_of(key),
+    def __init__(self, role_bounds: np.ndarray, buckets: int):
+        self._role_bounds, self.blocks = role_bounds, int(role_bounds[-1])
+        self._key_bits = min(63, buckets.bit_length() + _BITS_IN_BUCKET)
+        self.questions = Exchange(
+            buckets, ["key", "slot"], key="<u8", block="<u4", slot="<u4", count="<u4"
+        )
+        self.answers = Exchange(
+            self.blocks, ["slot"], orders="u1", slot="<u4", train="<i8", deleted="<i8"
+        )
+
+    def ask(self, block: pa.Table, orders: slice) -> pa.Table:
+        key, count = np.unique(self._keys(block)[0][orders], return_counts=True)
+        parcels = self.questions.pack(
+            bucket=self.questions.bucket_of(key),
             key=key,
             block=np.full(len(key), block["bucket"][0].as_py()),
             slot=np.arange(len(key)),
@@ -175,10 +136,10 @@ def _count_ngrams(
         )
         return pa.table(parcels)
 
-    def answer(parcels: pa.Table) -> pa.Table:
-        asked = questions.unpack(parcels)
+    def answer(self, parcels: pa.Table, orders: slice) -> pa.Table:
+        asked = self.questions.unpack(parcels)
         keys, number = np.unique(asked["key"], return_inverse=True)
-        role = asked["block"] % len(_ROLES)
+        role = np.searchsorted(self._role_bounds[1:], asked["block"], "right")
         train = np.bincount(number, asked["count"] * (role != _HELD_OUT))
         deleted = np.bincount(number, asked["count"] * (role == _DELETED))
 
@@ -187,7 +148,7 @@ def _count_ngrams(
         tables = [pa.table({name: [int(n)] for name, n in zip(_Totals._fields, totals)})]
         for is_deleted in (False, True):
             at = np.flatnonzero((role == _DELETED) == is_deleted)
-            packed = answers.pack(
+            packed = self.answers.pack(
                 bucket=asked["block"][at],
                 orders=np.full(len(at), orders.start, np.uint8),
                 slot=asked["slot"][at],
@@ -198,25 +159,94 @@ def _count_ngrams(
             tables.append(pa.table(packed.append_column("is_deleted", flags)))
         return pa.concat_tables(tables, promote_options="default")
 
-    asked = blocks.groupBy("bucket").applyInArrow(ask, PARCELS)
+    def look_up(
+        self, block: pa.Table, parcels: pa.Table, delete: bool
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The count of the n-gram of each order that ends at each token, and the texts' bounds."""
+        keys, bounds = self._keys(block)
+        answered = self.answers.unpack(parcels)
+        count, seen = answered["train"] - delete * answered["deleted"], np.empty(keys.shape)
+        for orders in _PASSES:
+            own = answered["orders"] == orders.start
+            by_slot = np.empty(np.count_nonzero(own))
+            by_slot[answered["slot"][own]] = count[own]
+            seen[orders] = by_slot[np.unique(keys[orders], return_inverse=True)[1]]
+        return seen, bounds
+
+    def _keys(self, block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """A row per order with the key of the n-gram ending at each token. Only words' are odd."""
+        words = Words(block["text"].combine_chunks(), fold_case=True)
+        tokens = np.insert(words.hashes(1), words.bounds[1:], _END)
+        bounds = words.bounds + np.arange(len(words.bounds))
+        keys = np.empty((ORDER, len(tokens)), np.uint64)
+        keys[0] = tokens | np.uint64(1)
+        for order in range(1, ORDER):
+            context = np.roll(keys[order - 1], 1)
+            context[bounds[:-1]] = order
+            keys[order] = mix(mix(context) + tokens)
+        keys[1:] &= np.uint64(2**64 - 2 ** (64 - self._key_bits))
+        return keys, bounds
+
+
+def _blocks(docs: DataFrame, held_out: Column) -> tuple[DataFrame, np.ndarray, int]:
+    """The rows with their block as `bucket`, the bounds of each role's blocks, and all bytes."""
+    rows = docs.select(
+        F.col("doc_id").cast("bigint"),
+        whole_text().cast("binary").alias("text"),
+        F.coalesce(held_out, F.lit(True)).alias("held_out"),
+    )
+    in_tenth = F.pmod(F.xxhash64("doc_id"), F.lit(10)) == 0
+    rows = rows.withColumn("is_deleted", ~F.col("held_out") & in_tenth)
+    role = F.when(F.col("held_out"), _HELD_OUT).when(F.col("is_deleted"), _DELETED).otherwise(_KEPT)
+    sizes = dict(rows.groupBy(role).agg(F.sum(F.octet_length("text") + 8)).collect())
+    total = sum(sizes.values())
+    count = bucket_count(docs, total, BLOCK_BYTES)
+    per_role = [count * sizes.get(each, 0) // max(total, 1) + 1 for each in _ROLES]
+    bounds = offsets_of(per_role)
+    in_role = F.pmod(F.xxhash64("doc_id", "text"), F.lit(per_role)[role]).cast("int")
+    return rows.withColumn("bucket", F.lit(bounds.tolist())[role] + in_role), bounds, total
+
+
+def _count(ngrams: _NGrams, blocks: DataFrame, orders: slice) -> DataFrame:
+    """The saved answers to all blocks about n-grams of these orders, and each bucket's totals."""
+    asking = by_bucket(blocks, ngrams.blocks)
+    asked = ngrams.questions.deliver(asking.applyInArrow(lambda b: ngrams.ask(b, orders), PARCELS))
     totals = ", ".join(f"{name} bigint" for name in _Totals._fields)
     schema = f"{totals}, {PARCELS}, is_deleted boolean"
-    return save(questions.deliver(asked).applyInArrow(answer, schema))
-
-
-def _ngram_keys(block: pa.Table, key_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """A row per order with the key of the n-gram that ends at each token. Only words' are odd."""
-    words = Words(block["text"].combine_chunks(), fold_case=True)
-    tokens = np.insert(words.hashes(1), words.bounds[1:], _END)
-    bounds = words.bounds + np.arange(len(words.bounds))
-    keys = np.empty((ORDER, len(tokens)), np.uint64)
-    keys[0] = tokens | np.uint64(1)
-    for order in range(1, ORDER):
-        context = np.roll(keys[order - 1], 1)
-        context[bounds[:-1]] = order
-        keys[order] = mix(mix(context) + tokens)
-    keys[1:] &= np.uint64(2**64 - 2 ** (64 - key_bits))
-    return keys, bounds
+    return save(asked.applyInArrow(lambda parcels: ngrams.answer(parcels, orders), schema))
+
+
+def _map_blocks(
+    ngrams: _NGrams,
+    blocks: DataFrame,
+    counts: DataFrame,
+    step: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """What `step` makes of each block and the parcels of answers to it."""
+    parcels = counts.where(F.isnotnull("bucket")).select("bucket", "payload")
+    together = by_bucket(blocks, ngrams.blocks).cogroup(ngrams.answers.deliver(parcels))
+    return together.applyInArrow(step, schema)
+
+
+def _scores(
+    seen: np.ndarray, bounds: np.ndarray, totals: _Totals, weights: np.ndarray
+) -> dict[str, np.ndarray]:
+    """Each text's counts and scores, from the corpus's counts of the n-grams at its tokens."""
+
+    def per_text(values: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(values, bounds[:-1])
+
+    bucket, estimates = _estimates(seen, bounds, totals.tokens, totals.vocabulary)
+    mixture = sum(weight[bucket] * estimate for weight, estimate in zip(weights.T, estimates))
+    smoothed_total = totals.tokens + BASE_SMOOTHING * (totals.vocabulary + 1)
+    return {
+        "n_tokens": np.diff(bounds),
+        "n_known": per_text((seen[0] > 0).astype(np.int64)),
+        "train_tokens": np.full(len(bounds) - 1, totals.tokens),
+        "base_score": per_text(np.log10((seen[0] + BASE_SMOOTHING) / smoothed_total)),
+        "score": per_text(np.log10(mixture)),
+    }
 
 
 def _estimates(

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.arrays import changes, mix, runs, sliding_min, text_batches
-from touchline.llm.corpus import group_count, save, shuffle_partitions, total_bytes, utf8_texts
+from touchline.llm.corpus import bucket_count, save, shuffle_partitions, total_bytes, utf8_texts
 from touchline.llm.exchange import PARCELS, Exchange, Records
 from touchline.llm.units import Bytes, Words, window_starts
 
@@ -155,7 +155,7 @@ def _passages(texts: DataFrame, windows: Windows) -> DataFrame:
 
 def _shared_runs(texts: DataFrame, windows: Windows) -> DataFrame:
     """Per doc_id, the `runs` of windows that may repeat. Crowded ones have a negative shard."""
-    buckets = group_count(texts, windows.expected_anchors(total_bytes(texts)), RECORDS_PER_BUCKET)
+    buckets = bucket_count(texts, windows.expected_anchors(total_bytes(texts)), RECORDS_PER_BUCKET)
     place = {"doc_id": "<i8", "start": "<i4", "count": "<i4"}
     by_anchor = Exchange(buckets, anchor="<u4", is_first="?", crowded="?", **place)
     by_document = Exchange(buckets, shard="<i4", **place)
