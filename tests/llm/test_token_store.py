@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpora import documents, prose
 from tests.support import in_order, rows_of
+from touchline.llm import tokenizing
 from touchline.llm.token_store import write_tokens
 from touchline.llm.tokenizing import Encoder
 from touchline.llm.wavelet import WaveletMatrix
@@ -51,6 +52,16 @@ def test_encoding_by_words_changes_no_id(name):
         assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
 
 
+def test_evicted_and_look_alike_words_keep_their_own_ids(monkeypatch):
+    monkeypatch.setattr(tokenizing, "SLOT_BITS", 2)
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    encoder = Encoder(tokenizer.to_str())
+    words = [letter * size + end for letter in "a\0é" for size in range(18) for end in ("", "b")]
+    for word in [twice for word in words for twice in (word, word)] + words:
+        expected = tokenizer.encode(word, add_special_tokens=False).ids
+        assert encoder.encode(pa.array([word]))[0].tolist() == expected
+
+
 def test_round_trip_and_searches(spark, tmp_path):
     rows = [(None, "no id"), (-1, None), (0, ""), (1, "twice!"), (1, "twice!")]
     rows += [*((i, prose(i, 10 * i)) for i in range(2, 40)), (2**40, prose(1, 40_000))]

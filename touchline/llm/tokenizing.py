@@ -12,12 +12,12 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from touchline.llm.arrays import binary_array, byte_buffers, offsets_of
-from touchline.llm.units import is_space
+from touchline.llm.arrays import binary_array, byte_buffers, mix, octets_of, offsets_of, ranges
+from touchline.llm.units import LOW_BYTES, is_space
 
-# Bound the memory that an encoder spends on remembering words.
-MAX_REMEMBERED = 500_000
-_MAX_REMEMBERED_BYTES = 40
+# An encoder remembers short pieces in a table of fixed size, where a newcomer evicts the old one.
+SLOT_BITS = 21
+_SLOT_BYTES, _SLOT_IDS = 15, 7
 # The library is twice as fast on lines of words as on single ones.
 _WORDS_PER_LINE, _LINES_AT_ONCE = 32, 64
 
@@ -26,7 +26,8 @@ class Encoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`.
 
     A byte-level tokenizer never joins a word with the white space, comma or full stop after it. So
-    its texts are cut there, and each distinct piece is encoded once. Others get whole texts.
+    its texts are cut there, and it only gets the pieces that are not remembered. Other tokenizers
+    get whole texts.
     """
 
     def __init__(self, definition: str):
@@ -36,10 +37,12 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _ends_tokens_with_words(json.loads(definition))
-        self._remembered: dict[bytes, bytes] = {}
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        kind = np.min_scalar_type(len(self._token_bytes))
+        slot = [("head", "<u8"), ("tail", "<u8"), ("count", kind), ("ids", kind, _SLOT_IDS)]
+        self._slots = np.zeros(2**SLOT_BITS, slot)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all UTF-8 texts end to end, and the texts' offsets in them."""
@@ -49,22 +52,30 @@ class Encoder:
         is_cut = _word_ends(data)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        pieces = binary_array(data, cuts).dictionary_encode()
-        encoded = pa.array(self._ids_of(pieces.dictionary), pa.large_binary())
-        ids, starts = byte_buffers(encoded.take(pieces.indices))
-        return ids.view(np.uint32), starts[np.searchsorted(cuts, offsets)] // 4
-
-    def _ids_of(self, distinct: pa.Array) -> np.ndarray:
-        """The ids of each piece, as bytes."""
-        pieces = distinct.to_numpy(zero_copy_only=False)
-        ids = np.fromiter(map(self._remembered.get, pieces), object, len(pieces))
-        new = np.flatnonzero(~ids.astype(bool))
-        data, bounds = byte_buffers(distinct.take(new))
-        ids[new] = self._encode_pieces(data, bounds).to_numpy(zero_copy_only=False)
-        short = new[np.diff(bounds) <= _MAX_REMEMBERED_BYTES]
-        short = short[: MAX_REMEMBERED - len(self._remembered)]
-        self._remembered.update(zip(pieces[short], ids[short]))
-        return ids
+        ids, starts = self._recall_or_encode(data, cuts)
+        return ids, starts[np.searchsorted(cuts, offsets)]
+
+    def _recall_or_encode(self, data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The ids of the pieces between the cuts, and the pieces' offsets in them."""
+        head, tail = _spellings(data, cuts)
+        slots = (mix(mix(head) + tail) >> np.uint64(64 - SLOT_BITS)).view(np.int64)
+        held = self._slots.take(slots)
+        new = np.flatnonzero((held["head"] != head) | (held["tail"] != tail))
+        pieces = binary_array(data, cuts).take(new).dictionary_encode()
+        encoded = self._encode_pieces(*byte_buffers(pieces.dictionary)).take(pieces.indices)
+
+        counts = held["count"].astype(np.int64)
+        counts[new] = encoded.value_lengths()
+        starts = offsets_of(counts)
+        recalled = ranges(np.arange(len(held)) * _SLOT_IDS, counts)
+        ids = held["ids"].take(recalled, mode="clip").astype(np.uint32)
+        ids[ranges(starts[new], counts[new])] = encoded.flatten()
+
+        kept = new[(cuts[new + 1] - cuts[new] <= _SLOT_BYTES) & (counts[new] <= _SLOT_IDS)]
+        padded = ids.take(starts[kept, None] + np.arange(_SLOT_IDS), mode="clip")
+        fields = [head[kept], tail[kept], counts[kept], padded]
+        self._slots.put(slots[kept], np.rec.fromarrays(fields, self._slots.dtype))
+        return ids, starts
 
     def _encode_pieces(self, data: np.ndarray, bounds: np.ndarray) -> pa.Array:
         """Encode pieces together where a word end parts them, and share out the ids by length."""
@@ -72,7 +83,7 @@ class Encoder:
         ends_line[::_WORDS_PER_LINE] = True
         ids, _ = self._encode_whole(binary_array(data, bounds[ends_line]))
         firsts = np.searchsorted(offsets_of(self._token_bytes[ids]), bounds)
-        return binary_array(ids.view(np.uint8), 4 * firsts)
+        return pa.LargeListArray.from_arrays(firsts, ids)
 
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids = []
@@ -102,6 +113,15 @@ def _ends_tokens_with_words(definition: dict) -> bool:
     )
 
 
+def _spellings(data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two numbers per piece that hold its first 15 bytes and its length, up to 16."""
+    starts, lengths = cuts[:-1], np.minimum(np.diff(cuts), _SLOT_BYTES + 1)
+    octets, each = octets_of(np.pad(data, (0, 8))), np.arange(_SLOT_BYTES + 2)
+    head = octets[starts] & LOW_BYTES[each.clip(0, 8)][lengths]
+    tail = octets[8:][starts] & LOW_BYTES[(each - 8).clip(0, 7)][lengths]
+    return head, tail | lengths.view(np.uint64) << np.uint64(56)
+
+
 def _word_ends(data: np.ndarray) -> np.ndarray:
     """True where ASCII white space follows what surely is none, and . or , follows a to z.
 

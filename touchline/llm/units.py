@@ -22,7 +22,7 @@ from touchline.llm.arrays import (
     sequence_hashes,
 )
 
-_LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
+LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def is_space(data: np.ndarray) -> np.ndarray:
@@ -45,7 +45,7 @@ class Bytes:
     def hashes(self, length: int) -> np.ndarray:
         first = min(length, 8)
         octets = octets_of(self.data)[: max(len(self.data) - first + 1, 0)]
-        return sequence_hashes(mix(octets & _LOW_BYTES[first]), length, first)
+        return sequence_hashes(mix(octets & LOW_BYTES[first]), length, first)
 
     def cut(self, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
         return _slices(self.data, starts, lengths)
@@ -78,7 +78,7 @@ class Words:
         first = offsets_of(pieces)
         at = np.repeat(self.starts - 8 * first[:-1], pieces) + 8 * np.arange(first[-1])
         left = np.repeat(self.ends, pieces) - at
-        octets = octets_of(self.data)[at] & _LOW_BYTES[np.minimum(left, 8)]
+        octets = octets_of(self.data)[at] & LOW_BYTES[np.minimum(left, 8)]
         sums = np.zeros(len(at) + 1, np.uint64)
         np.cumsum(mix(mix(octets) + left.view(np.uint64)), out=sums[1:])
         return np.diff(sums[first])
