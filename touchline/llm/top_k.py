@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.corpus import save, shuffle_partitions
+from touchline.llm.corpus import by_bucket, save, shuffle_partitions
 from touchline.llm.cover_tree import NO_SCORE, CoverTree, DualTreeSearch
 from touchline.operators.keyed import first_per_key, top_per_key
 
@@ -57,7 +57,7 @@ def top_inner_products(queries: DataFrame, data: DataFrame, k: int = 5) -> DataF
     shard, last_task = F.col("shard"), F.lit(query_shards * lanes - 1)
     asked = addressed(query_trees, F.sequence(shard * lanes, (shard + 1) * lanes - 1), False)
     offered = addressed(data_trees, F.sequence(shard % lanes, last_task, F.lit(lanes)), True)
-    work = asked.union(offered).repartition(partitions, "task")
+    work = asked.union(offered).repartitionById(partitions, "task")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.columns))
@@ -86,7 +86,7 @@ def _trees(rows: DataFrame, size: int) -> tuple[DataFrame, int]:
     squared = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
     usable = typed.where(F.isnotnull("vec_id") & (squared <= _MAX_SQUARED_LENGTH))
     dealt = first_per_key(usable, ["vec_id"], ["vector"]).withColumn(
-        "shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards))
+        "shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int")
     )
 
     def build(members: pa.Table) -> pa.Table:
@@ -98,5 +98,5 @@ def _trees(rows: DataFrame, size: int) -> tuple[DataFrame, int]:
         tree = CoverTree.of(members["vec_id"].to_numpy(), padded)
         return pa.table({"shard": members["shard"][:1], "tree": [tree.to_bytes()]})
 
-    spread = dealt.repartition(shuffle_partitions(rows), "shard")
-    return save(spread.groupBy("shard").applyInArrow(build, "shard bigint, tree binary")), shards
+    trees = by_bucket(dealt, shards, "shard").applyInArrow(build, "shard int, tree binary")
+    return save(trees), shards
