@@ -45,6 +45,25 @@ def test_each_stage_takes_effect(spark, folder):
     assert rows_of(TokenStore(spark, f"{folder}/tokens").count([0])) == [(0, len(kept["mixing"]))]
 
 
+@pytest.mark.parametrize(
+    "name, kept",
+    [
+        ("quality", [None, 3, 3, 4, 5]),
+        ("near_dedup", [None, None, 1, 3, 5]),
+        ("decontamination", [None, None, 1, 2, 3, 3, 4]),
+        ("mixing", [None, None, 1, 2, 3, 3, 4, 5]),
+        ("tokens", [None, None, 1, 2, 3, 3, 4, 5]),
+    ],
+)
+def test_each_stage_alone_on_odd_rows(spark, folder, name, kept):
+    text = prose(1, 80)
+    texts = [(None, None), (None, text), (1, None), (2, ""), (3, text), (3, text), (4, text)]
+    texts.append((5, f"{prose(5, 100_000)} {ITEM}"))
+    docs = documents(spark, [(*row, None, None, None) for row in texts], SCHEMA)
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, folder)
+    assert rows_of(result, "doc_id") == list(zip(kept))
+
+
 def test_empty_corpus(spark, folder):
     documents(spark, [], SCHEMA).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).collect() == []

@@ -40,8 +40,9 @@ def brute_force(rows):
     return [(i, bits, None if i is None else component[bits]) for i, bits in prints]
 
 
-@pytest.mark.parametrize("tree_size", [2048, 5])
-def test_groups_equal_brute_force(spark, monkeypatch, tree_size):
+@pytest.mark.parametrize("tree_size, broadcast_limit", [(2048, "10m"), (5, "10m"), (5, "-1")])
+def test_groups_equal_brute_force(spark, monkeypatch, settings, tree_size, broadcast_limit):
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
     monkeypatch.setattr(simhash, "TREE_SIZE", tree_size)
     chain = [(500 - i, with_swaps(prose(7, 500), range(i))) for i in range(120)]
     crowd = [(1000 + i, with_swaps(prose(8, 300), (i,))) for i in range(200)]
