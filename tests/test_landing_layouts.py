@@ -138,6 +138,13 @@ def test_the_daily_run_takes_in_loose_files_that_it_does_not_replace(
     assert rows_of(warehouse.read(tables.REJECTED_RECORDS), "league_id") == [(2,)]
 
 
+def test_a_night_without_any_call_still_takes_in_the_backlog(spark, data, tmp_path):
+    drop(root := tmp_path / "landing", "fixtures_2025-03-01.json", [fixture_json(1)])
+    data.add(tables.API_RESPONSES, [])
+    totals = star_schema.daily_refresh(spark, data, landing_dir=str(root))
+    assert rows_of(totals, "league_id", "facts") == [(1, 1)]
+
+
 @pytest.mark.parametrize("stops_at", [backlog.BATCH_FILES, backlog.LOADED_FILES])
 def test_a_night_that_fails_after_landing_is_made_good(
     spark, data, warehouse, tmp_path, fail_writing, stops_at

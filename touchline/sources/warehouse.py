@@ -165,6 +165,9 @@ class Warehouse:
 
     def _scan(self, table: Table, paths: list[str]) -> DataFrame:
         stored = dataclasses.replace(table, types={**table.types, "write": "string"})
+        if table.partition_by:
+            # A write of no rows has no folders from which Spark could tell the partition columns.
+            paths = [path for path in paths if Folder(self.spark, path).names()]
         if not paths:
             return stored.empty(self.spark)
         reader = self.spark.read.format(table.file_format).schema(stored.ddl)
