@@ -58,12 +58,15 @@ def test_rule_spans_equal_brute_force(spark, tmp_path):
     assert in_order(by_rules) == in_order(brute_force(*row) for row in rows)
 
 
-def test_the_model_adds_keys_that_no_rule_knows(spark, model):
-    text = f"é xK9fQ2mZ7vLp0Rb4TqW8 the_other_event_handler {'c0ffee12' * 3} internationalisation"
+def test_the_model_adds_keys_that_no_rule_knows_and_confirms_real_ones(spark, model):
+    key, placeholder = "xK9fQ2mZ7vLp0Rb4TqW8", "the_other_internal_handler"
+    text = f"é {key} token={placeholder} secret={key} internationalisation"
     (row,) = find_secrets(documents(spark, [(1, text)]), model).collect()
     assert [(text[start:end], kind) for start, end, kind in row.secrets] == [
-        ("xK9fQ2mZ7vLp0Rb4TqW8", "random"),
-        ("c0ffee12" * 3, "hex"),
+        (key, "random"),
+        (placeholder, "assign"),
+        (key, "assign"),
+        (key, "random"),
     ]
 
 

@@ -108,11 +108,13 @@ def labelled_samples(docs: DataFrame, max_words: int = 100_000) -> DataFrame:
 def find_secrets(docs: DataFrame, model: RandomnessModel, min_bits: float = 1.0) -> DataFrame:
     """Each row's `doc_id` and its `secrets`: a list of (start, end, kind) in code points.
 
-    Every rule reports its leftmost matches that do not overlap each other. A candidate that no
-    rule reports as such is added as `random` if it is `min_bits` per character likelier under the
-    random chain. The list is ordered by start, then like `RULES`; `end` is exclusive. It is empty
-    for a null or empty text. Rows are scanned one by one and whole, so ids may be null or
-    repeated. Other columns are not read, and an empty table gives an empty result.
+    Every rule reports its leftmost matches that do not overlap each other. A candidate is reported
+    as `random` if it is `min_bits` per character likelier under the random chain, whether or not a
+    rule has it too; that tells a real key from a placeholder. The list is ordered by start, then
+    like `RULES`; `end` is exclusive.
+
+    It is empty for a null or empty text. Rows are scanned one by one and whole, so ids may be null
+    or repeated. Other columns are not read, and an empty table gives an empty result.
     """
     texts = docs.select("doc_id", whole_text().alias("text"))
     rules = (*RULES, CANDIDATES)
@@ -127,26 +129,14 @@ def find_secrets(docs: DataFrame, model: RandomnessModel, min_bits: float = 1.0)
         return model.bits_per_character(secret) >= min_bits
 
     by_rule = (_spans(rule, rank, long_enough(rule)) for rank, rule in enumerate(RULES))
-    found = matched.select(
-        "doc_id",
-        F.concat(*by_rule).alias("by_rule"),
-        _spans(CANDIDATES, len(RULES), looks_random).alias("by_model"),
-    )
-
-    # Sets of strings are hashed, whereas sets of structs are compared pair by pair.
-    def places(spans: str) -> Column:
-        return F.transform(spans, lambda span: F.to_json(span.withField("rank", F.lit(len(RULES)))))
-
-    new_places = F.array_except(places("by_model"), places("by_rule"))
-    added = F.transform(new_places, lambda span: F.from_json(span, "start int, rank int, end int"))
-    spans = F.sort_array(F.concat("by_rule", added))
+    spans = F.sort_array(F.concat(*by_rule, _spans(CANDIDATES, len(RULES), looks_random)))
     kinds = F.lit([rule.kind for rule in rules])
 
     def named(span: Column) -> Column:
         kind = kinds[span["rank"]].alias("kind")
         return F.struct(span["start"].alias("start"), span["end"].alias("end"), kind)
 
-    return found.select("doc_id", F.transform(spans, named).alias("secrets"))
+    return matched.select("doc_id", F.transform(spans, named).alias("secrets"))
 
 
 def _spans(rule: Rule, rank: int, accept: Callable[[Column], Column]) -> Column:
