@@ -22,7 +22,7 @@ from operator import and_, itemgetter
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-MIN_BLOCK_ROWS = 250
+MIN_BLOCK_ROWS = 32
 # Bounds the sample, the list of cuts and the broadcast table of carried values.
 MAX_BLOCKS = 4096
 WHOLE_UP_TO_BLOCKS = 4
