@@ -31,7 +31,7 @@ TEXTS = [
 
 def brute_force(doc_id, text):
     spans = sorted(
-        (match.start(group), rank, match.end(group), kind)
+        (match.start(), rank, match.end(), kind)
         for rank, (kind, (pattern, group, least)) in enumerate(RULES.items())
         for match in pattern.finditer(text or "")
         if len(match[group]) >= least
@@ -58,6 +58,14 @@ def test_rule_spans_equal_brute_force(spark, tmp_path):
     assert in_order(by_rules) == in_order(brute_force(*row) for row in rows)
 
 
+def test_a_reported_assignment_starts_at_its_name(spark, tmp_path):
+    rows = [(1, "😀 Token = 'aaaaaa' token=aaaaa")]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.markov_secret_scan(spark, str(tmp_path))
+    digest = hashlib.sha256(b"assign:2:17").hexdigest()
+    assert rows_of(found) == [(1, 1, 0, 0, digest, "assign:2:17")]
+
+
 def test_the_model_adds_keys_that_no_rule_knows_and_confirms_real_ones(spark, model):
     key, placeholder = "xK9fQ2mZ7vLp0Rb4TqW8", "the_other_internal_handler"
     text = f"é {key} token={placeholder} secret={key} internationalisation"

@@ -105,13 +105,16 @@ def labelled_samples(docs: DataFrame, max_words: int = 100_000) -> DataFrame:
     return pairs.select(F.inline(F.array(labelled(ordinary, False), labelled(random, True))))
 
 
-def find_secrets(docs: DataFrame, model: RandomnessModel, min_bits: float = 1.0) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, model: RandomnessModel, min_bits: float = 1.0, whole_matches: bool = False
+) -> DataFrame:
     """Each row's `doc_id` and its `secrets`: a list of (start, end, kind) in code points.
 
     Every rule reports its leftmost matches that do not overlap each other. A candidate is reported
     as `random` if it is `min_bits` per character likelier under the random chain, whether or not a
     rule has it too; that tells a real key from a placeholder. The list is ordered by start, then
-    like `RULES`; `end` is exclusive.
+    like `RULES`; `end` is exclusive. A span is the secret alone, or with `whole_matches` all that
+    its rule matched, which for an assignment starts at the name.
 
     It is empty for a null or empty text. Rows are scanned one by one and whole, so ids may be null
     or repeated. Other columns are not read, and an empty table gives an empty result.
@@ -128,7 +131,9 @@ def find_secrets(docs: DataFrame, model: RandomnessModel, min_bits: float = 1.0)
     def looks_random(secret: Column) -> Column:
         return model.bits_per_character(secret) >= min_bits
 
-    by_rule = (_spans(rule, rank, long_enough(rule)) for rank, rule in enumerate(RULES))
+    by_rule = (
+        _spans(rule, rank, long_enough(rule), whole_matches) for rank, rule in enumerate(RULES)
+    )
     spans = F.sort_array(F.concat(*by_rule, _spans(CANDIDATES, len(RULES), looks_random)))
     kinds = F.lit([rule.kind for rule in rules])
 
@@ -139,7 +144,9 @@ def find_secrets(docs: DataFrame, model: RandomnessModel, min_bits: float = 1.0)
     return matched.select("doc_id", F.transform(spans, named).alias("secrets"))
 
 
-def _spans(rule: Rule, rank: int, accept: Callable[[Column], Column]) -> Column:
+def _spans(
+    rule: Rule, rank: int, accept: Callable[[Column], Column], whole_matches: bool = False
+) -> Column:
     """The accepted secrets among a rule's matches, as (start, rank, end).
 
     A match ends after all earlier matches and all gaps up to it.
@@ -149,11 +156,15 @@ def _spans(rule: Rule, rank: int, accept: Callable[[Column], Column]) -> Column:
     steps = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
     secrets = F.transform(matches, lambda match: F.regexp_extract(match, rule.pattern, 1))
 
-    def span(secret: Column, end: Column) -> Column:
-        start = (end - F.length(secret)).alias("start")
-        return F.when(accept(secret), F.struct(start, F.lit(rank).alias("rank"), end.alias("end")))
+    def accepted_length(match: Column, secret: Column) -> Column:
+        return F.when(accept(secret), F.length(match if whole_matches else secret))
+
+    def span(length: Column, end: Column) -> Column:
+        place = F.struct((end - length).alias("start"), F.lit(rank).alias("rank"), end.alias("end"))
+        return F.when(length.isNotNull(), place)
 
-    spans = F.array_compact(F.zip_with(secrets, _running_sums(steps, F.size(matches)), span))
+    lengths = F.zip_with(matches, secrets, accepted_length)
+    spans = F.array_compact(F.zip_with(lengths, _running_sums(steps, F.size(matches)), span))
     return F.when(F.size(matches) > 0, spans).otherwise(F.array())
 
 
