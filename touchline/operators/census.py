@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.operators.documents import map_documents
 from touchline.operators.json_arrays import Number, decode
 
 _JSON_TYPES = {str: "string", Number: "number", bool: "boolean", type(None): "null"}
@@ -60,8 +61,7 @@ def field_census(snapshots: DataFrame) -> DataFrame:
                 yield pa.record_batch([feeds, paths, json_types, *counts], names=_COLUMNS)
 
     return (
-        snapshots.select("feed", "body")
-        .mapInArrow(count_batches, _SCHEMA)
+        map_documents(snapshots.select("feed", "body"), count_batches, _SCHEMA)
         .groupBy("feed", "json_path", "json_type")
         .agg(F.sum("occurrences").alias("occurrences"), F.sum("files").alias("files"))
     )
