@@ -21,6 +21,8 @@ def spark():
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
+        # Tests read the figures of stages, and beyond this number Spark drops skipped ones at once.
+        "spark.ui.retainedStages": "100000",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -9,7 +9,9 @@ import pytest
 
 from tests.builders import DataFolder, clean_only, frame, match, random_season
 from tests.support import assert_same_rows, query_duckdb, rows_of
+from tests.test_reruns import stages_of
 from touchline import tables
+from touchline.models import strength
 from touchline.models.goals import GoalModel
 from touchline.models.outcomes import OutcomeModel
 from touchline.operators import components
@@ -183,6 +185,34 @@ def test_strengths_are_within_tolerance_of_the_exact_solution(spark, data, rows)
         assert (matches, score) == (len(own), sum(own))
 
 
+def test_strengths_do_not_depend_on_how_teams_are_dealt_out(spark, data, settings):
+    # Every partition then has blocks and lots of its own.
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    data.add(tables.RAW_MATCHES, rows := random_season(400, teams=60))
+    found = dict(rows_of(learning.adjusted_team_strength(spark, data), "team", "strength"))
+    assert found == pytest.approx(exact_strengths(contests(rows)), rel=0.005)
+
+
+def test_a_strength_pass_does_not_shuffle_the_matches(spark, data, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    rows = [match(n, f"T{n % 300}", f"T{n // 300}", n % 7, n % 11) for n in range(90_000)]
+    data.add(tables.RAW_MATCHES, rows)
+    cached = set(spark._jsc.getPersistentRDDs())
+
+    def stop_after(passes: int) -> None:
+        monkeypatch.setattr(strength, "MAX_PASSES", passes)
+        with pytest.raises(RuntimeError, match="did not settle"):
+            learning.adjusted_team_strength(spark, data)
+
+    def shuffled(action) -> int:
+        stages = sum(stages_of(spark, action), [])
+        return sum({stage.stageId(): stage.shuffleWriteBytes() for stage in stages}.values())
+
+    prepared, with_one_pass = map(shuffled, [lambda: stop_after(0), lambda: stop_after(1)])
+    assert 0 < with_one_pass - prepared < len(rows)
+    assert set(spark._jsc.getPersistentRDDs()) <= cached
+
+
 @pytest.mark.parametrize("links_at_once", [2, 10_000])
 def test_groups_equal_a_flood_fill(spark, data, settings, monkeypatch, links_at_once):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": links_at_once})

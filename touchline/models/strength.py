@@ -1,21 +1,28 @@
 """Bradley-Terry strengths, which allow for the strength of each team's opponents.
 
 All teams are solved together, on the `level` or logarithm of the strength, by Newman's
-fixed-point iteration (2023) with Anderson acceleration (1965). One pass is two lookups and one
-aggregation; the levels stay a table, and only a few sums per pass leave the cluster.
+fixed-point iteration (2023) with Anderson acceleration (1965).
+
+Teams are dealt into blocks and the pairs that met into lots, both of bounded size, and both stay
+in their partitions. A pass shuffles only the levels that each lot needs and the sums that it
+sends back, and saves one level and one step per team. Only a few sums per pass leave the cluster.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Observation
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.execution import materialize, materializer
 from touchline.functions.football import home_score
-from touchline.operators.keyed import join_sides
+from touchline.operators.keyed import join_sides, stack
 from touchline.operators.results import team_results
 
 # Every team also draws this often with an opponent of strength 1, which makes the solution unique.
@@ -23,10 +30,18 @@ PRIOR_DRAWS = 4
 TOLERANCE = 0.004
 MAX_PASSES = 2_000
 
-# Each team remembers its latest plain steps, and the levels they aimed at, newest first.
+# So many of the latest passes are remembered, newest first.
 _MEMORY = 8
-_STEPS = [f"step_{age}" for age in range(_MEMORY)]
-_TARGETS = [f"target_{age}" for age in range(_MEMORY)]
+# The low bits of a team's number are its slot in its block; pairs are numbered likewise in lots.
+_BLOCK_BITS, _LOT_BITS = 14, 16
+_MAX_LOTS_PER_PARTITION = 32
+
+_LEVELS = "lot bigint, block bigint, level array<double>"
+_PULLS = "block bigint, slot array<int>, up array<double>, down array<double>, loss double"
+_PASS = (
+    "block bigint, matches array<bigint>, level array<double>, step array<double>,"
+    " error double, loss double, products array<double>"
+)
 
 
 def team_strengths(contests: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
@@ -36,105 +51,201 @@ def team_strengths(contests: DataFrame, tolerance: float = TOLERANCE) -> DataFra
     equation is met to within `tolerance` times the prior's slope, every strength is within
     about that fraction of the exact solution. Fails rather than return anything less exact.
     """
+    teams = materialize(_numbered_teams(contests))
+    if teams.isEmpty():
+        return teams.drop("number").withColumn("strength", F.lit(1.0))
+
+    blocks = _solve(materialize(_pairs_in_lots(contests, teams)), teams, tolerance)
+    strengths = blocks.select("block", F.posexplode("level").alias("slot", "level")).select(
+        (F.shiftleft("block", _BLOCK_BITS) + F.col("slot")).alias("number"),
+        F.exp("level").alias("strength"),
+    )
+    return teams.join(strengths, "number").drop("number")
+
+
+def _numbered_teams(contests: DataFrame) -> DataFrame:
+    """Teams that mostly play in one league get neighbouring numbers, so a lot needs few levels."""
     score = F.count_if(F.col("gf") > F.col("ga")) + F.count_if(F.col("gf") == F.col("ga")) / 2
-    # The passes join and group by number, which is much cheaper than by name.
-    teams = materialize(
-        team_results(contests)
-        .groupBy("team")
+    main_league = F.max_by("league_id", F.struct("matches", "league_id")).alias("main_league")
+    return (
+        team_results(contests, "league_id")
+        .groupBy("team", "league_id")
         .agg(F.count("*").alias("matches"), score.alias("score"))
-        .withColumn("number", F.monotonically_increasing_id())
+        .groupBy("team")
+        .agg(main_league, F.sum("matches").alias("matches"), F.sum("score").alias("score"))
+        .orderBy("main_league", "team")
+        .select("team", "matches", "score", F.monotonically_increasing_id().alias("number"))
     )
-    if teams.isEmpty():
-        return teams.drop("number").withColumn("strength", F.lit(1.0))
 
-    meetings = materialize(
+
+def _pairs_in_lots(contests: DataFrame, teams: DataFrame) -> DataFrame:
+    """Each two teams that met, by their `low` and `high` number, and what each of them won."""
+    low_score = F.when(F.col("home") < F.col("away"), home_score()).otherwise(1 - home_score())
+    return (
         join_sides(contests, teams, {"home": "number"}, {"away": "number"})
-        .groupBy(F.col("home").alias("home_team"), F.col("away").alias("away_team"))
-        .agg(F.sum(home_score()).alias("home_won"), F.sum(1 - home_score()).alias("away_won"))
+        .groupBy(F.least("home", "away").alias("low"), F.greatest("home", "away").alias("high"))
+        .agg(F.sum(low_score).alias("low_won"), F.sum(1 - low_score).alias("high_won"))
+        .orderBy("low", "high")
+        .withColumn("lot", F.shiftright(F.monotonically_increasing_id(), _LOT_BITS))
     )
-    levels = _solve(meetings, teams.select(F.col("number").alias("team"), "matches"), tolerance)
-    strengths = levels.select(F.col("team").alias("number"), F.exp("level").alias("strength"))
-    return teams.join(strengths, "number").drop("number")
 
 
-def _solve(meetings: DataFrame, teams: DataFrame, tolerance: float) -> DataFrame:
+def _solve(pairs: DataFrame, teams: DataFrame, tolerance: float) -> DataFrame:
     """Try mixtures of the remembered targets until one meets the equations."""
-    evaluate = _evaluator(meetings)
-    mixture = sum(F.col(target) * F.get("weights", age) for age, target in enumerate(_TARGETS))
-
-    trial = teams.withColumns(dict.fromkeys(["level", *_STEPS, *_TARGETS], F.lit(0.0)))
-    accepted, accepted_loss, products = trial, np.inf, np.empty((0, 0))
-    for _ in range(MAX_PASSES):
-        evaluated, seen = evaluate(trial)
-        if seen["error"] <= tolerance:
-            return evaluated
-        if not seen["loss"] <= accepted_loss * (1 + 1e-10):
-            # The mixture overshot. Half a plain step always converges, so start anew from that.
-            trial = accepted.withColumn("level", F.col("level") + F.col(_STEPS[0]) / 2)
-            accepted_loss, products = np.inf, products[:1, :1]
-            continue
-        accepted, accepted_loss = evaluated, seen["loss"]
-        products = np.pad(products, (1, 0))[:_MEMORY, :_MEMORY]
-        products[0, :] = products[:, 0] = [seen[step] for step in _STEPS[: len(products)]]
-        weighted = accepted.withColumn("weights", F.lit(_mixing_weights(products)))
-        trial = weighted.withColumn("level", mixture).drop("weights")
+    block = F.shiftright("number", _BLOCK_BITS).alias("block")
+    in_slots = F.sort_array(F.collect_list(F.struct("number", "matches")))["matches"]
+    zeros = dict.fromkeys(["level", "step"], F.array_repeat(F.lit(0.0), F.size("matches")))
+    start = teams.groupBy(block).agg(in_slots.alias("matches")).withColumns(zeros)
+    members = pairs.select("lot", F.explode(F.array("low", "high")).alias("number")).distinct()
+    # Besides the remembered passes, there are the newest and at most one that overshot.
+    save = materializer(keep=_MEMORY + 2)
+
+    with _pinning(pairs) as pin:
+        lots, routes = pin(pairs, "lot"), pin(members.select("*", block), "block")
+        history = [pin(save(start), "block")]
+        trial, accepted_loss, products = _Trial([1.0]), np.inf, np.empty((0, 0))
+        for _ in range(MAX_PASSES):
+            saved = save(trial.evaluate(history, lots, routes))
+            evaluated = pin(saved, "block")
+            seen = saved.agg(*_measures()).first()
+            if seen.error <= tolerance:
+                return saved
+            if seen.loss <= accepted_loss * (1 + 1e-10):
+                history.insert(0, evaluated)
+                products = np.pad(products, (1, 0))[:_MEMORY, :_MEMORY]
+                products[0, :] = products[:, 0] = seen.products[: len(products)]
+                trial, accepted_loss = _Trial(_mixing_weights(products)), seen.loss
+            else:
+                # The mixture overshot. Half a plain step always converges, so start anew from that.
+                evaluated.unpersist()
+                trial, accepted_loss, products = _Trial([1.0], 0.5), np.inf, products[:1, :1]
+            while len(history) > len(products):
+                history.pop().unpersist()
     raise RuntimeError(f"The strengths did not settle in {MAX_PASSES} passes.")
 
 
-def _evaluator(meetings: DataFrame) -> Callable[[DataFrame], tuple[DataFrame, dict[str, float]]]:
-    """One pass: save each team's next plain step, and measure error, loss and step products."""
-    lead, level = F.col("home") - F.col("away"), F.col("level")
-    home_won, away_won = F.col("home_won"), F.col("away_won")
-    # A win pulls a team up, and its opponent down, by how unlikely it was.
-    per_meeting = {
-        "home_pull": home_won * _chance(-lead),
-        "away_pull": away_won * _chance(lead),
-        "loss": (home_won * _surprisal(lead) + away_won * _surprisal(-lead)) / 2,
-    }
-    sides = F.stack(
-        F.lit(2), *("home_team", "home_pull", "away_pull"), *("away_team", "away_pull", "home_pull")
-    ).alias("team", "up", "down")
-    totals = [F.sum(total).alias(total) for total in ("up", "down", "loss")]
-
-    prior_wins = PRIOR_DRAWS / 2
-    up = F.col("up") + prior_wins * _chance(-level)
-    down = F.col("down") + prior_wins * _chance(level)
-    step = F.log(up / down)
-    per_team = {
-        **dict(zip(_STEPS, [step, *map(F.col, _STEPS)])),
-        **dict(zip(_TARGETS, [level + step, *map(F.col, _TARGETS)])),
-        "error": F.abs(up - down) / (PRIOR_DRAWS * _chance(level) * _chance(-level)),
-        "loss": F.col("loss") + prior_wins * (_surprisal(level) + _surprisal(-level)),
-    }
-    measures = [F.max("error").alias("error"), F.sum("loss").alias("loss")]
-    # A busy team's equation must be met far more closely, so its steps weigh more.
-    newest = F.col(_STEPS[0]) * (F.col("matches") + PRIOR_DRAWS)
-    measures += [F.sum(newest * F.col(older)).alias(older) for older in _STEPS]
-    # The pass before the last is kept to fall back on.
-    save = materializer(keep=2)
-
-    def evaluate(teams: DataFrame) -> tuple[DataFrame, dict[str, float]]:
-        scored = join_sides(meetings, teams, {"home": "level"}, {"away": "level"})
-        pulls = scored.withColumns(per_meeting).select(sides, "loss").groupBy("team").agg(*totals)
-        seen = Observation()
-        stepped = teams.join(pulls, "team").withColumns(per_team).observe(seen, *measures)
-        return save(stepped.select(teams.columns)), seen.get
-
-    return evaluate
+@contextmanager
+def _pinning(pairs: DataFrame) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """A way to cache tables by a key inside this block, so that grouping by it needs no shuffle."""
+    lots, cores = pairs.count() >> _LOT_BITS, pairs.sparkSession.sparkContext.defaultParallelism
+    partitions = max(2, min(lots, cores), lots // _MAX_LOTS_PER_PARTITION)
+    with ExitStack() as cached:
+
+        def pin(rows: DataFrame, key: str) -> DataFrame:
+            pinned = rows.repartition(partitions, key).sortWithinPartitions(key).persist()
+            cached.callback(pinned.unpersist)
+            # Spark plans with a cached table's partitioning only once it is filled.
+            pinned.write.format("noop").mode("overwrite").save()
+            return pinned
+
+        yield pin
+
+
+def _measures() -> list[Column]:
+    products = F.array(*(F.sum(F.get("products", age)) for age in range(_MEMORY)))
+    return [F.max("error").alias("error"), F.sum("loss").alias("loss"), products.alias("products")]
+
+
+@dataclass(frozen=True)
+class _Trial:
+    """The levels that mix the remembered ones, each moved by `reach` times its plain step."""
+
+    weights: list[float]
+    reach: float = 1.0
+
+    def evaluate(self, history: list[DataFrame], lots: DataFrame, routes: DataFrame) -> DataFrame:
+        """One pass: each block's levels and next plain steps, its error, loss and step products."""
+        blocks = stack(
+            earlier.select("block", "matches", "level", "step", F.lit(age).alias("age"))
+            for age, earlier in enumerate(history)
+        ).groupBy("block")
+        levels = blocks.cogroup(routes.groupBy("block")).applyInArrow(
+            lambda passes, wanted: self._send_levels(passes.sort_by("age"), wanted), _LEVELS
+        )
+        pulls = lots.groupBy("lot").cogroup(levels.groupBy("lot")).applyInArrow(_pull, _PULLS)
+        return blocks.cogroup(pulls.groupBy("block")).applyInArrow(
+            lambda passes, sums: self._step(passes.sort_by("age"), sums), _PASS
+        )
+
+    def _levels(self, passes: pa.Table) -> np.ndarray:
+        targets = _flat(passes["level"]) + self.reach * _flat(passes["step"])
+        return sum(w * row for w, row in zip(self.weights, targets.reshape(len(passes), -1)))
+
+    def _send_levels(self, passes: pa.Table, routes: pa.Table) -> pa.Table:
+        """For each lot, the levels of this block's teams in it, in the order of their numbers."""
+        lot, number = routes["lot"].to_numpy(), routes["number"].to_numpy()
+        order = np.lexsort((number, lot))
+        parcels = _parcels("lot", lot[order], level=self._levels(passes)[_slots(number[order])])
+        return parcels.append_column("block", pa.repeat(passes["block"][0], len(parcels)))
+
+    def _step(self, passes: pa.Table, pulls: pa.Table) -> pa.Table:
+        level, slot, prior_wins = self._levels(passes), _flat(pulls["slot"]), PRIOR_DRAWS / 2
+        up = np.bincount(slot, _flat(pulls["up"])) + prior_wins * _chance(-level)
+        down = np.bincount(slot, _flat(pulls["down"])) + prior_wins * _chance(level)
+        step, matches = np.log(up / down), _flat(passes["matches"][:1])
+        # A busy team's equation must be met far more closely, so its steps weigh more.
+        newest = step * (matches + PRIOR_DRAWS)
+        steps = np.vstack([step, _flat(passes["step"]).reshape(len(passes), -1)])
+        prior_loss = prior_wins * (_surprisal(level) + _surprisal(-level))
+        row = {
+            "block": passes["block"][0].as_py(),
+            "matches": matches,
+            "level": level,
+            "step": step,
+            "error": np.max(np.abs(up - down) / (PRIOR_DRAWS * _chance(level) * _chance(-level))),
+            "loss": pulls["loss"].to_numpy().sum() + prior_loss.sum(),
+            "products": (steps * newest).sum(axis=1),
+        }
+        return pa.Table.from_pylist([row])
+
+
+def _pull(pairs: pa.Table, levels: pa.Table) -> pa.Table:
+    """A lot's sums per block. The less likely a win, the more it pulls the two teams apart."""
+    low_won, high_won = pairs["low_won"].to_numpy(), pairs["high_won"].to_numpy()
+    both = np.concatenate([pairs["low"].to_numpy(), pairs["high"].to_numpy()])
+    numbers, sides = np.unique(both, return_inverse=True)
+    low_level, high_level = _flat(levels.sort_by("block")["level"])[sides].reshape(2, -1)
+    lead = low_level - high_level
+    pulls = [low_won * _chance(-lead), high_won * _chance(lead)]
+    parcels = _parcels(
+        "block",
+        numbers >> _BLOCK_BITS,
+        slot=_slots(numbers),
+        up=np.bincount(sides, np.concatenate(pulls)),
+        down=np.bincount(sides, np.concatenate(pulls[::-1])),
+    )
+    loss = np.sum(low_won * _surprisal(lead) + high_won * _surprisal(-lead))
+    return parcels.append_column("loss", pa.repeat(loss / len(parcels), len(parcels)))
+
+
+def _parcels(name: str, sorted_keys: np.ndarray, **columns: np.ndarray) -> pa.Table:
+    """One row per key, with its values as lists."""
+    keys, starts = np.unique(sorted_keys, return_index=True)
+    offsets = pa.array(np.append(starts, len(sorted_keys)), pa.int32())
+    lists = {column: pa.ListArray.from_arrays(offsets, own) for column, own in columns.items()}
+    return pa.table({name: keys, **lists})
+
+
+def _flat(lists: pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy()
+
+
+def _slots(numbers: np.ndarray) -> np.ndarray:
+    return (numbers % 2**_BLOCK_BITS).astype(np.int32)
 
 
 def _mixing_weights(products: np.ndarray) -> list[float]:
     """The weights, summing to 1, under which the remembered steps cancel best."""
     ridge = np.diag(products.diagonal() * 1e-14 + np.finfo(float).tiny)
     weights = np.linalg.solve(products + ridge, np.ones(len(products)))
-    return np.pad(weights / weights.sum(), (0, _MEMORY - len(weights))).tolist()
+    return (weights / weights.sum()).tolist()
 
 
-def _chance(lead: Column) -> Column:
+def _chance(lead: np.ndarray) -> np.ndarray:
     """The logistic function, kept above zero so that a wild trial can still be scored."""
-    return 1 / (1 + F.exp(F.least(-lead, F.lit(600.0))))
+    return 1 / (1 + np.exp(np.minimum(-lead, 600.0)))
 
 
-def _surprisal(lead: Column) -> Column:
+def _surprisal(lead: np.ndarray) -> np.ndarray:
     """Minus the logarithm of the logistic function, without overflow."""
-    return F.greatest(-lead, F.lit(0.0)) + F.log1p(F.exp(-F.abs(lead)))
+    return np.maximum(-lead, 0.0) + np.log1p(np.exp(-np.abs(lead)))
