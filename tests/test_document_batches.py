@@ -25,6 +25,7 @@ def test_bodies_survive_cuts_inside_characters_and_between_batches(spark, settin
         (star_schema.daily_refresh, 1),
         (streams.stream_refresh, 19),
         (ingestion.load_staging, 20),
+        (ingestion.reject_malformed, 1),
     ],
 )
 def test_long_documents_do_not_make_large_batches(spark, data, settings, monkeypatch, job, count):
