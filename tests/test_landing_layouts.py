@@ -18,6 +18,7 @@ from touchline import tables
 from touchline.jobs import backlog
 from touchline.jobs.refresh import Refresh
 from touchline.plans import feed_health, ingestion, reports, star_schema, streams
+from touchline.sources.landing import LandingFolder
 from touchline.sources.warehouse import Warehouse
 
 SCORERS = [scorer_json(1)]
@@ -185,3 +186,14 @@ def test_each_flat_folder_gives_its_league_whatever_its_name(spark, warehouse, t
     assert warehouse.read(tables.FACT_MATCHES).count() == 2
     with pytest.raises(ValueError, match="has no league"):
         run({str(first): None})
+
+
+def test_a_task_reads_hundreds_of_small_files_and_the_session_is_unchanged(spark, tmp_path):
+    count = 400 * spark.sparkContext.defaultParallelism
+    for number in range(count):
+        drop(tmp_path, f"fixtures_{number}.json", "[]" if number else "")
+    before = spark.conf.getAll
+    snapshots = LandingFolder(spark, str(tmp_path)).snapshots()
+    assert snapshots.rdd.getNumPartitions() <= count / 100
+    assert snapshots.count() == count
+    assert spark.conf.getAll == before

@@ -22,6 +22,11 @@ from touchline.sources.warehouse import Warehouse
 from touchline.tables import SNAPSHOTS
 
 _LISTING = {"recursiveFileLookup": "true", "pathGlobFilter": f"{{{','.join(FEED_NAMES)}}}_*.json"}
+_SMALL_FILES = {
+    # At Spark's default of 4 MB a task takes 32 files, and costs more to start than to run.
+    "spark.sql.files.openCostInBytes": "256k",
+}
+_URIS_PER_TASK = 4096
 
 
 def current_snapshots(landing: Warehouse, writes: Iterable[int] | None = None) -> DataFrame:
@@ -110,7 +115,7 @@ class LooseFiles:
     ):
         self._spark, self._identify = spark, identify
         unpatterned = [re.sub(r"[][{}*?\\]", r"\\\g<0>", str(path)) for path in paths]
-        self._scan = spark.read.format("binaryFile").options(**_LISTING).load(unpatterned)
+        self._scan = _scan_small_files(spark, unpatterned)
 
     def listing(self) -> DataFrame:
         """Each file's `uri`, `length` and `modified_at`, without opening any."""
@@ -148,7 +153,10 @@ class LooseFiles:
         jvm, paths = self._spark._jvm, self._scan._jdf.inputFiles()
         uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths)
         strings = jvm.org.apache.spark.sql.Encoders.STRING()
-        listed = self._spark._jsparkSession.createDataset(uris, strings).toDF()
+        # As a local table the paths would be part of the plan, and be worked through in planning.
+        slices = max(self._spark.sparkContext.defaultParallelism, len(paths) // _URIS_PER_TASK)
+        spread = self._spark._jsc.sc().parallelize(uris, slices, strings.clsTag())
+        listed = self._spark._jsparkSession.createDataset(spread, strings).toDF()
         return DataFrame(listed, self._spark).select(_plain(F.col("value")))
 
     def _open(self, files: DataFrame) -> DataFrame:
@@ -164,6 +172,20 @@ class LooseFiles:
         return open_files(described)
 
 
+def _scan_small_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """A scan for `spark` that is listed and split under `_SMALL_FILES`.
+
+    A file relation keeps the settings of the session that made it, so a copy of the session
+    makes this one, and the caller's settings stay as they are.
+    """
+    tuned = spark._jsparkSession.cloneSession()
+    for name, value in _SMALL_FILES.items():
+        tuned.conf().set(name, value)
+    reader = tuned.read().format("binaryFile").options(_LISTING)
+    files = reader.load(spark._jvm.PythonUtils.toSeq(paths)).queryExecution().analyzed().relation()
+    return DataFrame(spark._jsparkSession.baseRelationToDataFrame(files), spark)
+
+
 def _plain(uri: Column) -> Column:
     return F.replace(uri, F.lit(":///"), F.lit(":/")).alias("uri")
 
