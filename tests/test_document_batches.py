@@ -29,6 +29,7 @@ def test_bodies_survive_cuts_inside_characters_and_between_batches(spark, settin
         (ingestion.load_counts, 1),
         (streams.stream_fetch_health, 2),
         (feed_health.fetch_outages, 1),
+        (ingestion.load_fixtures, 19),
     ],
 )
 def test_long_documents_do_not_make_large_batches(spark, data, settings, monkeypatch, job, count):
