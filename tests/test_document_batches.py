@@ -30,6 +30,7 @@ def test_bodies_survive_cuts_inside_characters_and_between_batches(spark, settin
         (streams.stream_fetch_health, 2),
         (feed_health.fetch_outages, 1),
         (ingestion.load_fixtures, 19),
+        (star_schema.refresh_after_stop, 19),
     ],
 )
 def test_long_documents_do_not_make_large_batches(spark, data, settings, monkeypatch, job, count):
