@@ -53,3 +53,51 @@ def test_long_documents_do_not_make_large_batches(spark, data, settings, monkeyp
 
     monkeypatch.setattr(frames, "mapInArrow", checked)
     assert len(job(spark, data).collect()) == count
+
+
+def test_bodies_survive_cuts_between_the_slices_of_one_batch(spark, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 1_000_000})
+    bodies = [None, "é😀" * 300_000, "", *(str(number) * 200 for number in range(2000)), None]
+    documents = frame(spark, "id int, body string", list(enumerate(bodies)))
+    echoed = map_documents(documents.coalesce(1), lambda batches: batches, documents.schema)
+    assert rows_of(echoed) == rows_of(documents)
+
+
+@pytest.mark.parametrize(
+    "job, rows_per_document, other_rows",
+    [
+        (ingestion.load_staging, 1, 0),
+        (ingestion.reject_malformed, 0, 1),
+        (ingestion.load_counts, 0, 1),
+        (streams.stream_fetch_health, 0, 2),
+        (feed_health.fetch_outages, 0, 1),
+        (ingestion.load_fixtures, 1, -1),
+        (star_schema.refresh_after_stop, 1, -1),
+    ],
+)
+def test_a_large_batch_is_split_a_few_documents_at_a_time(
+    spark, data, settings, monkeypatch, job, rows_per_document, other_rows
+):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 1_000_000})
+    count = 10 * spark.sparkContext.defaultParallelism
+    # Made up for the test: long records, of which the first has no key.
+    records = [[{**fixture_json(n or None), "notes": "n" * 100_000}] for n in range(count)]
+    files = [landed_file(number, "fixtures", 1, own) for number, own in enumerate(records)]
+    calls = [call(number, "fixtures", 1, own) for number, own in enumerate(records)]
+    data.add(tables.SNAPSHOT_FILES, files)
+    data.add(tables.API_RESPONSES, [*calls, call(count, "fixtures", 2, [])])
+    frames = type(spark.range(0))
+    map_in_arrow = frames.mapInArrow
+    small, large = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+
+    def tallied(batch):
+        (small if batch.nbytes < 700_000 else large).add(batch.num_rows)
+        return batch
+
+    def watched(rows, function, schema):
+        return map_in_arrow(rows, lambda batches: map(tallied, function(batches)), schema)
+
+    monkeypatch.setattr(frames, "mapInArrow", watched)
+    assert len(job(spark, data).collect()) == rows_per_document * count + other_rows
+    assert large.value == 0
+    assert small.value >= count

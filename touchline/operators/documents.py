@@ -13,6 +13,8 @@ from touchline.functions.binding import once
 
 # Spark's usual batch of 10,000 rows then holds about 5 MB of text.
 _PIECE_BYTES = 512
+# Work on documents makes several copies of them, so a batch is joined in slices.
+_PIECES_PER_SLICE = 1024
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -23,8 +25,8 @@ def map_documents(
     """`mapInArrow` for rows with a long text in `body`.
 
     Spark fills a batch with thousands of rows, so a worker's memory would follow the size of its
-    partition. Here bodies travel as rows of small pieces and are joined again for `function`. A
-    batch then holds a few megabytes and at most one more document, without any session setting.
+    partition. Here bodies travel as rows of small pieces and are joined again for `function`. It
+    gets half a megabyte and at most one more document at a time, whatever the session's batch size.
     """
 
     def cut(body: Column) -> Column:
@@ -37,7 +39,13 @@ def map_documents(
         return F.transform(F.sequence(F.lit(1), size, F.lit(_PIECE_BYTES)), piece)
 
     pieces = documents.withColumn("body", F.explode(once(F.col("body").cast("binary"), cut)))
-    return pieces.mapInArrow(lambda batches: function(_joined(batches)), schema)
+    return pieces.mapInArrow(lambda batches: function(_joined(_sliced(batches))), schema)
+
+
+def _sliced(batches: Batches) -> Batches:
+    for batch in batches:
+        for start in range(0, batch.num_rows, _PIECES_PER_SLICE):
+            yield batch.slice(start, _PIECES_PER_SLICE)
 
 
 def _joined(batches: Batches) -> Batches:
