@@ -19,6 +19,7 @@ DOCUMENT_BYTES = 200_000
         (ingestion.load_counts, 1),
         (streams.stream_fetch_health, 2),
         (feed_health.fetch_outages, 1),
+        (ingestion.load_fixtures, DOCUMENTS - 1),
     ],
 )
 def test_split_documents_do_not_pile_up_in_a_worker(spark, data, monkeypatch, job, count):
