@@ -20,6 +20,7 @@ DOCUMENT_BYTES = 200_000
         (streams.stream_fetch_health, 2),
         (feed_health.fetch_outages, 1),
         (ingestion.load_fixtures, DOCUMENTS - 1),
+        (star_schema.refresh_after_stop, DOCUMENTS - 1),
     ],
 )
 def test_split_documents_do_not_pile_up_in_a_worker(spark, data, monkeypatch, job, count):
